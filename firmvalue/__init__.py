@@ -1,0 +1,21 @@
+"""How much long-term value listed companies create or destroy for their shareholders, measured on Spark."""
+
+from firmvalue.config import BoardQuery, BuildConfig, DateRange
+from firmvalue.operators.boards import leaderboard
+from firmvalue.plans.build import Build
+from firmvalue.plans.reports import labelled_years
+from firmvalue.session import create_session
+from firmvalue.sources.catalog import Folder
+from firmvalue.sources.database import Database
+
+__all__ = [
+    "BoardQuery",
+    "Build",
+    "BuildConfig",
+    "Database",
+    "DateRange",
+    "Folder",
+    "create_session",
+    "labelled_years",
+    "leaderboard",
+]

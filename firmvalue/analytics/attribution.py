@@ -38,11 +38,10 @@ def currency_attribution(company_months: DataFrame) -> DataFrame:
     A month in which the company changed currency has no such split and is left out.
     """
     linked = returns.link_months(returns.with_previous(company_months, COMPANY, "month", ("curcd", "usdconv")))
-    moves = materialize(
-        linked.selectExpr("gvkey", "month", "since", "tsr", "mcbeg", "IF(curcd = prev_curcd, ln(prev_usdconv / usdconv), NULL) AS log_fx")
-    )
+    currency_move = "IF(curcd = prev_curcd, ln(prev_usdconv / usdconv), NULL) AS log_fx"
+    moves = materialize(linked.selectExpr("gvkey", "month", "since", "tsr", currency_move))
     return (
-        returns.keep_consecutive(moves, returns.number_months(moves))
+        returns.keep_consecutive(moves, returns.observed_calendar(moves))
         .where("log_fx IS NOT NULL")
         .groupBy("gvkey", year_of().alias("year"))
         .agg(F.expr("count(*) AS n_months"), F.expr("sum(log1p(tsr)) AS log_usd"), F.expr("sum(log_fx) AS log_fx"))
@@ -60,6 +59,6 @@ def market_betas(panel: DataFrame, min_months: int = 24) -> DataFrame:
         F.expr("regr_syy(tsr, mkttsr) AS syy"),
         F.expr("regr_sxy(tsr, mkttsr) AS sxy"),
     )
-    return fits.where((F.col("n_months") >= min_months) & F.col("market_varies")).selectExpr(
-        "gvkey", "n_months", "alpha", "beta", "sqrt(try_divide(greatest(syy - beta * sxy, 0), n_months - 2)) AS residual_vol"
-    )
+    residual = "sqrt(try_divide(greatest(syy - beta * sxy, 0), n_months - 2)) AS residual_vol"
+    determined = fits.where((F.col("n_months") >= min_months) & F.col("market_varies"))
+    return determined.selectExpr("gvkey", "n_months", "alpha", "beta", residual)

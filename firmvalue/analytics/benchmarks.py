@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from firmvalue.functions.numbers import to_significant_digits
 from firmvalue.operators.cleaning import stack
 from firmvalue.operators.ranking import number_rows, quantile_class
-from firmvalue.sources.workspace import checkpoint, pin
+from firmvalue.sources.workspace import checkpoint
 
 
 def size_decile_returns(panel: DataFrame) -> DataFrame:
-    """Per month and size decile, 1 the smallest: the companies, their cap, their mean returns and their excess value."""
+    """Per month and size decile, 1 the smallest: the companies, their cap, mean returns and excess value."""
     sized = panel.where("mcbeg > 0").select(
         "month", "gvkey", "mcbeg", "tsr", "xval", to_significant_digits(F.col("mcbeg"), 12).alias("size")
     )
@@ -44,43 +44,45 @@ def capped_market_weights(returns: DataFrame, max_multiple: float = 10.0) -> Dat
     held = returns.where("mcbeg > 0")
     sizes = number_rows(held.select("month", "mcbeg", "gvkey"), by=["month"], order=["mcbeg", "gvkey"], amount="mcbeg")
     cap = max_multiple / F.col("group_size")
-    left_over = 1 - cap * F.expr("group_size - place")
-    limits = sizes.groupBy("month").agg(F.max(cap).alias("cap"), F.max(left_over / F.col("running_total")).alias("factor"))
-    weighted = held.join(F.broadcast(pin(limits)), "month").withColumn("weight", F.expr("least(cap, mcbeg * factor)"))
+    factor = (1 - cap * F.expr("group_size - place")) / F.col("running_total")
+    limits = checkpoint(sizes.groupBy("month").agg(F.max(cap).alias("cap"), F.max(factor).alias("factor")))
+    weighted = held.join(F.broadcast(limits), "month").withColumn("weight", F.expr("least(cap, mcbeg * factor)"))
     index = weighted.groupBy("month").agg(F.expr("sum(weight * tsr) AS capped_return"))
     return weighted.join(F.broadcast(index), "month").select("gvkey", "month", "weight", "capped_return")
 
 
+def _bands(remaining: DataFrame, max_deviations: float) -> DataFrame:
+    """Per month the figures of the remaining returns, and the interval from ``low`` to ``high`` that they may keep."""
+    reach = max_deviations * F.stddev_pop("tsr")
+    least, greatest = F.min("tsr"), F.max("tsr")
+    low, high = F.greatest(least, F.avg("tsr") - reach), F.least(greatest, F.avg("tsr") + reach)
+    return remaining.groupBy("month").agg(
+        F.expr("count(*) AS n_kept"),
+        F.expr("try_divide(sum(tsr * mcbeg), sum(mcbeg)) AS clipped_return"),
+        low.alias("low"),
+        high.alias("high"),
+        # Equal returns stay, even if their computed mean is a last bit off.
+        ((least < greatest) & ((least < low) | (high < greatest))).alias("has_outliers"),
+    )
+
+
 def clipped_market_returns(returns: DataFrame, max_deviations: float = 4.0) -> DataFrame:
     """Each month's cap-weighted return after removing outlying returns again and again until none is left.
 
     An outlier lies over ``max_deviations`` standard deviations from the mean of the remaining returns; ``n_rounds``
-    counts the removals. What remains is always an interval of returns, so the loop carries just two bounds per month,
-    and each pass is one aggregation over the months that have not settled.
+    counts the removals. What remains is always an interval of returns, so the loop carries just two bounds per month.
+    Each pass aggregates the months that have not settled, so ``returns`` should be cheap to read, as a build's are.
     """
-    if max_deviations < 1:
-        raise ValueError("a band under one standard deviation can remove every return")
-    rows = checkpoint(returns.select("month", "tsr", "mcbeg"))
-    remaining = rows.selectExpr("*", "0 AS n_rounds", "CAST(NULL AS BIGINT) AS n_rows")
-    reach = max_deviations * F.stddev_pop("tsr")
-    has_outliers = F.expr("least < greatest AND (least < low OR greatest > high)")
-    settled = []
-    while True:
-        months = pin(
-            remaining.groupBy("month", "n_rounds").agg(
-                F.expr("coalesce(max(n_rows), count(*)) AS n_rows"),
-                F.expr("count(*) AS n_kept"),
-                F.expr("try_divide(sum(tsr * mcbeg), sum(mcbeg)) AS clipped_return"),
-                F.expr("min(tsr) AS least"),
-                F.expr("max(tsr) AS greatest"),
-                (F.avg("tsr") - reach).alias("low"),
-                (F.avg("tsr") + reach).alias("high"),
-            )
-        )
-        settled.append(months.where(~has_outliers))
-        bounds = months.where(has_outliers).selectExpr(
-            "month", "n_rounds + 1 AS n_rounds", "n_rows", "greatest(low, least) AS low", "least(high, greatest) AS high"
-        )
-        if bounds.isEmpty():
-            return stack(settled).selectExpr("month", "n_rounds", "n_kept", "n_rows - n_kept AS n_removed", "clipped_return")
-        remaining = rows.join(F.broadcast(bounds), "month").where("tsr BETWEEN low AND high")
+    if max_deviations <= 1:
+        raise ValueError("a band of one standard deviation or less can remove every return")
+    passes = [checkpoint(_bands(returns, max_deviations))]
+    while not (bounds := passes[-1].where("has_outliers").select("month", "low", "high")).isEmpty():
+        remaining = returns.join(F.broadcast(bounds), "month").where("tsr BETWEEN low AND high")
+        passes.append(checkpoint(_bands(remaining, max_deviations)))
+    by_month = stack(passes).groupBy("month")
+    return by_month.agg(
+        F.expr("CAST(count_if(has_outliers) AS INT) AS n_rounds"),
+        F.expr("min(n_kept) AS n_kept"),
+        F.expr("max(n_kept) - min(n_kept) AS n_removed"),
+        F.expr("min_by(clipped_return, n_kept) AS clipped_return"),
+    )

@@ -4,19 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmvalue.functions.text import display_name
 from firmvalue.operators.cleaning import stack
-from firmvalue.sources.workspace import checkpoint
+from firmvalue.sources.workspace import broadcast_if_small, checkpoint
 
 # Into how many parts the rows of one key are split at most.
 _SALTS = 1024
 
 
 def _with_group_minimum(rows: DataFrame, key: str, value: str) -> DataFrame:
-    """Add ``least``, the smallest ``value`` of the row's ``key``. Salting spreads even a dominant key over many tasks."""
+    """Add ``least``, the smallest ``value`` of the row's ``key``. Salting spreads a dominant key over many tasks."""
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(value), F.lit(_SALTS)))
     parts = salted.groupBy(key, "salt").agg(F.min(value).alias("least"))
     minima = parts.withColumn("least", F.expr(f"min(least) OVER (PARTITION BY {key})"))
@@ -25,16 +25,17 @@ def _with_group_minimum(rows: DataFrame, key: str, value: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach each node's greater neighbours to the least node around it."""
-    both_ways = edges.selectExpr("inline(array(struct(high AS node, low AS other), struct(low AS node, high AS other)))")
-    around = _with_group_minimum(both_ways, "node", "other")
-    return around.where("other > node").selectExpr("other AS high", "least(node, least) AS low", "least < node AS moved")
+    both_ways = edges.selectExpr("stack(2, high, low, low, high) AS (node, other)")
+    upwards = _with_group_minimum(both_ways, "node", "other").where("other > node")
+    return upwards.selectExpr("other AS high", "least(node, least) AS low", "least < node AS moved")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its lesser neighbours to the least of them."""
-    return _with_group_minimum(edges, "high", "low").selectExpr(
+    attached = _with_group_minimum(edges, "high", "low").selectExpr(
         "IF(low = least, high, low) AS high", "least AS low", "moved OR low != least AS moved"
     )
+    return attached.groupBy("high", "low").agg(F.expr("bool_or(moved) AS moved"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -43,13 +44,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This alternates the two star operations of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014),
     which never add edges and shorten chains geometrically, until no edge moves.
     """
-    edges = checkpoint(edges.select("high", "low").distinct())
-    while True:
-        progress = Observation()
-        stars = _small_star(checkpoint(_large_star(edges))).groupBy("high", "low").agg(F.expr("bool_or(moved) AS moved"))
-        edges = checkpoint(stars.observe(progress, F.expr("count_if(moved) AS moved"))).drop("moved")
-        if not progress.get["moved"]:
-            return edges
+    edges = checkpoint(edges.selectExpr("high", "low", "true AS moved").distinct())
+    while not edges.where("moved").isEmpty():
+        edges = checkpoint(_small_star(checkpoint(_large_star(edges))))
+    return edges.drop("moved")
 
 
 def company_identity_groups(company_years: DataFrame, masters: Iterable[DataFrame]) -> DataFrame:
@@ -57,17 +55,18 @@ def company_identity_groups(company_years: DataFrame, masters: Iterable[DataFram
 
     A name links each of its ids to the least of them only, so a common name adds edges in proportion to its ids.
     """
-    records = stack([company_years.select("gvkey", "conm", "xval"), *(master.selectExpr("gvkey", "conm", "0D AS xval") for master in masters)])
-    names = checkpoint(records.groupBy("gvkey", "conm").agg(F.expr("sum(xval) AS xval")).select("gvkey", display_name("conm").alias("name"), "xval"))
+    listed = [master.selectExpr("gvkey", "conm", "0D AS xval") for master in masters]
+    records = stack([company_years.select("gvkey", "conm", "xval"), *listed])
+    spellings = records.groupBy("gvkey", "conm").agg(F.expr("sum(xval) AS xval"))
+    names = checkpoint(spellings.select("gvkey", display_name("conm").alias("name"), "xval"))
+
     namesakes = _with_group_minimum(names.where("name != ''"), "name", "gvkey").where("gvkey > least")
     roots = connected_components(namesakes.selectExpr("gvkey AS high", "least AS low"))
-
     members = (
         names.selectExpr("gvkey", "gvkey AS group_id", "xval")
-        .union(roots.selectExpr("high", "low", "0D"))
+        .unionByName(roots.selectExpr("high AS gvkey", "low AS group_id", "0D AS xval"))
         .groupBy("gvkey")
         .agg(F.expr("min(group_id) AS group_id"), F.expr("sum(xval) AS xval"))
     )
-    # Stored apart, the totals form a plain join side, so Spark can split a giant group.
-    groups = checkpoint(members.groupBy("group_id").agg(F.expr("count(*) AS group_size"), F.expr("sum(xval) AS group_xval")))
-    return members.join(groups, "group_id").select("gvkey", "group_id", "group_size", "group_xval")
+    groups = members.groupBy("group_id").agg(F.expr("count(*) AS group_size"), F.expr("sum(xval) AS group_xval"))
+    return members.join(broadcast_if_small(groups), "group_id").select("gvkey", "group_id", "group_size", "group_xval")

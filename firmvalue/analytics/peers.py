@@ -1,32 +1,33 @@
-"""Each company's closest peers: those of its country and industry whose monthly excess returns move most like its own.
+"""Each company's closest peers: those of its country and industry whose excess returns move most like its own.
 
-The answer is exact, so every pair in a group has to be scored, but no pair ever becomes a row. A group is cut into blocks
-of bounded size, each task scores one block against another with a few matrix products, and only each company's best few
-leave the task. A dominant group therefore spreads over many tasks.
+The answer is exact, so every pair in a group has to be scored, but no pair ever becomes a row. A group is cut into
+blocks of bounded size, each task scores one block against another with a few matrix products, and only each company's
+best few leave the task. A dominant group therefore spreads over many tasks.
 """
 
 from __future__ import annotations
 
-import sys
-
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from firmvalue.functions.aggregates import latest
 from firmvalue.functions.numbers import industry_group
+from firmvalue.parallel import ship_with_tasks
 from firmvalue.sources.workspace import broadcast_if_small, checkpoint
 
-# Ships this module's code with the task, so executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 _GROUP = ["loc", "industry"]
 # Correlations that agree to this many decimals are ties; later digits depend on the order of summation.
 _TIE_DECIMALS = 12
 # A variance below this share of its sum of squares has lost too many digits, and is computed again directly.
 _CANCELLATION = 1e-4
+_CANDIDATES = pa.schema(
+    {"gvkey": "string", "peer_gvkey": "string", "n_months": "int64", "correlation": "double", "score": "double"}
+)
 
 
 def _series_matrix(companies: pa.Table) -> np.ndarray:
@@ -54,49 +55,39 @@ def _correlations(left: np.ndarray, right: np.ndarray, min_months: int) -> tuple
         spread_x, spread_y = squares_x - sum_x**2 / shared, squares_y - sum_y**2 / shared
         correlation = (x @ y.T - sum_x * sum_y / shared) / np.sqrt(spread_x * spread_y)
     enough = shared >= min_months
-    for row, column in np.argwhere(enough & ((spread_x <= _CANCELLATION * squares_x) | (spread_y <= _CANCELLATION * squares_y))):
+    doubtful = (spread_x <= _CANCELLATION * squares_x) | (spread_y <= _CANCELLATION * squares_y)
+    for row, column in np.argwhere(enough & doubtful):
         correlation[row, column] = _direct_correlation(left[row], right[column])
     return shared, np.where(enough, np.clip(correlation, -1, 1), np.nan)
 
 
-def _best_of(ids: np.ndarray, peer_ids: np.ndarray, shared: np.ndarray, correlation: np.ndarray, count: int) -> pa.Table:
-    """Each row's ``count`` best columns. ``peer_ids`` are sorted, so the first of equal scores is the least id."""
-    scores = np.nan_to_num(correlation.round(_TIE_DECIMALS), nan=-np.inf)
-    picks = []
-    for _ in range(count):
+def _best_of(ids: np.ndarray, peers: np.ndarray, shared: np.ndarray, correlation: np.ndarray, count: int) -> pa.Table:
+    """Each row's ``count`` best columns. ``peers`` are sorted, so the first of equal scores is the least id."""
+    scores = np.where(np.isnan(correlation), -np.inf, correlation.round(_TIE_DECIMALS))
+    picks = [_CANDIDATES.empty_table()]
+    for _ in range(min(count, len(peers))):
         columns = scores.argmax(axis=1)
         rows = np.flatnonzero(np.isfinite(scores[np.arange(len(ids)), columns]))
         at = rows, columns[rows]
-        picks.append(
-            pa.table(
-                {
-                    "gvkey": pa.array(ids[rows], pa.string()),
-                    "peer_gvkey": pa.array(peer_ids[columns[rows]], pa.string()),
-                    "n_months": shared[at].astype(np.int64),
-                    "correlation": correlation[at],
-                    "score": scores[at],
-                }
-            )
-        )
+        found = [ids[rows], peers[columns[rows]], shared[at], correlation[at], scores[at]]
+        picks.append(pa.table(found, schema=_CANDIDATES))
         scores[at] = -np.inf
     return pa.concat_tables(picks)
 
 
 def _score_tile(tile: pa.Table, count: int, min_months: int) -> pa.Table:
-    """The best peers that the companies of one or two blocks find among each other."""
+    """The best peers that the companies of a block find in their ``partner`` block, which may be the same."""
     tile = tile.sort_by("gvkey")
-    ids, blocks, series = tile["gvkey"].to_numpy(), tile["block"].to_numpy(), _series_matrix(tile)
-    first = blocks == blocks.min()
-    if first.all():
-        shared, correlation = _correlations(series, series, min_months)
+    ids, series = tile["gvkey"].to_numpy(), _series_matrix(tile)
+    blocks, partners = tile["block"].to_numpy(), tile["partner"].to_numpy()
+    left, right = blocks <= partners, blocks >= partners
+    shared, correlation = _correlations(series[left], series[right], min_months)
+    if blocks[0] == partners[0]:
         np.fill_diagonal(correlation, np.nan)
-        best = _best_of(ids, ids, shared, correlation, count)
-        # A block whose partner happens to be empty has its own tile for this.
-        return best if tile["partner"][0].as_py() == blocks[0] else best.slice(0, 0)
-    shared, correlation = _correlations(series[first], series[~first], min_months)
-    return pa.concat_tables(
-        [_best_of(ids[first], ids[~first], shared, correlation, count), _best_of(ids[~first], ids[first], shared.T, correlation.T, count)]
-    )
+        return _best_of(ids, ids, shared, correlation, count)
+    of_left = _best_of(ids[left], ids[right], shared, correlation, count)
+    of_right = _best_of(ids[right], ids[left], shared.T, correlation.T, count)
+    return pa.concat_tables([of_left, of_right])
 
 
 def return_peers(panel: DataFrame, count: int = 3, min_months: int = 24, block_size: int = 2000) -> DataFrame:
@@ -112,16 +103,13 @@ def return_peers(panel: DataFrame, count: int = 3, min_months: int = 24, block_s
         .selectExpr("gvkey", *_GROUP, "history.month AS months", "history.ler AS returns")
         .where((F.size("months") >= min_months) & (F.array_min("returns") < F.array_max("returns")))
     )
-    groups = series.groupBy(_GROUP).count().where("count > 1").select(*_GROUP, F.ceil(F.col("count") / block_size).alias("blocks"))
+    groups = series.groupBy(_GROUP).count().where("count > 1").withColumn("blocks", F.ceil(F.col("count") / block_size))
     tiles = (
         series.join(broadcast_if_small(groups), _GROUP)
         .selectExpr("*", "pmod(xxhash64(gvkey), blocks) AS block", "explode(sequence(0L, blocks - 1)) AS partner")
         .selectExpr("*", "least(block, partner) * blocks + greatest(block, partner) AS tile")
+        .groupBy(*_GROUP, "tile")
     )
-    candidates = tiles.groupBy(*_GROUP, "tile").applyInArrow(
-        lambda tile: _score_tile(tile, count, min_months),
-        "gvkey string, peer_gvkey string, n_months bigint, correlation double, score double",
-    )
-    return candidates.selectExpr(
-        "gvkey", "row_number() OVER (PARTITION BY gvkey ORDER BY score DESC, peer_gvkey) AS place", "peer_gvkey", "n_months", "correlation"
-    ).where(F.col("place") <= count)
+    candidates = tiles.applyInArrow(lambda tile: _score_tile(tile, count, min_months), from_arrow_schema(_CANDIDATES))
+    place = "row_number() OVER (PARTITION BY gvkey ORDER BY score DESC, peer_gvkey) AS place"
+    return candidates.selectExpr("gvkey", place, "peer_gvkey", "n_months", "correlation").where(F.col("place") <= count)

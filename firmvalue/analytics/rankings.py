@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmvalue.functions.aggregates import latest, precise_sum
 from firmvalue.operators.labels import year_bounds
 from firmvalue.operators.ranking import number_rows, quantile_class, rank_from_both_ends
-from firmvalue.sources.workspace import checkpoint
+from firmvalue.parallel import spread
+from firmvalue.sources.workspace import broadcast_if_small
 
 
 def rolling_period_leaders(company_years: DataFrame, spans: Sequence[int] = (5, 10, 20), depth: int = 10) -> DataFrame:
@@ -21,8 +22,7 @@ def rolling_period_leaders(company_years: DataFrame, spans: Sequence[int] = (5,
     first, last = year_bounds(company_years).select("first_year", "last_year").first()
     period = ["year_from", "year_to"]
     totals = (
-        company_years.select("gvkey", "year", "xval")
-        .repartition("gvkey")
+        spread(company_years, "gvkey")
         .withColumn("span", F.explode(F.lit(sorted(set(spans)))))
         .withColumn("year_from", F.expr("explode(sequence(year - span + 1, year))"))
         .withColumn("year_to", F.expr("year_from + span - 1"))
@@ -30,11 +30,9 @@ def rolling_period_leaders(company_years: DataFrame, spans: Sequence[int] = (5,
         .groupBy(*period, "gvkey")
         .agg(precise_sum("xval").alias("xval"), F.expr("count(*) AS n_years"))
     )
-    return (
-        rank_from_both_ends(totals, period, depth)
-        .selectExpr(*period, "gvkey", "IF(top_place IS NULL, 'Bottom', 'Top') AS tb", "coalesce(top_place, bottom_place) AS place", "xval", "n_years")
-        .where("place IS NOT NULL")
-    )
+    leaders = rank_from_both_ends(totals, period, depth).where("top_place IS NOT NULL OR bottom_place IS NOT NULL")
+    end = ("IF(top_place IS NULL, 'Bottom', 'Top') AS tb", "coalesce(top_place, bottom_place) AS place")
+    return leaders.selectExpr(*period, "gvkey", *end, "xval", "n_years")
 
 
 def value_concentration(company_years: DataFrame, percents: Sequence[int] = (25, 50, 80, 90)) -> DataFrame:
@@ -42,14 +40,21 @@ def value_concentration(company_years: DataFrame, percents: Sequence[int] = (25,
 
     There are rows for each year and, with a null year, for all years together.
     """
-    totals = company_years.groupingSets([["gvkey", "year"], ["gvkey"]], "gvkey", "year").agg(precise_sum("xval").alias("total"))
-    sides = totals.where("total != 0").selectExpr("year", "IF(total > 0, 'created', 'destroyed') AS side", "gvkey", "abs(total) AS size")
+    lifetimes = company_years.groupBy("gvkey").agg(precise_sum("xval").alias("xval"))
+    totals = company_years.select("gvkey", "year", "xval").unionByName(lifetimes, allowMissingColumns=True)
+    sides = totals.where("xval != 0").selectExpr(
+        "year", "IF(xval > 0, 'created', 'destroyed') AS side", "gvkey", "abs(xval) AS size"
+    )
     return (
         number_rows(sides, by=["year", "side"], order=[F.desc("size"), "gvkey"], amount="size")
         .withColumn("pct", F.explode(F.lit(list(percents))))
         .where("running_total * 100 >= pct * group_total OR place = group_size")
         .groupBy("year", "side", "pct")
-        .agg(F.expr("min(place) AS n_needed"), F.expr("max(group_size) AS n_side"), F.expr("max(group_total) AS side_total"))
+        .agg(
+            F.expr("min(place) AS n_needed"),
+            F.expr("max(group_size) AS n_side"),
+            F.expr("max(group_total) AS side_total"),
+        )
     )
 
 
@@ -58,38 +63,46 @@ def performance_persistence(company_years: DataFrame, period_years: int = 5) ->
 
     A period is named by its first year, a multiple of ``period_years``. ``share`` is of the quintile moved from.
     """
-    period = (F.col("year") - F.pmod("year", F.lit(period_years))).alias("period")
-    totals = company_years.groupBy(period, "gvkey").agg(precise_sum("xval").alias("xval"))
-    ranked = number_rows(totals, by=["period"], order=[F.desc("xval"), "gvkey"]).withColumn("from_quintile", quantile_class(5))
+    period = F.col("year") - F.pmod("year", F.lit(period_years))
+    totals = company_years.groupBy(period.alias("period"), "gvkey").agg(precise_sum("xval").alias("xval"))
     followed = company_years.select((period - period_years).alias("period")).distinct()
-    next_period = f"PARTITION BY gvkey ORDER BY period RANGE BETWEEN {period_years:d} FOLLOWING AND {period_years:d} FOLLOWING"
+    next_period = Window.partitionBy("gvkey").orderBy("period").rangeBetween(period_years, period_years)
     return (
-        ranked.withColumn("to_quintile", F.expr(f"max(from_quintile) OVER ({next_period})"))
+        number_rows(totals, by=["period"], order=[F.desc("xval"), "gvkey"])
+        .withColumn("from_quintile", quantile_class(5))
+        .withColumn("to_quintile", F.max("from_quintile").over(next_period))
         .groupBy("period", "from_quintile", "to_quintile")
         .agg(F.expr("count(*) AS n_companies"))
-        .join(F.broadcast(followed), "period", "left_semi")
         .withColumn("share", F.expr("n_companies / sum(n_companies) OVER (PARTITION BY period, from_quintile)"))
+        .join(F.broadcast(followed), "period", "left_semi")
+    )
+
+
+def _mid_ranks(companies: DataFrame) -> DataFrame:
+    """Each company's rank in its sector ``by_value`` and ``by_return``; ties share the mean of their places."""
+    scores = companies.unpivot(["gvkey", "sector"], ["xval", "ler"], "measure", "score")
+    placed = number_rows(scores, by=["sector", "measure"], order=[F.desc("score"), "gvkey"])
+    placed = placed.withColumn("tie", F.struct("sector", "measure", "score"))
+    ties = placed.groupBy("tie").agg(F.expr("(min(place) + max(place)) / 2 AS rank"))
+    ranked = placed.join(broadcast_if_small(ties), "tie")
+    return ranked.groupBy("sector", "gvkey").agg(
+        F.expr("max(rank) FILTER (WHERE measure = 'xval') AS by_value"),
+        F.expr("max(rank) FILTER (WHERE measure = 'ler') AS by_return"),
     )
 
 
 def value_return_rank_agreement(labelled: DataFrame, top: int = 10) -> DataFrame:
     """Per sector the rank correlation ``rho`` of lifetime dollar value with lifetime excess return.
 
-    Tied companies share the mean of their places. ``top_overlap`` counts those within the ``top`` on both measures.
+    ``top_overlap`` counts the companies within the ``top`` on both measures.
     """
     companies = labelled.groupBy("gvkey").agg(
         *latest("year", "sector"), *(F.round(precise_sum(measure), 9).alias(measure) for measure in ("xval", "ler"))
     )
-    scores = companies.unpivot(["gvkey", "sector"], ["xval", "ler"], "measure", "score")
-    placed = number_rows(scores, by=["sector", "measure"], order=[F.desc("score"), "gvkey"])
-    placed = placed.withColumn("tie", F.struct("sector", "measure", "score"))
-    # Stored apart, the ranks form a plain join side, so Spark can split a tie that holds much of a sector.
-    ties = checkpoint(placed.groupBy("tie").agg(F.expr("(min(place) + max(place)) / 2 AS rank")))
-    ranks = placed.join(ties, "tie").groupBy("sector", "gvkey").agg(
-        F.expr("max(rank) FILTER (WHERE measure = 'xval') AS by_value"), F.expr("max(rank) FILTER (WHERE measure = 'ler') AS by_return")
-    )
+    # Spark's own corr raises an error for a constant rank, where the answer should be null.
     correlation = "try_divide(covar_pop(by_value, by_return), sqrt(var_pop(by_value) * var_pop(by_return)))"
-    return ranks.groupBy("sector").agg(
+    by_sector = _mid_ranks(companies).groupBy("sector")
+    return by_sector.agg(
         F.expr("count(*) AS nco"),
         F.expr(f"IF(abs({correlation}) > 1, signum({correlation}), {correlation}) AS rho"),
         F.count_if(F.greatest("by_value", "by_return") <= top).alias("top_overlap"),

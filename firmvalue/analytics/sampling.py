@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from firmvalue.functions.aggregates import latest, precise_sum
 from firmvalue.operators.ranking import number_rows
+from firmvalue.parallel import spread
 
 # P(X <= k) for a Poisson variable of mean 1; greater counts have a chance under 1e-10.
 _POISSON_CDF = tuple(accumulate(math.exp(-1) / math.factorial(count) for count in range(13)))
@@ -25,50 +26,62 @@ def stratified_company_sample(company_years: DataFrame, fraction: float = 0.1, s
     companies = company_years.groupBy("gvkey").agg(
         *latest("year", "loc"), precise_sum("xval").alias("xval"), F.expr("count(*) AS n_years")
     )
-    shuffled = number_rows(companies.withColumn("draw", F.xxhash64(F.lit(seed), "gvkey")), by=["loc"], order=["draw", "gvkey"])
+    drawn = companies.withColumn("draw", F.xxhash64(F.lit(seed), "gvkey"))
     quota = F.greatest(F.rint(F.col("group_size") * fraction), F.lit(1.0))
-    return shuffled.where(F.col("place") <= quota).select(*companies.columns, (F.col("group_size") / quota).alias("weight"))
+    chosen = number_rows(drawn, by=["loc"], order=["draw", "gvkey"]).where(F.col("place") <= quota)
+    return chosen.select(*companies.columns, (F.col("group_size") / quota).alias("weight"))
 
 
-def _times_drawn(uniform: Column) -> Column:
-    return sum((uniform >= level).cast("int") for level in _POISSON_CDF)
+def _resampled_means(companies: DataFrame, resamples: int, seed: int) -> DataFrame:
+    """The ``mean`` of each sector and non-empty ``resample``. Resample 0 is the sector itself, every company once."""
+    uniform = F.shiftrightunsigned(F.xxhash64("draw", "resample"), 11) / 2.0**53
+    poisson = sum((F.col("uniform") >= level).cast("int") for level in _POISSON_CDF)
+    totals = (
+        spread(companies, "gvkey")
+        .withColumn("draw", F.xxhash64(F.lit(seed), "gvkey"))
+        .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
+        .withColumn("uniform", uniform)
+        .withColumn("times", F.when(F.col("resample") == 0, 1).otherwise(poisson))
+        .where("times > 0")
+        .groupBy("sector", "resample")
+        .agg(
+            precise_sum("(times * xval)").alias("total"),
+            F.expr("sum(times) AS nco"),
+            F.expr("min(xval) AS lowest"),
+            F.expr("max(xval) AS highest"),
+        )
+    )
+    # The mean of equal values can land a last bit outside them.
+    return totals.withColumn("mean", F.expr("greatest(lowest, least(highest, total / nco))"))
 
 
-def bootstrap_sector_errors(labelled: DataFrame, resamples: int = 500, confidence: float = 0.95, seed: int = 0) -> DataFrame:
+def bootstrap_sector_errors(
+    labelled: DataFrame, resamples: int = 500, confidence: float = 0.95, seed: int = 0
+) -> DataFrame:
     """Each sector's mean lifetime ``xval`` per company, with a bootstrap standard error and interval.
 
     This is the Poisson bootstrap: each company decides by itself how often it is in each resample, so the resamples are
     summed where the companies lie and only a total per sector and resample is shuffled.
     """
     companies = labelled.groupBy("gvkey").agg(*latest("year", "sector"), precise_sum("xval").alias("xval"))
-    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "gvkey", "resample"), 11) / 2.0**53
-    # Resample 0 is the sector itself, every company once.
-    draws = (
-        companies.withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
-        .withColumn("uniform", uniform)
-        .withColumn("times", F.when(F.col("resample") == 0, 1).otherwise(_times_drawn(F.col("uniform"))))
-    )
-    means = draws.groupBy("sector", "resample").agg(
-        F.try_divide(precise_sum("(times * xval)"), F.sum("times")).alias("mean"),
-        F.expr("count(*) AS nco"),
-        F.expr("min(xval) AS least"),
-        F.expr("max(xval) AS greatest"),
-    )
-    # A mean of equal values can land a last bit outside them.
-    resampled = F.expr("IF(resample > 0 AND mean IS NOT NULL, greatest(least, least(greatest, mean)), NULL)")
-    sectors = means.groupBy("sector").agg(
-        F.expr("max(nco) AS nco"),
+    by_sector = _resampled_means(companies, resamples, seed).groupBy("sector")
+    sectors = by_sector.agg(
+        F.expr("max(nco) FILTER (WHERE resample = 0) AS nco"),
         F.expr("max(mean) FILTER (WHERE resample = 0) AS mean_xval"),
-        F.sort_array(F.collect_list(resampled)).alias("means"),
-        F.percentile_approx(resampled, [(1 - confidence) / 2, (1 + confidence) / 2], 100 * resamples).alias("interval"),
+        F.expr("sort_array(collect_list(mean) FILTER (WHERE resample > 0)) AS means"),
     )
+
+    def percentile(share: float) -> Column:
+        return F.get("means", F.rint(share * (F.size("means") - 1)).cast("int"))
+
     # Summing the sorted means makes even the last digits independent of the order in which they arrived.
-    centred = sectors.withColumn("centre", F.expr("try_divide(aggregate(means, 0D, (sum, mean) -> sum + mean), size(means))"))
-    return centred.selectExpr(
+    centre = F.expr("try_divide(aggregate(means, 0D, (sum, mean) -> sum + mean), size(means))")
+    variance = F.expr("try_divide(aggregate(means, 0D, (sum, mean) -> sum + pow(mean - centre, 2)), size(means) - 1)")
+    return sectors.withColumn("centre", centre).select(
         "sector",
         "nco",
         "mean_xval",
-        "sqrt(try_divide(aggregate(means, 0D, (sum, mean) -> sum + pow(mean - centre, 2)), size(means) - 1)) AS std_error",
-        "`interval`[0] AS low",
-        "`interval`[1] AS high",
+        F.sqrt(variance).alias("std_error"),
+        percentile((1 - confidence) / 2).alias("low"),
+        percentile((1 + confidence) / 2).alias("high"),
     )

@@ -53,8 +53,12 @@ def money_weighted_returns(panel: DataFrame, precision: float = 1e-9) -> DataFra
     low, high = RATE_BOUNDS
     halvings = math.ceil(math.log2((high - low) / precision))
     steps = F.lit([(high - low) / 2**halving for halving in range(2, halvings + 1)])
-    # The root lies above any rate whose present value has the same sign as at the lower bound.
-    root = F.aggregate(steps, F.lit((low + high) / 2), lambda rate, step: rate + step * _sign_of_present_value(rate) * F.col("at_low"))
+
+    def towards_root(rate: Column, step: Column) -> Column:
+        # The root lies above any rate whose present value has the same sign as at the lower bound.
+        return rate + step * _sign_of_present_value(rate) * F.col("at_low")
+
+    root = F.aggregate(steps, F.lit((low + high) / 2), towards_root)
     bracketed = F.col("at_low") * _sign_of_present_value(F.lit(high)) < 0
     return flows.withColumn("at_low", _sign_of_present_value(F.lit(low))).select(
         "gvkey", "first_month", "n_months", F.when(bracketed, root).alias("irr")

@@ -29,8 +29,8 @@ def build_attrition(source: Source, dates: DateRange = DateRange(), config: Buil
 
     Every raw quote counts exactly once. The tests are the build's own, evaluated in a single pass over the feeds.
     """
-    rates = fx.usd_rate_ranges(extract.extract_fx(source.table("fx_rates")))
-    quotes = cleaning.stack(_traced_quotes(source, feed, dates) for feed in schemas.FEEDS).join(rates, fx.RATE_KEY, "left")
+    quotes = cleaning.stack(_traced_quotes(source, feed, dates) for feed in schemas.FEEDS)
+    quotes = fx.attach_rate_range(quotes, extract.extract_fx(source.table("fx_rates")), "left")
     rules = {
         "not_extracted": F.col("extracted"),
         "no_company": F.col("known"),
@@ -47,7 +47,7 @@ def build_attrition(source: Source, dates: DateRange = DateRange(), config: Buil
             F.expr("bool_or(has_gap) FILTER (WHERE failure IS NULL) AS has_gap"),
         )
     )
-    screen = F.when(passes_size_screen(config.size_floor), "eligible").otherwise("screened_out")
+    screen = F.when(passes_size_screen(config.size_floor, "year"), "eligible").otherwise("screened_out")
     return (
         per_company.withColumn("reason", F.coalesce("failure", screen))
         .groupBy("feed", "year", "reason")

@@ -11,24 +11,27 @@ from firmvalue.config import FAULTY_COUNTRIES
 from firmvalue.operators.cleaning import is_listed
 from firmvalue.operators.fx import RATE_KEY, daily_usd_rates
 from firmvalue.operators.returns import with_previous
-from firmvalue.sources.workspace import broadcast_if_small, pin
+from firmvalue.sources.workspace import broadcast_if_bounded, broadcast_if_small, checkpoint
 
 
 def rate_gaps(quotes: DataFrame, fx: DataFrame) -> DataFrame:
-    """The runs of days without a dollar rate while a currency was in use, and the conformed quotes that fall in them."""
+    """The runs of days on which a currency in use had no dollar rate, and the conformed quotes that fall in them."""
     quoted = quotes.where("curcd IS NOT NULL")
     days_in_use = quoted.groupBy("curcd").agg(F.expr("explode(sequence(min(datadate), max(datadate))) AS datadate"))
     # Along a run of days the date and its row number rise in step, so their difference names the run.
-    uncovered = days_in_use.join(daily_usd_rates(fx), RATE_KEY, "left_anti").withColumn(
-        "run", F.expr("date_sub(datadate, row_number() OVER (PARTITION BY curcd ORDER BY datadate))")
-    )
-    uncovered = pin(uncovered)
+    run = F.expr("date_sub(datadate, row_number() OVER (PARTITION BY curcd ORDER BY datadate))")
+    uncovered = checkpoint(days_in_use.join(daily_usd_rates(fx), RATE_KEY, "left_anti").withColumn("run", run))
     runs = uncovered.groupBy("curcd", "run").agg(
-        F.expr("min(datadate) AS first_day"), F.expr("max(datadate) AS last_day"), F.expr("CAST(count(*) AS INT) AS n_days")
+        F.expr("min(datadate) AS first_day"),
+        F.expr("max(datadate) AS last_day"),
+        F.expr("CAST(count(*) AS INT) AS n_days"),
+    )
+    stranded = (
+        quoted.join(broadcast_if_bounded(uncovered, uncovered.count()), RATE_KEY)
+        .groupBy("curcd", "run")
+        .agg(F.expr("count(*) AS n_quotes"), F.expr("count(DISTINCT gvkey) AS n_companies"))
     )
-    stranded = quoted.join(uncovered, RATE_KEY).groupBy("curcd", "run")
-    counts = stranded.agg(F.expr("count(*) AS n_quotes"), F.expr("count(DISTINCT gvkey) AS n_companies"))
-    return runs.join(counts, ["curcd", "run"], "left").fillna(0, ["n_quotes", "n_companies"]).drop("run")
+    return runs.join(stranded, ["curcd", "run"], "left").fillna(0, ["n_quotes", "n_companies"]).drop("run")
 
 
 def collapsing_currencies(

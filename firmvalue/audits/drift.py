@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmvalue.functions.periods import year_of
-from firmvalue.operators import market, selection
+from firmvalue.operators import market
+from firmvalue.operators.cleaning import stack
 from firmvalue.parallel import run_together
 from firmvalue.plans.build import Build
 
 CAUSES = ("own_prices", "chosen_issue", "size_screen", "market_return", "discounting")
 
+_SIDES = ("old", "new")
+_FIGURES = ("iid", "prev_iid", "since", "tsr", "mcbeg", "mkttsr", "delta", "xval")
+
 
 def release_drift(old: DataFrame, new: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     """Compare two company-year tables row by row, over the years that both contain.
@@ -21,8 +25,9 @@ def release_drift(old: DataFrame, new: DataFrame, tolerance: float = 1e-6) -> Da
     """
 
     def side(rows: DataFrame, other: DataFrame, name: str) -> DataFrame:
-        shared = rows.join(F.broadcast(other.select("year").distinct()), "year", "left_semi")
-        return shared.select("gvkey", "year", F.struct("xval", "nmo", F.struct("loc", "gsubind").alias("labels")).alias(name))
+        calendar_years = F.broadcast(other.select("year").distinct())
+        figures = f"struct(xval, nmo, struct(loc, gsubind) AS labels) AS {name}"
+        return rows.join(calendar_years, "year", "left_semi").selectExpr("gvkey", "year", figures)
 
     drift = F.expr("coalesce(new.xval, 0) - coalesce(old.xval, 0)")
     status = (
@@ -31,7 +36,8 @@ def release_drift(old: DataFrame, new: DataFrame, tolerance: float = 1e-6) -> Da
         .when((F.abs(drift) > tolerance) | F.expr("old.nmo != new.nmo"), "changed")
         .otherwise("same")
     )
-    return side(old, new, "old").join(side(new, old, "new"), ["gvkey", "year"], "full").select(
+    compared = side(old, new, "old").join(side(new, old, "new"), ["gvkey", "year"], "full")
+    return compared.select(
         "gvkey",
         "year",
         status.alias("status"),
@@ -42,56 +48,53 @@ def release_drift(old: DataFrame, new: DataFrame, tolerance: float = 1e-6) -> Da
     )
 
 
-def _months(build: Build, name: str) -> DataFrame:
-    """A build's chosen quotes, each in a struct ``name`` with the figures of its return if it has one."""
-    quotes = build.linked_months.join(F.broadcast(build.calendar), ["month", "since"], "left")
-    scored = market.add_value_measures(market.attach_market(quotes, build.market, how="left"))
-    figures = "struct(iid, prev_iid, since, tsr, mcbeg, mkttsr, delta, IF(monthno IS NULL, NULL, xval) AS xval)"
-    return scored.selectExpr("gvkey", "month", f"{figures} AS {name}")
+def _paired_months(before: Build, after: Build) -> DataFrame:
+    """Each company-month of either build, with the figures ``old_<name>`` and ``new_<name>`` that it has in each.
+
+    The rows are shuffled once, by company, and a company has at most two rows for each month of the calendar.
+    """
 
+    def scored(side: str) -> DataFrame:
+        build = {"old": before, "new": after}[side]
+        months = market.add_value_measures(market.attach_market(build.linked_months, build.market, how="left"))
+        return months.select(F.lit(side).alias("side"), "gvkey", "month", *_FIGURES)
 
-def _screened_out(build: Build) -> DataFrame:
-    """The companies that have usable quotes and yet fail the size screen."""
-    large = F.coalesce(F.col("peak") >= build.config.size_floor, F.lit(False))
-    return selection.peak_market_cap(build.candidates).where(~large).select("gvkey")
+    both = stack(run_together(before.candidates.sparkSession, scored, _SIDES)).repartition("gvkey")
+    figures = (f"max(IF(side = '{side}', {name}, NULL)) AS {side}_{name}" for side in _SIDES for name in _FIGURES)
+    return both.groupBy("gvkey", "month").agg(*map(F.expr, figures))
 
 
 def attribute_drift(before: Build, after: Build) -> DataFrame:
     """Split each company-year's change of excess value between two builds into :data:`CAUSES` that add up to it.
 
-    A month with a return in both builds moves in three steps: the company's own return and cap change at the old market,
-    then the market return changes, and then the discount factor. The first step, or all of a return that only one build
-    has, goes to ``size_screen`` if either build screens the company out, else to ``chosen_issue`` if another issue
-    stands for the month or its opening, and else to ``own_prices``. If the company's quotes are the same and its return
-    came or went because the calendar gained or lost a month, that is the market's doing.
+    A month with a return in both builds moves in three steps: the company's own return and cap change at the old
+    market, then the market return changes, and then the discount factor. The first step, or all of a return that only
+    one build has, goes to ``size_screen`` if only one build admits the company, else to ``chosen_issue`` if another
+    issue stands for the month or its opening, and else to ``own_prices``. If the company has the same months and its
+    return came or went because the calendar gained or lost one, that is the market's doing.
     """
-    spark = before.candidates.sparkSession
-    old, new = run_together(spark, lambda side: _months(*side), [(before, "old"), (after, "new")])
-    screened = _screened_out(before).union(_screened_out(after)).distinct().withColumn("screened", F.lit(True))
-    months = (
-        old.join(new, ["gvkey", "month"], "full")
-        .where("old.xval IS NOT NULL OR new.xval IS NOT NULL")
-        .join(screened, "gvkey", "left")
-        .withColumn("in_both", F.expr("old.xval IS NOT NULL AND new.xval IS NOT NULL"))
-        .selectExpr(
-            "gvkey",
-            "month",
-            "old.xval AS xval_before",
-            "new.xval AS xval_after",
-            "coalesce(new.xval, 0) - coalesce(old.xval, 0) AS drift",
-            "IF(in_both, (new.tsr - old.mkttsr) * new.mcbeg * old.delta, coalesce(new.xval, 0)) - coalesce(old.xval, 0) AS own_step",
-            "IF(in_both, (old.mkttsr - new.mkttsr) * new.mcbeg * old.delta, 0) AS market_step",
-            "IF(in_both, (new.tsr - new.mkttsr) * new.mcbeg * (new.delta - old.delta), 0) AS discount_step",
-            """CASE WHEN screened THEN 'size_screen'
-                    WHEN old.iid != new.iid OR old.prev_iid != new.prev_iid THEN 'chosen_issue'
-                    WHEN NOT in_both AND old.since = new.since THEN 'market_return'
-                    ELSE 'own_prices' END AS own_cause""",
-        )
+    in_both = "old_xval IS NOT NULL AND new_xval IS NOT NULL"
+    at_old_market = f"IF({in_both}, (new_tsr - old_mkttsr) * new_mcbeg * old_delta, new_xval)"
+    months = _paired_months(before, after).selectExpr(
+        "gvkey",
+        "month",
+        "old_xval AS xval_before",
+        "new_xval AS xval_after",
+        "coalesce(new_xval, 0) - coalesce(old_xval, 0) AS drift",
+        f"coalesce({at_old_market}, 0) - coalesce(old_xval, 0) AS own_step",
+        f"IF({in_both}, (old_mkttsr - new_mkttsr) * new_mcbeg * old_delta, 0) AS market_step",
+        f"IF({in_both}, (new_tsr - new_mkttsr) * new_mcbeg * (new_delta - old_delta), 0) AS discount_step",
+        """CASE WHEN least(count(old_iid) OVER (PARTITION BY gvkey), count(new_iid) OVER (PARTITION BY gvkey)) = 0
+                     THEN 'size_screen'
+                WHEN old_iid != new_iid OR old_prev_iid != new_prev_iid THEN 'chosen_issue'
+                WHEN (old_xval IS NULL OR new_xval IS NULL) AND old_since = new_since THEN 'market_return'
+                ELSE 'own_prices' END AS own_cause""",
     )
     shares = {cause: F.expr(f"IF(own_cause = '{cause}', own_step, 0)") for cause in CAUSES}
     shares["market_return"] += F.col("market_step")
     shares["discounting"] += F.col("discount_step")
-    return months.groupBy("gvkey", year_of().alias("year")).agg(
+    with_return = months.where("xval_before IS NOT NULL OR xval_after IS NOT NULL")
+    return with_return.groupBy("gvkey", year_of().alias("year")).agg(
         *(F.sum(name).alias(name) for name in ("xval_before", "xval_after", "drift")),
         *(F.sum(share).alias(cause) for cause, share in shares.items()),
     )

@@ -52,7 +52,8 @@ def month_end_flag_problems(daily_quotes: DataFrame) -> DataFrame:
         "CASE WHEN n_flagged = 0 THEN 'no_flag' WHEN n_flagged > 1 THEN 'several_flags'"
         " WHEN first_flagged < last_day THEN 'flag_not_last' END AS problem"
     )
-    return months.selectExpr(*ISSUE, "month", problem, "last_day", "n_flagged", "first_flagged").where("problem IS NOT NULL")
+    judged = months.selectExpr(*ISSUE, "month", problem, "last_day", "n_flagged", "first_flagged")
+    return judged.where("problem IS NOT NULL")
 
 
 def corporate_actions(daily_quotes: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ def corporate_actions(daily_quotes: DataFrame) -> DataFrame:
         daily_quotes.where(F.col("curcdd").isNotNull() & all_at_least(PRECISION_FLOOR, "prccd", "ajexdi", "trfd"))
         .groupBy(*schemas.QUOTE_KEY)
         .agg(least_row("prccd", "ajexdi", "trfd", "curcdd").alias("quote"))
-        .selectExpr(*schemas.QUOTE_KEY, "quote.ajexdi", "quote.trfd", "quote.curcdd", "quote.prccd * quote.trfd / quote.ajexdi AS adj")
+        .selectExpr(*schemas.QUOTE_KEY, "quote.*", "quote.prccd * quote.trfd / quote.ajexdi AS adj")
     )
     return (
         with_previous(kept, ISSUE, "datadate", ("datadate", "ajexdi", "trfd", "curcdd", "adj"))
@@ -110,8 +111,8 @@ def estimate_feed_coverage(feeds: Mapping[str, DataFrame]) -> DataFrame:
     A null year stands for all years and the feed 'all' for all feeds. The quotes are sketched once per feed and year,
     and the totals merge those sketches, so nothing that grows with the number of companies is shuffled.
     """
-    quotes = stack(rows.select(F.lit(name).alias("feed"), F.year("datadate").alias("year"), *ISSUE) for name, rows in feeds.items())
-    sketches = quotes.groupBy("feed", "year").agg(
+    quotes = stack(rows.select(F.lit(name).alias("feed"), *schemas.QUOTE_KEY) for name, rows in feeds.items())
+    sketches = quotes.groupBy("feed", F.year("datadate").alias("year")).agg(
         F.expr("count(*) AS n_rows"),
         F.hll_sketch_agg("gvkey", _SKETCH_PRECISION).alias("companies"),
         F.hll_sketch_agg(F.concat_ws("|", *ISSUE), _SKETCH_PRECISION).alias("issues"),

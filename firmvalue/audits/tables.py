@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from firmvalue import schemas
 from firmvalue.functions.numbers import industry_group
 from firmvalue.operators.cleaning import stack
+from firmvalue.parallel import run_together
 from firmvalue.plans.staging import check_masters
 from firmvalue.sources.catalog import Source
+from firmvalue.sources.workspace import broadcast_if_small
 
 TABLE_KEYS = {
     "na_companies": ("gvkey",),
@@ -25,26 +27,31 @@ _DIFFERENCES = {"conm": "name_differs", "gsubind": "industry_differs", "loc": "l
 
 def repeated_keys(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
     """The keys with several rows: ``key_text``, ``n_rows`` and ``n_versions``, which is 1 for harmless exact copies."""
-    versions = rows.groupBy(*rows.columns).count()
+    repeated = rows.groupBy(*key).count().where("count > 1").select(*key)
+    versions = rows.join(broadcast_if_small(repeated), list(key), "left_semi").groupBy(*rows.columns).count()
     keys = versions.groupBy(*key).agg(F.expr("sum(count) AS n_rows"), F.expr("count(*) AS n_versions"))
-    return keys.where("n_rows > 1").select(F.concat_ws("|", *key).alias("key_text"), "n_rows", "n_versions")
+    return keys.select(F.concat_ws("|", *key).alias("key_text"), "n_rows", "n_versions")
 
 
 def repeated_key_audit(source: Source, strict: bool = False) -> DataFrame:
     """The :func:`repeated_keys` of every input table. If ``strict``, a repeat in a company master stops the job."""
     if strict:
         check_masters(source)
-    return stack(repeated_keys(source.table(name), key).select(F.lit(name).alias("source"), "*") for name, key in TABLE_KEYS.items())
+
+    def audit(name: str) -> DataFrame:
+        return repeated_keys(source.table(name), TABLE_KEYS[name]).select(F.lit(name).alias("source"), "*")
+
+    return stack(run_together(source.spark, audit, TABLE_KEYS))
 
 
 def reconcile_masters(north_american: DataFrame, global_master: DataFrame) -> DataFrame:
     """One record per company, the North American one if there is any, and where the two masters disagree."""
-    sides = [
-        master.select("gvkey", F.struct(*_DIFFERENCES).alias(side)) for side, master in (("na", north_american), ("world", global_master))
-    ]
-    return sides[0].join(sides[1], "gvkey", "full").selectExpr(
+    na = north_american.select("gvkey", F.struct(*_DIFFERENCES).alias("na"))
+    world = global_master.select("gvkey", F.struct(*_DIFFERENCES).alias("world"))
+    return na.join(world, "gvkey", "full").selectExpr(
         "gvkey",
-        "CASE WHEN world IS NULL THEN 'na_only' WHEN na IS NULL THEN 'global_only' WHEN na = world THEN 'same' ELSE 'differs' END AS status",
+        "CASE WHEN world IS NULL THEN 'na_only' WHEN na IS NULL THEN 'global_only'"
+        " WHEN na = world THEN 'same' ELSE 'differs' END AS status",
         *(f"coalesce(na, world).{name} AS {name}" for name in _DIFFERENCES),
         *(
             f"IF(na IS NULL OR world IS NULL, NULL, na.{name} IS DISTINCT FROM world.{name}) AS {flag}"
@@ -56,20 +63,16 @@ def reconcile_masters(north_american: DataFrame, global_master: DataFrame) -> Da
 def _lookup_problems(name: str, listed: DataFrame, company_years: DataFrame, code: Column) -> DataFrame:
     entries = listed.toDF("code").selectExpr("code", "true AS is_entry", "0D AS xval")
     uses = company_years.select(code.alias("code"), F.lit(False).alias("is_entry"), "xval")
-    codes = (
-        entries.unionByName(uses)
-        .where("code IS NOT NULL")
-        .groupBy("code")
-        .agg(F.expr("count_if(is_entry) AS n_entries"), F.expr("count_if(NOT is_entry) AS n_rows"), F.expr("sum(xval) AS xval"))
+    mentions = entries.unionByName(uses).where("code IS NOT NULL")
+    codes = mentions.groupBy("code").agg(
+        F.expr("count_if(is_entry) AS n_entries"),
+        F.expr("count_if(NOT is_entry) AS n_rows"),
+        F.expr("sum(xval) AS xval"),
+    )
+    problem = "CASE WHEN n_entries = 0 THEN 'missing' WHEN n_entries > 1 THEN 'repeated' ELSE 'unused' END AS problem"
+    return codes.where("n_entries != 1 OR n_rows = 0").selectExpr(
+        f"'{name}' AS lookup", "CAST(code AS STRING) AS code", problem, "n_entries", "n_rows", "xval"
     )
-    return codes.selectExpr(
-        f"'{name}' AS lookup",
-        "CAST(code AS STRING) AS code",
-        "CASE WHEN n_entries = 0 THEN 'missing' WHEN n_entries > 1 THEN 'repeated' WHEN n_rows = 0 THEN 'unused' END AS problem",
-        "n_entries",
-        "n_rows",
-        "xval",
-    ).where("problem IS NOT NULL")
 
 
 def lookup_coverage(company_years: DataFrame, sectors: DataFrame, countries: DataFrame) -> DataFrame:

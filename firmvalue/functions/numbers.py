@@ -11,6 +11,11 @@ def nan_to_null(number: Column | str) -> Column:
     return F.nanvl(number, F.lit(None))
 
 
+def whole_number(number: Column) -> Column:
+    """A double as an integer; null for fractions and overflows."""
+    return F.when(number == F.rint(number), number.try_cast("int"))
+
+
 def all_at_least(floor: float, *names: str) -> Column:
     """True if every named column holds a number of at least ``floor``. The comparisons reach the file scan."""
     return F.expr(" AND ".join(f"{name} >= {float(floor)!r}D AND NOT isnan({name})" for name in names))

@@ -7,15 +7,14 @@ each text is checked and respelled before it reaches ``rlike``.
 from __future__ import annotations
 
 import re
-import sys
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Ships this module's code with the task, so executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from firmvalue.parallel import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 _IGNORE_CASE_IN_ANY_SCRIPT = "(?isU)"
 _MAX_REPEAT = 255
@@ -28,9 +27,9 @@ _SYMBOLS = {
     ".": ".", "^": "^", "$": r"\z", r"\<": r"\b(?=\w)", r"\>": r"\b(?<=\w)",
     **{"\\" + letter: "\\" + letter for letter in "bBdDsSwW"},
 }
-_TOKEN = re.compile(
-    r"\[(?P<negated>\^?+)(?P<members>\]?+(?:\[:\w*:\]|[^\]])*+)\]|(?P<repeat>[*+?]|\{\d+(?:,\d*)?\})\??|\\.|.", re.DOTALL
-)
+_BRACKETS = r"\[(?P<negated>\^?+)(?P<members>\]?+(?:\[:\w*:\]|[^\]])*+)\]"
+_REPEAT = r"(?P<repeat>[*+?]|\{[0-9]+(?:,[0-9]*)?\})\??"
+_TOKEN = re.compile(rf"{_BRACKETS}|{_REPEAT}|\\.|.", re.DOTALL)
 _MEMBER = re.compile(r"\[:(?P<name>\w*):\]|(?P<low>.)(?:-(?P<high>.))?", re.DOTALL)
 
 
@@ -52,7 +51,7 @@ def _repeated(atoms: list[str], repeat: str) -> str:
     bounds = [int(bound) for bound in re.findall(r"\d+", repeat)]
     if not atoms or atoms[-1] == "|":
         raise ValueError(f"{repeat} has nothing to repeat")
-    if not repeat.isascii() or bounds != sorted(bounds) or any(bound > _MAX_REPEAT for bound in bounds):
+    if bounds != sorted(bounds) or any(bound > _MAX_REPEAT for bound in bounds):
         raise ValueError(f"{repeat} is not a valid count")
     return f"(?:{atoms[-1]}){repeat}"
 

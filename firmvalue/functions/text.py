@@ -19,9 +19,16 @@ def unpad(text: Column | str) -> Column:
     return F.btrim(text, F.lit(PADDING))
 
 
-def tidy_text(text: Column | str) -> Column:
-    """Unpadded text, or null for the two ways in which files spell a missing value: empty and ``NA``."""
-    return F.nullif(F.nullif(unpad(text), F.lit("")), F.lit(NULL_TEXT))
+def tidy_text(name: str) -> Column:
+    """A column's unpadded text, or null for the two ways in which files spell a missing value: empty and ``NA``."""
+    # Trimming spaces alone is several times faster, and hardly any value has a tab.
+    trimmed = f"IF(contains({name}, '\t'), btrim({name}, '{PADDING}'), trim({name}))"
+    return F.expr(f"IF({trimmed} IN ('', '{NULL_TEXT}'), NULL, {trimmed})")
+
+
+def equals_exactly(name: str, text: str) -> Column:
+    """Whether a column is ``text``. Its end is tested too, since equality in some databases ignores padding."""
+    return (F.col(name) == text) & F.col(name).endswith(text)
 
 
 def display_name(name: Column | str, width: int = DISPLAY_WIDTH) -> Column:
@@ -31,13 +38,8 @@ def display_name(name: Column | str, width: int = DISPLAY_WIDTH) -> Column:
 
 def parse_finite_number(text: Column) -> Column:
     """A decimal number with an optional exponent; null for anything else, such as ``NaN``, ``1,000`` or ``1d``."""
-    return F.when(text.rlike(_PLAIN_NUMBER) & (F.abs(text.try_cast("double")) < float("inf")), text.try_cast("double"))
-
-
-def parse_whole_number(text: Column, kind: str = "int") -> Column:
-    """A whole number, which spreadsheets may have written as ``4.5e7``; null for fractions and overflows."""
-    number = parse_finite_number(text)
-    return F.coalesce(text.try_cast(kind), F.when(number == F.rint(number), number.try_cast(kind)))
+    number = text.try_cast("double")
+    return F.when(text.rlike(_PLAIN_NUMBER) & (F.abs(number) < float("inf")), number)
 
 
 def parse_date(text: Column) -> Column:

@@ -1,7 +1,7 @@
 """Scoring every quote for data faults, as an alternative to hand-kept exclusion lists.
 
-Two series of an issue should move smoothly: its price adjusted for splits and dividends, and its share count adjusted for
-splits. The model learns how far each normally moves between two quotes,
+Two series of an issue should move smoothly: its price adjusted for splits and dividends, and its share count adjusted
+for splits. The model learns how far each normally moves between two quotes,
 
     log(step) = the feed's level + the feed's slope * log(days between the quotes) + the issue's own restlessness,
 
@@ -34,10 +34,8 @@ _PRIOR_STEPS = 10
 
 
 def _signals(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    quotes = stack(
-        conform_feed(feeds[feed.name], feed).select(*_HISTORY, "datadate", *(nan_to_null(name).alias(name) for name in _NUMBERS))
-        for feed in schemas.FEEDS
-    )
+    columns = [*_HISTORY, "datadate", *(nan_to_null(name).alias(name) for name in _NUMBERS)]
+    quotes = stack(conform_feed(feeds[feed.name], feed).select(columns) for feed in schemas.FEEDS)
     finite = "IF(abs({0}) < double('inf'), {0}, NULL) AS {1}"
     return quotes.selectExpr("*", *(finite.format(formula, name) for name, formula in _SIGNALS.items()))
 
@@ -68,13 +66,13 @@ def _neighbourhoods(signals: DataFrame) -> DataFrame:
 
 
 def _fit_feeds(neighbourhoods: DataFrame) -> DataFrame:
-    """Per feed and series the ``level`` and ``slope`` of normal log steps. No step grows faster than a random walk's."""
+    """Per feed and series the ``level`` and ``slope`` of normal log steps; a random walk's slope is the limit."""
     fitted = []
     for name in _SIGNALS:
         slope = f"least(greatest(coalesce(regr_slope({name}_log_step, log_days), 0), 0), 0.5)"
         level = f"regr_avgy({name}_log_step, log_days) - {slope} * regr_avgx({name}_log_step, log_days)"
-        fitted += [F.expr(f"{slope} AS {name}_slope"), F.expr(f"coalesce({level}, ln({_DEFAULT_STEP})) AS {name}_level")]
-    return neighbourhoods.groupBy("feed").agg(*fitted)
+        fitted += [f"{slope} AS {name}_slope", f"coalesce({level}, ln({_DEFAULT_STEP})) AS {name}_level"]
+    return neighbourhoods.groupBy("feed").agg(*map(F.expr, fitted))
 
 
 def _normal_step(name: str) -> Column:
@@ -85,7 +83,8 @@ def _normal_step(name: str) -> Column:
 def _steps_outside(name: str, one: str, other: str) -> Column:
     """How many normal steps a value lies outside the span of two neighbours. One faulty neighbour cannot raise this."""
     one, other = f"{name}_{one}", f"{name}_{other}"
-    return F.expr(f"coalesce(greatest(abs({name} - ({one} + {other}) / 2) - abs({one} - {other}) / 2, 0) / {name}_step, 0)")
+    outside = f"greatest(abs({name} - ({one} + {other}) / 2) - abs({one} - {other}) / 2, 0)"
+    return F.expr(f"coalesce({outside} / {name}_step, 0)")
 
 
 def score_quotes(feeds: Mapping[str, DataFrame], max_steps: float = 15.0) -> DataFrame:

@@ -11,6 +11,7 @@ from firmvalue.sources.workspace import checkpoint
 
 FEATURES = ("mean_ler", "sd_ler", "log_cap")
 
+_MIN_TASKS = 8
 _COMPANIES_PER_TASK = 500_000
 # Later digits depend on the order of summation and must not steer the fit.
 _DECIMALS = 8
@@ -28,8 +29,7 @@ def company_profiles(company_years: DataFrame, min_years: int = 3) -> DataFrame:
 
 
 def _standardised(name: str, mean: float, deviation: float) -> Column:
-    mean, deviation = round(mean, _DECIMALS), round(deviation, _DECIMALS)
-    return F.rint((F.col(name) - mean) / deviation * 10**_DECIMALS) / 10**_DECIMALS if deviation else F.lit(0.0)
+    return F.rint((F.col(name) - mean) / deviation * 10**_DECIMALS) / 10**_DECIMALS
 
 
 def company_clusters(company_years: DataFrame, clusters: int = 6, seed: int = 0) -> DataFrame:
@@ -39,10 +39,14 @@ def company_clusters(company_years: DataFrame, clusters: int = 6, seed: int = 0)
     ids. A rerun then gives the same groups on any cluster.
     """
     profiles = checkpoint(company_profiles(company_years))
-    moments = profiles.agg(F.expr("count(*) AS n"), *(F.array(F.avg(name), F.stddev_pop(name)).alias(name) for name in FEATURES)).first()
-    if not moments.n:
+    spreads = (F.array(*(F.round(moment(name), _DECIMALS) for moment in (F.avg, F.stddev_pop))) for name in FEATURES)
+    size, *moments = profiles.agg(F.count("*"), *spreads).first()
+    varying = [(name, mean, deviation) for name, (mean, deviation) in zip(FEATURES, moments) if deviation]
+    if not varying:
         return profiles.withColumn("cluster", F.lit(0))
-    points = profiles.withColumn("features", array_to_vector(F.array(*(_standardised(name, *moments[name]) for name in FEATURES))))
-    laid_out = points.repartition(1 + moments.n // _COMPANIES_PER_TASK, "gvkey").sortWithinPartitions("gvkey")
-    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster").fit(laid_out)
+    standardised = F.array(*(_standardised(*feature) for feature in varying))
+    points = profiles.withColumn("features", array_to_vector(standardised))
+    tasks = max(_MIN_TASKS, size // _COMPANIES_PER_TASK)
+    k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster")
+    model = k_means.fit(points.repartition(tasks, "gvkey").sortWithinPartitions("gvkey"))
     return model.transform(points).drop("features")

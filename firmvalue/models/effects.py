@@ -6,19 +6,19 @@ those equations over the companies, so the fit is exact and needs no iteration,
 
 from __future__ import annotations
 
-import sys
-
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmvalue.functions.numbers import industry_group
+from firmvalue.parallel import ship_with_tasks
 from firmvalue.sources.workspace import broadcast_if_small, checkpoint
 
-# Ships this module's code with the task, so executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
+
+# More years than any market has been recorded for; sizes an industry's row for the broadcast check.
+_GENEROUS_YEARS = 500
 
 
 def _normal_equations(companies: DataFrame) -> DataFrame:
@@ -63,11 +63,13 @@ def company_industry_effects(company_years: DataFrame) -> DataFrame:
             F.expr("sort_array(collect_list(struct(year, ler))) AS history"),
         )
     )
-    industries = _normal_equations(companies).groupBy("industry").applyInArrow(_solve_industry, "industry string, year_effect map<int, double>")
-    mean_year_effect = "aggregate(history.year, 0D, (sum, year) -> sum + year_effect[year]) / size(history)"
+    equations = _normal_equations(companies).groupBy("industry")
+    industries = equations.applyInArrow(_solve_industry, "industry string, year_effect map<int, double>")
     return (
-        companies.join(broadcast_if_small(industries), "industry")
-        .withColumn("company_effect", F.expr(f"mean_ler - {mean_year_effect}"))
-        .selectExpr("gvkey", "company_effect", "inline(transform(history, row -> struct(row.year AS year, row.ler AS ler, year_effect[row.year] AS effect)))")
-        .selectExpr("gvkey", "year", "company_effect + effect AS fitted", "ler - (company_effect + effect) AS residual", "company_effect")
+        companies.join(broadcast_if_small(industries, values_per_row=_GENEROUS_YEARS), "industry")
+        .withColumn("effect", F.expr("transform(history.year, year -> year_effect[year])"))
+        .withColumn("company_effect", F.expr("mean_ler - aggregate(effect, 0D, (a, b) -> a + b) / size(effect)"))
+        .selectExpr("gvkey", "company_effect", "inline(arrays_zip(history, effect))")
+        .withColumn("fitted", F.expr("company_effect + effect"))
+        .selectExpr("gvkey", "history.year", "fitted", "history.ler - fitted AS residual", "company_effect")
     )

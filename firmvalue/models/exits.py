@@ -36,7 +36,7 @@ def fit_exit_risk(training: DataFrame) -> Column:
     """Fit a logistic regression and return it as an expression on ``features``. Without cases the odds are even."""
     if training.isEmpty():
         return F.lit(0.5)
-    examples = training.select(F.col("exited").cast("double").alias("label"), array_to_vector(F.col("features")).alias("features"))
+    examples = training.withColumns({"label": F.expr("double(exited)"), "features": array_to_vector(F.col("features"))})
     model = LogisticRegression(regParam=1e-3, family="binomial").fit(examples)
     log_odds = F.lit(round(model.intercept, _COEFFICIENT_DECIMALS))
     for position, weight in enumerate(model.coefficients):

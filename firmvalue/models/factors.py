@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-import sys
-
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmvalue.functions.numbers import industry_group
+from firmvalue.parallel import ship_with_tasks
 
-# Ships this module's code with the task, so executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 
 def industry_excess_returns(panel: DataFrame) -> DataFrame:
@@ -54,5 +51,6 @@ def industry_return_factors(panel: DataFrame, count: int = 3) -> DataFrame:
     that matrix, whatever the number of companies, and one task decomposes it.
     """
     return industry_excess_returns(panel).groupBy().applyInArrow(
-        lambda cells: _principal_components(cells, count), "component int, gics4d int, loading double, variance_share double"
+        lambda cells: _principal_components(cells, count),
+        "component int, gics4d int, loading double, variance_share double",
     )

@@ -14,33 +14,34 @@ _COLLINEAR = 1e-10
 
 
 def yearly_fits(cases: DataFrame, min_cases: int) -> DataFrame:
-    """For each year the least-squares fit of ``y`` on ``x`` and ``z`` over the earlier years, where there is a unique one.
+    """For each year the least-squares fit of ``y`` on ``x`` and ``z`` over the earlier years, if there is just one.
 
     One pass sums each year's moments; the windows then see one row per year, so all refits together cost one fit.
     """
-    known = "FILTER (WHERE y IS NOT NULL)"
-    aggregates = {"n": ("sum", "1"), **{name: ("sum", " * ".join(name)) for name in _MOMENTS}}
-    aggregates |= {f"{end}_{feature}": (end, feature) for end in ("min", "max") for feature in "xz"}
-    per_year = cases.groupBy("year").agg(*(F.expr(f"{how}({what}) {known} AS s_{name}") for name, (how, what) in aggregates.items()))
+    terms = {"n": ("sum", "1"), **{name: ("sum", " * ".join(name)) for name in _MOMENTS}}
+    terms |= {f"{end}_{feature}": (end, feature) for end in ("min", "max") for feature in "xz"}
+    per_year = cases.groupBy("year").agg(
+        *(F.expr(f"{how}({term}) FILTER (WHERE y IS NOT NULL) AS {name}") for name, (how, term) in terms.items())
+    )
     earlier = "(ORDER BY year ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    past = per_year.selectExpr("year", *(f"{how}(s_{name}) OVER {earlier} AS {name}" for name, (how, _) in aggregates.items()))
+    past = per_year.withColumns({name: F.expr(f"{how}({name}) OVER {earlier}") for name, (how, _) in terms.items()})
     centred = past.where(f"n >= {min_cases:d} AND min_x < max_x AND min_z < max_z").withColumns(
         {name: F.expr(f"{name} - {name[0]} * {name[1]} / n") for name in _MOMENTS if len(name) == 2}
     )
-    slopes = centred.where(F.expr("xx * zz - xz * xz") > _COLLINEAR * F.expr("abs(xx * zz)")).selectExpr(
-        "*", "(zz * xy - xz * zy) / (xx * zz - xz * xz) AS slope_x", "(xx * zy - xz * xy) / (xx * zz - xz * xz) AS slope_z"
+    return (
+        centred.withColumn("determinant", F.expr("xx * zz - xz * xz"))
+        .where(F.col("determinant") > _COLLINEAR * F.expr("abs(xx * zz)"))
+        .selectExpr("*", "(zz * xy - xz * zy) / determinant AS slope_x", "(xx * zy - xz * xy) / determinant AS slope_z")
+        .selectExpr("year", "(y - slope_x * x - slope_z * z) / n AS intercept", "slope_x", "slope_z")
     )
-    return slopes.selectExpr("year", "(y - slope_x * x - slope_z * z) / n AS intercept", "slope_x", "slope_z")
 
 
 def excess_return_forecast(company_years: DataFrame, min_cases: int = 30) -> DataFrame:
     """For each company-year with a positive closing cap, the ``forecast`` of next year's ``ler`` and the ``actual``."""
-    following = "OVER (PARTITION BY gvkey ORDER BY year)"
-    cases = checkpoint(
-        company_years.selectExpr(
-            "gvkey", "year", "ler AS x", "ln(mcend) AS z", f"IF(lead(year) {following} = year + 1, lead(ler) {following}, NULL) AS y"
-        ).where("z IS NOT NULL")
-    )
+    in_order = "OVER (PARTITION BY gvkey ORDER BY year)"
+    outcome = f"IF(lead(year) {in_order} = year + 1, lead(ler) {in_order}, NULL) AS y"
+    rows = company_years.selectExpr("gvkey", "year", "ler AS x", "ln(mcend) AS z", outcome)
+    cases = checkpoint(rows.where("z IS NOT NULL"))
     return cases.join(F.broadcast(yearly_fits(cases, min_cases)), "year").selectExpr(
         "gvkey", "year", "intercept + slope_x * x + slope_z * z AS forecast", "y AS actual"
     )

@@ -9,44 +9,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmvalue.functions.numbers import industry_group
-from firmvalue.sources.workspace import checkpoint, pin
+from firmvalue.sources.workspace import broadcast_if_small, checkpoint
 
-_SMOOTHING = 0.05
+# A word's frequency in a group is blended with its frequency among all companies, at these odds.
+_TRUST_IN_GROUP = 20.0
 # Log weights are summed as whole millionths, which is exact in any order, so ties always fall the same way.
 _SCALE = 1_000_000
 
 
 def _words(companies: DataFrame) -> DataFrame:
-    """A row per company and distinct ``word`` of its name. Passing through upper case unites spellings like ß and SS."""
-    words = F.regexp_extract_all(F.lower(F.upper("conm")), F.lit(r"\p{L}+"), 0)
+    """A row per company and distinct ``word`` of its name. Unlike lower case, upper case unites ß with SS."""
+    words = F.regexp_extract_all(F.upper("conm"), F.lit(r"\p{L}+"), 0)
     return companies.withColumn("word", F.explode(F.array_distinct(words)))
 
 
+def word_weights(training: DataFrame, groups: DataFrame) -> DataFrame:
+    """The model: for each ``word`` and each group ``candidate`` that it was seen in, its log ``weight`` as evidence."""
+    counts = _words(training).groupBy("word", F.col("actual").alias("candidate")).count().join(groups, "candidate")
+    # The window sees one row per industry group.
+    lift = F.expr("count / sum(count) OVER (PARTITION BY word) / prior")
+    weight = F.floor(F.log1p(_TRUST_IN_GROUP * lift) * _SCALE)
+    return counts.select("word", "candidate", "prior", weight.alias("weight"))
+
+
 def predict_groups(training: DataFrame, companies: DataFrame) -> DataFrame:
     """Add to ``companies`` the ``predicted`` group, learned from the ``conm`` and ``actual`` group of ``training``.
 
     A group is a candidate if it has been seen with a word of the name. Without any, the commonest group is proposed.
     """
-    counts = checkpoint(_words(training).groupBy("word", F.col("actual").alias("candidate")).count())
-    vocabulary = counts.select("word").distinct().count()
-    groups = pin(
-        training.selectExpr("actual AS candidate", "1L AS n_companies", "0L AS n_words")
-        .union(counts.selectExpr("candidate", "0L", "count"))
-        .groupBy("candidate")
-        .agg(F.expr("sum(n_companies) AS n_companies"), F.expr("sum(n_words) AS n_words"))
-    )
-    evidence = (
+    sizes = training.groupBy(F.col("actual").alias("candidate")).count()
+    groups = broadcast_if_small(sizes.selectExpr("candidate", "count / sum(count) OVER () AS prior"))
+    scores = (
         _words(companies)
-        .join(counts, "word")
+        .join(broadcast_if_small(word_weights(training, groups)), "word")
         .groupBy("gvkey", "candidate")
-        .agg(F.sum(F.floor(F.log1p(F.col("count") / _SMOOTHING) * _SCALE)).alias("support"), F.collect_set("word").alias("words"))
-        .withColumn("known_words", F.expr("size(array_distinct(flatten(collect_list(words) OVER (PARTITION BY gvkey))))"))
+        .agg((F.log(F.max("prior")) + F.sum("weight") / _SCALE).alias("score"))
     )
-    unseen = F.log(_SMOOTHING / (F.col("n_words") + _SMOOTHING * vocabulary))
-    score = F.log("n_companies") + F.col("known_words") * unseen + F.col("support") / _SCALE
-    best = evidence.join(groups, "candidate").groupBy("gvkey").agg(F.max_by("candidate", F.struct(score, "candidate")).alias("best"))
-    commonest = groups.selectExpr("max_by(candidate, struct(n_companies, candidate))").first()[0]
-    return companies.join(best, "gvkey", "left").select(*companies.columns, F.coalesce("best", F.lit(commonest)).alias("predicted"))
+    best = scores.groupBy("gvkey").agg(F.expr("max_by(candidate, struct(score, candidate)) AS best"))
+    commonest = sizes.selectExpr("max_by(candidate, struct(count, candidate))").scalar()
+    return companies.join(best, "gvkey", "left").withColumn("predicted", F.coalesce("best", commonest)).drop("best")
 
 
 def impute_industry_group(master: DataFrame, held_out_endings: str = "05") -> DataFrame:

@@ -16,7 +16,8 @@ from firmvalue.functions.patterns import java_pattern, to_java_pattern
 from firmvalue.functions.text import display_name
 from firmvalue.operators.labels import year_bounds
 from firmvalue.operators.ranking import rank_from_both_ends
-from firmvalue.sources.workspace import pin
+from firmvalue.parallel import spread
+from firmvalue.sources.workspace import broadcast_if_bounded, checkpoint
 
 _COMPANY_DETAILS = ("conm", "first_year", "last_year", "country", "sector")
 _NAME_COLUMN = {COMPANIES: "company_name", COUNTRIES: "country", SECTORS: "sector"}
@@ -34,7 +35,7 @@ HEADINGS = {
 
 def period_totals(labelled: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each company's summed ``xval``, its first and last year, and the name, country and sector of the last."""
-    return labelled.groupBy(*by, "gvkey").agg(
+    return labelled.groupBy("gvkey", *by).agg(
         precise_sum("xval").alias("xval"),
         F.expr("min(year) AS first_year"),
         F.expr("max(year) AS last_year"),
@@ -63,8 +64,11 @@ def totals_by_name(totals: DataFrame, by: Sequence[str]) -> DataFrame:
     A company that was listed again under a new id is thereby reunited. Its first year is that of its least id and its
     other details are those of its greatest, so the first year can lie after the last.
     """
-    board = F.col("board")
-    name = F.when(board == COMPANIES, display_name("conm")).when(board == COUNTRIES, F.col("country")).otherwise(F.col("sector"))
+    name = (
+        F.when(F.col("board") == COMPANIES, display_name("conm"))
+        .when(F.col("board") == COUNTRIES, F.col("country"))
+        .otherwise(F.col("sector"))
+    )
     return totals.groupBy(*by, name.alias("name")).agg(
         precise_sum("xval").alias("xval"),
         F.expr("count(*) AS nco"),
@@ -113,23 +117,24 @@ def answer_requests(labelled: DataFrame, requests: DataFrame) -> DataFrame:
     Each company-year is offered under its own labels and under 'All', which turns "equal or not asked" into an
     equi-join. A request with an invalid search text or an unknown board gets no rows and disturbs no other.
     """
-    valid = pin(
+    valid = checkpoint(
         requests.where(F.col("board").isin(*VIEWS))
         .withColumn("pattern", java_pattern("search_text"))
         .withColumnsRenamed({"country": "country_choice", "sector": "sector_choice"})
     ).where("pattern IS NOT NULL")
-    offered = labelled
+    n_requests, greatest_max_rows = valid.selectExpr("count(*)", "greatest(max(max_rows), 0)").first()
+
+    # Shuffled by company first, the rows need no second shuffle after the join has multiplied them.
+    offered = spread(labelled, "gvkey")
     for facet in ("country", "sector"):
         offered = offered.withColumn(f"{facet}_choice", F.explode(F.array_distinct(F.array(facet, F.lit(ALL)))))
-    selected = offered.join(valid, ["country_choice", "sector_choice"]).where("year BETWEEN year_from AND year_to")
+    selected = offered.join(broadcast_if_bounded(valid, n_requests), ["country_choice", "sector_choice"])
 
     settings = ["request_id", "board", "max_rows", "search_text", "pattern"]
-    named = totals_by_name(period_totals(selected, settings), settings).where("search_text = '' OR name RLIKE pattern")
-    greatest_max_rows = valid.agg(F.max("max_rows")).first()[0] or 0
-    cut = top_and_bottom(
-        named.select("request_id", "max_rows", "name", "xval", "nco"), ["request_id"], F.col("max_rows"), greatest_max_rows
-    )
-    return cut.drop("max_rows")
+    totals = period_totals(selected.where("year BETWEEN year_from AND year_to"), settings)
+    named = totals_by_name(totals, settings).where("search_text = '' OR name RLIKE pattern")
+    answers = named.select("request_id", "max_rows", "name", "xval", "nco")
+    return top_and_bottom(answers, ["request_id"], F.col("max_rows"), greatest_max_rows).drop("max_rows")
 
 
 def report_table(board: DataFrame, view: str) -> DataFrame:
@@ -148,6 +153,5 @@ def report_table(board: DataFrame, view: str) -> DataFrame:
 
 def chart_series(board: DataFrame) -> DataFrame:
     """A leaderboard as the bars of a chart: the 'Top' panel before 'Bottom', each with its ``bar`` 1 lowest."""
-    return board.selectExpr(
-        "tb AS panel", "row_number() OVER (PARTITION BY tb ORDER BY xval NULLS LAST, name NULLS LAST) AS bar", "name", "xval"
-    ).orderBy(F.desc("panel"), "bar")
+    bar = "row_number() OVER (PARTITION BY tb ORDER BY xval NULLS LAST, name NULLS LAST) AS bar"
+    return board.selectExpr("tb AS panel", bar, "name", "xval").orderBy(F.desc("panel"), "bar")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from firmvalue import schemas
 from firmvalue.config import DateRange
 from firmvalue.functions.numbers import nan_to_null
-from firmvalue.functions.text import tidy_text
+from firmvalue.functions.text import equals_exactly, tidy_text
 from firmvalue.schemas import Feed
 
 
@@ -24,10 +24,7 @@ def is_extracted(feed: Feed, dates: DateRange) -> Column:
     """Whether a raw quote belongs in the staged feed. A missing value fails its test."""
     passes = F.col("datadate").between(dates.start, dates.end)
     for name, value in feed.required_flags.items():
-        passes &= F.col(name) == value
-        if isinstance(value, str):
-            # Some databases ignore trailing spaces when they compare text.
-            passes &= F.length(name) == len(value)
+        passes &= equals_exactly(name, value) if isinstance(value, str) else F.col(name) == value
     if feed.requires_shares:
         shares = F.col(feed.column_for["csho"])
         passes &= (shares > 0) & ~F.isnan(shares)
@@ -67,7 +64,7 @@ def subset_company_years(
     if years is not None:
         company_years = company_years.where(F.col("year").between(*years))
     if loc is not None:
-        company_years = company_years.where(F.col("loc") == loc)
+        company_years = company_years.where(equals_exactly("loc", loc))
     if industries is not None:
         company_years = company_years.where((F.col("gsubind") >= industries[0]) & (F.col("gsubind") < industries[1]))
     return company_years

@@ -6,14 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmvalue.functions.numbers import nan_to_null
+from firmvalue.sources.workspace import broadcast_if_bounded, broadcast_if_small
 
 USD = "USD"
 RATE_KEY = ["curcd", "datadate"]
 
 
 def _base_rates(fx: DataFrame) -> DataFrame:
-    """The vendor's rows with every unusable rate as null."""
-    return fx.selectExpr("tocurd AS curcd", "datadate", "IF(exratd > 0 AND NOT isnan(exratd), exratd, NULL) AS rate")
+    """The vendor's rows with null for every rate that is not a positive, finite number."""
+    usable = "exratd > 0 AND exratd < double('infinity')"
+    return fx.selectExpr("tocurd AS curcd", "datadate", f"IF({usable}, exratd, NULL) AS rate")
 
 
 def _of_dollar(name: str) -> Column:
@@ -57,17 +59,27 @@ def daily_usd_rates(fx: DataFrame) -> DataFrame:
     return per_day.select(*RATE_KEY, (F.col("rate") / _of_dollar("rate")).alias("usdconv")).where("usdconv IS NOT NULL")
 
 
-def attach_fx(quotes: DataFrame, rates: DataFrame) -> DataFrame:
-    """Join quotes to the rates of their currency and exact date. Quotes without one are dropped."""
-    return quotes.join(rates, RATE_KEY)
+def attach_cross_rates(quotes: DataFrame, fx: DataFrame) -> DataFrame:
+    """Each quote once for every cross rate of its currency and exact date; a quote without one is dropped."""
+    return quotes.join(broadcast_if_small(usd_cross_rates(fx)), RATE_KEY)
+
+
+def attach_rate_range(quotes: DataFrame, fx: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the :func:`usd_rate_ranges` of each quote's currency and exact date."""
+    return quotes.join(broadcast_if_bounded(usd_rate_ranges(fx), max_rows=fx.count()), RATE_KEY, how)
+
+
+def attach_daily_rate(quotes: DataFrame, fx: DataFrame) -> DataFrame:
+    """Add the one daily ``usdconv`` of each quote's currency and exact date; a quote without one is dropped."""
+    return quotes.join(broadcast_if_small(daily_usd_rates(fx)), RATE_KEY)
 
 
 def carry_rates_forward(rates: DataFrame, max_age_days: int) -> DataFrame:
-    """Repeat each daily rate until the next one, for at most ``max_age_days``; ``rate_date`` is where it came from."""
+    """Repeat the daily rate of each ``rate_date`` on every ``day`` until the next, for at most ``max_age_days``."""
     superseded = F.lead("datadate").over(Window.partitionBy("curcd").orderBy("datadate"))
     last_day = F.least(F.date_sub(superseded, 1), F.date_add("datadate", max_age_days))
-    return rates.select("curcd", F.col("datadate").alias("rate_date"), "usdconv", last_day.alias("last_day")).selectExpr(
-        "curcd", "explode(sequence(rate_date, last_day)) AS datadate", "rate_date", "usdconv"
+    return rates.withColumn("last_day", last_day).selectExpr(
+        "curcd", "datadate AS rate_date", "explode(sequence(datadate, last_day)) AS day", "usdconv"
     )
 
 
@@ -76,7 +88,8 @@ def price_at_recent_rate(daily_quotes: DataFrame, fx: DataFrame, max_age_days: i
 
     The as-of logic runs on the rates alone, so the quotes meet a plain equi-join and are never sorted by currency.
     """
-    rates = carry_rates_forward(daily_usd_rates(fx), max_age_days).withColumnRenamed("curcd", "curcdd")
-    return daily_quotes.join(rates, ["curcdd", "datadate"], "left").select(
-        "gvkey", "iid", "datadate", "curcdd", "rate_date", "usdconv", (nan_to_null("prccd") / F.col("usdconv")).alias("prc")
-    )
+    rates = carry_rates_forward(daily_usd_rates(fx), max_age_days)
+    rates = broadcast_if_bounded(rates, max_rows=fx.count() * (max_age_days + 1))
+    priced = daily_quotes.join(rates, F.expr("curcdd = curcd AND datadate = day"), "left")
+    price = (nan_to_null("prccd") / F.col("usdconv")).alias("prc")
+    return priced.select("gvkey", "iid", "datadate", "curcdd", "rate_date", "usdconv", price)

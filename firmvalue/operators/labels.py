@@ -11,6 +11,7 @@ from firmvalue.config import ALL, DEFAULT_PERIOD_YEARS
 from firmvalue.functions.aggregates import precise_sum
 from firmvalue.functions.numbers import industry_group
 from firmvalue.operators.cleaning import stack
+from firmvalue.sources.workspace import broadcast_if_bounded
 
 NOT_RECORDED = "Not recorded"
 UNRECORDED_GROUP = 9999
@@ -18,9 +19,9 @@ UNRECORDED_GROUP = 9999
 RETIRED_GROUPS = {2540: "Media & Entertainment", 4040: "Real Estate"}
 
 
-def one_label_per_code(lookup: DataFrame, code: str, label: str) -> DataFrame:
+def _one_label_per_code(lookup: DataFrame, code: str, label: str) -> DataFrame:
     """Each code's greatest label. Hand-kept lookups repeat codes, and joining those would count value twice."""
-    return lookup.groupBy(code).agg(F.max(label).alias(label))
+    return broadcast_if_bounded(lookup.groupBy(code).agg(F.max(label).alias(label)), max_rows=lookup.count())
 
 
 def label_company_years(
@@ -36,8 +37,8 @@ def label_company_years(
         sector = sector.when(F.col("gics4d") == group, successor)
     return (
         company_years.withColumn("gics4d", industry_group())
-        .join(one_label_per_code(sectors, "gics4d", "sector"), "gics4d", "left")
-        .join(one_label_per_code(countries, "loc", "country"), "loc", "left")
+        .join(_one_label_per_code(sectors, "gics4d", "sector"), "gics4d", "left")
+        .join(_one_label_per_code(countries, "loc", "country"), "loc", "left")
         .select(
             *company_years.columns,
             F.coalesce("gics4d", F.lit(UNRECORDED_GROUP)).alias("gics4d"),
@@ -50,7 +51,9 @@ def label_company_years(
 def year_bounds(company_years: DataFrame, span: int = DEFAULT_PERIOD_YEARS) -> DataFrame:
     """One row: the table's ``first_year`` and ``last_year``, and ``default_from``, where its latest ``span`` begin."""
     return company_years.selectExpr(
-        "min(year) AS first_year", "max(year) AS last_year", f"greatest(min(year), max(year) - {span - 1:d}) AS default_from"
+        "min(year) AS first_year",
+        "max(year) AS last_year",
+        f"greatest(min(year), max(year) - {span - 1:d}) AS default_from",
     )
 
 
@@ -63,7 +66,8 @@ def _choices(options: DataFrame, facet: str, order: str) -> DataFrame:
 
 def sector_choices(labelled: DataFrame) -> DataFrame:
     """The sectors present, in the order of their codes. A sector with several codes takes that of its last row."""
-    return _choices(labelled.groupBy("sector").agg(F.expr("max_by(gics4d, struct(gvkey, year)) AS code")), "sector", "code")
+    sectors = labelled.groupBy("sector").agg(F.expr("max_by(gics4d, struct(gvkey, year)) AS code"))
+    return _choices(sectors, "sector", "code")
 
 
 def country_choices(labelled: DataFrame) -> DataFrame:

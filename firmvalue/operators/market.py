@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmvalue.errors import MarketError
+from firmvalue.operators.returns import keep_consecutive, observed_calendar
 
+INDEX_COLUMNS = ("month", "mcbeg", "usdtsr", "mkttsr", "lmkttsr", "lmktex", "mktindex", "mcindex", "delta")
 
-def market_returns(returns: DataFrame) -> DataFrame:
-    """Per month the market's opening cap ``mcbeg``, its dollar return ``usdtsr`` and their ratio ``mkttsr``."""
-    totals = returns.groupBy("month").agg(F.expr("sum(mcbeg) AS mcbeg"), F.expr("sum(usdtsr) AS usdtsr"))
-    return totals.withColumn("mkttsr", F.expr("try_divide(usdtsr, mcbeg)"))
+
+def market_returns(linked: DataFrame) -> DataFrame:
+    """The observed calendar with each month's opening cap ``mcbeg``, dollar return ``usdtsr`` and return ``mkttsr``."""
+    months = observed_calendar(linked, F.expr("sum(mcbeg) AS mcbeg"), F.expr("sum(tsr * mcbeg) AS usdtsr"))
+    return months.selectExpr("*", "try_divide(usdtsr, mcbeg) AS mkttsr")
 
 
 def check_market(market: DataFrame, base_month: int) -> None:
@@ -33,15 +36,14 @@ def market_index(market: DataFrame, base_month: int) -> DataFrame:
     return logs.selectExpr(
         "*",
         "exp(lmktex) AS mktindex",
-        "lead(mcbeg) OVER (ORDER BY month) / first(mcbeg) OVER (ORDER BY month) AS mcindex",
+        "try_divide(lead(mcbeg) OVER (ORDER BY month), first(mcbeg) OVER (ORDER BY month)) AS mcindex",
         f"exp(max(IF(month = {base_month:d}, lmktex, NULL)) OVER () - lmktex) AS delta",
     )
 
 
-def attach_market(returns: DataFrame, index: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the month's ``mkttsr`` and ``delta``. The index is broadcast, as it has one row per calendar month."""
-    benchmark = F.broadcast(index.select("month", "mkttsr", "delta"))
-    return returns.join(benchmark, "month", how).selectExpr(*returns.columns, "mkttsr", "delta")
+def attach_market(linked: DataFrame, index: DataFrame, how: str = "inner") -> DataFrame:
+    """The consecutive returns with their month's ``monthno``, ``mkttsr`` and ``delta``."""
+    return keep_consecutive(linked, index, "mkttsr", "delta", how=how)
 
 
 def add_value_measures(returns: DataFrame) -> DataFrame:

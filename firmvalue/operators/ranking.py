@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from firmvalue.sources.workspace import broadcast_if_small, checkpoint
 
 
-def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], amount: str | None = None) -> DataFrame:
+def number_rows(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], amount: str | None = None
+) -> DataFrame:
     """Add each row's ``place`` from 1 within its group, and the ``group_size``.
 
     With ``amount``, also add that column's ``running_total`` through the row and its ``group_total``. ``order`` must
@@ -24,7 +26,8 @@ def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str
     sliced = checkpoint(
         rows.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
-        .withColumns({"slice": F.struct(*by, F.spark_partition_id().alias("part")), "seq": F.monotonically_increasing_id()})
+        .withColumn("slice", F.struct(*by, F.spark_partition_id().alias("part")))
+        .withColumn("seq", F.monotonically_increasing_id())
     )
     slices = sliced.groupBy("slice").agg(
         F.expr("count(*) AS size"), F.expr("min(seq) AS first_seq"), F.expr(f"sum({amount or '0D'}) AS amount")
@@ -70,7 +73,7 @@ def rank_from_both_ends(totals: DataFrame, by: Sequence[str], depth: int) -> Dat
             F.expr("count_if(side = 1) AS counted"),
         )
     )
-    return totals.join(broadcast_if_small(ends), list(by)).selectExpr(
+    return totals.join(broadcast_if_small(ends, values_per_row=2 * depth), list(by)).selectExpr(
         *totals.columns,
         "IF(xval >= try_element_at(best, -1), array_position(best, xval), NULL) AS top_place",
         "IF(xval <= try_element_at(worst, -1), array_position(worst, xval), NULL) AS bottom_place",

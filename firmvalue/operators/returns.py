@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmvalue.operators.selection import COMPANY
 
+LINKED_COLUMNS = ("gvkey", "month", "since", "iid", "prev_iid", "mcbeg", "mcend", "tsr")
+
 
 def with_previous(rows: DataFrame, unit: Sequence[str], order: str, names: Sequence[str]) -> DataFrame:
     """Add ``prev_<name>`` from the unit's preceding row. With one row per date or month the calendar bounds a unit."""
@@ -21,24 +23,35 @@ def link_months(months: DataFrame, unit: Sequence[str] = COMPANY) -> DataFrame:
 
     ``since`` is null if there is no such quote or it is of another issue, ``prev_iid``, whose price is not comparable.
     """
-    linked = with_previous(months, unit, "month", ("month", "iid", "mcend", "adj"))
-    return linked.selectExpr(
-        *months.columns, "prev_iid", "IF(iid = prev_iid, prev_month, NULL) AS since", "prev_mcend AS mcbeg", "adj / prev_adj - 1 AS tsr"
+    return with_previous(months, unit, "month", ("month", "iid", "mcend", "adj")).selectExpr(
+        *months.columns,
+        "prev_iid",
+        "IF(iid = prev_iid, prev_month, NULL) AS since",
+        "prev_mcend AS mcbeg",
+        "adj / prev_adj - 1 AS tsr",
     )
 
 
-def number_months(months: DataFrame) -> DataFrame:
-    """The calendar of observed months: ``month``, its ``monthno`` from 0 and the month before it, ``since``.
+def observed_calendar(linked: DataFrame, *totals: Column) -> DataFrame:
+    """The steps that a return may span: each ``month``, its ``monthno`` and the observed month before it, ``since``.
 
-    A month in which nobody is quoted gets no number, so returns bridge it. The window sees one row per month.
+    Months are numbered from 0 as they occur in the data, so returns bridge a month in which nobody is quoted. Steps
+    without any return are left out. ``totals`` are aggregates over each step's returns, taken in the same pass. The
+    window sees one row per pair of months, whatever the number of companies.
     """
-    return (
-        months.select("month")
-        .distinct()
-        .selectExpr("month", "row_number() OVER (ORDER BY month) - 1 AS monthno", "lag(month) OVER (ORDER BY month) AS since")
+    spans = linked.groupBy("month", "since").agg(F.expr("count(*) AS n_returns"), *totals)
+    numbered = spans.selectExpr(
+        "*",
+        "dense_rank() OVER (ORDER BY month) - 1 AS monthno",
+        "max(month) OVER (ORDER BY month RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS preceding",
     )
+    return numbered.where("since = preceding").drop("preceding")
+
 
+def keep_consecutive(linked: DataFrame, calendar: DataFrame, *carried: str, how: str = "inner") -> DataFrame:
+    """The returns that span one step of the calendar, with its ``monthno`` and its ``carried`` columns.
 
-def keep_consecutive(linked: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The returns that span exactly one step of the calendar, with ``monthno`` and the dollar return ``usdtsr``."""
-    return linked.join(F.broadcast(calendar), ["month", "since"]).withColumn("usdtsr", F.expr("tsr * mcbeg"))
+    The calendar is broadcast, as it has at most one row per month.
+    """
+    steps = F.broadcast(calendar.selectExpr("month", "since", "monthno", *carried))
+    return linked.join(steps, ["month", "since"], how)

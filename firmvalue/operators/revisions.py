@@ -9,6 +9,7 @@ from firmvalue import schemas
 from firmvalue.functions.aggregates import least_row
 from firmvalue.functions.numbers import nan_to_null
 from firmvalue.operators.ranking import number_rows
+from firmvalue.sources.workspace import broadcast_if_small
 
 WITHDRAWAL = "D"
 _KEY = list(schemas.QUOTE_KEY)
@@ -26,10 +27,15 @@ def latest_changes(revisions: DataFrame) -> DataFrame:
     return revisions.groupBy(_KEY).agg(latest_change("op", *values).alias("change")).select(*_KEY, "change.*")
 
 
-def apply_changes(quotes: DataFrame, changes: DataFrame) -> DataFrame:
-    """The monthly feed after :func:`latest_changes`. Quotes without a change stay as they are, repeats included."""
-    untouched = quotes.select(*schemas.MONTHLY_QUOTES).join(changes, _KEY, "left_anti")
-    return untouched.unionByName(changes.where(F.col("op") != WITHDRAWAL).select(*schemas.MONTHLY_QUOTES))
+def _keys(revisions: DataFrame) -> DataFrame:
+    return broadcast_if_small(revisions.select(_KEY).distinct())
+
+
+def apply_revisions(quotes: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The monthly feed after each quote's latest change. Other quotes stay as they are, repeats included."""
+    untouched = quotes.select(*schemas.MONTHLY_QUOTES).join(_keys(revisions), _KEY, "left_anti")
+    replacements = latest_changes(revisions).where(F.col("op") != WITHDRAWAL)
+    return untouched.unionByName(replacements.select(*schemas.MONTHLY_QUOTES))
 
 
 def version_history(quotes: DataFrame, revisions: DataFrame) -> DataFrame:
@@ -46,10 +52,11 @@ def version_history(quotes: DataFrame, revisions: DataFrame) -> DataFrame:
         withdrawn.alias("withdrawn"),
         *(F.when(~withdrawn, nan_to_null(name)).alias(name) for name in _TRACKED),
     ).distinct()
-    numbered = number_rows(changes, by=_KEY, order=["valid_from", "rev_id"]).withColumn("version", F.col("place").cast("int"))
+    numbered = number_rows(changes, by=_KEY, order=["valid_from", "rev_id"])
+    numbered = numbered.withColumn("version", F.col("place").cast("int"))
     ends = numbered.selectExpr(*_KEY, "version - 1 AS version", "valid_from AS valid_to")
     originals = (
-        quotes.join(revisions.select(_KEY).distinct(), _KEY, "left_semi")
+        quotes.join(_keys(revisions), _KEY, "left_semi")
         .withColumns({name: nan_to_null(name) for name in _TRACKED})
         .groupBy(_KEY)
         .agg(least_row(nullable=_TRACKED).alias("quote"))

@@ -25,7 +25,8 @@ def _period_summary(rows: DataFrame, order: str) -> list[Column]:
 
 def company_years(panel: DataFrame) -> DataFrame:
     """The company-year table; ``nmo`` counts the months behind each row."""
-    return panel.groupBy("gvkey", year_of().alias("year")).agg(*_period_summary(panel, "month"), F.expr("count(*) AS nmo"))
+    by_year = panel.groupBy("gvkey", year_of().alias("year"))
+    return by_year.agg(*_period_summary(panel, "month"), F.expr("count(*) AS nmo"))
 
 
 def company_lifetimes(years: DataFrame) -> DataFrame:

@@ -40,13 +40,14 @@ def one_quote_per_month(
     return chosen.selectExpr(*unit, "month", feed, *fields, "peak", "has_gap")
 
 
-def passes_size_screen(size_floor: float) -> Column:
+def passes_size_screen(size_floor: float, period: str = "month") -> Column:
     """Whether the row's company ever reaches the floor. One quote of unknown value leaves its peak unknown.
 
-    This is a window over each company, for tables in which the calendar bounds a company's rows.
+    This is a window over each company, for tables in which the calendar bounds a company's rows. Ordering it by
+    ``period`` changes no result, but lets it share one pass with the window that computes returns.
     """
-    company = Window.partitionBy("gvkey")
-    return (F.max("peak").over(company) >= size_floor) & ~F.max("has_gap").over(company)
+    life = f"PARTITION BY gvkey ORDER BY {period} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    return (F.expr(f"max(peak) OVER ({life})") >= size_floor) & ~F.expr(f"max(has_gap) OVER ({life})")
 
 
 def size_screen(company_months: DataFrame, size_floor: float) -> DataFrame:

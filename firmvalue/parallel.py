@@ -1,13 +1,14 @@
-"""Submitting independent Spark jobs together, so that the tail of one does not leave the cluster idle."""
+"""Small aids for keeping the whole cluster at work."""
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark import cloudpickle, inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -16,7 +17,23 @@ _MAX_CONCURRENT_JOBS = 8
 
 
 def run_together(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """``job`` applied to each item, in the items' order. The jobs inherit the caller's job group and tags."""
+    """Submit ``job`` for each item at once, so that the tail of one does not leave the cluster idle.
+
+    The results come in the items' order. The jobs inherit the caller's job group and tags.
+    """
     with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in started]
+
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Shuffle by ``key`` into the session's full number of partitions, ahead of a step that multiplies the rows.
+
+    Left to itself, Spark would merge the partitions by the size that they have before that step.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions along with the tasks that call them, so executors need not install this package."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -3,31 +3,33 @@
 from __future__ import annotations
 
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmvalue import schemas
 from firmvalue.config import BuildConfig
 from firmvalue.operators import cleaning, fx, market, returns, rollups, selection
 from firmvalue.operators.checks import check_zero_sum
-from firmvalue.plans import publishing, staging
+from firmvalue.plans import publishing
+from firmvalue.plans.staging import Staged, read_staged, staged_datasets
+from firmvalue.schemas import COMPANY_LABELS, FX_DATASET
 from firmvalue.sources import downloads, files
 from firmvalue.sources.catalog import Source
-from firmvalue.sources.workspace import checkpoint, materialize, pin
+from firmvalue.sources.workspace import checkpoint, materialize
 
 Labels = tuple[str, ...]
 
 
-def clean_usd_quotes(staged: staging.Staged, config: BuildConfig = BuildConfig()) -> DataFrame:
+def clean_usd_quotes(staged: Staged, config: BuildConfig = BuildConfig()) -> DataFrame:
     """Every usable quote of both feeds, valued in dollars once for each cross rate of its date."""
     usable = cleaning.union_feeds(staged).where(cleaning.is_usable(config))
-    return cleaning.add_usd_values(fx.attach_fx(usable, fx.usd_cross_rates(staged[schemas.FX_DATASET])))
+    return cleaning.add_usd_values(fx.attach_cross_rates(usable, staged[FX_DATASET]))
 
 
 def value_candidates(usable: DataFrame, rates: DataFrame) -> DataFrame:
     """Usable quotes as the build takes them: valued in dollars, one row each however many rates their date has."""
-    return cleaning.value_within_rate_range(fx.attach_fx(usable, fx.usd_rate_ranges(rates)))
+    return cleaning.value_within_rate_range(fx.attach_rate_range(usable, rates))
 
 
 class Build:
@@ -40,63 +42,67 @@ class Build:
     ``labels`` are the company details to carry along; a job that needs fewer moves less data.
     """
 
-    def __init__(self, candidates: DataFrame, config: BuildConfig = BuildConfig(), labels: Labels = schemas.COMPANY_LABELS):
+    def __init__(self, candidates: DataFrame, config: BuildConfig = BuildConfig(), labels: Labels = COMPANY_LABELS):
         self.candidates, self.config, self.labels = candidates, config, labels
 
     @classmethod
     def from_quotes(
-        cls, quotes: DataFrame, rates: DataFrame, config: BuildConfig = BuildConfig(), labels: Labels = schemas.COMPANY_LABELS
-    ) -> Build:
+        cls, quotes: DataFrame, rates: DataFrame, config: BuildConfig = BuildConfig(), labels: Labels = COMPANY_LABELS
+    ) -> Self:
         """Build from conformed quotes and the vendor's rates."""
         return cls(value_candidates(quotes.where(cleaning.is_usable(config)), rates), config, labels)
 
     @classmethod
-    def from_staged(
-        cls, staged: staging.Staged, config: BuildConfig = BuildConfig(), labels: Labels = schemas.COMPANY_LABELS
-    ) -> Build:
+    def from_staged(cls, staged: Staged, config: BuildConfig = BuildConfig(), labels: Labels = COMPANY_LABELS) -> Self:
         """Build from the staged feeds and rates."""
-        return cls.from_quotes(cleaning.union_feeds(staged), staged[schemas.FX_DATASET], config, labels)
+        return cls.from_quotes(cleaning.union_feeds(staged), staged[FX_DATASET], config, labels)
 
     @classmethod
-    def from_source(cls, source: Source, config: BuildConfig = BuildConfig(), labels: Labels = schemas.COMPANY_LABELS) -> Build:
+    def from_source(cls, source: Source, config: BuildConfig = BuildConfig(), labels: Labels = COMPANY_LABELS) -> Self:
         """Build straight from the vendor's tables, without staging files."""
-        return cls.from_staged(staging.staged_datasets(source, config.dates), config, labels)
+        return cls.from_staged(staged_datasets(source, config.dates), config, labels)
 
     @cached_property
-    def company_months(self) -> DataFrame:
-        """One quote per month of each company that passes the size screen."""
-        chosen = selection.one_quote_per_month(self.candidates, labels=self.labels)
-        return selection.size_screen(chosen, self.config.size_floor)
+    def chosen_quotes(self) -> DataFrame:
+        """One quote per company and month, before the size screen."""
+        return selection.one_quote_per_month(self.candidates, labels=self.labels)
 
     @cached_property
-    def linked_months(self) -> DataFrame:
-        """The chosen quotes, each with its return since the preceding one; stored."""
-        linked = returns.link_months(self.company_months)
-        return materialize(linked.select("gvkey", "month", "since", "iid", "prev_iid", *self.labels, "mcbeg", "mcend", "tsr"))
+    def company_months(self) -> DataFrame:
+        """The chosen quotes of the companies that pass the size screen."""
+        return selection.size_screen(self.chosen_quotes, self.config.size_floor)
 
     @cached_property
-    def calendar(self) -> DataFrame:
-        """The months in which any company is quoted, numbered."""
-        return pin(returns.number_months(self.linked_months))
+    def linked_months(self) -> DataFrame:
+        """Those company-months, each with its return since the preceding one; stored."""
+        linked = selection.size_screen(returns.link_months(self.chosen_quotes), self.config.size_floor)
+        return materialize(linked.selectExpr(*returns.LINKED_COLUMNS, *self.labels))
 
     @cached_property
     def returns(self) -> DataFrame:
-        """Each company's monthly total shareholder return."""
-        return returns.keep_consecutive(self.linked_months, self.calendar).select(
-            "gvkey", "month", "monthno", "iid", *self.labels, "mcbeg", "mcend", "tsr", "usdtsr"
+        """Each company's monthly total shareholder return ``tsr``, also in billions of dollars as ``usdtsr``."""
+        consecutive = returns.keep_consecutive(self.linked_months, self._index)
+        return consecutive.selectExpr(
+            "gvkey", "month", "monthno", "iid", *self.labels, "mcbeg", "mcend", "tsr", "tsr * mcbeg AS usdtsr"
         )
 
+    @cached_property
+    def _index(self) -> DataFrame:
+        return checkpoint(market.market_index(market.market_returns(self.linked_months), self.config.base_month))
+
     @cached_property
     def market(self) -> DataFrame:
-        """The market index by month. Raises :class:`~firmvalue.errors.MarketError` if it cannot serve as a benchmark."""
-        index = pin(market.market_index(market.market_returns(self.returns), self.config.base_month))
-        market.check_market(index, self.config.base_month)
-        return index
+        """The calendar and the market index. Raises :class:`~firmvalue.errors.MarketError` if it is no benchmark."""
+        market.check_market(self._index, self.config.base_month)
+        return self._index
 
     @cached_property
     def panel(self) -> DataFrame:
         """Every monthly return scored against the market."""
-        return market.add_value_measures(market.attach_market(self.returns, self.market))
+        benchmarked = market.attach_market(self.linked_months, self.market).selectExpr(
+            "gvkey", "month", "monthno", *self.labels, "mcbeg", "mcend", "tsr", "mkttsr", "delta"
+        )
+        return market.add_value_measures(benchmarked)
 
     @cached_property
     def company_years(self) -> DataFrame:
@@ -120,7 +126,7 @@ def build_from_staged_files(
     output_fmt: str = files.CSV,
 ) -> DataFrame:
     """Build, check and publish the company-year table in ``output``; returns it as read back."""
-    build = Build.from_staged(staging.read_staged(spark, staged_folder, fmt=staged_fmt), config)
+    build = Build.from_staged(read_staged(spark, staged_folder, fmt=staged_fmt), config)
     return publishing.publish(build.company_years, output, output_fmt)
 
 

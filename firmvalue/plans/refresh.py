@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from firmvalue import schemas
 from firmvalue.config import ABSOLUTE_TOLERANCE, BuildConfig
-from firmvalue.operators import revisions
 from firmvalue.operators.checks import check_zero_sum
+from firmvalue.operators.revisions import apply_revisions
+from firmvalue.parallel import run_together
 from firmvalue.plans import publishing
 from firmvalue.plans.build import Build
-from firmvalue.parallel import run_together
 from firmvalue.sources import files
 from firmvalue.sources.catalog import Source
 from firmvalue.sources.stored import YearlyTable
@@ -37,7 +37,7 @@ class Revised:
         rows = self.original.table(name)
         if name != _REVISED_TABLE:
             return rows
-        return revisions.apply_changes(rows, revisions.latest_changes(self.original.table("quote_revisions")))
+        return apply_revisions(rows, self.original.table("quote_revisions"))
 
 
 def merge_revisions(quotes: DataFrame, changes: DataFrame, table_path: str) -> DataFrame:
@@ -51,12 +51,14 @@ def merge_revisions(quotes: DataFrame, changes: DataFrame, table_path: str) -> D
     table = YearlyTable(quotes.sparkSession, table_path, dated.schema)
     table.create_from(dated)
     if touched := [row.year for row in changes.select(year.alias("year")).distinct().collect()]:
-        merged = revisions.apply_changes(table.read().where(F.col("year").isin(touched)), revisions.latest_changes(changes))
+        merged = apply_revisions(table.read().where(F.col("year").isin(touched)), changes)
         table.replace_years(merged.withColumn("year", year), emptied=touched)
     return table.read().drop("year")
 
 
-def rebuild_after_revisions(source: Source, output: str, config: BuildConfig = BuildConfig(), fmt: str = files.CSV) -> DataFrame:
+def rebuild_after_revisions(
+    source: Source, output: str, config: BuildConfig = BuildConfig(), fmt: str = files.CSV
+) -> DataFrame:
     """Publish a checked rebuild from the revised feed, and return each company-year's ``xval`` before and after.
 
     Patching the revised companies would be wrong: their returns move the market, and with it everybody's result.

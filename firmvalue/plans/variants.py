@@ -12,7 +12,7 @@ from firmvalue import schemas
 from firmvalue.config import BuildConfig
 from firmvalue.errors import DataError
 from firmvalue.functions.periods import year_of
-from firmvalue.operators import cleaning, returns, selection
+from firmvalue.operators import cleaning, market, returns, selection
 from firmvalue.plans.build import Build, value_candidates
 from firmvalue.parallel import run_together
 from firmvalue.plans.staging import Staged
@@ -56,19 +56,24 @@ def parameter_sweep(staged: Staged, scenarios: Mapping[str, BuildConfig] = STAND
 class AllIssuesBuild(Build):
     """A build in which every share issue has its own returns and its own weight in the market."""
 
+    @cached_property
+    def chosen_quotes(self) -> DataFrame:
+        """One quote per issue and month. An issue that both feeds quote is one issue."""
+        return selection.one_quote_per_month(self.candidates, selection.ISSUE, self.labels)
+
     @cached_property
     def linked_months(self) -> DataFrame:
-        """A row per issue and month. A company may have any number, so the size screen is a join, not a window."""
-        chosen = selection.one_quote_per_month(self.candidates, selection.ISSUE, self.labels)
-        columns = ["gvkey", "month", "since", "iid", *self.labels, "mcbeg", "mcend", "tsr"]
-        linked = materialize(returns.link_months(chosen, selection.ISSUE).select(*columns, "peak", "has_gap"))
-        large = selection.peak_market_cap(linked).where(F.col("peak") >= self.config.size_floor).select("gvkey")
-        return linked.select(*columns).join(broadcast_if_small(large), "gvkey", "left_semi")
+        """A company may have any number of issues, so here the size screen is a join and not a window."""
+        linked = returns.link_months(self.chosen_quotes, selection.ISSUE)
+        stored = materialize(linked.selectExpr(*returns.LINKED_COLUMNS, *self.labels, "peak", "has_gap"))
+        large = selection.peak_market_cap(stored).where(F.col("peak") >= self.config.size_floor).select("gvkey")
+        return stored.drop("peak", "has_gap").join(broadcast_if_small(large), "gvkey", "left_semi")
 
     @cached_property
     def company_years(self) -> DataFrame:
         """Per company and year the ``xval`` of all its issues, their number and the number of their returns."""
-        issue_years = self.panel.groupBy("gvkey", "iid", year_of().alias("year")).agg(
+        panel = market.add_value_measures(market.attach_market(self.linked_months, self.market))
+        issue_years = panel.groupBy("gvkey", "iid", year_of().alias("year")).agg(
             F.expr("sum(xval) AS xval"), F.expr("count(*) AS n_returns")
         )
         return issue_years.groupBy("gvkey", "year").agg(

@@ -3,3 +3,22 @@
 ``data_dir`` holds the input tables as ``<name>.parquet``. Whatever a job writes goes to a scratch folder that lasts as
 long as the application; to keep it, or to change a setting, call the function that the query calls.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from firmvalue.queries import analytics, audits, build, extract, models, refresh, reports, streams
+
+
+def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of this package's modules, by name."""
+    return {
+        name: function
+        for module in (extract, build, reports, audits, refresh, analytics, models, streams)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }

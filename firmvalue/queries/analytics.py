@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from firmvalue import schemas
-from firmvalue.analytics import attribution, benchmarks, histories, identity, peers, rankings, sampling, spells, summaries
+from firmvalue.analytics import (
+    attribution,
+    benchmarks,
+    histories,
+    identity,
+    peers,
+    rankings,
+    sampling,
+    spells,
+    summaries,
+)
 from firmvalue.operators.fx import price_at_recent_rate
 from firmvalue.plans.build import Build
 from firmvalue.plans.reports import labelled_years

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmvalue.operators import fx
+from firmvalue.operators import fx, market
 from firmvalue.plans import build, staging, variants
 from firmvalue.plans.build import Build
 from firmvalue.schemas import COMPANY_LABELS, FX_DATASET
@@ -40,12 +40,12 @@ def monthly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market's monthly return, its index and the factor that carries money to the base month."""
-    return Build.from_source(Folder(spark, data_dir), labels=()).market
+    return Build.from_source(Folder(spark, data_dir), labels=()).market.select(*market.INDEX_COLUMNS)
 
 
 def monthly_value_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every company-month scored against the market."""
-    return Build.from_source(Folder(spark, data_dir)).panel.drop("iid", "usdtsr")
+    return Build.from_source(Folder(spark, data_dir)).panel
 
 
 def build_company_years(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ A statement reads the input tables by name, and may read another statement by it
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from functools import cache
 from graphlib import TopologicalSorter
 from importlib.resources import files
@@ -17,10 +18,10 @@ def _texts() -> dict[str, str]:
     return {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in found}
 
 
-def _needs(name: str) -> dict[str, list[str]]:
-    """The statements that ``name`` and everything behind it read."""
-    direct = sorted(set(re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", _texts()[name])) & set(_texts()))
-    return {name: direct} | {other: needs for needed in direct for other, needs in _needs(needed).items()}
+def _needs(name: str, available: set[str]) -> dict[str, list[str]]:
+    """Which of the available statements ``name``, and everything behind it, reads."""
+    direct = sorted(available.intersection(re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", _texts()[name])))
+    return {name: direct} | {other: needs for needed in direct for other, needs in _needs(needed, available).items()}
 
 
 def names() -> list[str]:
@@ -28,8 +29,8 @@ def names() -> list[str]:
     return sorted(_texts())
 
 
-def statement(name: str) -> str:
-    """One statement, complete with those that it reads."""
-    order = TopologicalSorter(_needs(name)).static_order()
+def statement(name: str, given: Iterable[str] = ()) -> str:
+    """One statement, complete with those that it reads, except any that the caller has ``given`` as tables."""
+    order = TopologicalSorter(_needs(name, set(names()).difference(given))).static_order()
     steps = ",\n".join(f"{step} AS MATERIALIZED (\n{_texts()[step]})" for step in order)
     return f"WITH {steps}\nSELECT * FROM {name}"

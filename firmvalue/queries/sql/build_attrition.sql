@@ -1,7 +1,8 @@
 -- The first rule that each raw quote fails.
 WITH quotes AS (
     SELECT 'na' AS feed, own.gvkey, datadate, curcdm AS curcd, prccm AS prcc, ajexm AS ajex, trfm AS trf, cshom AS csho,
-           primiss = 'P' AND tpci = '0' AND cshom > 0 AND NOT isnan(cshom) AS flagged, master.gvkey IS NOT NULL AS known, loc
+           primiss = 'P' AND tpci = '0' AND cshom > 0 AND NOT isnan(cshom) AS flagged,
+           master.gvkey IS NOT NULL AS known, loc
     FROM monthly_quotes AS own LEFT JOIN na_companies AS master ON master.gvkey = own.gvkey
     UNION ALL
     SELECT 'global', own.gvkey, datadate, curcdd, prccd, ajexdi, trfd, cshoc,

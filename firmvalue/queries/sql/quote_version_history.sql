@@ -8,7 +8,8 @@ WITH versions AS (
     SELECT gvkey, iid, datadate, 0, NULL, NULL, false, prccm, cshom
     FROM monthly_quotes SEMI JOIN quote_revisions USING (gvkey, iid, datadate)
     QUALIFY row_number() OVER (PARTITION BY gvkey, iid, datadate
-                               ORDER BY if(isnan(prccm), NULL, prccm) NULLS LAST, if(isnan(cshom), NULL, cshom) NULLS LAST) = 1
+                               ORDER BY if(isnan(prccm), NULL, prccm) NULLS LAST,
+                                        if(isnan(cshom), NULL, cshom) NULLS LAST) = 1
 )
 SELECT gvkey, iid, datadate, version, rev_id, valid_from,
        lead(valid_from) OVER (PARTITION BY gvkey, iid, datadate ORDER BY version) AS valid_to, withdrawn,

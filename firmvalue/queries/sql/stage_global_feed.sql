@@ -1,7 +1,8 @@
 -- The global feed's month ends of ordinary issues with company details; missing values are null.
 SELECT gvkey, iid, datadate, if(isnan(ajexdi), NULL, ajexdi) AS ajexdi,
        nullif(nullif(trim(curcdd, e' \t'), ''), 'NA') AS curcdd,
-       if(isnan(prccd), NULL, prccd) AS prccd, if(isnan(trfd), NULL, trfd) AS trfd, if(isnan(cshoc), NULL, cshoc) AS cshoc, exchg,
+       if(isnan(prccd), NULL, prccd) AS prccd, if(isnan(trfd), NULL, trfd) AS trfd,
+       if(isnan(cshoc), NULL, cshoc) AS cshoc, exchg,
        nullif(nullif(trim(fic, e' \t'), ''), 'NA') AS fic,
        nullif(nullif(trim(conm, e' \t'), ''), 'NA') AS conm, gsubind,
        nullif(nullif(trim(loc, e' \t'), ''), 'NA') AS loc, stko

@@ -2,41 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from firmvalue.sources.catalog import Folder
 from firmvalue.sources.workspace import scratch_folder
-from firmvalue.streaming import jobs
 from firmvalue.streaming.arrivals import replay
+from firmvalue.streaming.jobs import STREAM_JOBS
 
 
-def _backfill(source: Folder, job: Callable[..., jobs.LiveTable], streamed: str, *static: str) -> DataFrame:
-    folder = scratch_folder(source.spark)
-    return job(replay(source, streamed, f"{folder}/inbox"), *map(source.table, static), folder).finish()
+def _backfill(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    job, source, folder = STREAM_JOBS[name], Folder(spark, data_dir), scratch_folder(spark)
+    return job.run(replay(source, job.arriving, f"{folder}/inbox"), source, folder)
 
 
 def stream_stage_month_ends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The global feed's distinct month-end quotes with company details."""
-    return _backfill(Folder(spark, data_dir), jobs.stage_month_ends, "daily_quotes", "global_companies")
+    return _backfill(spark, data_dir, "month_ends")
 
 
 def stream_quote_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current state of every revised quote."""
-    return _backfill(Folder(spark, data_dir), jobs.track_revisions, "quote_revisions")
+    return _backfill(spark, data_dir, "revisions")
 
 
 def stream_monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split-adjusted monthly price bars of every issue in the daily feed."""
-    return _backfill(Folder(spark, data_dir), jobs.track_monthly_bars, "daily_quotes")
+    return _backfill(spark, data_dir, "monthly_bars")
 
 
 def stream_issue_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Provisional dollar returns of every issue in the monthly feed."""
-    return _backfill(Folder(spark, data_dir), jobs.track_issue_returns, "monthly_quotes", "fx_rates")
+    return _backfill(spark, data_dir, "issue_returns")
 
 
 def stream_size_floor_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The companies of the daily feed that have reached the size floor, and when."""
-    return _backfill(Folder(spark, data_dir), jobs.track_size_floor_entries, "daily_quotes", "fx_rates")
+    return _backfill(spark, data_dir, "size_floor_entries")

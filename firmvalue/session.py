@@ -12,6 +12,12 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Checkpoints that no DataFrame uses any more are removed instead of piling up.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Quotes compress to a few bytes a row, so even a small file is worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
+    # One build generates more classes than the default cache holds, and would compile some of them repeatedly.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

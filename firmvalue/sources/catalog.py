@@ -21,17 +21,29 @@ class Source(Protocol):
         """The whole table, unread, so that filters and projections still reach the storage."""
 
 
+def stored_schema(table: str, columns: Mapping[str, str]) -> dict[str, str]:
+    """A table's declared types under the names that ``columns`` says the storage uses."""
+    return {columns.get(name, name): kind for name, kind in schemas.TABLES[table].items()}
+
+
 @dataclass(frozen=True)
 class Folder:
-    """Tables stored as ``<path>/<name>.parquet`` or ``<path>/<name>.csv``; ``locations`` names any kept elsewhere."""
+    """Tables stored as ``<path>/<name>.parquet`` or ``<path>/<name>.csv``.
+
+    ``locations`` gives the paths of tables that are kept elsewhere, and ``columns`` the stored names of columns that
+    are called differently.
+    """
 
     spark: SparkSession = field(repr=False)
     path: str
     fmt: str = files.PARQUET
     locations: Mapping[str, str] = field(default_factory=dict)
+    columns: Mapping[str, str] = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
         """The named table. A location that ends in a format's name is read in that format."""
         location = self.locations.get(name, f"{self.path}/{name}.{self.fmt}")
         suffix = location.rpartition(".")[2]
-        return files.read_table(self.spark, location, schemas.TABLES[name], suffix if suffix in files.FORMATS else self.fmt)
+        fmt = suffix if suffix in files.FORMATS else self.fmt
+        rows = files.read_table(self.spark, location, stored_schema(name, self.columns), fmt)
+        return rows.toDF(*schemas.TABLES[name]) if self.columns else rows

@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmvalue import schemas
-from firmvalue.functions.text import parse_date, parse_finite_number, parse_whole_number, tidy_text, unpad
+from firmvalue.functions.numbers import whole_number
+from firmvalue.functions.text import PADDING, parse_date, parse_finite_number, tidy_text, unpad
 from firmvalue.operators.ranking import number_rows
+from firmvalue.sources.workspace import broadcast_if_small
 
 OK = "ok"
 QUOTE_COLUMNS = {
@@ -19,8 +21,13 @@ QUOTE_COLUMNS = {
     "trf": "double", "csho": "double", "conm": "string", "gsubind": "int", "loc": "string",
 }
 
-_PARSERS = {"date": parse_date, "double": parse_finite_number, "int": parse_whole_number}
-_BYTE_ORDER_MARK = "﻿"
+_PARSERS = {
+    "string": lambda text: text,
+    "date": parse_date,
+    "double": parse_finite_number,
+    "int": lambda text: whole_number(parse_finite_number(text)),
+}
+_BYTE_ORDER_MARK = "\ufeff"
 _QUOTED = r'[ \t]*+"((?:[^"]++|"")*+)"'
 # Each field with the comma after it. The matches stop short of the line's end at a quote that is never closed.
 _FIELD = rf'\G((?:{_QUOTED}|(?![ \t]*+"))[^,]*+),'
@@ -34,7 +41,8 @@ def _fields(line: Column) -> Column:
         inner = F.replace(F.regexp_replace(field, rf"\A{_QUOTED}", "$1"), F.lit('""'), F.lit('"'))
         return F.when(unpad(field).startswith('"'), inner).otherwise(field)
 
-    return F.when(~line.contains('"'), F.split(line, ",")).when(F.array_join(raw, ",") == line, F.transform(raw, unquote))
+    all_closed = F.array_join(raw, ",") == line
+    return F.when(~line.contains('"'), F.split(line, ",")).when(all_closed, F.transform(raw, unquote))
 
 
 def _column_names(header: Column) -> Column:
@@ -42,14 +50,21 @@ def _column_names(header: Column) -> Column:
 
 
 def _layouts(lines: DataFrame) -> DataFrame:
-    """Per file and feed the header's ``width`` and ``at``, the position of each quote column in it."""
+    """Per file the header's ``width`` and, by the names of each feed, the positions of the quote columns in it."""
 
     def positions(feed: schemas.Feed) -> str:
-        found = (f"CAST(nullif(array_position(names, '{feed.column_for.get(name, name)}'), 0) AS INT) AS {name}" for name in QUOTE_COLUMNS)
-        return f"struct({', '.join(found)}) AS at_{feed.name}"
+        wanted = ", ".join(f"'{feed.column_for.get(name, name)}'" for name in QUOTE_COLUMNS)
+        position = "CAST(nullif(array_position(names, name), 0) AS INT)"
+        return f"transform(array({wanted}), name -> {position}) AS at_{feed.name}"
 
     headers = lines.where("line_no = 1").select("file_id", _column_names(F.col("line")).alias("names"))
-    return headers.selectExpr("file_id", "array_size(names) AS width", *map(positions, schemas.FEEDS))
+    layouts = headers.selectExpr("file_id", "array_size(names) AS width", *map(positions, schemas.FEEDS))
+    return broadcast_if_small(layouts, values_per_row=2 * len(QUOTE_COLUMNS))
+
+
+def _evaluated_once(value: Column) -> Column:
+    """The value behind a generator, which keeps the optimizer from copying its expression into each later use."""
+    return F.explode(F.array(value))
 
 
 def parse_download_lines(lines: DataFrame) -> DataFrame:
@@ -59,24 +74,23 @@ def parse_download_lines(lines: DataFrame) -> DataFrame:
     real date, and else 'ok'. Unreadable numbers and absent columns are null.
     """
     address = ["file_id", "line_no", "feed"]
-    data = lines.where((F.col("line_no") > 1) & (unpad("line") != ""))
-    # Exploding a one-element array keeps the optimizer from splitting the line again for every column and filter.
-    split = data.select(*address, F.explode(F.array(_fields(F.col("line")))).alias("fields"))
-    placed = split.join(_layouts(lines), "file_id", "left").selectExpr(
-        *address,
-        "fields",
-        "coalesce(array_size(fields) = width, false) AS fits",
-        f"IF(feed = '{schemas.NORTH_AMERICA.name}', at_{schemas.NORTH_AMERICA.name}, at_{schemas.GLOBAL.name}) AS at",
+    monthly, daily = schemas.NORTH_AMERICA.name, schemas.GLOBAL.name
+    wanted = F.expr(f"transform(IF(feed = '{monthly}', at_{monthly}, at_{daily}), at -> try_element_at(fields, at))")
+    texts = (
+        lines.where((F.col("line_no") > 1) & (F.ltrim("line", F.lit(PADDING)) != ""))
+        .join(_layouts(lines), "file_id", "left")
+        .withColumn("fields", _evaluated_once(_fields(F.col("line"))))
+        .withColumn("texts", _evaluated_once(F.when(F.expr("array_size(fields) = width"), wanted)))
     )
-    texts = placed.select(
-        *address, "fits", *(tidy_text(F.expr(f"try_element_at(fields, at.{name})")).alias(name) for name in QUOTE_COLUMNS)
+    tidied = F.struct(*(tidy_text(f"texts[{position}]").alias(name) for position, name in enumerate(QUOTE_COLUMNS)))
+    typed = texts.withColumn("text", _evaluated_once(tidied)).withColumns(
+        {name: _PARSERS[kind](F.col(f"text.{name}")) for name, kind in QUOTE_COLUMNS.items()}
     )
-    typed = texts.withColumns({name: _PARSERS[kind](F.col(name)) for name, kind in QUOTE_COLUMNS.items() if kind in _PARSERS})
-    status = (
-        "CASE WHEN NOT fits THEN 'bad_fields' WHEN gvkey IS NULL OR iid IS NULL THEN 'bad_key'"
+    status = F.expr(
+        "CASE WHEN texts IS NULL THEN 'bad_fields' WHEN gvkey IS NULL OR iid IS NULL THEN 'bad_key'"
         f" WHEN datadate IS NULL THEN 'bad_date' ELSE '{OK}' END"
     )
-    return typed.withColumn("status", F.expr(status)).selectExpr(
+    return typed.withColumn("status", status).selectExpr(
         *address, "status", *(f"IF(status = '{OK}', {name}, NULL) AS {name}" for name in QUOTE_COLUMNS)
     )
 
@@ -84,11 +98,14 @@ def parse_download_lines(lines: DataFrame) -> DataFrame:
 def read_download_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all files in a folder as ``file_id, line_no, feed, line``, with each file's ``path``.
 
-    Files are numbered in the order of their paths, and each header tells which feed's layout its file has. A large file
-    is still read by many tasks: lines are numbered by the block that they lie in and their position in it.
+    Files are numbered in the order of their paths, and each header tells which feed's layout its file has. A large
+    file is still read by many tasks: lines are numbered by the block that they lie in and their position in it.
     """
     text = spark.read.text(folder).selectExpr(
-        "_metadata.file_path AS path", "_metadata.file_block_start AS block", "monotonically_increasing_id() AS read_order", "value AS line"
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS read_order",
+        "value AS line",
     )
     lines = number_rows(text, by=["path"], order=["block", "read_order"]).selectExpr("path", "place AS line_no", "line")
     monthly = F.arrays_overlap(_column_names(F.col("line")), F.lit(list(schemas.NORTH_AMERICA.column_for.values())))
@@ -96,4 +113,4 @@ def read_download_folder(spark: SparkSession, folder: str) -> DataFrame:
         "path", F.when(monthly, schemas.NORTH_AMERICA.name).otherwise(schemas.GLOBAL.name).alias("feed")
     )
     numbered_files = number_rows(feeds, by=(), order=["path"]).selectExpr("path", "place AS file_id", "feed")
-    return lines.join(numbered_files, "path").select(*schemas.DOWNLOAD_LINES, "path")
+    return lines.join(broadcast_if_small(numbered_files), "path").select(*schemas.DOWNLOAD_LINES, "path")

@@ -2,57 +2,59 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from firmvalue import schemas
 from firmvalue.errors import IncompleteOutputError, MissingColumnError
-from firmvalue.functions.numbers import nan_to_null
-from firmvalue.functions.text import NULL_TEXT, parse_date, parse_whole_number, tidy_text
+from firmvalue.functions.numbers import nan_to_null, whole_number
+from firmvalue.functions.text import NULL_TEXT, parse_date, tidy_text
 from firmvalue.schemas import Schema
 from firmvalue.sources import filesystem
 
 CSV, PARQUET = FORMATS = ("csv", "parquet")
 
 # Inner quotes are doubled, which leaves the backslash an ordinary character.
-_CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_CSV = {"header": True, "escape": '"', "nullValue": NULL_TEXT}
+_OWN_CSV = {**_CSV, "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Dates come in two forms, and spreadsheets write whole numbers such as 4.5e7.
+_PARSED_AS = {"date": "string", "int": "double"}
 # A CSV file with quoted line breaks cannot be split among tasks, so no written part may grow large.
-_ROWS_PER_CSV_PART = 1_000_000
+_ROWS_PER_CSV_PART = 200_000
 
 
-def require_columns(rows: DataFrame, names: Iterable[str], origin: str) -> None:
-    """Stop with a message that names the input unless it has all the columns."""
-    present = set(rows.columns)
-    if missing := [name for name in names if name not in present]:
+def require_columns(present: Collection[str], needed: Iterable[str], origin: str) -> None:
+    """Stop with a message that names the input unless it has all the needed columns."""
+    if missing := [name for name in needed if name not in present]:
         raise MissingColumnError(f"{origin} lacks the columns {', '.join(missing)}")
 
 
-def _typed(name: str, kind: str) -> Column:
-    text = tidy_text(name)
+def _converted(name: str, kind: str) -> Column:
     if kind == "string":
-        return text
-    if kind == "date":
-        return parse_date(text)
-    if kind == "double":
-        return nan_to_null(text.try_cast("double"))
-    return parse_whole_number(text, kind)
+        return tidy_text(name)
+    convert = {"date": parse_date, "int": whole_number, "double": nan_to_null}.get(kind)
+    return convert(F.col(name)) if convert else F.col(name)
 
 
-def read_csv(spark: SparkSession, path: str, schema: Schema, line_breaks: bool | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: Schema, line_breaks: bool = False) -> DataFrame:
     """Read a CSV file or folder by column name, ignoring other columns and any byte-order mark.
 
-    Padding is dropped; empty fields, ``NA`` and NaN are null. ``line_breaks`` allows them inside quoted text, at the
-    price of one task per file. By default they are allowed in folders that Spark wrote, whose parts are small.
+    Padding is dropped; empty fields, ``NA`` and NaN are null; dates are yyyy-mm-dd or yyyymmdd. An unreadable number
+    stops the job. ``line_breaks`` allows them inside quoted text at the price of one task per file; they are always
+    allowed in what :func:`write_table` wrote, whose parts are small.
     """
-    written_by_spark = filesystem.is_complete(spark, path)
-    reader = spark.read.options(
-        **_CSV_DIALECT, enforceSchema=False, mode="FAILFAST", multiLine=written_by_spark if line_breaks is None else line_breaks
-    )
-    fields = reader.csv(path, lineSep="\n" if written_by_spark else None)
-    fields = fields.toDF(*(name.strip() for name in fields.columns))
-    require_columns(fields, schema, path)
-    return fields.select(*(_typed(name, kind).alias(name) for name, kind in schema.items()))
+    if filesystem.is_complete(spark, path):
+        options = {**_OWN_CSV, "multiLine": True}
+    else:
+        options = {**_CSV, "multiLine": line_breaks, "ignoreLeadingWhiteSpace": True, "ignoreTrailingWhiteSpace": True}
+    header = [name.strip() for name in spark.read.options(**options).csv(path).columns]
+    require_columns(header, schema, path)
+    # Spark binds a CSV schema by position, so it is laid out in the order of the file's own header.
+    layout = ", ".join(f"`{name}` {_PARSED_AS.get(schema.get(name), schema.get(name, 'string'))}" for name in header)
+    fields = spark.read.options(**options, enforceSchema=False, mode="FAILFAST").schema(layout).csv(path)
+    return fields.select(*(_converted(name, kind).alias(name) for name, kind in schema.items()))
 
 
 def read_table(spark: SparkSession, path: str, schema: Schema, fmt: str) -> DataFrame:
@@ -71,11 +73,12 @@ def read_output(spark: SparkSession, path: str, schema: Schema, fmt: str) -> Dat
 
 def write_table(rows: DataFrame, path: str, fmt: str, partition_by: tuple[str, ...] = ()) -> None:
     """Write a table as a folder of parts, in place of an earlier one. CSV has a header and ``NA`` for nulls."""
-    writer = rows.write.mode("overwrite")
     if _checked(fmt) == CSV:
-        writer.options(**_CSV_DIALECT, nullValue=NULL_TEXT, lineSep="\n", maxRecordsPerFile=_ROWS_PER_CSV_PART).csv(path)
+        rows.write.options(**_OWN_CSV, maxRecordsPerFile=_ROWS_PER_CSV_PART).csv(path, mode="overwrite")
+    elif partition_by:
+        rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(path, mode="overwrite")
     else:
-        writer.partitionBy(*partition_by).parquet(path)
+        rows.write.parquet(path, mode="overwrite")
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

@@ -29,10 +29,13 @@ class _CommittedFolders:
 
     def commits(self, marker: str = _COMMITTED) -> list[int]:
         """The numbers of the finished changes, oldest first."""
-        return sorted(_number(found, "commit") for found in filesystem.glob(self.spark, f"{self.path}/commit=*/{marker}"))
+        return sorted(_number(found, "commit") for found in self._find(f"commit=*/{marker}"))
+
+    def _find(self, pattern: str) -> list[str]:
+        return filesystem.glob(self.spark, f"{self.path}/{pattern}")
 
     def _new_folder(self) -> str:
-        taken = [_number(found, "commit") for found in filesystem.glob(self.spark, f"{self.path}/commit=*")]
+        taken = [_number(found, "commit") for found in self._find("commit=*")]
         return f"{self.path}/commit={max(taken, default=-1) + 1}"
 
     def _read_folders(self, folders: Sequence[str]) -> DataFrame:
@@ -60,7 +63,7 @@ class YearlyTable(_CommittedFolders):
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table as it is now, or as it was after the commit ``as_of``."""
         visible = {commit for commit in self.commits() if as_of is None or commit <= as_of}
-        folders = sorted((_number(found, "commit"), found) for found in filesystem.glob(self.spark, f"{self.path}/commit=*/year=*"))
+        folders = sorted((_number(found, "commit"), found) for found in self._find("commit=*/year=*"))
         newest = {_number(folder, "year"): folder for commit, folder in folders if commit in visible}
         return self._read_folders(list(newest.values())).select(*self.schema.names)
 
@@ -83,7 +86,8 @@ class KeyedTable(_CommittedFolders):
         live = self._live_commits()
         rows = self._read_folders([f"{self.path}/commit={commit}" for commit in live])
         if len(live) > 1:
-            rows = rows.groupBy(*self.key).agg(*latest("commit", *(name for name in self.schema.names if name not in self.key)))
+            values = [name for name in self.schema.names if name not in self.key]
+            rows = rows.groupBy(*self.key).agg(*latest("commit", *values))
         return rows.select(*self.schema.names)
 
     def _write(self, rows: DataFrame, *markers: str) -> None:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from firmvalue.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-SMALL_TABLE_ROWS = 100_000
+# Some 200 MB as a hash table; decades of daily rates for every currency fit.
+MAX_BROADCAST_VALUES = 12_000_000
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -51,20 +52,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def pin(summary: DataFrame) -> DataFrame:
-    """Compute a summary once for several later passes: as literal rows if it is small, else as a checkpoint."""
-    literal = _fetch_if_small(summary)
-    return checkpoint(summary) if literal is None else literal
+def broadcast_if_bounded(side: DataFrame, max_rows: int, values_per_row: int | None = None) -> DataFrame:
+    """Mark a join side for broadcast if a known bound on its rows proves it small; else leave it to a shuffle join.
 
+    ``values_per_row`` is for rows that hold arrays, and defaults to the number of columns.
+    """
+    return F.broadcast(side) if max_rows * (values_per_row or len(side.columns)) <= MAX_BROADCAST_VALUES else side
 
-def broadcast_if_small(summary: DataFrame) -> DataFrame:
-    """Mark a join side for broadcast if counting proves it small; a larger one is left to a shuffle join."""
-    literal = _fetch_if_small(summary)
-    return checkpoint(summary) if literal is None else F.broadcast(literal)
 
+def broadcast_if_small(side: DataFrame, values_per_row: int | None = None) -> DataFrame:
+    """Compute a join side once, count it, and mark it for broadcast if it is small.
 
-def _fetch_if_small(summary: DataFrame) -> DataFrame | None:
-    fetched = summary.limit(SMALL_TABLE_ROWS + 1).toArrow()
-    if fetched.num_rows > SMALL_TABLE_ROWS:
-        return None
-    return summary.sparkSession.createDataFrame(fetched, summary.schema)
+    A larger side, being stored, is a plain input of the shuffle join, so Spark can split a skewed key of the other.
+    """
+    stored = checkpoint(side)
+    return broadcast_if_bounded(stored, stored.count(), values_per_row)

@@ -1,7 +1,8 @@
 """The streaming jobs. Each keeps its table in ``<output>/table`` and its progress in ``<output>/checkpoint``.
 
-Started again on the same ``output``, a job resumes where it stopped, losing and doubling nothing. Without an ``interval``
-it handles what has arrived and ends, which suits a scheduler; with one, such as '1 minute', it keeps running.
+A run handles the files that have arrived and then ends. Started again on the same ``output``, on a schedule or after a
+crash, it resumes where it stopped, losing and doubling nothing. Every run reads the rates and the company master
+afresh, which a never-ending stream would not; they must be delivered before the quotes that need them.
 """
 
 from __future__ import annotations
@@ -15,17 +16,17 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from firmvalue import schemas
 from firmvalue.config import SIZE_FLOOR, DateRange
 from firmvalue.operators.checks import check_unique_key
-from firmvalue.operators.fx import daily_usd_rates
 from firmvalue.operators.selection import ISSUE
+from firmvalue.sources.catalog import Source
 from firmvalue.sources.stored import KeyedTable
-from firmvalue.sources.workspace import materialize
 from firmvalue.streaming import views
 
 # Without watermarks the state grows with the table, so it belongs on disk, and each batch uploads only its changes.
+_STORE = "spark.sql.streaming.stateStore"
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -42,61 +43,77 @@ class LiveTable:
         return self.read()
 
 
-def _start(spark: SparkSession, writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
-    """Start a stream. It takes a copy of the session's settings, so those that the caller left unset are restored."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+def _start(spark: SparkSession, writer: DataStreamWriter, output: str) -> StreamingQuery:
+    """Start a stream. It copies the session's settings, so the defaults lent to the session are taken back at once."""
     unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
     try:
         for name in unset:
             spark.conf.set(name, _STATE_SETTINGS[name])
-        return writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
+        return writer.option("checkpointLocation", f"{output}/checkpoint").trigger(availableNow=True).start()
     finally:
         for name in unset:
             spark.conf.unset(name)
 
 
-def _append(rows: DataFrame, output: str, interval: str | None) -> LiveTable:
+def _append(rows: DataFrame, output: str) -> LiveTable:
     spark, path = rows.sparkSession, f"{output}/table"
-    query = _start(spark, rows.writeStream.format("parquet").option("path", path), output, interval)
+    query = _start(spark, rows.writeStream.format("parquet").option("path", path), output)
     return LiveTable(query, lambda: spark.read.schema(rows.schema).parquet(path))
 
 
-def _upsert(rows: DataFrame, key: Sequence[str], output: str, interval: str | None) -> LiveTable:
+def _upsert(rows: DataFrame, key: Sequence[str], output: str) -> LiveTable:
     table = KeyedTable(rows.sparkSession, f"{output}/table", rows.schema, key)
     writer = rows.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
-    return LiveTable(_start(rows.sparkSession, writer, output, interval), table.read)
-
-
-def _rates(fx: DataFrame, interval: str | None) -> DataFrame:
-    """A run that ends derives the dollar rates once; one that keeps running derives them from ``fx`` for every batch."""
-    return daily_usd_rates(fx) if interval else materialize(daily_usd_rates(fx))
+    return LiveTable(_start(rows.sparkSession, writer, output), table.read)
 
 
 def stage_month_ends(
-    daily_quotes: DataFrame, companies: DataFrame, output: str, dates: DateRange = DateRange(), interval: str | None = None
+    daily_quotes: DataFrame, companies: DataFrame, output: str, dates: DateRange = DateRange()
 ) -> LiveTable:
     """Append arriving month-end quotes to a staged table."""
     check_unique_key(companies, ["gvkey"], "the company master")
-    return _append(views.distinct_month_ends(daily_quotes, companies, dates), output, interval)
+    return _append(views.distinct_month_ends(daily_quotes, companies, dates), output)
 
 
-def track_revisions(changes: DataFrame, output: str, interval: str | None = None) -> LiveTable:
+def track_revisions(changes: DataFrame, output: str) -> LiveTable:
     """Keep the current state of every revised quote."""
-    return _upsert(views.current_revisions(changes), schemas.QUOTE_KEY, output, interval)
+    return _upsert(views.current_revisions(changes), schemas.QUOTE_KEY, output)
 
 
-def track_monthly_bars(daily_quotes: DataFrame, output: str, interval: str | None = None) -> LiveTable:
+def track_monthly_bars(daily_quotes: DataFrame, output: str) -> LiveTable:
     """Keep monthly price bars, revising a month when late quotes arrive."""
-    return _upsert(views.monthly_bars(daily_quotes), (*ISSUE, "curcdd", "month"), output, interval)
+    return _upsert(views.monthly_bars(daily_quotes), (*ISSUE, "curcdd", "month"), output)
 
 
-def track_issue_returns(monthly_quotes: DataFrame, fx: DataFrame, output: str, interval: str | None = None) -> LiveTable:
-    """Keep provisional dollar returns per issue. A date's rates must be there before its quotes."""
-    return _upsert(views.issue_returns(monthly_quotes, _rates(fx, interval)), (*ISSUE, "month"), output, interval)
+def track_issue_returns(monthly_quotes: DataFrame, fx_rates: DataFrame, output: str) -> LiveTable:
+    """Keep provisional dollar returns per issue."""
+    return _upsert(views.issue_returns(monthly_quotes, fx_rates), (*ISSUE, "month"), output)
 
 
 def track_size_floor_entries(
-    daily_quotes: DataFrame, fx: DataFrame, output: str, size_floor: float = SIZE_FLOOR, interval: str | None = None
+    daily_quotes: DataFrame, fx_rates: DataFrame, output: str, size_floor: float = SIZE_FLOOR
 ) -> LiveTable:
-    """Keep the list of companies that have reached the size floor. A date's rates must be there before its quotes."""
-    return _upsert(views.size_floor_entries(daily_quotes, _rates(fx, interval), size_floor), ["gvkey"], output, interval)
+    """Keep the list of companies that have reached the size floor."""
+    return _upsert(views.size_floor_entries(daily_quotes, fx_rates, size_floor), ["gvkey"], output)
+
+
+@dataclass(frozen=True)
+class StreamJob:
+    """A job above, the table whose rows arrive, and the stored tables that it looks things up in."""
+
+    start: Callable[..., LiveTable]
+    arriving: str
+    lookups: tuple[str, ...] = ()
+
+    def run(self, arrivals: DataFrame, source: Source, output: str) -> DataFrame:
+        """Handle all that has arrived and return the table."""
+        return self.start(arrivals, *map(source.table, self.lookups), output).finish()
+
+
+STREAM_JOBS = {
+    "month_ends": StreamJob(stage_month_ends, "daily_quotes", ("global_companies",)),
+    "revisions": StreamJob(track_revisions, "quote_revisions"),
+    "monthly_bars": StreamJob(track_monthly_bars, "daily_quotes"),
+    "issue_returns": StreamJob(track_issue_returns, "monthly_quotes", ("fx_rates",)),
+    "size_floor_entries": StreamJob(track_size_floor_entries, "daily_quotes", ("fx_rates",)),
+}

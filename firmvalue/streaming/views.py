@@ -1,7 +1,7 @@
 """What the streams compute. Each function works on a streaming and on a batch DataFrame alike.
 
-The vendor corrects quotes of any age, so no row is ever too late and there are no watermarks. Every state is of fixed size
-per key and is merged by minima, maxima or unions, which makes the order and the batching of arrivals irrelevant.
+The vendor corrects quotes of any age, so no row is ever too late and there are no watermarks. Every state is of fixed
+size per key and is merged by minima, maxima or unions, which makes the order and the batching of arrivals irrelevant.
 """
 
 from __future__ import annotations
@@ -55,34 +55,35 @@ def monthly_bars(daily_quotes: DataFrame) -> DataFrame:
     )
 
 
-def issue_returns(monthly_quotes: DataFrame, daily_rates: DataFrame) -> DataFrame:
+def issue_returns(monthly_quotes: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """Each issue's dollar return ``tsr`` and opening cap ``mcbeg`` for the months whose predecessor has arrived too.
 
-    A quote is entered twice, as the close of its own month and as the opening of the next. So a late quote corrects both
-    returns, and neither a lag nor an issue's whole history is needed.
+    A quote is entered twice, as the close of its own month and as the opening of the next. So a late quote corrects
+    both returns, and neither a lag nor an issue's whole history is needed.
     """
     quotes = cleaning.conform_feed(monthly_quotes, schemas.NORTH_AMERICA)
     usable = quotes.where((nan_to_null("csho") > 0) & all_at_least(PRECISION_FLOOR, "prcc", "trf", "ajex"))
-    valued = cleaning.add_usd_values(fx.attach_fx(usable, daily_rates))
-    entries = valued.select(
-        *ISSUE, F.struct("datadate", "mcend", "adj").alias("quote"), F.posexplode(F.array("month", month_after())).alias("opens", "month")
+    entries = cleaning.add_usd_values(fx.attach_daily_rate(usable, fx_rates)).select(
+        *ISSUE,
+        F.struct("datadate", "mcend", "adj").alias("quote"),
+        F.posexplode(F.array("month", month_after())).alias("opens", "month"),
     )
-    return (
-        entries.groupBy(*ISSUE, "month")
-        .agg(F.expr("min(IF(opens = 1, quote, NULL)) AS opening"), F.expr("min(IF(opens = 0, quote, NULL)) AS closing"))
-        .where("opening IS NOT NULL AND closing IS NOT NULL")
-        .selectExpr(*ISSUE, "month", "opening.mcend AS mcbeg", "closing.adj / opening.adj - 1 AS tsr")
+    months = entries.groupBy(*ISSUE, "month").agg(
+        F.expr("min(IF(opens = 1, quote, NULL)) AS opening"), F.expr("min(IF(opens = 0, quote, NULL)) AS closing")
+    )
+    return months.where("opening IS NOT NULL AND closing IS NOT NULL").selectExpr(
+        *ISSUE, "month", "opening.mcend AS mcbeg", "closing.adj / opening.adj - 1 AS tsr"
     )
 
 
-def size_floor_entries(daily_quotes: DataFrame, daily_rates: DataFrame, size_floor: float = SIZE_FLOOR) -> DataFrame:
+def size_floor_entries(daily_quotes: DataFrame, fx_rates: DataFrame, size_floor: float = SIZE_FLOOR) -> DataFrame:
     """When and with which issue each company first reached the size floor, and its greatest cap so far.
 
     A new entry calls for a full rebuild, because the company's whole history then joins the market.
     """
     quotes = cleaning.conform_feed(daily_quotes, schemas.GLOBAL).where("tpci = '0' AND qunit = 1")
     return (
-        fx.attach_fx(quotes.where(all_at_least(PRECISION_FLOOR, "prcc")), daily_rates)
+        fx.attach_daily_rate(quotes.where(all_at_least(PRECISION_FLOOR, "prcc")), fx_rates)
         .withColumn("cap", cleaning.market_cap("usdconv"))
         .where(all_at_least(size_floor, "cap"))
         .groupBy("gvkey")

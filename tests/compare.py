@@ -16,7 +16,8 @@ def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """Both have the same column names, types and rows. Null and NaN are told apart."""
     actual, expected = _sorted(actual), _sorted(expected)
-    assert list(zip(actual.column_names, actual.schema.types)) == list(zip(expected.column_names, expected.schema.types))
+    assert actual.column_names == expected.column_names, f"{actual.column_names} != {expected.column_names}"
+    assert actual.schema.types == expected.schema.types, f"{actual.schema.types} != {expected.schema.types}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for field in actual.schema:
         got, wanted = actual[field.name], expected[field.name]
