@@ -90,7 +90,7 @@ def _score_tile(tile: pa.Table, count: int, min_months: int) -> pa.Table:
     return pa.concat_tables([of_left, of_right])
 
 
-def return_peers(panel: DataFrame, count: int = 3, min_months: int = 24, block_size: int = 2000) -> DataFrame:
+def return_peers(panel: DataFrame, count: int = 3, min_months: int = 24, block_size: int = 1000) -> DataFrame:
     """Each company's ``count`` best peers by the correlation of ``ler`` over at least ``min_months`` shared months.
 
     A company's group is the country and industry group of its latest month; without both it takes no part.

@@ -19,7 +19,7 @@ def rolling_period_leaders(company_years: DataFrame, spans: Sequence[int] = (5,
 
     Ties share the best place. The rows are shuffled by company before they are repeated for their periods.
     """
-    first, last = year_bounds(company_years).select("first_year", "last_year").first()
+    first, last = year_bounds(company_years).select("first_year", "last_year").fillna(0).first()
     period = ["year_from", "year_to"]
     totals = (
         spread(company_years, "gvkey")
@@ -30,7 +30,8 @@ def rolling_period_leaders(company_years: DataFrame, spans: Sequence[int] = (5,
         .groupBy(*period, "gvkey")
         .agg(precise_sum("xval").alias("xval"), F.expr("count(*) AS n_years"))
     )
-    leaders = rank_from_both_ends(totals, period, depth).where("top_place IS NOT NULL OR bottom_place IS NOT NULL")
+    ranked = rank_from_both_ends(totals, period, depth, max_groups=len(spans) * (last - first + 1))
+    leaders = ranked.where("top_place IS NOT NULL OR bottom_place IS NOT NULL")
     end = ("IF(top_place IS NULL, 'Bottom', 'Top') AS tb", "coalesce(top_place, bottom_place) AS place")
     return leaders.selectExpr(*period, "gvkey", *end, "xval", "n_years")
 

@@ -37,8 +37,7 @@ def _resampled_means(companies: DataFrame, resamples: int, seed: int) -> DataFra
     uniform = F.shiftrightunsigned(F.xxhash64("draw", "resample"), 11) / 2.0**53
     poisson = sum((F.col("uniform") >= level).cast("int") for level in _POISSON_CDF)
     totals = (
-        spread(companies, "gvkey")
-        .withColumn("draw", F.xxhash64(F.lit(seed), "gvkey"))
+        spread(companies.withColumn("draw", F.xxhash64(F.lit(seed), "gvkey")), "draw")
         .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
         .withColumn("uniform", uniform)
         .withColumn("times", F.when(F.col("resample") == 0, 1).otherwise(poisson))

@@ -19,11 +19,20 @@ def unpad(text: Column | str) -> Column:
     return F.btrim(text, F.lit(PADDING))
 
 
-def tidy_text(name: str) -> Column:
-    """A column's unpadded text, or null for the two ways in which files spell a missing value: empty and ``NA``."""
+def _tidied(name: str) -> str:
     # Trimming spaces alone is several times faster, and hardly any value has a tab.
     trimmed = f"IF(contains({name}, '\t'), btrim({name}, '{PADDING}'), trim({name}))"
-    return F.expr(f"IF({trimmed} IN ('', '{NULL_TEXT}'), NULL, {trimmed})")
+    return f"IF({trimmed} IN ('', '{NULL_TEXT}'), NULL, {trimmed})"
+
+
+def tidy_text(name: str) -> Column:
+    """A column's unpadded text, or null for the two ways in which files spell a missing value: empty and ``NA``."""
+    return F.expr(_tidied(name))
+
+
+def tidy_texts(name: str) -> Column:
+    """:func:`tidy_text` for each element of an array column."""
+    return F.expr(f"transform({name}, text -> {_tidied('text')})")
 
 
 def equals_exactly(name: str, text: str) -> Column:
@@ -38,8 +47,9 @@ def display_name(name: Column | str, width: int = DISPLAY_WIDTH) -> Column:
 
 def parse_finite_number(text: Column) -> Column:
     """A decimal number with an optional exponent; null for anything else, such as ``NaN``, ``1,000`` or ``1d``."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_PLAIN_NUMBER) & (F.abs(number) < float("inf")), number)
+    number = F.when(text.rlike(_PLAIN_NUMBER), text).try_cast("double")
+    # An overflow such as 1e999 is infinite, and zero times infinity is NaN.
+    return F.nanvl(number + 0 * number, F.lit(None))
 
 
 def parse_date(text: Column) -> Column:

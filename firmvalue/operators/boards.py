@@ -82,22 +82,23 @@ def search_names(named: DataFrame, search_text: str) -> DataFrame:
     return named.where(F.col("name").rlike(to_java_pattern(search_text))) if search_text else named
 
 
-def top_and_bottom(named: DataFrame, by: Sequence[str], max_rows: Column, greatest_max_rows: int) -> DataFrame:
-    """Cut each board with more than ``max_rows`` rows to half as many from either end, marked in ``tb``.
+def top_and_bottom(named: DataFrame, board_key: str, n_boards: int, greatest_max_rows: int) -> DataFrame:
+    """Cut each board with more rows than its ``max_rows`` column to half as many from either end, marked in ``tb``.
 
     Ties at the cut all stay, and a row at both ends is 'Top'. A board that needs no cut keeps a null ``tb``.
     """
-    half = F.floor(max_rows / 2)
+    half = F.expr("max_rows DIV 2")
     end = F.when(F.col("top_place") <= half, "Top").when(F.col("bottom_place") <= half, "Bottom")
-    crowded = F.col("counted") > max_rows
-    ranked = rank_from_both_ends(named, by, depth=greatest_max_rows + 1)
-    return ranked.where(~crowded | end.isNotNull()).select(*named.columns, F.when(crowded, end).alias("tb"))
+    crowded = F.expr("counted > max_rows")
+    ranked = rank_from_both_ends(named, [board_key], depth=greatest_max_rows + 1, max_groups=n_boards)
+    kept = ranked.where(~crowded | end.isNotNull())
+    return kept.select(*named.columns, F.when(crowded, end).alias("tb")).drop("max_rows")
 
 
 def _boards(labelled: DataFrame, query: BoardQuery, views: Sequence[str], details: Sequence[str]) -> DataFrame:
     totals = selected_totals(labelled, query).withColumn("board", F.explode(F.lit(list(views))))
     named = search_names(totals_by_name(totals, ["board"]), query.search).select("board", "name", "xval", *details)
-    return top_and_bottom(named, ["board"], F.lit(query.max_rows), query.max_rows)
+    return top_and_bottom(named.withColumn("max_rows", F.lit(query.max_rows)), "board", len(views), query.max_rows)
 
 
 def leaderboard(labelled: DataFrame, query: BoardQuery) -> DataFrame:
@@ -134,7 +135,7 @@ def answer_requests(labelled: DataFrame, requests: DataFrame) -> DataFrame:
     totals = period_totals(selected.where("year BETWEEN year_from AND year_to"), settings)
     named = totals_by_name(totals, settings).where("search_text = '' OR name RLIKE pattern")
     answers = named.select("request_id", "max_rows", "name", "xval", "nco")
-    return top_and_bottom(answers, ["request_id"], F.col("max_rows"), greatest_max_rows).drop("max_rows")
+    return top_and_bottom(answers, "request_id", n_requests, greatest_max_rows)
 
 
 def report_table(board: DataFrame, view: str) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmvalue.sources.workspace import broadcast_if_small, checkpoint
+from firmvalue.sources.workspace import broadcast_if_bounded, broadcast_if_small, checkpoint
 
 
 def number_rows(
@@ -53,12 +53,13 @@ def quantile_class(classes: int) -> Column:
     return F.expr(f"CAST(1 + {classes:d} * (place - 1) DIV group_size AS INT)")
 
 
-def rank_from_both_ends(totals: DataFrame, by: Sequence[str], depth: int) -> DataFrame:
+def rank_from_both_ends(totals: DataFrame, by: Sequence[str], depth: int, max_groups: int) -> DataFrame:
     """Add ``top_place`` and ``bottom_place``, the rank by ``xval`` from either end of the group, null past ``depth``.
 
     Ties share the best rank and a null has none. ``counted`` is the group's size, counted up to ``depth``. Each task
     passes on only its ``depth`` most extreme values, and rows find their rank in those short lists, so not even a vast
-    tie gathers in one task. The totals are checkpointed because both passes must see the very same sums.
+    tie gathers in one task. ``max_groups`` bounds the number of lists and so decides whether they are broadcast. The
+    totals are checkpointed because both passes must see the very same sums.
     """
     totals = checkpoint(totals)
     inwards = Window.partitionBy(*by, "side").orderBy(F.expr("side * xval").desc_nulls_last())
@@ -73,7 +74,7 @@ def rank_from_both_ends(totals: DataFrame, by: Sequence[str], depth: int) -> Dat
             F.expr("count_if(side = 1) AS counted"),
         )
     )
-    return totals.join(broadcast_if_small(ends, values_per_row=2 * depth), list(by)).selectExpr(
+    return totals.join(broadcast_if_bounded(ends, max_groups, values_per_row=2 * depth), list(by)).selectExpr(
         *totals.columns,
         "IF(xval >= try_element_at(best, -1), array_position(best, xval), NULL) AS top_place",
         "IF(xval <= try_element_at(worst, -1), array_position(worst, xval), NULL) AS bottom_place",

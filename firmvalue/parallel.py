@@ -26,12 +26,12 @@ def run_together(spark: SparkSession, job: Callable[[Item], Result], items: Iter
         return [future.result() for future in started]
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Shuffle by ``key`` into the session's full number of partitions, ahead of a step that multiplies the rows.
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Shuffle by ``key`` into the session's full number of partitions, ahead of a step that does much work per row.
 
-    Left to itself, Spark would merge the partitions by the size that they have before that step.
+    Left to itself, Spark would size the partitions by the bytes that go into that step.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
 
 
 def ship_with_tasks(module_name: str) -> None:

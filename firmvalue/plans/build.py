@@ -6,7 +6,6 @@ from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from firmvalue.config import BuildConfig
 from firmvalue.operators import cleaning, fx, market, returns, rollups, selection
@@ -134,6 +133,5 @@ def build_from_downloads(
     lines: DataFrame, rates: DataFrame, output: str, config: BuildConfig = BuildConfig(), output_fmt: str = files.CSV
 ) -> DataFrame:
     """The same from the readable lines of files fetched by hand, which carry their own company details."""
-    quotes = downloads.parse_download_lines(lines).where(F.col("status") == downloads.OK)
-    build = Build.from_quotes(checkpoint(quotes.select(*cleaning.CONFORMED_COLUMNS)), rates, config)
+    build = Build.from_quotes(downloads.readable_quotes(lines), rates, config)
     return publishing.publish(build.company_years, output, output_fmt)

@@ -32,7 +32,8 @@ def parameter_sweep(staged: Staged, scenarios: Mapping[str, BuildConfig] = STAND
     """Each company's total ``xval``, ``ler`` and ``nmo`` under each named configuration.
 
     Every scenario is a full, checked build with its own companies and market, but the feeds are read only once: they
-    are reduced to the best quote per company, month and set of scenarios that would accept it.
+    are reduced to the best quote per company, month and set of scenarios that would accept it. The calendar bounds a
+    company's rows in that shortlist, so from there each scenario needs a single shuffle, by company.
     """
     if not scenarios:
         raise ValueError("name at least one scenario")
@@ -42,9 +43,9 @@ def parameter_sweep(staged: Staged, scenarios: Mapping[str, BuildConfig] = STAND
     shortlist = materialize(selection.one_quote_per_month(candidates, unit=("gvkey", "accepted"), labels=()))
 
     def totals(name: str) -> DataFrame:
-        build = Build(shortlist.where(F.col("accepted")[list(scenarios).index(name)]), scenarios[name], labels=())
+        own = shortlist.where(F.col("accepted")[list(scenarios).index(name)]).repartition("gvkey")
         try:
-            years = build.company_years
+            years = Build(own, scenarios[name], labels=()).company_years
         except DataError as error:
             raise type(error)(f"scenario {name!r}: {error}") from error
         sums = [F.sum(measure).alias(measure) for measure in ("xval", "ler", "nmo")]

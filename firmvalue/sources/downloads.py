@@ -11,16 +11,17 @@ from pyspark.sql import functions as F
 
 from firmvalue import schemas
 from firmvalue.functions.numbers import whole_number
-from firmvalue.functions.text import PADDING, parse_date, parse_finite_number, tidy_text, unpad
+from firmvalue.functions.text import PADDING, parse_date, parse_finite_number, tidy_texts, unpad
 from firmvalue.operators.ranking import number_rows
-from firmvalue.sources.workspace import broadcast_if_small
+from firmvalue.parallel import spread
+from firmvalue.sources.workspace import broadcast_if_small, materialize
 
-OK = "ok"
 QUOTE_COLUMNS = {
     "gvkey": "string", "iid": "string", "datadate": "date", "ajex": "double", "curcd": "string", "prcc": "double",
     "trf": "double", "csho": "double", "conm": "string", "gsubind": "int", "loc": "string",
 }
 
+_OK = "ok"
 _PARSERS = {
     "string": lambda text: text,
     "date": parse_date,
@@ -62,11 +63,6 @@ def _layouts(lines: DataFrame) -> DataFrame:
     return broadcast_if_small(layouts, values_per_row=2 * len(QUOTE_COLUMNS))
 
 
-def _evaluated_once(value: Column) -> Column:
-    """The value behind a generator, which keeps the optimizer from copying its expression into each later use."""
-    return F.explode(F.array(value))
-
-
 def parse_download_lines(lines: DataFrame) -> DataFrame:
     """One typed quote per non-blank data line, with a ``status``; a bad line keeps only its address and the reason.
 
@@ -75,24 +71,30 @@ def parse_download_lines(lines: DataFrame) -> DataFrame:
     """
     address = ["file_id", "line_no", "feed"]
     monthly, daily = schemas.NORTH_AMERICA.name, schemas.GLOBAL.name
-    wanted = F.expr(f"transform(IF(feed = '{monthly}', at_{monthly}, at_{daily}), at -> try_element_at(fields, at))")
+    data = lines.where((F.col("line_no") > 1) & (F.ltrim("line", F.lit(PADDING)) != ""))
+    wanted = f"transform(IF(feed = '{monthly}', at_{monthly}, at_{daily}), at -> try_element_at(fields, at))"
     texts = (
-        lines.where((F.col("line_no") > 1) & (F.ltrim("line", F.lit(PADDING)) != ""))
+        spread(data, "file_id", "line_no")
         .join(_layouts(lines), "file_id", "left")
-        .withColumn("fields", _evaluated_once(_fields(F.col("line"))))
-        .withColumn("texts", _evaluated_once(F.when(F.expr("array_size(fields) = width"), wanted)))
-    )
-    tidied = F.struct(*(tidy_text(f"texts[{position}]").alias(name) for position, name in enumerate(QUOTE_COLUMNS)))
-    typed = texts.withColumn("text", _evaluated_once(tidied)).withColumns(
-        {name: _PARSERS[kind](F.col(f"text.{name}")) for name, kind in QUOTE_COLUMNS.items()}
+        .withColumn("fields", _fields(F.col("line")))
+        .withColumn("texts", F.expr(f"IF(array_size(fields) = width, {wanted}, NULL)"))
+        .withColumn("texts", tidy_texts("texts"))
     )
+    parsed = {name: _PARSERS[kind](F.col("texts")[at]) for at, (name, kind) in enumerate(QUOTE_COLUMNS.items())}
     status = F.expr(
         "CASE WHEN texts IS NULL THEN 'bad_fields' WHEN gvkey IS NULL OR iid IS NULL THEN 'bad_key'"
-        f" WHEN datadate IS NULL THEN 'bad_date' ELSE '{OK}' END"
-    )
-    return typed.withColumn("status", status).selectExpr(
-        *address, "status", *(f"IF(status = '{OK}', {name}, NULL) AS {name}" for name in QUOTE_COLUMNS)
+        f" WHEN datadate IS NULL THEN 'bad_date' ELSE '{_OK}' END"
     )
+    if_ok = (f"IF(status = '{_OK}', {name}, NULL) AS {name}" for name in QUOTE_COLUMNS)
+    return texts.withColumns(parsed).withColumn("status", status).selectExpr(*address, "status", *if_ok)
+
+
+def readable_quotes(lines: DataFrame) -> DataFrame:
+    """The conformed quotes of the lines that are 'ok'.
+
+    They are stored first, or the optimizer would copy the whole parser into this and every later filter.
+    """
+    return materialize(parse_download_lines(lines)).where(F.col("status") == _OK).select("feed", *QUOTE_COLUMNS)
 
 
 def read_download_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,8 @@ def spark(tmp_path_factory) -> SparkSession:
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "3g",
+        "spark.buffer.pageSize": "2m",
+        "spark.sql.ui.retainedExecutions": "10",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
     }

@@ -2,14 +2,32 @@
 
 from __future__ import annotations
 
-import io
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 
 def physical_plan(rows: DataFrame) -> str:
-    """The text of ``explain("formatted")``."""
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    """The text that ``explain("formatted")`` prints."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """The plans of everything that is written or checkpointed inside the block."""
+    plans = []
+
+    def recording(method):
+        def recorded(rows):
+            plans.append(physical_plan(rows))
+            return method(rows)
+
+        return recorded
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ClassicDataFrame, "checkpoint", recording(ClassicDataFrame.checkpoint))
+        patch.setattr(ClassicDataFrame, "write", property(recording(ClassicDataFrame.write.fget)))
+        yield plans

@@ -145,4 +145,4 @@ def test_ranks_from_both_ends_equal_windows(lopsided, at_scale, depth):
         f"IF({places[1]} <= {depth}, {places[1]}, NULL) AS bottom_place",
         f"least(count(*) OVER (PARTITION BY kind), {depth}) AS counted",
     )
-    assert_same_rows(rank_from_both_ends(rows, ["kind"], depth), windowed)
+    assert_same_rows(rank_from_both_ends(rows, ["kind"], depth, max_groups=2), windowed)

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from firmvalue.queries import catalogue, sql
 from tests.compare import assert_same_rows
+from tests.plans import physical_plan, recorded_plans
 from tests.tables import expected
 
 STATED = [name for name in catalogue() if name in sql.names()]
+# Cross joins and Python that is called row by row.
+NEVER_PLANNED = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 # Queries that rank in slices, or that choose between a broadcast and a shuffle.
 PLANNED_BY_SIZE = [
     "all_issues_value",
@@ -31,7 +36,10 @@ PLANNED_BY_SIZE = [
 def test_query_matches_its_sql(spark, sample, name):
     wanted = expected(name, sample)
     assert wanted.num_rows > 0
-    assert_same_rows(catalogue()[name](spark, sample.path), wanted)
+    with recorded_plans() as plans:
+        result = catalogue()[name](spark, sample.path)
+    assert_same_rows(result, wanted)
+    assert not any(NEVER_PLANNED.search(plan) for plan in [*plans, physical_plan(result)])
 
 
 @pytest.mark.parametrize("name", PLANNED_BY_SIZE)
