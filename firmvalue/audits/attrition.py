@@ -1,4 +1,4 @@
-"""Where the raw quotes go: the first rule of the extract or the build that each one fails."""
+"""What the extract and the build leave out, and by which rule."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from firmvalue import schemas
 from firmvalue.config import BuildConfig, DateRange
 from firmvalue.operators import cleaning, extract, fx
-from firmvalue.operators.selection import passes_size_screen
+from firmvalue.operators.selection import passes_size_screen, peak_market_cap
+from firmvalue.plans.build import Build
 from firmvalue.sources.catalog import Source
 
 
@@ -53,3 +54,16 @@ def build_attrition(source: Source, dates: DateRange = DateRange(), config: Buil
         .groupBy("feed", "year", "reason")
         .agg(F.expr("sum(n_rows) AS n_rows"), F.expr("count(*) AS n_companies"))
     )
+
+
+def size_screen_verdicts(build: Build) -> DataFrame:
+    """Each company with usable quotes: its ``peak_cap`` and whether it is 'admitted', 'too_small' or 'unvalued'.
+
+    A company is unvalued, and lost whatever its size, if even one of its quotes meets an unusable exchange rate.
+    """
+    verdict = (
+        F.when(F.isnull("peak"), "unvalued")
+        .when(F.col("peak") >= build.config.size_floor, "admitted")
+        .otherwise("too_small")
+    )
+    return peak_market_cap(build.candidates).select("gvkey", F.col("peak").alias("peak_cap"), verdict.alias("verdict"))

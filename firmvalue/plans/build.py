@@ -103,10 +103,13 @@ class Build:
         )
         return market.add_value_measures(benchmarked)
 
+    def _yearly_totals(self) -> DataFrame:
+        return rollups.company_years(self.panel)
+
     @cached_property
     def company_years(self) -> DataFrame:
         """The yearly totals. Raises :class:`~firmvalue.errors.ZeroSumError` unless every year balances."""
-        years = checkpoint(rollups.company_years(self.panel))
+        years = checkpoint(self._yearly_totals())
         check_zero_sum(years, self.config.tolerance)
         return years
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +24,13 @@ _REVISED_TABLE = schemas.NORTH_AMERICA.quote_table
 
 @dataclass(frozen=True)
 class Revised:
-    """A view of a source in which the vendor's revisions have been applied to the monthly feed."""
+    """A view of a source in which the vendor's revisions have been applied to the monthly feed.
+
+    With ``until``, only those made by then count, which replicates what a build would have seen at that time.
+    """
 
     original: Source
+    until: datetime | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -37,7 +42,10 @@ class Revised:
         rows = self.original.table(name)
         if name != _REVISED_TABLE:
             return rows
-        return apply_revisions(rows, self.original.table("quote_revisions"))
+        changes = self.original.table("quote_revisions")
+        if self.until:
+            changes = changes.where(F.col("revised_at") <= F.lit(self.until.isoformat()).cast("timestamp_ntz"))
+        return apply_revisions(rows, changes)
 
 
 def merge_revisions(quotes: DataFrame, changes: DataFrame, table_path: str) -> DataFrame:

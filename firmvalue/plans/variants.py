@@ -70,8 +70,7 @@ class AllIssuesBuild(Build):
         large = selection.peak_market_cap(stored).where(F.col("peak") >= self.config.size_floor).select("gvkey")
         return stored.drop("peak", "has_gap").join(broadcast_if_small(large), "gvkey", "left_semi")
 
-    @cached_property
-    def company_years(self) -> DataFrame:
+    def _yearly_totals(self) -> DataFrame:
         """Per company and year the ``xval`` of all its issues, their number and the number of their returns."""
         panel = market.add_value_measures(market.attach_market(self.linked_months, self.market))
         issue_years = panel.groupBy("gvkey", "iid", year_of().alias("year")).agg(

@@ -39,6 +39,11 @@ def build_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     return attrition.build_attrition(Folder(spark, data_dir))
 
 
+def size_screen_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's peak market cap, and why the size screen keeps or drops it."""
+    return attrition.size_screen_verdicts(Build.from_source(Folder(spark, data_dir)))
+
+
 def vendor_return_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly returns that disagree with the vendor's own figure."""
     return quotes.vendor_return_mismatches(Folder(spark, data_dir).table("monthly_quotes"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from firmvalue.audits.drift import attribute_drift
@@ -32,6 +34,11 @@ def rebuild_after_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.rebuild_after_revisions(Folder(spark, data_dir), scratch_folder(spark))
 
 
+def replicate_earlier_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The company-year table as it would have been built in the middle of May 2025, before later revisions."""
+    return Build.from_source(refresh.Revised(Folder(spark, data_dir), until=datetime(2025, 5, 15))).company_years
+
+
 def attribute_revision_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movement of every company-year after the revisions, by cause."""
     source = Folder(spark, data_dir)

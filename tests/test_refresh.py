@@ -12,6 +12,7 @@ from firmvalue.audits.drift import CAUSES, attribute_drift
 from firmvalue.errors import ZeroSumError
 from firmvalue.operators.revisions import version_history
 from firmvalue.plans import publishing, refresh
+from firmvalue.queries.refresh import replicate_earlier_build
 from firmvalue.sources import filesystem
 from firmvalue.sources.stored import KeyedTable, YearlyTable
 from tests.compare import assert_same_rows
@@ -125,6 +126,15 @@ def test_a_refresh_equals_a_full_build_of_the_revised_feed(spark, sample, tmp_pa
     assert not moves.where("NOT revised AND abs(xval_after - xval_before) > 1e-6").isEmpty()
 
 
+def test_an_earlier_build_sees_only_the_revisions_made_by_then(spark, sample):
+    changes = sample.table("quote_revisions")
+    known = changes.where("revised_at <= TIMESTAMP_NTZ '2025-05-15'").toArrow()
+    assert 0 < known.num_rows < changes.count()
+    feed = expected("apply_quote_revisions", sample, quote_revisions=known)
+    wanted = expected("build_company_years", sample, monthly_quotes=feed)
+    assert_same_rows(replicate_earlier_build(spark, sample.path), wanted)
+
+
 def test_the_causes_add_up_to_the_drift(sample, sample_build):
     after = Build.from_source(refresh.Revised(sample))
     causes = attribute_drift(sample_build, after)
