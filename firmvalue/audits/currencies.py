@@ -11,7 +11,7 @@ from firmvalue.config import FAULTY_COUNTRIES
 from firmvalue.operators.cleaning import is_listed
 from firmvalue.operators.fx import RATE_KEY, daily_usd_rates
 from firmvalue.operators.returns import with_previous
-from firmvalue.sources.workspace import broadcast_if_bounded, broadcast_if_small, checkpoint
+from firmvalue.sources.workspace import broadcast_if_small, checkpoint
 
 
 def rate_gaps(quotes: DataFrame, fx: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def rate_gaps(quotes: DataFrame, fx: DataFrame) -> DataFrame:
         F.expr("CAST(count(*) AS INT) AS n_days"),
     )
     stranded = (
-        quoted.join(broadcast_if_bounded(uncovered, uncovered.count()), RATE_KEY)
+        quoted.join(broadcast_if_small(uncovered, max_rows=uncovered.count()), RATE_KEY)
         .groupBy("curcd", "run")
         .agg(F.expr("count(*) AS n_quotes"), F.expr("count(DISTINCT gvkey) AS n_companies"))
     )

@@ -52,8 +52,8 @@ def month_end_flag_problems(daily_quotes: DataFrame) -> DataFrame:
         "CASE WHEN n_flagged = 0 THEN 'no_flag' WHEN n_flagged > 1 THEN 'several_flags'"
         " WHEN first_flagged < last_day THEN 'flag_not_last' END AS problem"
     )
-    judged = months.selectExpr(*ISSUE, "month", problem, "last_day", "n_flagged", "first_flagged")
-    return judged.where("problem IS NOT NULL")
+    assessed = months.selectExpr(*ISSUE, "month", problem, "last_day", "n_flagged", "first_flagged")
+    return assessed.where("problem IS NOT NULL")
 
 
 def corporate_actions(daily_quotes: DataFrame) -> DataFrame:

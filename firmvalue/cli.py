@@ -27,6 +27,7 @@ from firmvalue.sources import files
 from firmvalue.sources.catalog import Folder, Source
 from firmvalue.sources.database import Database
 from firmvalue.sources.downloads import read_download_folder
+from firmvalue.sources.stored import store
 from firmvalue.streaming.arrivals import read_arrivals
 from firmvalue.streaming.jobs import STREAM_JOBS
 
@@ -139,13 +140,13 @@ def stage(spark: SparkSession, args: Namespace) -> None:
 
 def build(spark: SparkSession, args: Namespace) -> None:
     """Build, check and publish the company-year table from staged files."""
-    build_from_staged_files(spark, args.staged, args.output, _config(args), args.staged_format, args.format)
+    build_from_staged_files(spark, args.staged, args.output, _config(args), args.format)
 
 
 def build_downloads(spark: SparkSession, args: Namespace) -> None:
     """Build, check and publish the company-year table from CSV files fetched by hand."""
-    lines, rates = read_download_folder(spark, args.downloads), files.read_csv(spark, args.rates, schemas.FX_RATES)
-    build_from_downloads(lines, rates, args.output, _config(args), args.format)
+    rates = files.read_table(spark, args.rates, schemas.FX_RATES, files.CSV)
+    build_from_downloads(read_download_folder(spark, args.downloads), rates, args.output, _config(args), args.format)
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
@@ -157,7 +158,7 @@ def export(spark: SparkSession, args: Namespace) -> None:
 def board(spark: SparkSession, args: Namespace) -> None:
     """Print a leaderboard."""
     asked = _board_query(args)
-    built = publishing.read_published(spark, args.built, args.format) if args.built else None
+    built = publishing.published_table(spark, args.built).read() if args.built else None
     labelled = reports.labelled_years(_source(spark, args), built)
     _print(boards.report_table(boards.leaderboard(labelled, asked), asked.view))
 
@@ -173,7 +174,7 @@ def sweep(spark: SparkSession, args: Namespace) -> None:
     """Build under several named settings and store each company's totals."""
     years = [year for config in args.scenarios.values() for year in config.years]
     staged = staging.staged_datasets(_source(spark, args), BuildConfig(years=(min(years), max(years))).dates)
-    files.store(variants.parameter_sweep(staged, args.scenarios), f"{args.output}/sweep")
+    store(variants.parameter_sweep(staged, args.scenarios), f"{args.output}/sweep")
 
 
 def check(spark: SparkSession, args: Namespace) -> None:
@@ -193,7 +194,7 @@ def revise(spark: SparkSession, args: Namespace) -> None:
 def rebuild(spark: SparkSession, args: Namespace) -> None:
     """Publish a rebuild from the revised feed, and store how each company-year moved."""
     moves = refresh.rebuild_after_revisions(_source(spark, args), args.output, _config(args), args.format)
-    files.store(moves, f"{args.output}/movements")
+    store(moves, f"{args.output}/movements")
 
 
 def release(spark: SparkSession, args: Namespace) -> None:
@@ -206,7 +207,7 @@ def release(spark: SparkSession, args: Namespace) -> None:
 def sample(spark: SparkSession, args: Namespace) -> None:
     """Store a repeatable sample of each country's companies."""
     published = _source(spark, args).table("published_years")
-    files.store(stratified_company_sample(published, args.fraction, args.seed), f"{args.output}/sample")
+    store(stratified_company_sample(published, args.fraction, args.seed), f"{args.output}/sample")
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -219,7 +220,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
     """Run any job, audit, study or model with its default settings on a folder of Parquet tables."""
     result = queries.catalogue()[args.name](spark, args.source)
     if args.output:
-        files.store(result, f"{args.output}/{args.name}")
+        store(result, f"{args.output}/{args.name}")
     else:
         result.show()
 
@@ -242,7 +243,6 @@ def create_parser() -> ArgumentParser:
 
     add = add_command(build, _output_option, _format_option, _build_options)
     add("--staged", required=True, help="the output of 'stage', or a folder with na.csv, global.csv and fx.csv")
-    add("--staged-format", choices=files.FORMATS, default=files.CSV)
 
     add = add_command(build_downloads, _output_option, _format_option, _build_options)
     add("--downloads", required=True, help="a folder of quote files in either feed's layout")
@@ -253,7 +253,7 @@ def create_parser() -> ArgumentParser:
     add("--loc", help="a country code")
     add("--industries", type=int, nargs=2, metavar=("FROM", "BELOW"), help="a range of eight-digit industry codes")
 
-    add = add_command(board, _source_options, _format_option, _board_options)
+    add = add_command(board, _source_options, _board_options)
     add("--view", choices=VIEWS)
     add("--built", help="report on the output of 'build' or 'export' instead of the source's published table")
 

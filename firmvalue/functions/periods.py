@@ -1,10 +1,17 @@
-"""Expressions on months, which are stored as the number yyyymm."""
+"""Expressions on dates and on months, which are stored as the number yyyymm."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from firmvalue.config import DateRange
+
+
+def is_within(dates: DateRange, day: str = "datadate") -> Column:
+    """Whether a date column lies in the range, both ends included."""
+    return F.col(day).between(dates.start, dates.end)
+
 
 def month_of(day: str = "datadate") -> Column:
     """The month of a date column."""

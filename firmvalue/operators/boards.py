@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmvalue.config import ALL, COMPANIES, COUNTRIES, SECTORS, VIEWS, BoardQuery
@@ -17,7 +17,7 @@ from firmvalue.functions.text import display_name
 from firmvalue.operators.labels import year_bounds
 from firmvalue.operators.ranking import rank_from_both_ends
 from firmvalue.parallel import spread
-from firmvalue.sources.workspace import broadcast_if_bounded, checkpoint
+from firmvalue.sources.workspace import broadcast_if_small, checkpoint
 
 _COMPANY_DETAILS = ("conm", "first_year", "last_year", "country", "sector")
 _NAME_COLUMN = {COMPANIES: "company_name", COUNTRIES: "country", SECTORS: "sector"}
@@ -129,7 +129,7 @@ def answer_requests(labelled: DataFrame, requests: DataFrame) -> DataFrame:
     offered = spread(labelled, "gvkey")
     for facet in ("country", "sector"):
         offered = offered.withColumn(f"{facet}_choice", F.explode(F.array_distinct(F.array(facet, F.lit(ALL)))))
-    selected = offered.join(broadcast_if_bounded(valid, n_requests), ["country_choice", "sector_choice"])
+    selected = offered.join(broadcast_if_small(valid, n_requests), ["country_choice", "sector_choice"])
 
     settings = ["request_id", "board", "max_rows", "search_text", "pattern"]
     totals = period_totals(selected.where("year BETWEEN year_from AND year_to"), settings)

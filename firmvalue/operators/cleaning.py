@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from firmvalue import schemas
 from firmvalue.config import BuildConfig
 from firmvalue.functions.numbers import all_at_least
-from firmvalue.functions.periods import month_of
+from firmvalue.functions.periods import is_within, month_of
 from firmvalue.schemas import Feed
 
 CONFORMED_COLUMNS = (*schemas.QUOTE_KEY, "feed", "ajex", "curcd", "prcc", "trf", "csho", *schemas.COMPANY_LABELS)
@@ -47,7 +47,7 @@ def cleaning_rules(config: BuildConfig) -> dict[str, Column]:
         "excluded_country": ~is_listed("loc", config.excluded_countries),
         "incomplete": F.expr(" AND ".join(f"{name} IS NOT NULL AND NOT isnan({name})" for name in numbers)),
         "below_floor": all_at_least(config.precision_floor, "prcc", "ajex", "trf"),
-        "outside_years": F.col("datadate").between(config.dates.start, config.dates.end),
+        "outside_years": is_within(config.dates),
     }
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from firmvalue import schemas
 from firmvalue.config import DateRange
 from firmvalue.functions.numbers import nan_to_null
+from firmvalue.functions.periods import is_within
 from firmvalue.functions.text import equals_exactly, tidy_text
 from firmvalue.schemas import Feed
 
@@ -22,7 +23,7 @@ def tidy(rows: DataFrame) -> DataFrame:
 
 def is_extracted(feed: Feed, dates: DateRange) -> Column:
     """Whether a raw quote belongs in the staged feed. A missing value fails its test."""
-    passes = F.col("datadate").between(dates.start, dates.end)
+    passes = is_within(dates)
     for name, value in feed.required_flags.items():
         passes &= equals_exactly(name, value) if isinstance(value, str) else F.col(name) == value
     if feed.requires_shares:

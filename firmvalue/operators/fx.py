@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmvalue.functions.numbers import nan_to_null
-from firmvalue.sources.workspace import broadcast_if_bounded, broadcast_if_small
+from firmvalue.sources.workspace import broadcast_if_small
 
 USD = "USD"
 RATE_KEY = ["curcd", "datadate"]
@@ -42,9 +42,8 @@ def usd_rate_ranges(fx: DataFrame) -> DataFrame:
     ``lowest`` and ``highest`` bound the date's cross rates, and ``has_gap`` says that one of them is null. Joining
     these instead of the cross rates keeps repeated vendor rows from multiplying the quotes.
     """
-    per_day = _base_rates(fx).groupBy(RATE_KEY).agg(
-        F.expr("min(rate) AS low"), F.expr("max(rate) AS high"), F.expr("bool_or(rate IS NULL) AS gap")
-    )
+    by_day = _base_rates(fx).groupBy(RATE_KEY)
+    per_day = by_day.agg(F.expr("min(rate) AS low"), F.expr("max(rate) AS high"), F.expr("any(rate IS NULL) AS gap"))
     return per_day.select(
         *RATE_KEY,
         (F.col("low") / _of_dollar("high")).alias("lowest"),
@@ -66,7 +65,7 @@ def attach_cross_rates(quotes: DataFrame, fx: DataFrame) -> DataFrame:
 
 def attach_rate_range(quotes: DataFrame, fx: DataFrame, how: str = "inner") -> DataFrame:
     """Add the :func:`usd_rate_ranges` of each quote's currency and exact date."""
-    return quotes.join(broadcast_if_bounded(usd_rate_ranges(fx), max_rows=fx.count()), RATE_KEY, how)
+    return quotes.join(broadcast_if_small(usd_rate_ranges(fx), max_rows=fx.count()), RATE_KEY, how)
 
 
 def attach_daily_rate(quotes: DataFrame, fx: DataFrame) -> DataFrame:
@@ -89,7 +88,7 @@ def price_at_recent_rate(daily_quotes: DataFrame, fx: DataFrame, max_age_days: i
     The as-of logic runs on the rates alone, so the quotes meet a plain equi-join and are never sorted by currency.
     """
     rates = carry_rates_forward(daily_usd_rates(fx), max_age_days)
-    rates = broadcast_if_bounded(rates, max_rows=fx.count() * (max_age_days + 1))
+    rates = broadcast_if_small(rates, max_rows=fx.count() * (max_age_days + 1))
     priced = daily_quotes.join(rates, F.expr("curcdd = curcd AND datadate = day"), "left")
     price = (nan_to_null("prccd") / F.col("usdconv")).alias("prc")
     return priced.select("gvkey", "iid", "datadate", "curcdd", "rate_date", "usdconv", price)

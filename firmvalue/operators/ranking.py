@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmvalue.sources.workspace import broadcast_if_bounded, broadcast_if_small, checkpoint
+from firmvalue.sources.workspace import broadcast_if_small, checkpoint
 
 
 def number_rows(
@@ -74,7 +74,7 @@ def rank_from_both_ends(totals: DataFrame, by: Sequence[str], depth: int, max_gr
             F.expr("count_if(side = 1) AS counted"),
         )
     )
-    return totals.join(broadcast_if_bounded(ends, max_groups, values_per_row=2 * depth), list(by)).selectExpr(
+    return totals.join(broadcast_if_small(ends, max_groups, values_per_row=2 * depth), list(by)).selectExpr(
         *totals.columns,
         "IF(xval >= try_element_at(best, -1), array_position(best, xval), NULL) AS top_place",
         "IF(xval <= try_element_at(worst, -1), array_position(worst, xval), NULL) AS bottom_place",

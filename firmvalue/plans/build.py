@@ -8,6 +8,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from firmvalue.config import BuildConfig
+from firmvalue.functions.periods import is_within
 from firmvalue.operators import cleaning, fx, market, returns, rollups, selection
 from firmvalue.operators.checks import check_zero_sum
 from firmvalue.plans import publishing
@@ -38,6 +39,7 @@ class Build:
     per month, by company for the size screen and the returns. That result is stored, since the market has to be known
     before any company can be scored. The calendar and the market have a row per month and are broadcast.
 
+    Start one with :meth:`from_source`, :meth:`from_staged` or :meth:`from_quotes`, which supply the ``candidates``.
     ``labels`` are the company details to carry along; a job that needs fewer moves less data.
     """
 
@@ -49,7 +51,8 @@ class Build:
         cls, quotes: DataFrame, rates: DataFrame, config: BuildConfig = BuildConfig(), labels: Labels = COMPANY_LABELS
     ) -> Self:
         """Build from conformed quotes and the vendor's rates."""
-        return cls(value_candidates(quotes.where(cleaning.is_usable(config)), rates), config, labels)
+        needed_rates = rates.where(is_within(config.dates))
+        return cls(value_candidates(quotes.where(cleaning.is_usable(config)), needed_rates), config, labels)
 
     @classmethod
     def from_staged(cls, staged: Staged, config: BuildConfig = BuildConfig(), labels: Labels = COMPANY_LABELS) -> Self:
@@ -120,21 +123,16 @@ class Build:
 
 
 def build_from_staged_files(
-    spark: SparkSession,
-    staged_folder: str,
-    output: str,
-    config: BuildConfig = BuildConfig(),
-    staged_fmt: str = files.CSV,
-    output_fmt: str = files.CSV,
+    spark: SparkSession, staged_folder: str, output: str, config: BuildConfig = BuildConfig(), fmt: str = files.CSV
 ) -> DataFrame:
     """Build, check and publish the company-year table in ``output``; returns it as read back."""
-    build = Build.from_staged(read_staged(spark, staged_folder, fmt=staged_fmt), config)
-    return publishing.publish(build.company_years, output, output_fmt)
+    build = Build.from_staged(read_staged(spark, staged_folder), config)
+    return publishing.publish(build.company_years, output, fmt)
 
 
 def build_from_downloads(
-    lines: DataFrame, rates: DataFrame, output: str, config: BuildConfig = BuildConfig(), output_fmt: str = files.CSV
+    lines: DataFrame, rates: DataFrame, output: str, config: BuildConfig = BuildConfig(), fmt: str = files.CSV
 ) -> DataFrame:
     """The same from the readable lines of files fetched by hand, which carry their own company details."""
     build = Build.from_quotes(downloads.readable_quotes(lines), rates, config)
-    return publishing.publish(build.company_years, output, output_fmt)
+    return publishing.publish(build.company_years, output, fmt)

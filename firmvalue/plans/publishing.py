@@ -6,28 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmvalue import schemas
 from firmvalue.operators.extract import tidy
-from firmvalue.sources import files, filesystem
+from firmvalue.sources import files
+from firmvalue.sources.stored import WholeTable
 
 
-def _table_path(output: str) -> str:
-    return f"{output}/company_years"
+def published_table(spark: SparkSession, output: str) -> WholeTable:
+    """The company-year table of an output folder."""
+    return WholeTable(spark, f"{output}/company_years", schemas.COMPANY_YEARS)
 
 
 def publish(company_years: DataFrame, output: str, fmt: str = files.CSV) -> DataFrame:
-    """Write the ten columns, in order, to ``<output>/company_years`` and return them as read back.
+    """Replace the output folder's table with the ten columns, in order, and return them as read back.
 
-    A rerun replaces the earlier table. Parquet is partitioned by year, so that reports read only their period.
+    Parquet is partitioned by year, so that reports read only their period.
     """
-    rows = tidy(company_years.select(*schemas.COMPANY_YEARS))
-    files.write_table(rows, _table_path(output), fmt, partition_by=("year",))
-    return read_published(company_years.sparkSession, output, fmt)
-
-
-def is_published(spark: SparkSession, output: str) -> bool:
-    """Whether ``output`` holds a completely written table."""
-    return filesystem.is_complete(spark, _table_path(output))
-
-
-def read_published(spark: SparkSession, output: str, fmt: str = files.CSV) -> DataFrame:
-    """The table that :func:`publish` wrote to ``output``."""
-    return files.read_output(spark, _table_path(output), schemas.COMPANY_YEARS, fmt).select(*schemas.COMPANY_YEARS)
+    table = published_table(company_years.sparkSession, output)
+    table.replace(tidy(company_years), fmt, partition_by=("year",))
+    return table.read()

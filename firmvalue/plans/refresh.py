@@ -56,7 +56,7 @@ def merge_revisions(quotes: DataFrame, changes: DataFrame, table_path: str) -> D
     """
     year = F.year("datadate")
     dated = quotes.select(*schemas.MONTHLY_QUOTES, year.alias("year"))
-    table = YearlyTable(quotes.sparkSession, table_path, dated.schema)
+    table = YearlyTable(quotes.sparkSession, table_path, dict(dated.dtypes))
     table.create_from(dated)
     if touched := [row.year for row in changes.select(year.alias("year")).distinct().collect()]:
         merged = apply_revisions(table.read().where(F.col("year").isin(touched)), changes)
@@ -94,7 +94,7 @@ def merge_release(
     incoming = rebuilt.where(F.col("year") >= from_year)
     check_zero_sum(incoming, tolerance)
     initial = published.select(*schemas.COMPANY_YEARS, F.lit("published").alias("origin"))
-    table = YearlyTable(published.sparkSession, table_path, initial.schema)
+    table = YearlyTable(published.sparkSession, table_path, dict(initial.dtypes))
     table.create_from(initial)
     table.replace_years(incoming.withColumn("origin", F.lit("rebuilt")))
     return table.read()

@@ -35,13 +35,11 @@ def run_from_feeds(
     """
     spark, staged_folder = source.spark, f"{run_folder}/staged"
     _claim(spark, run_folder, settings=(source, dates, config, fmt))
-    if publishing.is_published(spark, run_folder):
-        company_years = publishing.read_published(spark, run_folder, fmt)
-    else:
-        if not staging.is_staged(spark, staged_folder):
-            staging.stage_sources(source, staged_folder, dates, fmt=fmt)
-        company_years = build.build_from_staged_files(spark, staged_folder, run_folder, config, fmt, fmt)
-    return all_leaderboards(labelled_years(source, company_years), query)
+    published = publishing.published_table(spark, run_folder)
+    if not published.commits():
+        staging.stage_sources(source, staged_folder, dates, staging.unfinished_datasets(spark, staged_folder), fmt)
+        build.build_from_staged_files(spark, staged_folder, run_folder, config, fmt)
+    return all_leaderboards(labelled_years(source, published.read()), query)
 
 
 def _claim(spark: SparkSession, run_folder: str, settings: tuple) -> None:

@@ -15,6 +15,7 @@ from firmvalue.operators.cleaning import stack
 from firmvalue.parallel import run_together
 from firmvalue.sources import files, filesystem
 from firmvalue.sources.catalog import Source
+from firmvalue.sources.stored import WholeTable
 
 Staged = dict[str, DataFrame]
 DATASETS = tuple(schemas.STAGED)
@@ -42,6 +43,10 @@ def check_masters(source: Source, datasets: Iterable[str] = DATASETS) -> None:
     run_together(source.spark, lambda master: check_unique_key(source.table(master), ["gvkey"], master), masters)
 
 
+def _staged_table(spark: SparkSession, folder: str, dataset: str) -> WholeTable:
+    return WholeTable(spark, f"{folder}/{dataset}", schemas.STAGED[dataset])
+
+
 def stage_sources(
     source: Source,
     output: str,
@@ -50,36 +55,39 @@ def stage_sources(
     fmt: str = files.CSV,
     write: bool = True,
 ) -> Staged:
-    """Check the masters, stage each dataset in ``<output>/<dataset>`` and return the files as read back.
+    """Check the masters, stage each dataset as the table ``<output>/<dataset>`` and return the files as read back.
 
-    A rerun replaces the earlier files. With ``write`` off the same rows are returned and nothing is stored.
+    A rerun replaces the earlier content. With ``write`` off the same rows are returned and nothing is stored.
     """
     staged = staged_datasets(source, dates, datasets)
     check_masters(source, staged)
-    if not write:
-        return staged
-    run_together(source.spark, lambda dataset: files.write_table(staged[dataset], f"{output}/{dataset}", fmt), staged)
-    return read_staged(source.spark, output, staged, fmt)
+
+    def written(dataset: str) -> tuple[str, DataFrame]:
+        table = _staged_table(source.spark, output, dataset)
+        table.replace(staged[dataset], fmt)
+        return dataset, table.read()
+
+    return dict(run_together(source.spark, written, staged)) if write else staged
 
 
-def is_staged(spark: SparkSession, folder: str) -> bool:
-    """Whether every dataset in ``folder`` was written to its end."""
-    return all(filesystem.is_complete(spark, f"{folder}/{dataset}") for dataset in DATASETS)
+def unfinished_datasets(spark: SparkSession, folder: str) -> list[str]:
+    """The datasets that have not been staged in ``folder`` to their end."""
+    return [dataset for dataset in DATASETS if not _staged_table(spark, folder, dataset).commits()]
 
 
-def read_staged(spark: SparkSession, folder: str, datasets: Iterable[str] = DATASETS, fmt: str = files.CSV) -> Staged:
-    """Read staged datasets with their declared types.
+def read_staged(spark: SparkSession, folder: str) -> Staged:
+    """Read the staged datasets with their declared types.
 
-    Each is the folder that :func:`stage_sources` wrote or, if that is absent, a single file ``<dataset>.<fmt>``.
+    Each is the table that :func:`stage_sources` wrote or, if there is none, a single file ``<dataset>.csv``.
     """
 
     def read(dataset: str) -> tuple[str, DataFrame]:
-        path, schema = f"{folder}/{dataset}", schemas.STAGED[dataset]
-        if not filesystem.exists(spark, path) and filesystem.exists(spark, f"{path}.{fmt}"):
-            return dataset, files.read_table(spark, f"{path}.{fmt}", schema, fmt)
-        return dataset, files.read_output(spark, path, schema, fmt)
+        table = _staged_table(spark, folder, dataset)
+        if not table.commits() and filesystem.exists(spark, f"{table.path}.csv"):
+            return dataset, files.read_table(spark, f"{table.path}.csv", table.schema, files.CSV)
+        return dataset, table.read()
 
-    return dict(run_together(spark, read, datasets))
+    return dict(run_together(spark, read, DATASETS))
 
 
 def count_staged(staged: Staged) -> DataFrame:

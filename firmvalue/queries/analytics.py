@@ -20,7 +20,7 @@ from firmvalue.operators.fx import price_at_recent_rate
 from firmvalue.plans.build import Build
 from firmvalue.plans.reports import labelled_years
 from firmvalue.sources.catalog import Folder
-from firmvalue.sources.files import store
+from firmvalue.sources.stored import store
 from firmvalue.sources.workspace import scratch_folder
 
 

@@ -52,7 +52,7 @@ def build_company_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job: stage the feeds, build and check the company-year table, publish it as CSV and read it back."""
     folder = scratch_folder(spark)
     staging.stage_sources(Folder(spark, data_dir), folder, fmt=PARQUET)
-    return build.build_from_staged_files(spark, folder, folder, staged_fmt=PARQUET)
+    return build.build_from_staged_files(spark, folder, folder)
 
 
 def build_from_manual_downloads(spark: SparkSession, data_dir: str) -> DataFrame:

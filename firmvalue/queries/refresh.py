@@ -11,7 +11,7 @@ from firmvalue.operators.revisions import version_history
 from firmvalue.plans import refresh
 from firmvalue.plans.build import Build
 from firmvalue.sources.catalog import Folder
-from firmvalue.sources.files import store
+from firmvalue.sources.stored import store
 from firmvalue.sources.workspace import scratch_folder
 
 

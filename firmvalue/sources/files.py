@@ -1,34 +1,29 @@
-"""Typed CSV and Parquet tables."""
+"""Typed CSV and Parquet files."""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmvalue import schemas
-from firmvalue.errors import IncompleteOutputError, MissingColumnError
+from firmvalue.errors import MissingColumnError
 from firmvalue.functions.numbers import nan_to_null, whole_number
 from firmvalue.functions.text import NULL_TEXT, parse_date, tidy_text
 from firmvalue.schemas import Schema
-from firmvalue.sources import filesystem
 
 CSV, PARQUET = FORMATS = ("csv", "parquet")
 
 # Inner quotes are doubled, which leaves the backslash an ordinary character.
 _CSV = {"header": True, "escape": '"', "nullValue": NULL_TEXT}
-_OWN_CSV = {**_CSV, "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_TRIMMING = ("ignoreLeadingWhiteSpace", "ignoreTrailingWhiteSpace")
+# A file from elsewhere may be padded and may be huge, so it is split among tasks and must have a record per line.
+_FOREIGN_CSV = _CSV | dict.fromkeys(_TRIMMING, True)
+# Our own files keep any text, line breaks included. Such a file cannot be split, so none is allowed to grow large.
+_OWN_CSV = _CSV | dict.fromkeys(_TRIMMING, False) | {"lineSep": "\n", "multiLine": True, "maxRecordsPerFile": 200_000}
 # Dates come in two forms, and spreadsheets write whole numbers such as 4.5e7.
 _PARSED_AS = {"date": "string", "int": "double"}
-# A CSV file with quoted line breaks cannot be split among tasks, so no written part may grow large.
-_ROWS_PER_CSV_PART = 200_000
-
-
-def require_columns(present: Collection[str], needed: Iterable[str], origin: str) -> None:
-    """Stop with a message that names the input unless it has all the needed columns."""
-    if missing := [name for name in needed if name not in present]:
-        raise MissingColumnError(f"{origin} lacks the columns {', '.join(missing)}")
 
 
 def _converted(name: str, kind: str) -> Column:
@@ -38,56 +33,46 @@ def _converted(name: str, kind: str) -> Column:
     return convert(F.col(name)) if convert else F.col(name)
 
 
-def read_csv(spark: SparkSession, path: str, schema: Schema, line_breaks: bool = False) -> DataFrame:
-    """Read a CSV file or folder by column name, ignoring other columns and any byte-order mark.
-
-    Padding is dropped; empty fields, ``NA`` and NaN are null; dates are yyyy-mm-dd or yyyymmdd. An unreadable number
-    stops the job. ``line_breaks`` allows them inside quoted text at the price of one task per file; they are always
-    allowed in what :func:`write_table` wrote, whose parts are small.
-    """
-    if filesystem.is_complete(spark, path):
-        options = {**_OWN_CSV, "multiLine": True}
-    else:
-        options = {**_CSV, "multiLine": line_breaks, "ignoreLeadingWhiteSpace": True, "ignoreTrailingWhiteSpace": True}
-    header = [name.strip() for name in spark.read.options(**options).csv(path).columns]
-    require_columns(header, schema, path)
+def _read_csv(spark: SparkSession, path: str, schema: Schema, dialect: Mapping[str, object]) -> DataFrame:
+    header = [name.strip() for name in spark.read.options(**dialect).csv(path).columns]
+    if missing := [name for name in schema if name not in header]:
+        raise MissingColumnError(f"{path} lacks the columns {', '.join(missing)}")
     # Spark binds a CSV schema by position, so it is laid out in the order of the file's own header.
-    layout = ", ".join(f"`{name}` {_PARSED_AS.get(schema.get(name), schema.get(name, 'string'))}" for name in header)
-    fields = spark.read.options(**options, enforceSchema=False, mode="FAILFAST").schema(layout).csv(path)
+    kinds = {name: _PARSED_AS.get(kind, kind) for name, kind in schema.items()}
+    layout = {f"`{name}`": kinds.get(name, "string") for name in header}
+    fields = spark.read.options(**dialect, enforceSchema=False, mode="FAILFAST").schema(schemas.ddl(layout)).csv(path)
     return fields.select(*(_converted(name, kind).alias(name) for name, kind in schema.items()))
 
 
-def read_table(spark: SparkSession, path: str, schema: Schema, fmt: str) -> DataFrame:
-    """Read the declared columns of a CSV or Parquet table."""
-    if _checked(fmt) == CSV:
-        return read_csv(spark, path, schema)
-    return spark.read.schema(schemas.ddl(schema)).parquet(path)
+def _is_csv(fmt: str) -> bool:
+    if fmt not in FORMATS:
+        raise ValueError(f"format must be one of {FORMATS}, not {fmt!r}")
+    return fmt == CSV
 
 
-def read_output(spark: SparkSession, path: str, schema: Schema, fmt: str) -> DataFrame:
-    """Read what :func:`write_table` wrote, refusing a folder whose write was cut short."""
-    if not filesystem.is_complete(spark, path):
-        raise IncompleteOutputError(f"{path} is absent or half-written; run the job that writes it again")
-    return read_table(spark, path, schema, fmt)
+def read_table(spark: SparkSession, path: str, schema: Schema, fmt: str) -> DataFrame:
+    """Read the declared columns of a file or folder by name, ignoring any others.
+
+    In CSV, padding and a byte-order mark are dropped; empty fields, ``NA`` and NaN are null; and dates are yyyy-mm-dd
+    or yyyymmdd. An unreadable number stops the job.
+    """
+    if _is_csv(fmt):
+        return _read_csv(spark, path, schema, _FOREIGN_CSV)
+    return spark.read.schema(schemas.ddl(schema)).parquet(path)
 
 
-def write_table(rows: DataFrame, path: str, fmt: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Write a table as a folder of parts, in place of an earlier one. CSV has a header and ``NA`` for nulls."""
-    if _checked(fmt) == CSV:
-        rows.write.options(**_OWN_CSV, maxRecordsPerFile=_ROWS_PER_CSV_PART).csv(path, mode="overwrite")
+def write_table(rows: DataFrame, folder: str, fmt: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Write rows to a new folder. CSV has a header and ``NA`` for nulls; Parquet may be partitioned."""
+    if _is_csv(fmt):
+        rows.write.options(**_OWN_CSV).csv(folder)
     elif partition_by:
-        rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(path, mode="overwrite")
+        rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(folder)
     else:
-        rows.write.parquet(path, mode="overwrite")
+        rows.write.parquet(folder)
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
-    """Write a result as a Parquet table and return it as read back."""
-    write_table(rows, path, PARQUET)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def _checked(fmt: str) -> str:
-    if fmt not in FORMATS:
-        raise ValueError(f"format must be one of {FORMATS}, not {fmt!r}")
-    return fmt
+def read_written(spark: SparkSession, folder: str, schema: Schema, fmt: str) -> DataFrame:
+    """:func:`read_table` for what :func:`write_table` wrote."""
+    if _is_csv(fmt):
+        return _read_csv(spark, folder, schema, _OWN_CSV)
+    return read_table(spark, folder, schema, fmt).selectExpr(*schema)

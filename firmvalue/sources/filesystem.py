@@ -18,11 +18,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(location)
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write to ``folder`` ran to its end."""
-    return exists(spark, f"{folder}/_SUCCESS")
-
-
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match ``pattern``."""
     storage, location = _locate(spark, pattern)

@@ -1,7 +1,8 @@
-"""Parquet tables that jobs change in place, safely, without a table format.
+"""The tables that jobs write, changed safely without a table format.
 
-A change is written to a new numbered folder and counts only once a marker file follows it. So a job that stops midway
-leaves the table as it was, and nothing is ever overwritten or removed. A table has one writer at a time.
+Every change goes to a new numbered folder and counts only once a marker file follows it. So readers see a change whole
+or not at all, a job that stops midway leaves the table as it was, and no file is ever overwritten or removed.
+Superseded folders are left to the storage's retention rules. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -10,50 +11,88 @@ import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
+from firmvalue import schemas
+from firmvalue.errors import IncompleteOutputError
 from firmvalue.functions.aggregates import latest
-from firmvalue.sources import filesystem
+from firmvalue.schemas import Schema
+from firmvalue.sources import files, filesystem
 
 _COMMITTED = "_COMMITTED"
 _SNAPSHOT = "_SNAPSHOT"
+_FORMAT = "_FORMAT_"
 
 
-def _number(path: str, level: str) -> int:
-    return int(re.findall(rf"/{level}=(-?\d+)", path)[-1])
+def _number(path: str, prefix: str) -> int:
+    return int(re.findall(rf"/{prefix}(-?\d+)", path)[-1])
 
 
-class _CommittedFolders:
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+class _StoredTable:
+    _prefix = "commit="
+
+    def __init__(self, spark: SparkSession, path: str, schema: Schema):
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
 
     def commits(self, marker: str = _COMMITTED) -> list[int]:
-        """The numbers of the finished changes, oldest first."""
-        return sorted(_number(found, "commit") for found in self._find(f"commit=*/{marker}"))
+        """The numbers of the finished changes, oldest first; none if the table was never written to its end."""
+        return sorted(_number(found, self._prefix) for found in self._find(f"/{marker}"))
+
+    def _find(self, inside: str = "") -> list[str]:
+        return filesystem.glob(self.spark, f"{self.path}/{self._prefix}[0-9]*{inside}")
 
-    def _find(self, pattern: str) -> list[str]:
-        return filesystem.glob(self.spark, f"{self.path}/{pattern}")
+    def _folder(self, commit: int) -> str:
+        return f"{self.path}/{self._prefix}{commit}"
 
     def _new_folder(self) -> str:
-        taken = [_number(found, "commit") for found in self._find("commit=*")]
-        return f"{self.path}/commit={max(taken, default=-1) + 1}"
+        return self._folder(max((_number(found, self._prefix) for found in self._find()), default=0) + 1)
+
+    def _mark(self, folder: str, marker: str = _COMMITTED) -> None:
+        filesystem.touch(self.spark, f"{folder}/{marker}")
 
-    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+    def _read_parquet(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+            return self.spark.createDataFrame([], schemas.ddl(self.schema))
+        return self.spark.read.schema(schemas.ddl(self.schema)).option("basePath", self.path).parquet(*folders)
+
+
+class WholeTable(_StoredTable):
+    """A CSV or Parquet table that each write replaces entirely. Its files are those of the last finished version."""
+
+    _prefix = "version-"
+
+    def replace(self, rows: DataFrame, fmt: str = files.PARQUET, partition_by: tuple[str, ...] = ()) -> None:
+        """Make ``rows`` the table's content. Only Parquet is partitioned."""
+        folder = self._new_folder()
+        files.write_table(rows.selectExpr(*self.schema), folder, fmt, partition_by)
+        self._mark(folder, f"{_FORMAT}{fmt}")
+        self._mark(folder)
+
+    def read(self) -> DataFrame:
+        """The current rows, in whichever format they were written."""
+        if not (commits := self.commits()):
+            raise IncompleteOutputError(f"{self.path} is absent or half-written; run the job that writes it again")
+        folder = self._folder(commits[-1])
+        (marker,) = filesystem.glob(self.spark, f"{folder}/{_FORMAT}*")
+        return files.read_written(self.spark, folder, self.schema, fmt=marker.rpartition(_FORMAT)[2])
+
+
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Replace the Parquet table at ``path`` with a result, and return it as read back."""
+    table = WholeTable(rows.sparkSession, path, dict(rows.dtypes))
+    table.replace(rows)
+    return table.read()
 
 
-class YearlyTable(_CommittedFolders):
+class YearlyTable(_StoredTable):
     """A table with a ``year`` column whose years are replaced whole; the others are not rewritten."""
 
     def replace_years(self, rows: DataFrame, emptied: Iterable[int] = ()) -> None:
         """Replace the years that ``rows`` holds, all or none. Years in ``emptied`` are replaced even if it has none."""
         folder = self._new_folder()
-        rows.select(*self.schema.names).hint("rebalance", "year").write.partitionBy("year").parquet(folder)
+        files.write_table(rows.selectExpr(*self.schema), folder, files.PARQUET, partition_by=("year",))
         for year in emptied:
             filesystem.make_folder(self.spark, f"{folder}/year={year}")
-        filesystem.touch(self.spark, f"{folder}/{_COMMITTED}")
+        self._mark(folder)
 
     def create_from(self, rows: DataFrame) -> None:
         """Fill the table with ``rows``, unless an earlier run has done so."""
@@ -63,15 +102,15 @@ class YearlyTable(_CommittedFolders):
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table as it is now, or as it was after the commit ``as_of``."""
         visible = {commit for commit in self.commits() if as_of is None or commit <= as_of}
-        folders = sorted((_number(found, "commit"), found) for found in self._find("commit=*/year=*"))
-        newest = {_number(folder, "year"): folder for commit, folder in folders if commit in visible}
-        return self._read_folders(list(newest.values())).select(*self.schema.names)
+        folders = sorted((_number(found, self._prefix), found) for found in self._find("/year=*"))
+        newest = {_number(folder, "year="): folder for commit, folder in folders if commit in visible}
+        return self._read_parquet(list(newest.values())).selectExpr(*self.schema)
 
 
-class KeyedTable(_CommittedFolders):
+class KeyedTable(_StoredTable):
     """A table kept by upserts. Each writes only the changed rows, and readers take the newest row of a key."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], compact_after: int = 50):
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, key: Sequence[str], compact_after: int = 50):
         super().__init__(spark, path, schema)
         self.key, self.compact_after = tuple(key), compact_after
 
@@ -84,17 +123,17 @@ class KeyedTable(_CommittedFolders):
     def read(self) -> DataFrame:
         """The current rows."""
         live = self._live_commits()
-        rows = self._read_folders([f"{self.path}/commit={commit}" for commit in live])
+        rows = self._read_parquet([self._folder(commit) for commit in live])
         if len(live) > 1:
-            values = [name for name in self.schema.names if name not in self.key]
+            values = [name for name in self.schema if name not in self.key]
             rows = rows.groupBy(*self.key).agg(*latest("commit", *values))
-        return rows.select(*self.schema.names)
+        return rows.selectExpr(*self.schema)
 
     def _write(self, rows: DataFrame, *markers: str) -> None:
         folder = self._new_folder()
-        rows.write.parquet(folder)
+        files.write_table(rows, folder, files.PARQUET)
         for marker in markers:
-            filesystem.touch(self.spark, f"{folder}/{marker}")
+            self._mark(folder, marker)
 
     def _live_commits(self) -> list[int]:
         """The latest full snapshot, which bounds what a reader has to merge, and the upserts after it."""

@@ -52,18 +52,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def broadcast_if_bounded(side: DataFrame, max_rows: int, values_per_row: int | None = None) -> DataFrame:
-    """Mark a join side for broadcast if a known bound on its rows proves it small; else leave it to a shuffle join.
+def broadcast_if_small(side: DataFrame, max_rows: int | None = None, values_per_row: int | None = None) -> DataFrame:
+    """Mark a join side for broadcast if it is proven small, by the known bound ``max_rows`` or else by counting it.
 
-    ``values_per_row`` is for rows that hold arrays, and defaults to the number of columns.
-    """
-    return F.broadcast(side) if max_rows * (values_per_row or len(side.columns)) <= MAX_BROADCAST_VALUES else side
-
-
-def broadcast_if_small(side: DataFrame, values_per_row: int | None = None) -> DataFrame:
-    """Compute a join side once, count it, and mark it for broadcast if it is small.
-
-    A larger side, being stored, is a plain input of the shuffle join, so Spark can split a skewed key of the other.
+    It is stored to be counted. So if it turns out large, it is a plain input of the shuffle join, which lets Spark
+    split a skewed key of the other side. ``values_per_row`` is for rows with arrays; it defaults to the columns.
     """
+    row_limit = MAX_BROADCAST_VALUES / (values_per_row or len(side.columns))
+    if max_rows is not None and max_rows <= row_limit:
+        return F.broadcast(side)
     stored = checkpoint(side)
-    return broadcast_if_bounded(stored, stored.count(), values_per_row)
+    return F.broadcast(stored) if stored.count() <= row_limit else stored

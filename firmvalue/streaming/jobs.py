@@ -62,7 +62,7 @@ def _append(rows: DataFrame, output: str) -> LiveTable:
 
 
 def _upsert(rows: DataFrame, key: Sequence[str], output: str) -> LiveTable:
-    table = KeyedTable(rows.sparkSession, f"{output}/table", rows.schema, key)
+    table = KeyedTable(rows.sparkSession, f"{output}/table", dict(rows.dtypes), key)
     writer = rows.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
     return LiveTable(_start(rows.sparkSession, writer, output), table.read)
 

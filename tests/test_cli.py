@@ -8,7 +8,7 @@ import pytest
 
 from firmvalue import Build, BuildConfig
 from firmvalue.cli import main
-from firmvalue.plans.publishing import read_published
+from firmvalue.plans.publishing import published_table
 from firmvalue.queries.build import build_from_manual_downloads
 from tests.compare import assert_same_rows
 from tests.tables import expected, tuples
@@ -29,7 +29,7 @@ def test_stage_build_and_board(spark, tiny, tmp_path, run, capsys):
     settings = "--years 2010 2015 --base-year 2012 --size-floor 0.5 --excluded-countries --excluded-companies 004471"
     assert run(f"build --staged OUT/staged --output OUT {settings}") == 0
     config = BuildConfig((2010, 2015), 2012, 0.5, excluded_companies=("004471",), excluded_countries=())
-    assert_same_rows(read_published(spark, str(tmp_path)), Build.from_source(tiny, config).company_years)
+    assert_same_rows(published_table(spark, str(tmp_path)).read(), Build.from_source(tiny, config).company_years)
 
     assert run("board --source DATA --built OUT --view Countries --max-rows 4 --period 2011 2014") == 0
     heading, *rows = [line for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
@@ -48,19 +48,19 @@ def test_build_from_a_folder_of_downloads(spark, tiny, tmp_path, run):
             file.write(line.line + "\n")
     tiny.table("fx_rates").toArrow().to_pandas().to_csv(tmp_path / "rates.csv", index=False)
     assert run("build-downloads --downloads OUT/downloads --rates OUT/rates.csv --output OUT") == 0
-    assert_same_rows(read_published(spark, str(tmp_path)), build_from_manual_downloads(spark, tiny.path))
+    assert_same_rows(published_table(spark, str(tmp_path)).read(), build_from_manual_downloads(spark, tiny.path))
 
 
 def test_export_a_slice(spark, tmp_path, run):
     assert run("export --source DATA --output OUT --years 2005 2006 --loc USA --format parquet") == 0
-    exported = read_published(spark, str(tmp_path), "parquet")
+    exported = published_table(spark, str(tmp_path)).read()
     assert set(tuples(exported, "year", "loc")) == {(2005, "USA"), (2006, "USA")}
 
 
 def test_sweep_takes_named_settings(spark, tmp_path, run):
     (tmp_path / "scenarios.json").write_text(json.dumps({"plain": {}, "short": {"years": [2017, 2018]}}))
     assert run("sweep --source DATA --output OUT --scenarios OUT/scenarios.json") == 0
-    longest = spark.read.parquet(str(tmp_path / "sweep")).groupBy("scenario").max("nmo")
+    longest = spark.read.parquet(str(tmp_path / "sweep" / "version-1")).groupBy("scenario").max("nmo")
     assert dict(longest.collect())["short"] == 24 < dict(longest.collect())["plain"]
 
     (tmp_path / "scenarios.json").write_text(json.dumps({"typo": {"floor": 1}}))

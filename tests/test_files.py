@@ -7,6 +7,7 @@ from datetime import date
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from firmvalue import BuildConfig, DateRange, Folder, labelled_years, schemas
@@ -43,9 +44,9 @@ def test_csv_keeps_any_text_and_every_digit(spark, values):
 
 def test_csv_from_elsewhere_is_read_by_column_name(spark, tmp_path):
     path = tmp_path / "master.csv"
-    lines = ["\ufeffloc,a note, stko ,gsubind,conm,gvkey", ' USA ,x, NA ,4.5e7, "A ""B"", C\\" ,001004', ",,3,,NA,000002"]
+    lines = ["\ufeffloc,a b, stko ,gsubind,conm,gvkey", ' USA ,x, NA ,4.5e7, "A ""B"", C\\" ,001004', ",,3,,NA,000002"]
     path.write_text("\r\n".join(lines), encoding="utf-8")
-    assert tuples(files.read_csv(spark, str(path), schemas.COMPANY_MASTER)) == [
+    assert tuples(files.read_table(spark, str(path), schemas.COMPANY_MASTER, files.CSV)) == [
         ("000002", None, None, None, 3),
         ("001004", 'A "B", C\\', 45_000_000, "USA", None),
     ]
@@ -73,7 +74,7 @@ def test_reports_accept_csv_files_with_other_names(spark, tmp_path):
 def test_staged_csv_has_a_header_and_na_for_nulls(spark, tmp_path):
     source = Tables(spark, {"fx_rates": [(date(2019, 1, 31), " EUR", float("nan"), "01")]})
     staging.stage_sources(source, str(tmp_path), datasets=["fx"])
-    written = {line for part in tmp_path.glob("fx/*.csv") for line in part.read_text().splitlines()}
+    written = {line for part in tmp_path.glob("fx/version-1/*.csv") for line in part.read_text().splitlines()}
     assert written == {"datadate,tocurd,exratd,exrattpd", "2019-01-31,EUR,NA,01"}
 
 
@@ -137,6 +138,17 @@ def test_a_build_that_does_not_balance_writes_nothing(spark, tiny, tmp_path, mon
     assert not (tmp_path / "out").exists()
 
 
+def test_a_failed_write_leaves_the_earlier_table_and_other_files_alone(spark, tiny, tmp_path):
+    years = tiny.table("published_years")
+    (tmp_path / "company_years").mkdir()
+    (tmp_path / "company_years" / "notes.txt").write_text("not ours")
+    publishing.publish(years, str(tmp_path))
+    with pytest.raises(PySparkException, match="disk full"):
+        publishing.publish(years.withColumn("nmo", F.raise_error("disk full").cast("bigint")), str(tmp_path))
+    assert_same_rows(publishing.published_table(spark, str(tmp_path)).read(), expected("export_published_years", tiny))
+    assert (tmp_path / "company_years" / "notes.txt").exists()
+
+
 def test_the_whole_run_reports_on_what_it_built_and_survives_stops(spark, sample, tmp_path):
     first = reports.run_from_feeds(sample, str(tmp_path)).toArrow()
     built = expected("build_company_years", sample)
@@ -147,12 +159,13 @@ def test_the_whole_run_reports_on_what_it_built_and_survives_stops(spark, sample
         assert_same_rows(rows.select(shared), wanted.select(shared))
 
     def cut_short(folder):
-        (folder / "_SUCCESS").unlink()
-        next(folder.rglob("part-*")).unlink()
+        for marker in folder.glob("*/_COMMITTED"):
+            marker.unlink()
+            next(marker.parent.rglob("part-*")).unlink()
 
     cut_short(tmp_path / "company_years")
     with pytest.raises(IncompleteOutputError):
-        publishing.read_published(spark, str(tmp_path), files.PARQUET)
+        publishing.published_table(spark, str(tmp_path)).read()
     staged = modification_times(tmp_path / "staged")
     assert_same_rows(reports.run_from_feeds(sample, str(tmp_path)), first)
     assert modification_times(tmp_path / "staged") == staged

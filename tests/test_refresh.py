@@ -77,16 +77,16 @@ def test_versions_follow_each_other(feed):
 
 def test_an_earlier_state_of_a_yearly_table_can_be_read(spark, tmp_path):
     old = frame(spark, "year int, xval double", [(2018, 1.0), (2019, 2.0)])
-    table = YearlyTable(spark, str(tmp_path), old.schema)
+    table = YearlyTable(spark, str(tmp_path), dict(old.dtypes))
     assert table.read().isEmpty()
     table.create_from(old)
     table.replace_years(frame(spark, "year int, xval double", [(2019, 5.0)]))
-    assert (tuples(table.read()), tuples(table.read(as_of=0))) == ([(2018, 1), (2019, 5)], tuples(old))
+    assert (tuples(table.read()), tuples(table.read(as_of=1))) == ([(2018, 1), (2019, 5)], tuples(old))
 
 
 def test_upserts_keep_the_newest_row_through_compaction(spark, tmp_path):
-    schema = "id int, value int"
-    table, state = KeyedTable(spark, str(tmp_path), frame(spark, schema, []).schema, ["id"], compact_after=2), {}
+    schema = {"id": "int", "value": "int"}
+    table, state = KeyedTable(spark, str(tmp_path), schema, ["id"], compact_after=2), {}
     for batch in ({1: 1, 2: 2}, {1: None}, {3: 3}, {}, {2: 5}, {2: 5}):
         table.upsert(frame(spark, schema, batch.items()))
         state |= batch
@@ -117,7 +117,7 @@ def test_a_release_replaces_whole_years_and_only_balanced_ones(spark, tmp_path):
 def test_a_refresh_equals_a_full_build_of_the_revised_feed(spark, sample, tmp_path):
     moves = refresh.rebuild_after_revisions(sample, str(tmp_path))
     after = expected("build_company_years", sample, monthly_quotes=expected("apply_quote_revisions", sample))
-    assert_same_rows(publishing.read_published(spark, str(tmp_path)), after)
+    assert_same_rows(publishing.published_table(spark, str(tmp_path)).read(), after)
     for side, wanted in {"xval_before": expected("build_company_years", sample), "xval_after": after}.items():
         rows = moves.selectExpr("gvkey", "year", f"{side} AS xval").dropna()
         assert_same_rows(rows, wanted.select(["gvkey", "year", "xval"]))
