@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmvalue.functions.numbers import to_significant_digits
-from firmvalue.operators.cleaning import stack
 from firmvalue.operators.ranking import number_rows, quantile_class
+from firmvalue.operators.tables import stack
 from firmvalue.sources.workspace import checkpoint
 
 

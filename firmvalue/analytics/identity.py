@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmvalue.functions.text import display_name
-from firmvalue.operators.cleaning import stack
+from firmvalue.operators.tables import stack
 from firmvalue.sources.workspace import broadcast_if_small, checkpoint
 
 # Into how many parts the rows of one key are split at most.

@@ -44,7 +44,7 @@ def _resampled_means(companies: DataFrame, resamples: int, seed: int) -> DataFra
         .where("times > 0")
         .groupBy("sector", "resample")
         .agg(
-            precise_sum("(times * xval)").alias("total"),
+            precise_sum("times * xval").alias("total"),
             F.expr("sum(times) AS nco"),
             F.expr("min(xval) AS lowest"),
             F.expr("max(xval) AS highest"),

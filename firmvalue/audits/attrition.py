@@ -9,6 +9,7 @@ from firmvalue import schemas
 from firmvalue.config import BuildConfig, DateRange
 from firmvalue.operators import cleaning, extract, fx
 from firmvalue.operators.selection import passes_size_screen, peak_market_cap
+from firmvalue.operators.tables import stack
 from firmvalue.plans.build import Build
 from firmvalue.sources.catalog import Source
 
@@ -30,7 +31,7 @@ def build_attrition(source: Source, dates: DateRange = DateRange(), config: Buil
 
     Every raw quote counts exactly once. The tests are the build's own, evaluated in a single pass over the feeds.
     """
-    quotes = cleaning.stack(_traced_quotes(source, feed, dates) for feed in schemas.FEEDS)
+    quotes = stack(_traced_quotes(source, feed, dates) for feed in schemas.FEEDS)
     quotes = fx.attach_rate_range(quotes, extract.extract_fx(source.table("fx_rates")), "left")
     rules = {
         "not_extracted": F.col("extracted"),

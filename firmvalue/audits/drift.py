@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from firmvalue.functions.periods import year_of
 from firmvalue.operators import market
-from firmvalue.operators.cleaning import stack
+from firmvalue.operators.tables import stack
 from firmvalue.parallel import run_together
 from firmvalue.plans.build import Build
 

@@ -12,9 +12,9 @@ from firmvalue.config import PRECISION_FLOOR
 from firmvalue.functions.aggregates import least_row
 from firmvalue.functions.numbers import all_at_least, nan_to_null
 from firmvalue.functions.periods import month_after, month_of
-from firmvalue.operators.cleaning import stack
 from firmvalue.operators.returns import with_previous
 from firmvalue.operators.selection import ISSUE
+from firmvalue.operators.tables import stack
 
 # 2^14 registers give the distinct counts a standard error of 0.8 percent.
 _SKETCH_PRECISION = 14

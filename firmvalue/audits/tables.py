@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from firmvalue import schemas
 from firmvalue.functions.numbers import industry_group
-from firmvalue.operators.cleaning import stack
+from firmvalue.operators.tables import stack, with_keys_in
 from firmvalue.parallel import run_together
 from firmvalue.plans.staging import check_masters
 from firmvalue.sources.catalog import Source
-from firmvalue.sources.workspace import broadcast_if_small
 
 TABLE_KEYS = {
     "na_companies": ("gvkey",),
@@ -28,7 +27,7 @@ _DIFFERENCES = {"conm": "name_differs", "gsubind": "industry_differs", "loc": "l
 def repeated_keys(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
     """The keys with several rows: ``key_text``, ``n_rows`` and ``n_versions``, which is 1 for harmless exact copies."""
     repeated = rows.groupBy(*key).count().where("count > 1").select(*key)
-    versions = rows.join(broadcast_if_small(repeated), list(key), "left_semi").groupBy(*rows.columns).count()
+    versions = with_keys_in(rows, repeated).groupBy(*rows.columns).count()
     keys = versions.groupBy(*key).agg(F.expr("sum(count) AS n_rows"), F.expr("count(*) AS n_versions"))
     return keys.select(F.concat_ws("|", *key).alias("key_text"), "n_rows", "n_versions")
 

@@ -13,16 +13,12 @@ from firmvalue import schemas
 from firmvalue.config import BuildConfig
 from firmvalue.functions.numbers import all_at_least
 from firmvalue.functions.periods import is_within, month_of
+from firmvalue.operators.tables import stack
 from firmvalue.schemas import Feed
 
 CONFORMED_COLUMNS = (*schemas.QUOTE_KEY, "feed", "ajex", "curcd", "prcc", "trf", "csho", *schemas.COMPANY_LABELS)
 
 
-def stack(tables: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all tables, matched by column name."""
-    return reduce(DataFrame.unionByName, tables)
-
-
 def conform_feed(quotes: DataFrame, feed: Feed) -> DataFrame:
     """Give a feed's columns their common names and record the ``feed`` that each row came from."""
     renamed = quotes.withColumnsRenamed({own: common for common, own in feed.column_for.items()})

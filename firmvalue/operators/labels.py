@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from firmvalue.config import ALL, DEFAULT_PERIOD_YEARS
 from firmvalue.functions.aggregates import precise_sum
 from firmvalue.functions.numbers import industry_group
-from firmvalue.operators.cleaning import stack
+from firmvalue.operators.tables import stack
 from firmvalue.sources.workspace import broadcast_if_small
 
 NOT_RECORDED = "Not recorded"

@@ -9,7 +9,7 @@ from firmvalue import schemas
 from firmvalue.functions.aggregates import least_row
 from firmvalue.functions.numbers import nan_to_null
 from firmvalue.operators.ranking import number_rows
-from firmvalue.sources.workspace import broadcast_if_small
+from firmvalue.operators.tables import with_keys_in, without_keys_in
 
 WITHDRAWAL = "D"
 _KEY = list(schemas.QUOTE_KEY)
@@ -27,13 +27,9 @@ def latest_changes(revisions: DataFrame) -> DataFrame:
     return revisions.groupBy(_KEY).agg(latest_change("op", *values).alias("change")).select(*_KEY, "change.*")
 
 
-def _keys(revisions: DataFrame) -> DataFrame:
-    return broadcast_if_small(revisions.select(_KEY).distinct())
-
-
 def apply_revisions(quotes: DataFrame, revisions: DataFrame) -> DataFrame:
     """The monthly feed after each quote's latest change. Other quotes stay as they are, repeats included."""
-    untouched = quotes.select(*schemas.MONTHLY_QUOTES).join(_keys(revisions), _KEY, "left_anti")
+    untouched = without_keys_in(quotes.select(*schemas.MONTHLY_QUOTES), revisions.select(_KEY))
     replacements = latest_changes(revisions).where(F.col("op") != WITHDRAWAL)
     return untouched.unionByName(replacements.select(*schemas.MONTHLY_QUOTES))
 
@@ -56,7 +52,7 @@ def version_history(quotes: DataFrame, revisions: DataFrame) -> DataFrame:
     numbered = numbered.withColumn("version", F.col("place").cast("int"))
     ends = numbered.selectExpr(*_KEY, "version - 1 AS version", "valid_from AS valid_to")
     originals = (
-        quotes.join(_keys(revisions), _KEY, "left_semi")
+        with_keys_in(quotes, revisions.select(_KEY))
         .withColumns({name: nan_to_null(name) for name in _TRACKED})
         .groupBy(_KEY)
         .agg(least_row(nullable=_TRACKED).alias("quote"))

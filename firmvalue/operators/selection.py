@@ -13,30 +13,34 @@ from firmvalue.functions.aggregates import least_row
 COMPANY = ("gvkey",)
 ISSUE = ("gvkey", "iid")
 
-# Among a month's quotes the first in this order is chosen: the oldest issue, the North American feed, the earliest
+# Among a month's quotes the first in this order is chosen: the lowest issue id, the North American feed, the earliest
 # date. The values come last, only to keep the choice independent of row order.
-_PREFERENCE = ("iid", "is_global", "datadate", "mcend", "adj", "usdconv", "curcd")
+_PRECEDENCE = ("iid", "is_global", "datadate", "mcend", "adj")
+_CURRENCY_COLUMNS = ("usdconv", "curcd")
 
 
 def one_quote_per_month(
-    valued: DataFrame, unit: Sequence[str] = COMPANY, labels: tuple[str, ...] = schemas.COMPANY_LABELS
+    valued: DataFrame, unit: Sequence[str] = COMPANY, labels: tuple[str, ...] = (), with_currency: bool = False
 ) -> DataFrame:
     """One whole quote per ``unit`` and month, with the ``peak`` and ``has_gap`` of all the quotes it stands for.
 
-    This is an aggregate, so a fund with a vast number of issues shrinks to a row per month before any shuffle.
+    This is an aggregate, so a fund with a vast number of issues shrinks to a row per month before any shuffle. Quotes
+    of equal value go by currency and then by ``labels``; if neither is asked for, they are interchangeable.
     """
-    preference = [name for name in _PREFERENCE if name not in unit]
+    order = [name for name in _PRECEDENCE if name not in unit]
+    if with_currency or labels:
+        order += _CURRENCY_COLUMNS
     chosen = (
         valued.withColumn("is_global", F.col("feed") != schemas.NORTH_AMERICA.name)
         .groupBy(*unit, "month")
         .agg(
-            least_row(*preference, nullable=labels).alias("quote"),
+            least_row(*order, nullable=labels).alias("quote"),
             F.expr("max(peak) AS peak"),
             F.expr("bool_or(has_gap) AS has_gap"),
         )
     )
     feed = f"IF(quote.is_global, '{schemas.GLOBAL.name}', '{schemas.NORTH_AMERICA.name}') AS feed"
-    fields = [f"quote.{name}" for name in (*preference, *labels) if name != "is_global"]
+    fields = [f"quote.{name}" for name in (*order, *labels) if name != "is_global"]
     return chosen.selectExpr(*unit, "month", feed, *fields, "peak", "has_gap")
 
 

@@ -71,8 +71,9 @@ class Build:
 
     @cached_property
     def company_months(self) -> DataFrame:
-        """The chosen quotes of the companies that pass the size screen."""
-        return selection.size_screen(self.chosen_quotes, self.config.size_floor)
+        """The chosen quotes, with their currency and rate, of the companies that pass the size screen."""
+        chosen = selection.one_quote_per_month(self.candidates, labels=self.labels, with_currency=True)
+        return selection.size_screen(chosen, self.config.size_floor)
 
     @cached_property
     def linked_months(self) -> DataFrame:

@@ -11,7 +11,7 @@ from firmvalue import schemas
 from firmvalue.config import DateRange
 from firmvalue.operators import extract
 from firmvalue.operators.checks import check_unique_key
-from firmvalue.operators.cleaning import stack
+from firmvalue.operators.tables import stack
 from firmvalue.parallel import run_together
 from firmvalue.sources import files, filesystem
 from firmvalue.sources.catalog import Source

@@ -13,10 +13,11 @@ from firmvalue.config import BuildConfig
 from firmvalue.errors import DataError
 from firmvalue.functions.periods import year_of
 from firmvalue.operators import cleaning, market, returns, selection
+from firmvalue.operators.tables import stack, with_keys_in
 from firmvalue.parallel import run_together
 from firmvalue.plans.build import Build, value_candidates
 from firmvalue.plans.staging import Staged
-from firmvalue.sources.workspace import broadcast_if_small, materialize
+from firmvalue.sources.workspace import materialize
 
 # Each changes one setting, to show how much the results owe to it.
 STANDARD_SCENARIOS = {
@@ -51,7 +52,7 @@ def parameter_sweep(staged: Staged, scenarios: Mapping[str, BuildConfig] = STAND
         sums = [F.sum(measure).alias(measure) for measure in ("xval", "ler", "nmo")]
         return years.groupBy(F.lit(name).alias("scenario"), "gvkey").agg(*sums)
 
-    return cleaning.stack(run_together(shortlist.sparkSession, totals, scenarios))
+    return stack(run_together(shortlist.sparkSession, totals, scenarios))
 
 
 class AllIssuesBuild(Build):
@@ -68,7 +69,7 @@ class AllIssuesBuild(Build):
         linked = returns.link_months(self.chosen_quotes, selection.ISSUE)
         stored = materialize(linked.selectExpr(*returns.LINKED_COLUMNS, *self.labels, "peak", "has_gap"))
         large = selection.peak_market_cap(stored).where(F.col("peak") >= self.config.size_floor).select("gvkey")
-        return stored.drop("peak", "has_gap").join(broadcast_if_small(large), "gvkey", "left_semi")
+        return with_keys_in(stored.drop("peak", "has_gap"), large)
 
     def _yearly_totals(self) -> DataFrame:
         """Per company and year the ``xval`` of all its issues, their number and the number of their returns."""

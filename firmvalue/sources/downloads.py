@@ -72,12 +72,13 @@ def parse_download_lines(lines: DataFrame) -> DataFrame:
     address = ["file_id", "line_no", "feed"]
     monthly, daily = schemas.NORTH_AMERICA.name, schemas.GLOBAL.name
     data = lines.where((F.col("line_no") > 1) & (F.ltrim("line", F.lit(PADDING)) != ""))
-    wanted = f"transform(IF(feed = '{monthly}', at_{monthly}, at_{daily}), at -> try_element_at(fields, at))"
+    positions = f"IF(feed = '{monthly}', at_{monthly}, at_{daily}) AS positions"
+    laid_out = data.join(_layouts(lines), "file_id", "left").selectExpr(*address, "line", "width", positions)
+    wanted = F.expr("transform(positions, at -> try_element_at(fields, at))")
     texts = (
-        spread(data, "file_id", "line_no")
-        .join(_layouts(lines), "file_id", "left")
+        spread(laid_out, "file_id", "line_no")
         .withColumn("fields", _fields(F.col("line")))
-        .withColumn("texts", F.expr(f"IF(array_size(fields) = width, {wanted}, NULL)"))
+        .withColumn("texts", F.when(F.expr("array_size(fields) = width"), wanted))
         .withColumn("texts", tidy_texts("texts"))
     )
     parsed = {name: _PARSERS[kind](F.col("texts")[at]) for at, (name, kind) in enumerate(QUOTE_COLUMNS.items())}

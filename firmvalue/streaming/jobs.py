@@ -19,6 +19,7 @@ from firmvalue.operators.checks import check_unique_key
 from firmvalue.operators.selection import ISSUE
 from firmvalue.sources.catalog import Source
 from firmvalue.sources.stored import KeyedTable
+from firmvalue.sources.workspace import is_local
 from firmvalue.streaming import views
 
 # Without watermarks the state grows with the table, so it belongs on disk, and each batch uploads only its changes.
@@ -45,10 +46,14 @@ class LiveTable:
 
 def _start(spark: SparkSession, writer: DataStreamWriter, output: str) -> StreamingQuery:
     """Start a stream. It copies the session's settings, so the defaults lent to the session are taken back at once."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    defaults = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # Every partition has a state store of its own, and Spark's default of 200 would swamp a single machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     try:
         for name in unset:
-            spark.conf.set(name, _STATE_SETTINGS[name])
+            spark.conf.set(name, defaults[name])
         return writer.option("checkpointLocation", f"{output}/checkpoint").trigger(availableNow=True).start()
     finally:
         for name in unset:

@@ -32,16 +32,20 @@ _PARSERS = {
 }
 
 
-def frame(spark: SparkSession, schema: schemas.Schema | str, rows: Iterable[Mapping | tuple] | str) -> DataFrame:
+def arrow_table(schema: schemas.Schema, rows: Iterable[Mapping | tuple] | str) -> pa.Table:
     """A table from tuples, from dicts, or from CSV text with a header and NA for null. Absent columns are null."""
-    if isinstance(schema, str):
-        schema = dict(column.split() for column in schema.split(","))
     if isinstance(rows, str):
         lines = csv.DictReader(line.strip() for line in rows.strip().splitlines())
         rows = [{name: _PARSERS[schema[name]](text) for name, text in line.items() if text != "NA"} for line in lines]
     records = [row if isinstance(row, Mapping) else dict(zip(schema, row, strict=True)) for row in rows]
-    table = pa.Table.from_pylist(records, pa.schema({name: _ARROW_TYPES[kind] for name, kind in schema.items()}))
-    return spark.createDataFrame(table, schemas.ddl(schema))
+    return pa.Table.from_pylist(records, pa.schema({name: _ARROW_TYPES[kind] for name, kind in schema.items()}))
+
+
+def frame(spark: SparkSession, schema: schemas.Schema | str, rows: Iterable[Mapping | tuple] | str) -> DataFrame:
+    """:func:`arrow_table` as a DataFrame; the schema may also be given as text."""
+    if isinstance(schema, str):
+        schema = dict(column.split() for column in schema.split(","))
+    return spark.createDataFrame(arrow_table(schema, rows), schemas.ddl(schema))
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:

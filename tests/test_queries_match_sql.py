@@ -6,30 +6,23 @@ import re
 
 import pytest
 
+from firmvalue import Folder
 from firmvalue.queries import catalogue, sql
 from tests.compare import assert_same_rows
 from tests.plans import physical_plan, recorded_plans
 from tests.tables import expected
+from tests.unruly import write_unruly_market
 
 STATED = [name for name in catalogue() if name in sql.names()]
 # Cross joins and Python that is called row by row.
 NEVER_PLANNED = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
-# Queries that rank in slices, or that choose between a broadcast and a shuffle.
-PLANNED_BY_SIZE = [
-    "all_issues_value",
-    "answer_board_requests",
-    "apply_quote_revisions",
-    "asof_usd_prices",
-    "build_company_lifetimes",
-    "company_identity_groups",
-    "performance_persistence",
-    "quote_version_history",
-    "repeated_key_audit",
-    "rolling_period_leaders",
-    "size_decile_returns",
-    "value_concentration",
-    "value_return_rank_agreement",
-]
+
+
+@pytest.fixture(scope="module")
+def unruly(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("unruly")
+    write_unruly_market(folder, seed=2)
+    return Folder(spark, str(folder))
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -42,6 +35,6 @@ def test_query_matches_its_sql(spark, sample, name):
     assert not any(NEVER_PLANNED.search(plan) for plan in [*plans, physical_plan(result)])
 
 
-@pytest.mark.parametrize("name", PLANNED_BY_SIZE)
-def test_plan_for_huge_inputs_gives_the_same_rows(spark, tiny, at_scale, name):
-    assert_same_rows(catalogue()[name](spark, tiny.path), expected(name, tiny))
+@pytest.mark.parametrize("name", STATED)
+def test_plan_for_huge_inputs_matches_the_sql_on_unruly_data(spark, unruly, at_scale, name):
+    assert_same_rows(catalogue()[name](spark, unruly.path), expected(name, unruly))
