@@ -1,6 +1,7 @@
 """Other views of the market: by company size, with capped weights, and without outliers.
 
-A month holds every company, so none of these gathers a month's rows in one task.
+A month holds every company, so none of these gathers a month's rows in one task. What they broadcast has one row per
+month.
 """
 
 from __future__ import annotations

@@ -21,6 +21,8 @@ from firmvalue.sources.workspace import broadcast_if_small, checkpoint
 ship_with_tasks(__name__)
 
 _GROUP = ["loc", "industry"]
+# Large blocks mean few copies to shuffle; scoring them a strip at a time keeps a task's memory small all the same.
+_ROWS_AT_ONCE = 400
 # Correlations that agree to this many decimals are ties; later digits depend on the order of summation.
 _TIE_DECIMALS = 12
 # A variance below this share of its sum of squares has lost too many digits, and is computed again directly.
@@ -80,17 +82,19 @@ def _score_tile(tile: pa.Table, count: int, min_months: int) -> pa.Table:
     tile = tile.sort_by("gvkey")
     ids, series = tile["gvkey"].to_numpy(), _series_matrix(tile)
     blocks, partners = tile["block"].to_numpy(), tile["partner"].to_numpy()
-    left, right = blocks <= partners, blocks >= partners
-    shared, correlation = _correlations(series[left], series[right], min_months)
-    if blocks[0] == partners[0]:
-        np.fill_diagonal(correlation, np.nan)
-        return _best_of(ids, ids, shared, correlation, count)
-    of_left = _best_of(ids[left], ids[right], shared, correlation, count)
-    of_right = _best_of(ids[right], ids[left], shared.T, correlation.T, count)
-    return pa.concat_tables([of_left, of_right])
-
-
-def return_peers(panel: DataFrame, count: int = 3, min_months: int = 24, block_size: int = 1000) -> DataFrame:
+    left, right = np.flatnonzero(blocks <= partners), np.flatnonzero(blocks >= partners)
+    best = [_CANDIDATES.empty_table()]
+    for start in range(0, len(left), _ROWS_AT_ONCE):
+        rows = left[start : start + _ROWS_AT_ONCE]
+        shared, correlation = _correlations(series[rows], series[right], min_months)
+        correlation[rows[:, None] == right] = np.nan
+        best.append(_best_of(ids[rows], ids[right], shared, correlation, count))
+        if blocks[0] != partners[0]:
+            best.append(_best_of(ids[right], ids[rows], shared.T, correlation.T, count))
+    return pa.concat_tables(best)
+
+
+def return_peers(panel: DataFrame, count: int = 3, min_months: int = 24, block_size: int = 3000) -> DataFrame:
     """Each company's ``count`` best peers by the correlation of ``ler`` over at least ``min_months`` shared months.
 
     A company's group is the country and industry group of its latest month; without both it takes no part.

@@ -66,6 +66,7 @@ def performance_persistence(company_years: DataFrame, period_years: int = 5) ->
     """
     period = F.col("year") - F.pmod("year", F.lit(period_years))
     totals = company_years.groupBy(period.alias("period"), "gvkey").agg(precise_sum("xval").alias("xval"))
+    # One row per period of the calendar, so it is safe to broadcast.
     followed = company_years.select((period - period_years).alias("period")).distinct()
     next_period = Window.partitionBy("gvkey").orderBy("period").rangeBetween(period_years, period_years)
     return (

@@ -25,6 +25,7 @@ def release_drift(old: DataFrame, new: DataFrame, tolerance: float = 1e-6) -> Da
     """
 
     def side(rows: DataFrame, other: DataFrame, name: str) -> DataFrame:
+        # One row per year, so it is safe to broadcast.
         calendar_years = F.broadcast(other.select("year").distinct())
         figures = f"struct(xval, nmo, struct(loc, gsubind) AS labels) AS {name}"
         return rows.join(calendar_years, "year", "left_semi").selectExpr("gvkey", "year", figures)

@@ -95,6 +95,7 @@ def score_quotes(feeds: Mapping[str, DataFrame], max_steps: float = 15.0) -> Dat
     """
     signals = _signals(feeds)
     neighbourhoods = materialize(_neighbourhoods(signals))
+    # One fit per feed, so they are safe to broadcast.
     context = neighbourhoods.join(F.broadcast(_fit_feeds(neighbourhoods)), "feed").withColumns(
         {f"{name}_step": _normal_step(name) for name in _SIGNALS}
     )

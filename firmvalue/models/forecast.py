@@ -42,6 +42,7 @@ def excess_return_forecast(company_years: DataFrame, min_cases: int = 30) -> Dat
     outcome = f"IF(lead(year) {in_order} = year + 1, lead(ler) {in_order}, NULL) AS y"
     rows = company_years.selectExpr("gvkey", "year", "ler AS x", "ln(mcend) AS z", outcome)
     cases = checkpoint(rows.where("z IS NOT NULL"))
+    # One fit per year, so they are safe to broadcast.
     return cases.join(F.broadcast(yearly_fits(cases, min_cases)), "year").selectExpr(
         "gvkey", "year", "intercept + slope_x * x + slope_z * z AS forecast", "y AS actual"
     )

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from firmvalue.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-# Some 200 MB as a hash table; decades of daily rates for every currency fit.
-MAX_BROADCAST_VALUES = 12_000_000
+# Enough for a quarter of a century of daily rates for every currency in the world.
+MAX_BROADCAST_BYTES = 300 * 2**20
+# What a row, and each number or short text in it, takes in a broadcast hash table.
+_BYTES_PER_ROW, _BYTES_PER_VALUE = 64, 20
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -58,7 +60,7 @@ def broadcast_if_small(side: DataFrame, max_rows: int | None = None, values_per_
     It is stored to be counted. So if it turns out large, it is a plain input of the shuffle join, which lets Spark
     split a skewed key of the other side. ``values_per_row`` is for rows with arrays; it defaults to the columns.
     """
-    row_limit = MAX_BROADCAST_VALUES / (values_per_row or len(side.columns))
+    row_limit = MAX_BROADCAST_BYTES / (_BYTES_PER_ROW + _BYTES_PER_VALUE * (values_per_row or len(side.columns)))
     if max_rows is not None and max_rows <= row_limit:
         return F.broadcast(side)
     stored = checkpoint(side)

@@ -77,4 +77,4 @@ def configure(spark):
 def at_scale(configure, monkeypatch):
     """Plan as for huge inputs: nothing is small enough to broadcast, and partitions are not merged."""
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    monkeypatch.setattr("firmvalue.sources.workspace.MAX_BROADCAST_VALUES", -1)
+    monkeypatch.setattr("firmvalue.sources.workspace.MAX_BROADCAST_BYTES", -1)

@@ -88,7 +88,8 @@ def test_peers_do_not_depend_on_the_size_of_the_blocks(sample, sample_build, at_
 
 
 @pytest.mark.parametrize("block_size", [1, 7, 2000])
-def test_peers_of_twins_and_of_partly_constant_series(spark, block_size):
+def test_peers_of_twins_and_of_partly_constant_series(spark, block_size, monkeypatch):
+    monkeypatch.setattr(peers, "_ROWS_AT_ONCE", 3)
     chance = random.Random(3)
     series = {f"{n:06}": {m: chance.gauss(0, 1) for m in chance.sample(range(60), 25 + n)} for n in range(25)}
     series |= {f"10000{n}": series["000024"] for n in range(5)}
