@@ -41,7 +41,6 @@ def _resampled_means(companies: DataFrame, resamples: int, seed: int) -> DataFra
         .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
         .withColumn("uniform", uniform)
         .withColumn("times", F.when(F.col("resample") == 0, 1).otherwise(poisson))
-        .where("times > 0")
         .groupBy("sector", "resample")
         .agg(
             precise_sum("times * xval").alias("total"),
@@ -51,7 +50,7 @@ def _resampled_means(companies: DataFrame, resamples: int, seed: int) -> DataFra
         )
     )
     # The mean of equal values can land a last bit outside them.
-    return totals.withColumn("mean", F.expr("greatest(lowest, least(highest, total / nco))"))
+    return totals.where("nco > 0").withColumn("mean", F.expr("greatest(lowest, least(highest, total / nco))"))
 
 
 def bootstrap_sector_errors(

@@ -56,7 +56,7 @@ def _source_options(parser: ArgumentParser) -> None:
     add("--source", required=True, help="a folder of tables, or a JDBC URL")
     add("--source-format", choices=files.FORMATS, default=files.PARQUET, help="of the tables in a folder")
     add("--login", type=_json_file, default={}, help="JSON file of connection properties, such as user and password")
-    add("--table", **repeatable, metavar="NAME=WHERE", help="a table that has another path or database name")
+    add("--table", **repeatable, metavar="NAME=WHERE", help="another path, job output or database name for a table")
     add("--column", **repeatable, metavar="NAME=STORED", help="a column that is stored under another name")
 
 
@@ -158,8 +158,7 @@ def export(spark: SparkSession, args: Namespace) -> None:
 def board(spark: SparkSession, args: Namespace) -> None:
     """Print a leaderboard."""
     asked = _board_query(args)
-    built = publishing.published_table(spark, args.built).read() if args.built else None
-    labelled = reports.labelled_years(_source(spark, args), built)
+    labelled = reports.labelled_years(_source(spark, args))
     _print(boards.report_table(boards.leaderboard(labelled, asked), asked.view))
 
 
@@ -188,7 +187,7 @@ def revise(spark: SparkSession, args: Namespace) -> None:
     """Merge the vendor's revisions into a stored copy of the monthly feed."""
     source = _source(spark, args)
     quotes, changes = source.table("monthly_quotes"), source.table("quote_revisions")
-    refresh.merge_revisions(quotes, changes, f"{args.output}/revised_quotes")
+    refresh.merge_revisions(quotes, changes, args.output)
 
 
 def rebuild(spark: SparkSession, args: Namespace) -> None:
@@ -201,7 +200,7 @@ def release(spark: SparkSession, args: Namespace) -> None:
     """Replace the recent years of a stored copy of the published table with newly built ones."""
     source = _source(spark, args)
     rebuilt = Build.from_source(source, _config(args)).company_years
-    refresh.merge_release(source.table("published_years"), rebuilt, f"{args.output}/release", args.from_year)
+    refresh.merge_release(source.table("published_years"), rebuilt, args.output, args.from_year)
 
 
 def sample(spark: SparkSession, args: Namespace) -> None:
@@ -255,7 +254,6 @@ def create_parser() -> ArgumentParser:
 
     add = add_command(board, _source_options, _board_options)
     add("--view", choices=VIEWS)
-    add("--built", help="report on the output of 'build' or 'export' instead of the source's published table")
 
     add_command(run, _source_options, _output_option, _format_option, _date_options, _build_options, _board_options)
 

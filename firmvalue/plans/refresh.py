@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from firmvalue import schemas
 from firmvalue.config import ABSOLUTE_TOLERANCE, BuildConfig
 from firmvalue.operators.checks import check_zero_sum
-from firmvalue.operators.revisions import apply_revisions
+from firmvalue.operators.revisions import apply_revisions, latest_changes
 from firmvalue.parallel import run_together
 from firmvalue.plans import publishing
 from firmvalue.plans.build import Build
 from firmvalue.sources import files
 from firmvalue.sources.catalog import Source
-from firmvalue.sources.stored import YearlyTable
+from firmvalue.sources.stored import WholeTable, YearlyTable
 
 _REVISED_TABLE = schemas.NORTH_AMERICA.quote_table
 
@@ -48,20 +48,21 @@ class Revised:
         return apply_revisions(rows, changes)
 
 
-def merge_revisions(quotes: DataFrame, changes: DataFrame, table_path: str) -> DataFrame:
-    """Merge the vendor's changes into the feed stored at ``table_path`` and return that table.
+def merge_revisions(quotes: DataFrame, changes: DataFrame, output: str) -> DataFrame:
+    """Merge the vendor's changes into the feed stored as ``<output>/revised_quotes`` and return that table.
 
-    The first run fills the table from ``quotes``. Only years with a change are rewritten. ``changes`` is the vendor's
-    log, with all changes so far to any quote that it mentions; merging it again gives the same table.
+    The first run fills the table from ``quotes``, and only years with a change are rewritten. Each quote's latest
+    change is remembered beside the table, so changes may come in any order, over any number of runs, and repeatedly.
     """
-    year = F.year("datadate")
-    dated = quotes.select(*schemas.MONTHLY_QUOTES, year.alias("year"))
-    table = YearlyTable(quotes.sparkSession, table_path, dict(dated.dtypes))
-    table.create_from(dated)
+    spark, year = quotes.sparkSession, F.year("datadate")
+    feed = YearlyTable(spark, f"{output}/revised_quotes", schemas.MONTHLY_QUOTES)
+    feed.create_from(quotes.withColumn("year", year))
     if touched := [row.year for row in changes.select(year.alias("year")).distinct().collect()]:
-        merged = apply_revisions(table.read().where(F.col("year").isin(touched)), changes)
-        table.replace_years(merged.withColumn("year", year), emptied=touched)
-    return table.read().drop("year")
+        known = WholeTable(spark, f"{output}/latest_changes", schemas.QUOTE_REVISIONS)
+        known.replace(latest_changes(changes.unionByName(known.read()) if known.exists() else changes))
+        merged = apply_revisions(feed.read(years=touched), known.read().where(year.isin(touched)))
+        feed.replace_years(merged.withColumn("year", year), emptied=touched)
+    return feed.read()
 
 
 def rebuild_after_revisions(
@@ -84,9 +85,9 @@ def rebuild_after_revisions(
 
 
 def merge_release(
-    published: DataFrame, rebuilt: DataFrame, table_path: str, from_year: int, tolerance: float = ABSOLUTE_TOLERANCE
+    published: DataFrame, rebuilt: DataFrame, output: str, from_year: int, tolerance: float = ABSOLUTE_TOLERANCE
 ) -> DataFrame:
-    """Put the rebuilt years from ``from_year`` on into the release stored at ``table_path``, and return that table.
+    """Put the rebuilt years from ``from_year`` on into the release stored as ``<output>/release``, and return it.
 
     The first run fills the table from ``published``. A year balances only as a whole, so each incoming year is checked
     and then replaces the stored one entirely. ``origin`` tells 'published' rows from 'rebuilt' ones.
@@ -94,7 +95,7 @@ def merge_release(
     incoming = rebuilt.where(F.col("year") >= from_year)
     check_zero_sum(incoming, tolerance)
     initial = published.select(*schemas.COMPANY_YEARS, F.lit("published").alias("origin"))
-    table = YearlyTable(published.sparkSession, table_path, dict(initial.dtypes))
+    table = YearlyTable(published.sparkSession, f"{output}/release", dict(initial.dtypes))
     table.create_from(initial)
     table.replace_years(incoming.withColumn("origin", F.lit("rebuilt")))
     return table.read()

@@ -36,7 +36,7 @@ def run_from_feeds(
     spark, staged_folder = source.spark, f"{run_folder}/staged"
     _claim(spark, run_folder, settings=(source, dates, config, fmt))
     published = publishing.published_table(spark, run_folder)
-    if not published.commits():
+    if not published.exists():
         staging.stage_sources(source, staged_folder, dates, staging.unfinished_datasets(spark, staged_folder), fmt)
         build.build_from_staged_files(spark, staged_folder, run_folder, config, fmt)
     return all_leaderboards(labelled_years(source, published.read()), query)

@@ -72,7 +72,7 @@ def stage_sources(
 
 def unfinished_datasets(spark: SparkSession, folder: str) -> list[str]:
     """The datasets that have not been staged in ``folder`` to their end."""
-    return [dataset for dataset in DATASETS if not _staged_table(spark, folder, dataset).commits()]
+    return [dataset for dataset in DATASETS if not _staged_table(spark, folder, dataset).exists()]
 
 
 def read_staged(spark: SparkSession, folder: str) -> Staged:
@@ -83,7 +83,7 @@ def read_staged(spark: SparkSession, folder: str) -> Staged:
 
     def read(dataset: str) -> tuple[str, DataFrame]:
         table = _staged_table(spark, folder, dataset)
-        if not table.commits() and filesystem.exists(spark, f"{table.path}.csv"):
+        if not table.exists() and filesystem.exists(spark, f"{table.path}.csv"):
             return dataset, files.read_table(spark, f"{table.path}.csv", table.schema, files.CSV)
         return dataset, table.read()
 

@@ -12,7 +12,8 @@ from firmvalue.streaming.jobs import STREAM_JOBS
 
 def _backfill(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     job, source, folder = STREAM_JOBS[name], Folder(spark, data_dir), scratch_folder(spark)
-    return job.run(replay(source, job.arriving, f"{folder}/inbox"), source, folder)
+    job.run(replay(source, job.arriving, f"{folder}/inbox"), source, folder)
+    return job.read(spark, folder)
 
 
 def stream_stage_month_ends(spark: SparkSession, data_dir: str) -> DataFrame:

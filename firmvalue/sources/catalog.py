@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmvalue import schemas
 from firmvalue.sources import files
+from firmvalue.sources.stored import WholeTable, YearlyTable
 
 
 class Source(Protocol):
@@ -30,8 +31,8 @@ def stored_schema(table: str, columns: Mapping[str, str]) -> dict[str, str]:
 class Folder:
     """Tables stored as ``<path>/<name>.parquet`` or ``<path>/<name>.csv``.
 
-    ``locations`` gives the paths of tables that are kept elsewhere, and ``columns`` the stored names of columns that
-    are called differently.
+    ``locations`` gives the paths of tables that are kept elsewhere, as files or as the output of one of our jobs.
+    ``columns`` gives the stored names of columns that are called differently.
     """
 
     spark: SparkSession = field(repr=False)
@@ -41,9 +42,17 @@ class Folder:
     columns: Mapping[str, str] = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
-        """The named table. A location that ends in a format's name is read in that format."""
-        location = self.locations.get(name, f"{self.path}/{name}.{self.fmt}")
-        suffix = location.rpartition(".")[2]
-        fmt = suffix if suffix in files.FORMATS else self.fmt
-        rows = files.read_table(self.spark, location, stored_schema(name, self.columns), fmt)
+        """The named table."""
+        schema = stored_schema(name, self.columns)
+        if name in self.locations:
+            rows = self._read_elsewhere(self.locations[name], schema)
+        else:
+            rows = files.read_table(self.spark, f"{self.path}/{name}.{self.fmt}", schema, self.fmt)
         return rows.toDF(*schemas.TABLES[name]) if self.columns else rows
+
+    def _read_elsewhere(self, location: str, schema: schemas.Schema) -> DataFrame:
+        for kind in (WholeTable, YearlyTable):
+            if (table := kind(self.spark, location, schema)).was_begun():
+                return table.read()
+        suffix = location.rpartition(".")[2]
+        return files.read_table(self.spark, location, schema, suffix if suffix in files.FORMATS else self.fmt)

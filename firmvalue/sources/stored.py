@@ -8,7 +8,7 @@ Superseded folders are left to the storage's retention rules. A table has one wr
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,48 +30,58 @@ def _number(path: str, prefix: str) -> int:
 class _StoredTable:
     _prefix = "commit="
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema):
-        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
 
-    def commits(self, marker: str = _COMMITTED) -> list[int]:
-        """The numbers of the finished changes, oldest first; none if the table was never written to its end."""
-        return sorted(_number(found, self._prefix) for found in self._find(f"/{marker}"))
+    def was_begun(self) -> bool:
+        """Whether any write has been started."""
+        return bool(self._find())
+
+    def exists(self) -> bool:
+        """Whether any write has run to its end."""
+        return bool(self._marked(_COMMITTED))
+
+    def commits(self) -> list[int]:
+        """The numbers of the finished changes, oldest first. There must be one."""
+        if not (finished := self._marked(_COMMITTED)):
+            raise IncompleteOutputError(f"{self.path} is absent or half-written; run the job that writes it again")
+        return finished
 
     def _find(self, inside: str = "") -> list[str]:
         return filesystem.glob(self.spark, f"{self.path}/{self._prefix}[0-9]*{inside}")
 
+    def _marked(self, marker: str) -> list[int]:
+        return sorted(_number(found, self._prefix) for found in self._find(f"/{marker}"))
+
+    def _mark(self, folder: str, *markers: str) -> None:
+        for marker in markers:
+            filesystem.touch(self.spark, f"{folder}/{marker}")
+
     def _folder(self, commit: int) -> str:
         return f"{self.path}/{self._prefix}{commit}"
 
     def _new_folder(self) -> str:
         return self._folder(max((_number(found, self._prefix) for found in self._find()), default=0) + 1)
 
-    def _mark(self, folder: str, marker: str = _COMMITTED) -> None:
-        filesystem.touch(self.spark, f"{folder}/{marker}")
-
-    def _read_parquet(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return self.spark.createDataFrame([], schemas.ddl(self.schema))
-        return self.spark.read.schema(schemas.ddl(self.schema)).option("basePath", self.path).parquet(*folders)
-
 
 class WholeTable(_StoredTable):
     """A CSV or Parquet table that each write replaces entirely. Its files are those of the last finished version."""
 
     _prefix = "version-"
 
+    def __init__(self, spark: SparkSession, path: str, schema: Schema):
+        super().__init__(spark, path)
+        self.schema = schema
+
     def replace(self, rows: DataFrame, fmt: str = files.PARQUET, partition_by: tuple[str, ...] = ()) -> None:
         """Make ``rows`` the table's content. Only Parquet is partitioned."""
         folder = self._new_folder()
         files.write_table(rows.selectExpr(*self.schema), folder, fmt, partition_by)
-        self._mark(folder, f"{_FORMAT}{fmt}")
-        self._mark(folder)
+        self._mark(folder, f"{_FORMAT}{fmt}", _COMMITTED)
 
     def read(self) -> DataFrame:
         """The current rows, in whichever format they were written."""
-        if not (commits := self.commits()):
-            raise IncompleteOutputError(f"{self.path} is absent or half-written; run the job that writes it again")
-        folder = self._folder(commits[-1])
+        folder = self._folder(self.commits()[-1])
         (marker,) = filesystem.glob(self.spark, f"{folder}/{_FORMAT}*")
         return files.read_written(self.spark, folder, self.schema, fmt=marker.rpartition(_FORMAT)[2])
 
@@ -84,34 +94,43 @@ def store(rows: DataFrame, path: str) -> DataFrame:
 
 
 class YearlyTable(_StoredTable):
-    """A table with a ``year`` column whose years are replaced whole; the others are not rewritten."""
+    """A Parquet table whose years are replaced whole, while the others are not rewritten.
+
+    Rows are written with a ``year`` column, which need not be part of the ``schema`` that is read.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: Schema):
+        super().__init__(spark, path)
+        self.schema = schema
 
     def replace_years(self, rows: DataFrame, emptied: Iterable[int] = ()) -> None:
         """Replace the years that ``rows`` holds, all or none. Years in ``emptied`` are replaced even if it has none."""
-        folder = self._new_folder()
-        files.write_table(rows.selectExpr(*self.schema), folder, files.PARQUET, partition_by=("year",))
+        folder, columns = self._new_folder(), {**self.schema, "year": "int"}
+        files.write_table(rows.selectExpr(*columns), folder, files.PARQUET, partition_by=("year",))
         for year in emptied:
             filesystem.make_folder(self.spark, f"{folder}/year={year}")
-        self._mark(folder)
+        self._mark(folder, _COMMITTED)
 
     def create_from(self, rows: DataFrame) -> None:
         """Fill the table with ``rows``, unless an earlier run has done so."""
-        if not self.commits():
+        if not self.exists():
             self.replace_years(rows)
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was after the commit ``as_of``."""
+    def read(self, years: Collection[int] | None = None, as_of: int | None = None) -> DataFrame:
+        """The table, or only some ``years``, as it is now or as it was after the commit ``as_of``."""
         visible = {commit for commit in self.commits() if as_of is None or commit <= as_of}
         folders = sorted((_number(found, self._prefix), found) for found in self._find("/year=*"))
         newest = {_number(folder, "year="): folder for commit, folder in folders if commit in visible}
-        return self._read_parquet(list(newest.values())).selectExpr(*self.schema)
+        reader = self.spark.read.schema(schemas.ddl(self.schema)).option("basePath", self.path)
+        wanted = [folder for year, folder in newest.items() if years is None or year in years]
+        return reader.parquet(*wanted).selectExpr(*self.schema)
 
 
 class KeyedTable(_StoredTable):
-    """A table kept by upserts. Each writes only the changed rows, and readers take the newest row of a key."""
+    """A Parquet table kept by upserts. Each writes only the changed rows, and readers take the newest row of a key."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, key: Sequence[str], compact_after: int = 50):
-        super().__init__(spark, path, schema)
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], compact_after: int = 50):
+        super().__init__(spark, path)
         self.key, self.compact_after = tuple(key), compact_after
 
     def upsert(self, rows: DataFrame) -> None:
@@ -123,20 +142,19 @@ class KeyedTable(_StoredTable):
     def read(self) -> DataFrame:
         """The current rows."""
         live = self._live_commits()
-        rows = self._read_parquet([self._folder(commit) for commit in live])
+        rows = self.spark.read.option("basePath", self.path).parquet(*map(self._folder, live))
+        columns = rows.drop("commit").columns
         if len(live) > 1:
-            values = [name for name in self.schema if name not in self.key]
-            rows = rows.groupBy(*self.key).agg(*latest("commit", *values))
-        return rows.selectExpr(*self.schema)
+            rows = rows.groupBy(*self.key).agg(*latest("commit", *(name for name in columns if name not in self.key)))
+        return rows.selectExpr(*columns)
 
     def _write(self, rows: DataFrame, *markers: str) -> None:
         folder = self._new_folder()
         files.write_table(rows, folder, files.PARQUET)
-        for marker in markers:
-            self._mark(folder, marker)
+        self._mark(folder, *markers)
 
     def _live_commits(self) -> list[int]:
         """The latest full snapshot, which bounds what a reader has to merge, and the upserts after it."""
         commits = self.commits()
-        start = max(set(commits) & set(self.commits(_SNAPSHOT)), default=0)
+        start = max(set(commits).intersection(self._marked(_SNAPSHOT)), default=0)
         return [commit for commit in commits if commit >= start]

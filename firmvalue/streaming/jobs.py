@@ -7,16 +7,15 @@ afresh, which a never-ending stream would not; they must be delivered before the
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from firmvalue import schemas
-from firmvalue.config import SIZE_FLOOR, DateRange
-from firmvalue.operators.checks import check_unique_key
-from firmvalue.operators.selection import ISSUE
+from firmvalue.operators.selection import COMPANY, ISSUE
+from firmvalue.schemas import QUOTE_KEY
 from firmvalue.sources.catalog import Source
 from firmvalue.sources.stored import KeyedTable
 from firmvalue.sources.workspace import is_local
@@ -31,21 +30,9 @@ _STATE_SETTINGS = {
 }
 
 
-@dataclass(frozen=True)
-class LiveTable:
-    """A running stream and the means to read the table that it keeps."""
-
-    query: StreamingQuery
-    read: Callable[[], DataFrame]
-
-    def finish(self) -> DataFrame:
-        """Wait for the stream to end and return the table."""
-        self.query.awaitTermination()
-        return self.read()
-
-
-def _start(spark: SparkSession, writer: DataStreamWriter, output: str) -> StreamingQuery:
-    """Start a stream. It copies the session's settings, so the defaults lent to the session are taken back at once."""
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Lend the session the settings that its owner left unset. A stream copies them when it starts."""
     defaults = dict(_STATE_SETTINGS)
     if is_local(spark):
         # Every partition has a state store of its own, and Spark's default of 200 would swamp a single machine.
@@ -54,71 +41,50 @@ def _start(spark: SparkSession, writer: DataStreamWriter, output: str) -> Stream
     try:
         for name in unset:
             spark.conf.set(name, defaults[name])
-        return writer.option("checkpointLocation", f"{output}/checkpoint").trigger(availableNow=True).start()
+        yield
     finally:
         for name in unset:
             spark.conf.unset(name)
 
 
-def _append(rows: DataFrame, output: str) -> LiveTable:
-    spark, path = rows.sparkSession, f"{output}/table"
-    query = _start(spark, rows.writeStream.format("parquet").option("path", path), output)
-    return LiveTable(query, lambda: spark.read.schema(rows.schema).parquet(path))
-
-
-def _upsert(rows: DataFrame, key: Sequence[str], output: str) -> LiveTable:
-    table = KeyedTable(rows.sparkSession, f"{output}/table", dict(rows.dtypes), key)
-    writer = rows.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
-    return LiveTable(_start(rows.sparkSession, writer, output), table.read)
-
-
-def stage_month_ends(
-    daily_quotes: DataFrame, companies: DataFrame, output: str, dates: DateRange = DateRange()
-) -> LiveTable:
-    """Append arriving month-end quotes to a staged table."""
-    check_unique_key(companies, ["gvkey"], "the company master")
-    return _append(views.distinct_month_ends(daily_quotes, companies, dates), output)
-
-
-def track_revisions(changes: DataFrame, output: str) -> LiveTable:
-    """Keep the current state of every revised quote."""
-    return _upsert(views.current_revisions(changes), schemas.QUOTE_KEY, output)
-
-
-def track_monthly_bars(daily_quotes: DataFrame, output: str) -> LiveTable:
-    """Keep monthly price bars, revising a month when late quotes arrive."""
-    return _upsert(views.monthly_bars(daily_quotes), (*ISSUE, "curcdd", "month"), output)
-
-
-def track_issue_returns(monthly_quotes: DataFrame, fx_rates: DataFrame, output: str) -> LiveTable:
-    """Keep provisional dollar returns per issue."""
-    return _upsert(views.issue_returns(monthly_quotes, fx_rates), (*ISSUE, "month"), output)
-
-
-def track_size_floor_entries(
-    daily_quotes: DataFrame, fx_rates: DataFrame, output: str, size_floor: float = SIZE_FLOOR
-) -> LiveTable:
-    """Keep the list of companies that have reached the size floor."""
-    return _upsert(views.size_floor_entries(daily_quotes, fx_rates, size_floor), ["gvkey"], output)
-
-
 @dataclass(frozen=True)
 class StreamJob:
-    """A job above, the table whose rows arrive, and the stored tables that it looks things up in."""
+    """Keeps a ``view`` of the ``arriving`` table, and of the stored ``lookups``, as a table.
 
-    start: Callable[..., LiveTable]
+    With a ``key``, each batch upserts the rows that it changed; without one, it appends its rows.
+    """
+
+    view: Callable[..., DataFrame]
     arriving: str
     lookups: tuple[str, ...] = ()
-
-    def run(self, arrivals: DataFrame, source: Source, output: str) -> DataFrame:
-        """Handle all that has arrived and return the table."""
-        return self.start(arrivals, *map(source.table, self.lookups), output).finish()
+    key: tuple[str, ...] = ()
+
+    def start(self, arrivals: DataFrame, source: Source, output: str, **settings) -> StreamingQuery:
+        """Begin to handle what has arrived. ``settings`` go to the view."""
+        spark, path = source.spark, f"{output}/table"
+        writer = self.view(arrivals, *map(source.table, self.lookups), **settings).writeStream
+        if self.key:
+            table = KeyedTable(spark, path, self.key)
+            writer = writer.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
+        else:
+            writer = writer.format("parquet").option("path", path)
+        with _state_defaults(spark):
+            return writer.option("checkpointLocation", f"{output}/checkpoint").trigger(availableNow=True).start()
+
+    def read(self, spark: SparkSession, output: str) -> DataFrame:
+        """The table as of its last finished batch."""
+        path = f"{output}/table"
+        return KeyedTable(spark, path, self.key).read() if self.key else spark.read.parquet(path)
+
+    def run(self, arrivals: DataFrame, source: Source, output: str, **settings) -> None:
+        """Handle all that has arrived."""
+        self.start(arrivals, source, output, **settings).awaitTermination()
 
 
 STREAM_JOBS = {
-    "month_ends": StreamJob(stage_month_ends, "daily_quotes", ("global_companies",)),
-    "revisions": StreamJob(track_revisions, "quote_revisions"),
-    "monthly_bars": StreamJob(track_monthly_bars, "daily_quotes"),
-    "issue_returns": StreamJob(track_issue_returns, "monthly_quotes", ("fx_rates",)),
-    "size_floor_entries": StreamJob(track_size_floor_entries, "daily_quotes", ("fx_rates",)),
+    "month_ends": StreamJob(views.distinct_month_ends, "daily_quotes", lookups=("global_companies",)),
+    "revisions": StreamJob(views.current_revisions, "quote_revisions", key=QUOTE_KEY),
+    "monthly_bars": StreamJob(views.monthly_bars, "daily_quotes", key=(*ISSUE, "curcdd", "month")),
+    "issue_returns": StreamJob(views.issue_returns, "monthly_quotes", lookups=("fx_rates",), key=(*ISSUE, "month")),
+    "size_floor_entries": StreamJob(views.size_floor_entries, "daily_quotes", lookups=("fx_rates",), key=COMPANY),
 }

@@ -31,7 +31,8 @@ def test_stage_build_and_board(spark, tiny, tmp_path, run, capsys):
     config = BuildConfig((2010, 2015), 2012, 0.5, excluded_companies=("004471",), excluded_countries=())
     assert_same_rows(published_table(spark, str(tmp_path)).read(), Build.from_source(tiny, config).company_years)
 
-    assert run("board --source DATA --built OUT --view Countries --max-rows 4 --period 2011 2014") == 0
+    built = "--table published_years=OUT/company_years"
+    assert run(f"board --source DATA {built} --view Countries --max-rows 4 --period 2011 2014") == 0
     heading, *rows = [line for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
     assert "Number of companies" in heading and len(rows) == 4
 
@@ -74,7 +75,6 @@ def test_sweep_takes_named_settings(spark, tmp_path, run):
         ("run --max-rows 4", "company_years"),
         ("revise", "revised_quotes"),
         ("rebuild", "movements"),
-        ("release --from-year 2021", "release"),
         ("sample --fraction 0.5 --seed 3", "sample"),
         ("query value_drawdowns", "value_drawdowns"),
     ],
@@ -84,6 +84,14 @@ def test_commands_leave_their_table(tmp_path, run, line, table):
     assert any((tmp_path / table).rglob("part-*"))
 
 
+def test_a_merged_release_can_be_exported(spark, tiny, tmp_path, run):
+    assert run("release --source DATA --output OUT --from-year 2020") == 0
+    assert run("export --source DATA --table published_years=OUT/release --output OUT") == 0
+    figures = ["gvkey", "year", "xval"]
+    exported = published_table(spark, str(tmp_path)).read()
+    assert_same_rows(exported.select(figures), expected("merge_new_release", tiny).select(figures))
+
+
 def test_stream(spark, tiny, tmp_path, run):
     tiny.table("daily_quotes").write.parquet(str(tmp_path / "inbox"))
     assert run("stream month_ends --inbox OUT/inbox --source DATA --output OUT") == 0

@@ -7,9 +7,9 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from firmvalue import Build, BuildConfig, schemas
+from firmvalue import Build, BuildConfig, Folder, schemas
 from firmvalue.audits.drift import CAUSES, attribute_drift
-from firmvalue.errors import ZeroSumError
+from firmvalue.errors import IncompleteOutputError, ZeroSumError
 from firmvalue.operators.revisions import version_history
 from firmvalue.plans import publishing, refresh
 from firmvalue.queries.refresh import replicate_earlier_build
@@ -47,10 +47,19 @@ def feed(spark):
 def test_merging_twice_equals_merging_once_and_leaves_other_years_alone(feed, tmp_path):
     for _ in range(2):
         assert tuples(refresh.merge_revisions(*feed, str(tmp_path)), "datadate", "prccm") == MERGED
-    assert len(list(tmp_path.glob("*/year=2019"))) == 1
+    assert len(list(tmp_path.glob("revised_quotes/*/year=2019"))) == 1
 
 
-def test_a_merge_that_is_cut_short_changes_nothing_and_can_be_rerun(spark, feed, tmp_path, monkeypatch):
+def test_an_older_change_in_a_later_run_neither_overwrites_nor_revives(feed, tmp_path):
+    quotes, changes = feed
+    refresh.merge_revisions(quotes, changes.where("rev_id != 9"), str(tmp_path))
+    late = changes.where("rev_id = 9")
+    revival = late.withColumns({"rev_id": F.lit(10), "datadate": F.lit(date(2017, 12, 31))})
+    assert tuples(refresh.merge_revisions(quotes, late.union(revival), str(tmp_path)), "datadate", "prccm") == MERGED
+
+
+@pytest.mark.parametrize("step", ["touch", "make_folder"], ids=["while noting the changes", "while merging them"])
+def test_a_merge_that_is_cut_short_changes_nothing_and_can_be_rerun(feed, tmp_path, monkeypatch, step):
     quotes, changes = feed
     refresh.merge_revisions(quotes, changes.limit(0), str(tmp_path))
 
@@ -58,7 +67,7 @@ def test_a_merge_that_is_cut_short_changes_nothing_and_can_be_rerun(spark, feed,
         raise ConnectionError("the storage went away before the commit")
 
     with monkeypatch.context() as broken, pytest.raises(ConnectionError):
-        broken.setattr(filesystem, "touch", crash)
+        broken.setattr(filesystem, step, crash)
         refresh.merge_revisions(quotes, changes, str(tmp_path))
     assert_same_rows(refresh.merge_revisions(quotes, changes.limit(0), str(tmp_path)), quotes)
     assert tuples(refresh.merge_revisions(quotes, changes, str(tmp_path)), "datadate", "prccm") == MERGED
@@ -78,15 +87,22 @@ def test_versions_follow_each_other(feed):
 def test_an_earlier_state_of_a_yearly_table_can_be_read(spark, tmp_path):
     old = frame(spark, "year int, xval double", [(2018, 1.0), (2019, 2.0)])
     table = YearlyTable(spark, str(tmp_path), dict(old.dtypes))
-    assert table.read().isEmpty()
+    with pytest.raises(IncompleteOutputError):
+        table.read()
     table.create_from(old)
     table.replace_years(frame(spark, "year int, xval double", [(2019, 5.0)]))
     assert (tuples(table.read()), tuples(table.read(as_of=1))) == ([(2018, 1), (2019, 5)], tuples(old))
 
 
+def test_a_half_written_table_is_refused_as_an_input(spark, tiny, tmp_path):
+    tiny.table("published_years").write.partitionBy("year").parquet(str(tmp_path / "commit=1"))
+    with pytest.raises(IncompleteOutputError):
+        Folder(spark, tiny.path, locations={"published_years": str(tmp_path)}).table("published_years")
+
+
 def test_upserts_keep_the_newest_row_through_compaction(spark, tmp_path):
     schema = {"id": "int", "value": "int"}
-    table, state = KeyedTable(spark, str(tmp_path), schema, ["id"], compact_after=2), {}
+    table, state = KeyedTable(spark, str(tmp_path), ["id"], compact_after=2), {}
     for batch in ({1: 1, 2: 2}, {1: None}, {3: 3}, {}, {2: 5}, {2: 5}):
         table.upsert(frame(spark, schema, batch.items()))
         state |= batch

@@ -32,7 +32,8 @@ def deliver_and_run(spark, tmp_path):
     def run(name, source, rows):
         job, inbox = jobs.STREAM_JOBS[name], str(tmp_path / "inbox")
         rows.coalesce(1).write.parquet(inbox, mode="append")
-        return job.run(read_arrivals(spark, inbox, job.arriving), source, str(tmp_path))
+        job.run(read_arrivals(spark, inbox, job.arriving), source, str(tmp_path))
+        return job.read(spark, str(tmp_path))
 
     return run
 
@@ -88,8 +89,10 @@ def test_a_file_with_an_old_timestamp_still_counts(tiny, tmp_path, deliver_and_r
 
 def test_a_backfill_takes_several_batches_and_leaves_the_session_as_it_was(spark, tiny, tmp_path):
     before = spark.conf.getAll
-    live = jobs.track_revisions(replay(tiny, "quote_revisions", str(tmp_path / "inbox"), batches=4), str(tmp_path))
-    live.finish()
-    sizes = [progress.numInputRows for progress in live.query.recentProgress]
+    arrivals = replay(tiny, "quote_revisions", str(tmp_path / "inbox"), batches=4)
+    query = jobs.STREAM_JOBS["revisions"].start(arrivals, tiny, str(tmp_path))
+    query.awaitTermination()
+    sizes = [progress.numInputRows for progress in query.recentProgress]
     assert len(sizes) == 4 and sum(sizes) == tiny.table("quote_revisions").count()
+    assert any("rocksdb" in metric for metric in query.lastProgress.stateOperators[0].customMetrics)
     assert spark.conf.getAll == before
