@@ -19,7 +19,7 @@ def _spells(panel: DataFrame) -> GroupedData:
 
 def value_decomposition(panel: DataFrame) -> DataFrame:
     """Each spell's excess value as a net present value: ``closing`` capital less ``opening`` capital plus ``cash``."""
-    return _spells(panel).agg(
+    spells = _spells(panel).agg(
         F.expr("min(month) AS first_month"),
         F.expr("max(month) AS last_month"),
         F.expr("count(*) AS n_months"),
@@ -27,7 +27,8 @@ def value_decomposition(panel: DataFrame) -> DataFrame:
         F.expr("max_by(mcend * delta, month) AS closing"),
         F.expr("sum(xval_cash) AS cash"),
         F.expr("sum(xval) AS xval"),
-    ).drop("spell")
+    )
+    return spells.drop("spell")
 
 
 def _sign_of_present_value(rate: Column) -> Column:

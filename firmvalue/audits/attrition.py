@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from firmvalue import schemas
 from firmvalue.config import BuildConfig, DateRange
 from firmvalue.operators import cleaning, extract, fx
-from firmvalue.operators.selection import passes_size_screen, peak_market_cap
+from firmvalue.operators.selection import company_peak, peak_market_cap
 from firmvalue.operators.tables import stack
 from firmvalue.plans.build import Build
 from firmvalue.sources.catalog import Source
@@ -18,7 +18,7 @@ def _traced_quotes(source: Source, feed: schemas.Feed, dates: DateRange) -> Data
     """All of a feed's quotes, conformed, with the outcome of the extract's two tests in place of its filters."""
     raw = source.table(feed.quote_table).withColumn("extracted", extract.is_extracted(feed, dates))
     companies = extract.extract_companies(source.table(feed.master_table)).withColumn("known", F.lit(True))
-    traced = cleaning.conform_feed(extract.tidy(raw).join(companies, "gvkey", "left"), feed)
+    traced = cleaning.conform_feed(extract.attach_company(extract.tidy(raw), companies, "left"), feed)
     return traced.select(*cleaning.CONFORMED_COLUMNS, "extracted", "known")
 
 
@@ -49,7 +49,7 @@ def build_attrition(source: Source, dates: DateRange = DateRange(), config: Buil
             F.expr("bool_or(has_gap) FILTER (WHERE failure IS NULL) AS has_gap"),
         )
     )
-    screen = F.when(passes_size_screen(config.size_floor, "year"), "eligible").otherwise("screened_out")
+    screen = F.when(company_peak("year") >= config.size_floor, "eligible").otherwise("screened_out")
     return (
         per_company.withColumn("reason", F.coalesce("failure", screen))
         .groupBy("feed", "year", "reason")

@@ -11,6 +11,7 @@ from datetime import date
 from pathlib import Path
 from typing import TypeVar
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from firmvalue import queries, schemas
@@ -287,7 +288,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     args = create_parser().parse_args(arguments)
     try:
         args.command(spark or create_session(), args)
-    except (DataError, ValueError) as error:
+    except (DataError, ValueError, AnalysisException) as error:
         print(f"firmvalue: {error}", file=sys.stderr)
         return 1
     return 0

@@ -10,7 +10,7 @@ from firmvalue.config import DateRange
 
 def is_within(dates: DateRange, day: str = "datadate") -> Column:
     """Whether a date column lies in the range, both ends included."""
-    return F.col(day).between(dates.start, dates.end)
+    return F.expr(f"{day} BETWEEN DATE '{dates.start}' AND DATE '{dates.end}'")
 
 
 def month_of(day: str = "datadate") -> Column:

@@ -48,12 +48,12 @@ def extract_fx(rates: DataFrame) -> DataFrame:
     return tidy(rates.select(*schemas.FX_RATES))
 
 
-def attach_company(quotes: DataFrame, companies: DataFrame) -> DataFrame:
-    """Add the company's current details to each quote. Quotes of unknown companies are dropped.
+def attach_company(quotes: DataFrame, companies: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the company's current details to each quote; by default quotes of unknown companies are dropped.
 
     The master grows with the feed. Once it is too large to broadcast, Spark splits a dominant company in the shuffle.
     """
-    return quotes.join(broadcast_if_small(companies, max_rows=companies.count()), "gvkey")
+    return quotes.join(broadcast_if_small(companies, max_rows=companies.count()), "gvkey", how)
 
 
 def subset_company_years(

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from firmvalue.sources.workspace import broadcast_if_small, checkpoint
 
+# Up to this depth Spark applies a limit on a window's row number before the shuffle by itself.
+_DEPTH_THINNED_BY_SPARK = 1000
+
 
 def number_rows(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], amount: str | None = None
@@ -53,6 +56,18 @@ def quantile_class(classes: int) -> Column:
     return F.expr(f"CAST(1 + {classes:d} * (place - 1) DIV group_size AS INT)")
 
 
+def _most_extreme(sided: DataFrame, group: list[str], depth: int) -> DataFrame:
+    """Each group's ``depth`` outermost rows, thinned out before they meet."""
+
+    def outermost(rows: DataFrame, *within: str) -> DataFrame:
+        inwards = Window.partitionBy(*within).orderBy(F.expr("side * xval").desc_nulls_last())
+        return rows.withColumn("distance", F.row_number().over(inwards)).where(F.col("distance") <= depth)
+
+    if depth > _DEPTH_THINNED_BY_SPARK:
+        sided = outermost(sided.withColumn("part", F.spark_partition_id()), *group, "part")
+    return outermost(sided, *group)
+
+
 def rank_from_both_ends(totals: DataFrame, by: Sequence[str], depth: int, max_groups: int) -> DataFrame:
     """Add ``top_place`` and ``bottom_place``, the rank by ``xval`` from either end of the group, null past ``depth``.
 
@@ -62,11 +77,8 @@ def rank_from_both_ends(totals: DataFrame, by: Sequence[str], depth: int, max_gr
     totals are checkpointed because both passes must see the very same sums.
     """
     totals = checkpoint(totals)
-    inwards = Window.partitionBy(*by, "side").orderBy(F.expr("side * xval").desc_nulls_last())
     ends = (
-        totals.selectExpr(*by, "xval", "explode(array(1, -1)) AS side")
-        .withColumn("distance", F.row_number().over(inwards))
-        .where(F.col("distance") <= depth)
+        _most_extreme(totals.selectExpr(*by, "xval", "explode(array(1, -1)) AS side"), [*by, "side"], depth)
         .groupBy(*by)
         .agg(
             F.expr("sort_array(collect_list(IF(side = 1, xval, NULL)), false) AS best"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from firmvalue.operators.selection import COMPANY
 
-LINKED_COLUMNS = ("gvkey", "month", "since", "iid", "prev_iid", "mcbeg", "mcend", "tsr")
+LINKED_COLUMNS = ("gvkey", "month", "since", "iid", "prev_iid", "mcbeg", "mcend", "tsr", "peak")
 
 
 def with_previous(rows: DataFrame, unit: Sequence[str], order: str, names: Sequence[str]) -> DataFrame:

@@ -44,22 +44,21 @@ def one_quote_per_month(
     return chosen.selectExpr(*unit, "month", feed, *fields, "peak", "has_gap")
 
 
-def passes_size_screen(size_floor: float, period: str = "month") -> Column:
-    """Whether the row's company ever reaches the floor. One quote of unknown value leaves its peak unknown.
+def company_peak(period: str = "month") -> Column:
+    """The greatest cap that the row's company ever has; null if even one of its quotes is of unknown value.
 
     This is a window over each company, for tables in which the calendar bounds a company's rows. Ordering it by
     ``period`` changes no result, but lets it share one pass with the window that computes returns.
     """
-    life = f"PARTITION BY gvkey ORDER BY {period} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    return (F.expr(f"max(peak) OVER ({life})") >= size_floor) & ~F.expr(f"max(has_gap) OVER ({life})")
+    life = f"(PARTITION BY gvkey ORDER BY {period} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    return F.expr(f"IF(max(has_gap) OVER {life}, NULL, max(peak) OVER {life})")
 
 
 def size_screen(company_months: DataFrame, size_floor: float) -> DataFrame:
-    """All months of the companies that pass the size screen."""
-    screened = company_months.withColumn("passes", passes_size_screen(size_floor))
-    return screened.where("passes").drop("passes", "peak", "has_gap")
+    """All months of the companies that ever reach the floor, with the company's ``peak``."""
+    return company_months.withColumn("peak", company_peak()).where(F.col("peak") >= size_floor).drop("has_gap")
 
 
 def peak_market_cap(valued: DataFrame) -> DataFrame:
-    """Each company's greatest cap, ``peak``, or null if any quote has no known value. Any number of rows is fine."""
+    """:func:`company_peak` as a table of ``gvkey, peak``, for which a company may have any number of rows."""
     return valued.groupBy("gvkey").agg(F.expr("IF(bool_or(has_gap), NULL, max(peak)) AS peak"))

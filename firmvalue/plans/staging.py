@@ -34,7 +34,7 @@ def staged_dataset(source: Source, dataset: str, dates: DateRange = DateRange())
 
 def staged_datasets(source: Source, dates: DateRange = DateRange(), datasets: Iterable[str] = DATASETS) -> Staged:
     """:func:`staged_dataset` for several datasets, by name."""
-    return {dataset: staged_dataset(source, dataset, dates) for dataset in datasets}
+    return dict(run_together(source.spark, lambda dataset: (dataset, staged_dataset(source, dataset, dates)), datasets))
 
 
 def check_masters(source: Source, datasets: Iterable[str] = DATASETS) -> None:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -29,30 +30,60 @@ STANDARD_SCENARIOS = {
 }
 
 
+def _quote_rules(config: BuildConfig) -> BuildConfig:
+    """The settings that decide which quotes are usable, with all others at their defaults."""
+    later = ("base_year", "size_floor", "tolerance")
+    return replace(config, **{name: getattr(BuildConfig, name) for name in later})
+
+
+class _Rescreened(Build):
+    """A build that takes its returns from one with the same quote rules and a size floor that is no higher."""
+
+    def __init__(self, wider: Build, config: BuildConfig):
+        super().__init__(wider.candidates, config, wider.labels)
+        self.linked_months = wider.linked_months.where(F.col("peak") >= config.size_floor)
+
+
+def _shared_builds(staged: Staged, configs: Collection[BuildConfig]) -> dict[BuildConfig, Build]:
+    """A build for each configuration, all from one reading of the feeds.
+
+    The feeds are reduced to the best quote per company, month and set of quote rules that accept it. The calendar
+    bounds a company's rows in that shortlist, so each set of rules needs only one more shuffle to get its returns.
+    """
+    rules = list(dict.fromkeys(map(_quote_rules, configs)))
+    accepted = F.array(*map(cleaning.is_usable, rules))
+    quotes = cleaning.union_feeds(staged).withColumn("accepted", accepted).where(F.array_contains("accepted", True))
+    candidates = value_candidates(quotes, staged[schemas.FX_DATASET])
+    shortlist = materialize(selection.one_quote_per_month(candidates, unit=("gvkey", "accepted")))
+
+    def builds_under(position: int) -> list[Build]:
+        family = [config for config in configs if _quote_rules(config) == rules[position]]
+        own_quotes = shortlist.where(F.col("accepted")[position]).repartition("gvkey")
+        widest = Build(own_quotes, min(family, key=lambda config: config.size_floor), labels=())
+        return [_Rescreened(widest, config) for config in family]
+
+    families = run_together(shortlist.sparkSession, builds_under, range(len(rules)))
+    return {build.config: build for family in families for build in family}
+
+
 def parameter_sweep(staged: Staged, scenarios: Mapping[str, BuildConfig] = STANDARD_SCENARIOS) -> DataFrame:
     """Each company's total ``xval``, ``ler`` and ``nmo`` under each named configuration.
 
-    Every scenario is a full, checked build with its own companies and market, but the feeds are read only once: they
-    are reduced to the best quote per company, month and set of scenarios that would accept it. The calendar bounds a
-    company's rows in that shortlist, so from there each scenario needs a single shuffle, by company.
+    Every scenario is a full, checked build with its own companies, calendar and market. If one fails, the sweep does.
     """
     if not scenarios:
         raise ValueError("name at least one scenario")
-    accepted = F.array(*(cleaning.is_usable(config) for config in scenarios.values()))
-    quotes = cleaning.union_feeds(staged).withColumn("accepted", accepted).where(F.array_contains("accepted", True))
-    candidates = value_candidates(quotes, staged[schemas.FX_DATASET])
-    shortlist = materialize(selection.one_quote_per_month(candidates, unit=("gvkey", "accepted"), labels=()))
+    builds = _shared_builds(staged, set(scenarios.values()))
 
     def totals(name: str) -> DataFrame:
-        own = shortlist.where(F.col("accepted")[list(scenarios).index(name)]).repartition("gvkey")
         try:
-            years = Build(own, scenarios[name], labels=()).company_years
+            years = builds[scenarios[name]].company_years
         except DataError as error:
             raise type(error)(f"scenario {name!r}: {error}") from error
         sums = [F.sum(measure).alias(measure) for measure in ("xval", "ler", "nmo")]
         return years.groupBy(F.lit(name).alias("scenario"), "gvkey").agg(*sums)
 
-    return stack(run_together(shortlist.sparkSession, totals, scenarios))
+    return stack(run_together(staged[schemas.FX_DATASET].sparkSession, totals, scenarios))
 
 
 class AllIssuesBuild(Build):
@@ -67,7 +98,7 @@ class AllIssuesBuild(Build):
     def linked_months(self) -> DataFrame:
         """A company may have any number of issues, so here the size screen is a join and not a window."""
         linked = returns.link_months(self.chosen_quotes, selection.ISSUE)
-        stored = materialize(linked.selectExpr(*returns.LINKED_COLUMNS, *self.labels, "peak", "has_gap"))
+        stored = materialize(linked.selectExpr(*returns.LINKED_COLUMNS, *self.labels, "has_gap"))
         large = selection.peak_market_cap(stored).where(F.col("peak") >= self.config.size_floor).select("gvkey")
         return with_keys_in(stored.drop("peak", "has_gap"), large)
 

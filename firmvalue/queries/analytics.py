@@ -37,108 +37,171 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def value_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listing spell's excess value as opening capital, closing capital and cash paid out."""
+    """Each listing spell's excess value as opening capital, closing capital and cash paid out.
+
+    It tells value that was paid out from value that is still in the share price.
+    """
     return spells.value_decomposition(_build(spark, data_dir).panel)
 
 
 def money_weighted_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listing spell's internal rate of return."""
+    """Each listing spell's internal rate of return.
+
+    Unlike a compounded return, it weighs each month by the capital then invested.
+    """
     return spells.money_weighted_returns(_build(spark, data_dir).panel)
 
 
 def industry_benchmark_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly excess value split into what the industry earned and what the company added."""
+    """Yearly excess value split into what the industry earned and what the company added.
+
+    It tells good management from a good industry.
+    """
     return attribution.industry_benchmark_value(_build(spark, data_dir, "gsubind").panel)
 
 
 def currency_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly dollar returns split into local performance and currency moves."""
+    """Yearly dollar returns split into local performance and currency moves.
+
+    It shows how much of a foreign company's result is the exchange rate.
+    """
     return attribution.currency_attribution(_build(spark, data_dir).company_months)
 
 
 def market_betas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each company's sensitivity to the market."""
+    """Each company's sensitivity to the market.
+
+    Excess value treats all companies as equally risky; this shows where that flatters one.
+    """
     return attribution.market_betas(_build(spark, data_dir).panel)
 
 
 def size_decile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly return and excess value of each size decile."""
+    """The monthly return and excess value of each size decile.
+
+    It shows whether small or large companies lead the market.
+    """
     return benchmarks.size_decile_returns(_build(spark, data_dir).panel)
 
 
 def capped_market_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly benchmark weights of at most ten times an equal share."""
+    """Monthly benchmark weights of at most ten times an equal share.
+
+    It gives a market return that a few giants cannot dominate.
+    """
     return benchmarks.capped_market_weights(_build(spark, data_dir).returns)
 
 
 def clipped_market_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly market return without outliers."""
+    """The monthly market return without outliers.
+
+    A large gap to the plain market return points to bad quotes.
+    """
     return benchmarks.clipped_market_returns(_build(spark, data_dir).returns)
 
 
 def return_peers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each company's three most correlated peers in its country and industry."""
+    """Each company's three most correlated peers in its country and industry.
+
+    Peers make a fairer comparison than the whole market.
+    """
     return peers.return_peers(_build(spark, data_dir, "loc", "gsubind").panel)
 
 
 def asof_usd_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every daily quote in dollars, at the latest rate of the past week."""
+    """Every daily quote in dollars, at the latest rate of the past week.
+
+    It prices the quotes that an exact match of dates would lose.
+    """
     source = Folder(spark, data_dir)
     return price_at_recent_rate(source.table("daily_quotes"), source.table("fx_rates"))
 
 
 def rolling_period_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best and ten worst companies of every five-, ten- and twenty-year period."""
+    """The ten best and ten worst companies of every five-, ten- and twenty-year period.
+
+    It shows how much a leaderboard owes to the choice of period.
+    """
     return rankings.rolling_period_leaders(_published(spark, data_dir))
 
 
 def value_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How few companies account for most of the value created and destroyed."""
+    """How few companies account for most of the value created and destroyed.
+
+    It shows whether a total describes many companies or a handful.
+    """
     return rankings.value_concentration(_published(spark, data_dir))
 
 
 def performance_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Moves between value quintiles from one five-year period to the next."""
+    """Moves between value quintiles from one five-year period to the next.
+
+    It shows whether winners keep winning.
+    """
     return rankings.performance_persistence(_published(spark, data_dir))
 
 
 def value_return_rank_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far ranking by dollar value agrees with ranking by return, per sector."""
+    """How far ranking by dollar value agrees with ranking by return, per sector.
+
+    Where they differ, size decides the leaderboard.
+    """
     return rankings.value_return_rank_agreement(_labelled(spark, data_dir))
 
 
 def value_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each company's deepest fall in cumulative excess value."""
+    """Each company's deepest fall in cumulative excess value.
+
+    A good total can hide a long and deep fall.
+    """
     return histories.value_drawdowns(_published(spark, data_dir))
 
 
 def listing_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The survival and the value of each entry cohort, year by year."""
+    """The survival and the value of each entry cohort, year by year.
+
+    It shows how much a study of survivors would leave out.
+    """
     return histories.listing_cohorts(_published(spark, data_dir))
 
 
 def country_sector_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored table of totals and subtotals by year, country and sector."""
+    """The stored table of totals and subtotals by year, country and sector.
+
+    Dashboards can look these up instead of scanning the company-years.
+    """
     return store(summaries.country_sector_cube(_labelled(spark, data_dir)), f"{scratch_folder(spark)}/cube")
 
 
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of excess value per year and sector."""
+    """Estimated percentiles of excess value per year and sector.
+
+    They place any company's year among those of its sector.
+    """
     return summaries.estimate_value_quantiles(_labelled(spark, data_dir))
 
 
 def bootstrap_sector_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sector's mean excess value per company, with error bars."""
+    """Each sector's mean excess value per company, with error bars.
+
+    They show which differences between sectors could be chance.
+    """
     return sampling.bootstrap_sector_errors(_labelled(spark, data_dir))
 
 
 def stratified_company_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable tenth of each country's companies, with weights."""
+    """A repeatable tenth of each country's companies, with weights.
+
+    It is small enough for a desktop study and still represents every country.
+    """
     return sampling.stratified_company_sample(_published(spark, data_dir))
 
 
 def company_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of company ids that shared names connect."""
+    """The groups of company ids that shared names connect.
+
+    They follow a business through relistings and renamings.
+    """
     source = Folder(spark, data_dir)
     masters = [source.table(feed.master_table) for feed in schemas.FEEDS]
     return identity.company_identity_groups(source.table("published_years"), masters)

@@ -13,78 +13,120 @@ from firmvalue.sources.catalog import Folder
 
 
 def zero_sum_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each published year balances."""
+    """Whether each published year balances.
+
+    A year that does not has lost or gained rows since it was built.
+    """
     return checks.yearly_balance(Folder(spark, data_dir).table("published_years"))
 
 
 def repeated_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that repeat in any input table, as copies or as conflicts."""
+    """The keys that repeat in any input table, as copies or as conflicts.
+
+    Copies are harmless, whereas conflicts force the build to choose.
+    """
     return tables.repeated_key_audit(Folder(spark, data_dir))
 
 
 def reconcile_company_masters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The two company masters merged, with their disagreements."""
+    """The two company masters merged, with their disagreements.
+
+    Where they disagree, a company's labels depend on which feed quotes it.
+    """
     source = Folder(spark, data_dir)
     return tables.reconcile_masters(source.table("na_companies"), source.table("global_companies"))
 
 
 def lookup_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sector and country codes that the lookups lack, repeat or never need."""
+    """The sector and country codes that the lookups lack, repeat or never need.
+
+    The value affected says which entries to mend first.
+    """
     source = Folder(spark, data_dir)
     return tables.lookup_coverage(source.table("published_years"), source.table("sectors"), source.table("countries"))
 
 
 def build_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many raw quotes each rule removes, by feed and year."""
+    """How many raw quotes each rule removes, by feed and year.
+
+    A sudden change points to a fault in a delivery.
+    """
     return attrition.build_attrition(Folder(spark, data_dir))
 
 
 def size_screen_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each company's peak market cap, and why the size screen keeps or drops it."""
+    """Each company's peak market cap, and why the size screen keeps or drops it.
+
+    It exposes large companies that a single unusable exchange rate has removed.
+    """
     return attrition.size_screen_verdicts(Build.from_source(Folder(spark, data_dir)))
 
 
 def vendor_return_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly returns that disagree with the vendor's own figure."""
+    """The monthly returns that disagree with the vendor's own figure.
+
+    A disagreement suggests a wrong price or adjustment factor.
+    """
     return quotes.vendor_return_mismatches(Folder(spark, data_dir).table("monthly_quotes"))
 
 
 def month_end_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The issue-months with a missing, doubled or early month-end flag."""
+    """The issue-months with a missing, doubled or early month-end flag.
+
+    The extract trusts the flag, so these months are lost or wrongly priced.
+    """
     return quotes.month_end_flag_problems(Folder(spark, data_dir).table("daily_quotes"))
 
 
 def corporate_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The splits and payouts behind the daily feed's adjustment factors."""
+    """The splits and payouts behind the daily feed's adjustment factors.
+
+    A large return across a split betrays a factor that does not fit the price.
+    """
     return quotes.corporate_actions(Folder(spark, data_dir).table("daily_quotes"))
 
 
 def suspect_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The companies with implausible jumps in price or share count."""
+    """The companies with implausible jumps in price or share count.
+
+    They are candidates for the exclusion list, with the value at stake.
+    """
     return quotes.suspect_companies(Build.from_source(Folder(spark, data_dir), labels=()).panel)
 
 
 def approx_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many companies and issues the raw feeds cover."""
+    """About how many companies and issues the raw feeds cover.
+
+    It is a cheap check that a delivery is complete.
+    """
     source = Folder(spark, data_dir)
     return quotes.estimate_feed_coverage({feed.name: source.table(feed.quote_table) for feed in schemas.FEEDS})
 
 
 def fx_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of days without a dollar rate, and the staged quotes in them."""
+    """The runs of days without a dollar rate, and the staged quotes in them.
+
+    The build loses those quotes, and sometimes their companies.
+    """
     staged = staged_datasets(Folder(spark, data_dir))
     return currencies.rate_gaps(cleaning.union_feeds(staged), staged[schemas.FX_DATASET])
 
 
 def collapsing_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The countries whose companies are quoted in a currency that halved within a year."""
+    """The countries whose companies are quoted in a currency that halved within a year.
+
+    They are candidates for the list of excluded countries.
+    """
     source = Folder(spark, data_dir)
     month_ends = cleaning.conform_feed(staged_dataset(source, schemas.GLOBAL.name), schemas.GLOBAL)
     return currencies.collapsing_currencies(month_ends, source.table("fx_rates"))
 
 
 def release_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A fresh build compared with the published release."""
+    """A fresh build compared with the published release.
+
+    It shows how well the release can be replicated from today's data.
+    """
     source = Folder(spark, data_dir)
     rebuilt = Build.from_source(source, labels=("loc", "gsubind")).company_years
     return drift.release_drift(source.table("published_years"), rebuilt)

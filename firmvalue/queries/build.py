@@ -14,19 +14,28 @@ from firmvalue.sources.workspace import scratch_folder
 
 
 def usd_cross_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Local units per dollar, in the order of currency and date."""
+    """Local units per dollar, in the order of currency and date.
+
+    The vendor quotes against another base currency, but all value is measured in dollars.
+    """
     return fx.usd_cross_rates(Folder(spark, data_dir).table("fx_rates")).orderBy(*fx.RATE_KEY)
 
 
 def clean_usd_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable quotes of both feeds, valued in dollars."""
+    """The usable quotes of both feeds, valued in dollars.
+
+    Excluded companies and countries, incomplete quotes and imprecise ones would distort the market.
+    """
     return build.clean_usd_quotes(staging.staged_datasets(Folder(spark, data_dir))).select(
         "gvkey", "iid", "feed", "datadate", "month", *COMPANY_LABELS, "curcd", "usdconv", "prc", "mcend", "adj"
     )
 
 
 def company_month_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quote that stands for each month of each company that is large enough, in the order of company and month."""
+    """The quote that stands for each month of each company that is large enough, in the order of company and month.
+
+    It keeps tiny companies out and counts no company twice.
+    """
     chosen = Build.from_source(Folder(spark, data_dir)).company_months.select(
         "gvkey", "month", "iid", "feed", "datadate", *COMPANY_LABELS, "curcd", "usdconv", "mcend", "adj"
     )
@@ -34,44 +43,68 @@ def company_month_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each company's monthly total shareholder return in dollars."""
+    """Each company's monthly total shareholder return in dollars.
+
+    Splits cancel out of it, while dividends and currency moves count.
+    """
     return Build.from_source(Folder(spark, data_dir)).returns
 
 
 def market_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The market's monthly return, its index and the factor that carries money to the base month."""
+    """The market's monthly return, its index and the factor that carries money to the base month.
+
+    This is the benchmark against which every company is measured.
+    """
     return Build.from_source(Folder(spark, data_dir), labels=()).market.select(*market.INDEX_COLUMNS)
 
 
 def monthly_value_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every company-month scored against the market."""
+    """Every company-month scored against the market.
+
+    All yearly totals and most studies start from these rows.
+    """
     return Build.from_source(Folder(spark, data_dir)).panel
 
 
 def build_company_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main job: stage the feeds, build and check the company-year table, publish it as CSV and read it back."""
+    """The main job: stage the feeds, build and check the company-year table, publish it as CSV and read it back.
+
+    This table is the product on which all reports rest.
+    """
     folder = scratch_folder(spark)
     staging.stage_sources(Folder(spark, data_dir), folder, fmt=PARQUET)
     return build.build_from_staged_files(spark, folder, folder)
 
 
 def build_from_manual_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The company-year table of the market that the hand-fetched files form."""
+    """The company-year table of the market that the hand-fetched files form.
+
+    It applies the main build's rules where there is no database extract.
+    """
     source = Folder(spark, data_dir)
     rates = staging.staged_dataset(source, FX_DATASET)
     return build.build_from_downloads(source.table("download_lines"), rates, scratch_folder(spark))
 
 
 def build_company_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All companies ranked by lifetime excess value, with a running total."""
+    """All companies ranked by lifetime excess value, with a running total.
+
+    The running total shows how much of all value a few companies account for.
+    """
     return Build.from_source(Folder(spark, data_dir)).lifetimes
 
 
 def build_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each company's totals under the standard scenarios."""
+    """Each company's totals under the standard scenarios.
+
+    It shows which results depend on the size floor, the period, the base year or the exclusions.
+    """
     return variants.parameter_sweep(staging.staged_datasets(Folder(spark, data_dir)))
 
 
 def all_issues_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly excess value with every share issue counted."""
+    """Yearly excess value with every share issue counted.
+
+    It shows what the usual choice of one issue per month misses.
+    """
     return variants.AllIssuesBuild.from_source(Folder(spark, data_dir), labels=()).company_years

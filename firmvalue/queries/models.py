@@ -12,38 +12,59 @@ from firmvalue.sources.catalog import Folder
 
 
 def company_industry_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Published excess returns fitted as a company effect plus an industry-year effect."""
+    """Published excess returns fitted as a company effect plus an industry-year effect.
+
+    It separates lasting performance from industry-wide years and from chance.
+    """
     return effects.company_industry_effects(Folder(spark, data_dir).table("published_years"))
 
 
 def excess_return_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Out-of-sample forecasts of next year's excess return."""
+    """Out-of-sample forecasts of next year's excess return.
+
+    They test whether return and size say anything about the next year.
+    """
     return forecast.excess_return_forecast(Folder(spark, data_dir).table("published_years"))
 
 
 def exit_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The risk of leaving the database within two years, for 2015 to 2019."""
+    """The risk of leaving the database within two years, for 2015 to 2019.
+
+    It flags companies whose history is likely to end.
+    """
     return exits.exit_risk(Folder(spark, data_dir).table("published_years"))
 
 
 def company_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The companies in six performance profiles."""
+    """The companies in six performance profiles.
+
+    The profiles sum up level, variability and size in one label.
+    """
     return clusters.company_clusters(Folder(spark, data_dir).table("published_years"))
 
 
 def impute_industry_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An industry group, guessed from the name, for companies without one and for a held-out fifth."""
+    """An industry group, guessed from the name, for companies without one and for a held-out fifth.
+
+    The guesses fill gaps in sector reports, and the held-out ones show how far to trust them.
+    """
     source = Folder(spark, data_dir)
     master = reconcile_masters(source.table("na_companies"), source.table("global_companies"))
     return industries.impute_industry_group(master)
 
 
 def industry_return_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first three principal components of the industries' excess returns."""
+    """The first three principal components of the industries' excess returns.
+
+    They show which industries rise and fall together.
+    """
     return factors.industry_return_factors(Build.from_source(Folder(spark, data_dir), labels=("gsubind",)).panel)
 
 
 def quote_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw quote of both feeds with a fault score."""
+    """Every raw quote of both feeds with a fault score.
+
+    It finds single bad quotes, where an exclusion list drops whole companies.
+    """
     source = Folder(spark, data_dir)
     return anomalies.score_quotes({feed.name: source.table(feed.quote_table) for feed in schemas.FEEDS})

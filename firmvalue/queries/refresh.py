@@ -16,37 +16,55 @@ from firmvalue.sources.workspace import scratch_folder
 
 
 def apply_quote_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stored copy of the monthly feed after the vendor's changes have been merged into it."""
+    """A stored copy of the monthly feed after the vendor's changes have been merged into it.
+
+    It keeps the feed current without fetching it again.
+    """
     source = Folder(spark, data_dir)
     quotes, changes = source.table("monthly_quotes"), source.table("quote_revisions")
     return refresh.merge_revisions(quotes, changes, scratch_folder(spark))
 
 
 def quote_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored table of all versions of the revised quotes."""
+    """The stored table of all versions of the revised quotes.
+
+    It tells what a quote said at any time in the past.
+    """
     source = Folder(spark, data_dir)
     history = version_history(source.table("monthly_quotes"), source.table("quote_revisions"))
     return store(history, f"{scratch_folder(spark)}/quote_versions")
 
 
 def rebuild_after_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every company-year's excess value before and after the revisions."""
+    """Every company-year's excess value before and after the revisions.
+
+    Unrevised companies move too, because the market does.
+    """
     return refresh.rebuild_after_revisions(Folder(spark, data_dir), scratch_folder(spark))
 
 
 def replicate_earlier_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The company-year table as it would have been built in the middle of May 2025, before later revisions."""
+    """The company-year table as it would have been built in the middle of May 2025, before later revisions.
+
+    It separates changes of the data from changes of the method.
+    """
     return Build.from_source(refresh.Revised(Folder(spark, data_dir), until=datetime(2025, 5, 15))).company_years
 
 
 def attribute_revision_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The movement of every company-year after the revisions, by cause."""
+    """The movement of every company-year after the revisions, by cause.
+
+    It answers why a published figure changed.
+    """
     source = Folder(spark, data_dir)
     return attribute_drift(Build.from_source(source, labels=()), Build.from_source(refresh.Revised(source), labels=()))
 
 
 def merge_new_release(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stored copy of the published release with the years from 2020 on rebuilt."""
+    """A stored copy of the published release with the years from 2020 on rebuilt.
+
+    It extends a release while its older years stay as they were cited.
+    """
     source = Folder(spark, data_dir)
     rebuilt = Build.from_source(source).company_years
     return refresh.merge_release(source.table("published_years"), rebuilt, scratch_folder(spark), from_year=2020)

@@ -14,7 +14,10 @@ _REPORT_ROWS = 100
 
 
 def label_company_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published company-years with their sector and country labels."""
+    """The published company-years with their sector and country labels.
+
+    Reports filter and group by these labels.
+    """
     return labelled_years(Folder(spark, data_dir))
 
 
@@ -27,56 +30,89 @@ def _report(spark: SparkSession, data_dir: str, view: str) -> DataFrame:
 
 
 def board_choices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sectors, countries and years that a leaderboard offers, in order."""
+    """The sectors, countries and years that a leaderboard offers, in order.
+
+    A front end fills its controls from them.
+    """
     return labels.board_choices(label_company_years(spark, data_dir))
 
 
 def company_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best and ten worst companies of the latest twenty years."""
+    """The ten best and ten worst companies of the latest twenty years.
+
+    Ids that share a name count together, so a relisted company appears once.
+    """
     return _board(spark, data_dir, BoardQuery(COMPANIES))
 
 
 def country_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best and ten worst countries of the latest twenty years."""
+    """The ten best and ten worst countries of the latest twenty years.
+
+    A company's whole result goes to the country of its latest year.
+    """
     return _board(spark, data_dir, BoardQuery(COUNTRIES))
 
 
 def sector_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best and ten worst sectors of the latest twenty years."""
+    """The ten best and ten worst sectors of the latest twenty years.
+
+    A company's whole result goes to the sector of its latest year.
+    """
     return _board(spark, data_dir, BoardQuery(SECTORS))
 
 
 def survivor_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The company leaderboard among those active in both the first and the last of its years."""
+    """The company leaderboard among those active in both the first and the last of its years.
+
+    It compares only companies that had the same time to perform.
+    """
     return _board(spark, data_dir, BoardQuery(active_in_first_year=True, active_in_last_year=True))
 
 
 def answer_board_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The leaderboard of every saved request."""
+    """The leaderboard of every saved request.
+
+    One pass over the data answers them all, whatever their periods, filters and searches.
+    """
     source = Folder(spark, data_dir)
     return boards.answer_requests(labelled_years(source), source.table("board_requests"))
 
 
 def company_report_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fifty best and fifty worst companies, ordered and rounded for display."""
+    """The fifty best and fifty worst companies, ordered and rounded for display.
+
+    It can be printed as it is.
+    """
     return _report(spark, data_dir, COMPANIES)
 
 
 def country_report_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to a hundred countries with their numbers of companies, ordered and rounded for display."""
+    """Up to a hundred countries with their numbers of companies, ordered and rounded for display.
+
+    The counts tell a broad result from one that rests on a few companies.
+    """
     return _report(spark, data_dir, COUNTRIES)
 
 
 def sector_report_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to a hundred sectors with their numbers of companies, ordered and rounded for display."""
+    """Up to a hundred sectors with their numbers of companies, ordered and rounded for display.
+
+    The counts tell a broad result from one that rests on a few companies.
+    """
     return _report(spark, data_dir, SECTORS)
 
 
 def company_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The company leaderboard as the panels and bars of a chart."""
+    """The company leaderboard as the panels and bars of a chart.
+
+    A plotting tool can draw it without sorting.
+    """
     return boards.chart_series(company_leaderboard(spark, data_dir))
 
 
 def feeds_to_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All three leaderboards at the end of a restartable run from the raw feeds."""
+    """All three leaderboards at the end of a restartable run from the raw feeds.
+
+    It is the one job to schedule when new vendor data arrives.
+    """
     return run_from_feeds(Folder(spark, data_dir), scratch_folder(spark))

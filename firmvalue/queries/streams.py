@@ -17,25 +17,40 @@ def _backfill(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_stage_month_ends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The global feed's distinct month-end quotes with company details."""
+    """The global feed's distinct month-end quotes with company details.
+
+    Staging as files arrive spreads the extract's work over the month.
+    """
     return _backfill(spark, data_dir, "month_ends")
 
 
 def stream_quote_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current state of every revised quote."""
+    """The current state of every revised quote.
+
+    Changes may arrive late, twice or out of order without harm.
+    """
     return _backfill(spark, data_dir, "revisions")
 
 
 def stream_monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split-adjusted monthly price bars of every issue in the daily feed."""
+    """Split-adjusted monthly price bars of every issue in the daily feed.
+
+    They give monthly prices that do not depend on the month-end flag.
+    """
     return _backfill(spark, data_dir, "monthly_bars")
 
 
 def stream_issue_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Provisional dollar returns of every issue in the monthly feed."""
+    """Provisional dollar returns of every issue in the monthly feed.
+
+    They are available before the next full build, and are corrected as late quotes arrive.
+    """
     return _backfill(spark, data_dir, "issue_returns")
 
 
 def stream_size_floor_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The companies of the daily feed that have reached the size floor, and when."""
+    """The companies of the daily feed that have reached the size floor, and when.
+
+    A new entry is the sign that a full rebuild is due.
+    """
     return _backfill(spark, data_dir, "size_floor_entries")

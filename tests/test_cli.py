@@ -10,6 +10,7 @@ from firmvalue import Build, BuildConfig
 from firmvalue.cli import main
 from firmvalue.plans.publishing import published_table
 from firmvalue.queries.build import build_from_manual_downloads
+from firmvalue.sources.embedded import embedded_copy
 from tests.compare import assert_same_rows
 from tests.tables import expected, tuples
 
@@ -58,6 +59,14 @@ def test_export_a_slice(spark, tmp_path, run):
     assert set(tuples(exported, "year", "loc")) == {(2005, "USA"), (2006, "USA")}
 
 
+def test_export_from_a_database(spark, tiny, tmp_path, run):
+    # A login made up for this test; the embedded database accepts any.
+    (tmp_path / "login.json").write_text(json.dumps({"user": "app", "password": "not-a-secret"}))
+    with embedded_copy(tiny, ["published_years"]) as database:
+        assert run(f"export --source {database.url} --login OUT/login.json --output OUT") == 0
+    assert_same_rows(published_table(spark, str(tmp_path)).read(), expected("export_published_years", tiny))
+
+
 def test_sweep_takes_named_settings(spark, tmp_path, run):
     (tmp_path / "scenarios.json").write_text(json.dumps({"plain": {}, "short": {"years": [2017, 2018]}}))
     assert run("sweep --source DATA --output OUT --scenarios OUT/scenarios.json") == 0
@@ -99,6 +108,15 @@ def test_stream(spark, tiny, tmp_path, run):
     assert_same_rows(staged, expected("stream_stage_month_ends", tiny))
 
 
-def test_bad_data_gives_a_message_and_a_failing_status(run, capsys):
-    assert run("check --source DATA") == 1
-    assert "does not sum to zero" in capsys.readouterr().err
+@pytest.mark.parametrize(
+    ("line", "message"),
+    [
+        ("check --source DATA", "does not sum to zero"),
+        ("board --source OUT", "does not exist"),
+        ("board --source DATA --search (", "unclosed parenthesis"),
+        ("build --staged OUT --output OUT", "absent or half-written"),
+    ],
+)
+def test_bad_input_gives_a_message_and_a_failing_status(run, capsys, line, message):
+    assert run(line) == 1
+    assert message in capsys.readouterr().err
