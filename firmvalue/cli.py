@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
@@ -286,6 +287,8 @@ def create_parser() -> ArgumentParser:
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return the exit status: 1 if the data or a setting stopped the job."""
     args = create_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("firmvalue").setLevel(logging.INFO)
     try:
         args.command(spark or create_session(), args)
     except (DataError, ValueError, AnalysisException) as error:

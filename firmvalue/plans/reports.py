@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,8 @@ from firmvalue.plans import build, publishing, staging
 from firmvalue.sources import files, filesystem
 from firmvalue.sources.catalog import Source
 
+_log = logging.getLogger(__name__)
+
 
 def labelled_years(source: Source, company_years: DataFrame | None = None) -> DataFrame:
     """The table behind all reports: the published company-years, or the given ones, with the source's labels."""
@@ -36,7 +39,9 @@ def run_from_feeds(
     spark, staged_folder = source.spark, f"{run_folder}/staged"
     _claim(spark, run_folder, settings=(source, dates, config, fmt))
     published = publishing.published_table(spark, run_folder)
-    if not published.exists():
+    if published.exists():
+        _log.info("reporting on the table that an earlier start published in %s", run_folder)
+    else:
         staging.stage_sources(source, staged_folder, dates, staging.unfinished_datasets(spark, staged_folder), fmt)
         build.build_from_staged_files(spark, staged_folder, run_folder, config, fmt)
     return all_leaderboards(labelled_years(source, published.read()), query)

@@ -4,26 +4,30 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
+# These can only be given when the session starts.
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
     # Checkpoints that no DataFrame uses any more are removed instead of piling up.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Quotes compress to a few bytes a row, so even a small file is worth several tasks.
-    "spark.sql.files.openCostInBytes": "512k",
     # One build generates more classes than the default cache holds, and would compile some of them repeatedly.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
+# These give way to whatever the cluster or spark-submit has set.
+_FALLBACK_SETTINGS = {
+    # Quotes compress to a few bytes a row, so even a small file is worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
+    # Copies of one row compress even better, so a partition can be badly skewed long before it is large.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+}
 
 
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch the session. Without ``master`` the choice is left to ``spark-submit``."""
-    conf = SparkConf().setAppName("firmvalue").setAll(list({**DEFAULTS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    builder = SparkSession.builder.appName("firmvalue").config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in _FALLBACK_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

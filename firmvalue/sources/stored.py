@@ -7,6 +7,7 @@ Superseded folders are left to the storage's retention rules. A table has one wr
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Collection, Iterable, Sequence
 
@@ -18,6 +19,8 @@ from firmvalue.functions.aggregates import latest
 from firmvalue.schemas import Schema
 from firmvalue.sources import files, filesystem
 
+_log = logging.getLogger(__name__)
+
 _COMMITTED = "_COMMITTED"
 _SNAPSHOT = "_SNAPSHOT"
 _FORMAT = "_FORMAT_"
@@ -53,9 +56,10 @@ class _StoredTable:
     def _marked(self, marker: str) -> list[int]:
         return sorted(_number(found, self._prefix) for found in self._find(f"/{marker}"))
 
-    def _mark(self, folder: str, *markers: str) -> None:
-        for marker in markers:
+    def _commit(self, folder: str, *markers: str) -> None:
+        for marker in (*markers, _COMMITTED):
             filesystem.touch(self.spark, f"{folder}/{marker}")
+        _log.info("wrote %s", folder)
 
     def _folder(self, commit: int) -> str:
         return f"{self.path}/{self._prefix}{commit}"
@@ -77,7 +81,7 @@ class WholeTable(_StoredTable):
         """Make ``rows`` the table's content. Only Parquet is partitioned."""
         folder = self._new_folder()
         files.write_table(rows.selectExpr(*self.schema), folder, fmt, partition_by)
-        self._mark(folder, f"{_FORMAT}{fmt}", _COMMITTED)
+        self._commit(folder, f"{_FORMAT}{fmt}")
 
     def read(self) -> DataFrame:
         """The current rows, in whichever format they were written."""
@@ -109,7 +113,7 @@ class YearlyTable(_StoredTable):
         files.write_table(rows.selectExpr(*columns), folder, files.PARQUET, partition_by=("year",))
         for year in emptied:
             filesystem.make_folder(self.spark, f"{folder}/year={year}")
-        self._mark(folder, _COMMITTED)
+        self._commit(folder)
 
     def create_from(self, rows: DataFrame) -> None:
         """Fill the table with ``rows``, unless an earlier run has done so."""
@@ -135,9 +139,9 @@ class KeyedTable(_StoredTable):
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace rows, at most one per key. Doing it twice changes nothing, so a batch may be replayed."""
-        self._write(rows, _COMMITTED)
+        self._write(rows)
         if len(self._live_commits()) > self.compact_after:
-            self._write(self.read(), _SNAPSHOT, _COMMITTED)
+            self._write(self.read(), _SNAPSHOT)
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -151,7 +155,7 @@ class KeyedTable(_StoredTable):
     def _write(self, rows: DataFrame, *markers: str) -> None:
         folder = self._new_folder()
         files.write_table(rows, folder, files.PARQUET)
-        self._mark(folder, *markers)
+        self._commit(folder, *markers)
 
     def _live_commits(self) -> list[int]:
         """The latest full snapshot, which bounds what a reader has to merge, and the upserts after it."""
