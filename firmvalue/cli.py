@@ -166,8 +166,7 @@ def board(spark: SparkSession, args: Namespace) -> None:
 
 def run(spark: SparkSession, args: Namespace) -> None:
     """Stage, build, publish and print all three leaderboards; after a stop, run it again to continue."""
-    settings = _dates(args), _config(args), _board_query(args)
-    answers = reports.run_from_feeds(_source(spark, args), args.output, *settings, args.format)
+    answers = reports.run_from_feeds(_source(spark, args), args.output, _config(args), _board_query(args), args.format)
     _print(answers.orderBy(["board", "xval"], ascending=[True, False]))
 
 
@@ -257,7 +256,7 @@ def create_parser() -> ArgumentParser:
     add = add_command(board, _source_options, _board_options)
     add("--view", choices=VIEWS)
 
-    add_command(run, _source_options, _output_option, _format_option, _date_options, _build_options, _board_options)
+    add_command(run, _source_options, _output_option, _format_option, _build_options, _board_options)
 
     add = add_command(sweep, _source_options, _output_option)
     add("--scenarios", type=_scenarios, default=variants.STANDARD_SCENARIOS, help="JSON file: name -> build settings")

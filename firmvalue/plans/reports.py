@@ -7,7 +7,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmvalue.config import BoardQuery, BuildConfig, DateRange
+from firmvalue.config import BoardQuery, BuildConfig
 from firmvalue.operators.boards import all_leaderboards
 from firmvalue.operators.labels import label_company_years
 from firmvalue.plans import build, publishing, staging
@@ -26,7 +26,6 @@ def labelled_years(source: Source, company_years: DataFrame | None = None) -> Da
 def run_from_feeds(
     source: Source,
     run_folder: str,
-    dates: DateRange = DateRange(),
     config: BuildConfig = BuildConfig(),
     query: BoardQuery = BoardQuery(),
     fmt: str = files.PARQUET,
@@ -37,12 +36,13 @@ def run_from_feeds(
     finished and redoes one that was cut short, so newer vendor data needs a new folder.
     """
     spark, staged_folder = source.spark, f"{run_folder}/staged"
-    _claim(spark, run_folder, settings=(source, dates, config, fmt))
+    _claim(spark, run_folder, settings=(source, config, fmt))
     published = publishing.published_table(spark, run_folder)
     if published.exists():
         _log.info("reporting on the table that an earlier start published in %s", run_folder)
     else:
-        staging.stage_sources(source, staged_folder, dates, staging.unfinished_datasets(spark, staged_folder), fmt)
+        unfinished = staging.unfinished_datasets(spark, staged_folder)
+        staging.stage_sources(source, staged_folder, config.dates, unfinished, fmt)
         build.build_from_staged_files(spark, staged_folder, run_folder, config, fmt)
     return all_leaderboards(labelled_years(source, published.read()), query)
 

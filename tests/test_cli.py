@@ -81,7 +81,6 @@ def test_sweep_takes_named_settings(spark, tmp_path, run):
 @pytest.mark.parametrize(
     ("line", "table"),
     [
-        ("run --max-rows 4", "company_years"),
         ("revise", "revised_quotes"),
         ("rebuild", "movements"),
         ("sample --fraction 0.5 --seed 3", "sample"),
@@ -93,6 +92,11 @@ def test_commands_leave_their_table(tmp_path, run, line, table):
     assert any((tmp_path / table).rglob("part-*"))
 
 
+def test_a_run_extracts_the_years_that_it_builds(spark, tmp_path, run):
+    assert run("run --source DATA --output OUT --years 2018 2025 --max-rows 4") == 0
+    assert published_table(spark, str(tmp_path)).read().selectExpr("min(year)", "max(year)").first() == (2018, 2025)
+
+
 def test_a_merged_release_can_be_exported(spark, tiny, tmp_path, run):
     assert run("release --source DATA --output OUT --from-year 2020") == 0
     assert run("export --source DATA --table published_years=OUT/release --output OUT") == 0
