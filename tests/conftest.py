@@ -16,11 +16,13 @@ def spark(tmp_path_factory) -> SparkSession:
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.leafNodeDefaultParallelism": "2",
         # With tiny tables the time goes to planning and bookkeeping, which these settings trim.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.buffer.pageSize": "2m",
-        "spark.sql.ui.retainedExecutions": "10",
+        "spark.sql.ui.explainMode": "simple",
+        **dict.fromkeys(["spark.sql.ui.retainedExecutions", "spark.ui.retainedJobs", "spark.ui.retainedStages"], "20"),
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
     }

@@ -68,7 +68,7 @@ class Tables:
 
 def duckdb_views(folder: Folder, **replaced: pa.Table) -> duckdb.DuckDBPyConnection:
     """The folder's tables as DuckDB views, except those ``replaced``."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"threads": 1})
     for name in schemas.TABLES:
         if name in replaced:
             connection.register(name, replaced[name])
