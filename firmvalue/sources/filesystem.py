@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -24,6 +25,26 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in storage.globStatus(location) or ()]
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with the scheme of its storage."""
+    storage, location = _locate(spark, path)
+    return storage.makeQualified(location).toString()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    storage, location = _locate(spark, path)
+    with closing(storage.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, which must not exist yet."""
+    storage, location = _locate(spark, path)
+    with closing(storage.create(location, False)) as stream:
+        stream.write(content)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     storage, location = _locate(spark, path)
