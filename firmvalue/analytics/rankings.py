@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from firmvalue.functions.aggregates import latest, precise_sum
 from firmvalue.operators.labels import year_bounds
-from firmvalue.operators.ranking import number_rows, quantile_class, rank_from_both_ends
+from firmvalue.operators.ranking import number_rows, place_ties, quantile_class, rank_from_both_ends
 from firmvalue.parallel import spread
-from firmvalue.sources.workspace import broadcast_if_small
 
 
 def rolling_period_leaders(company_years: DataFrame, spans: Sequence[int] = (5, 10, 20), depth: int = 10) -> DataFrame:
@@ -30,8 +29,7 @@ def rolling_period_leaders(company_years: DataFrame, spans: Sequence[int] = (5,
         .groupBy(*period, "gvkey")
         .agg(precise_sum("xval").alias("xval"), F.expr("count(*) AS n_years"))
     )
-    ranked = rank_from_both_ends(totals, period, depth, max_groups=len(spans) * (last - first + 1))
-    leaders = ranked.where("top_place IS NOT NULL OR bottom_place IS NOT NULL")
+    leaders = rank_from_both_ends(totals, period, depth)
     end = ("IF(top_place IS NULL, 'Bottom', 'Top') AS tb", "coalesce(top_place, bottom_place) AS place")
     return leaders.selectExpr(*period, "gvkey", *end, "xval", "n_years")
 
@@ -83,10 +81,8 @@ def performance_persistence(company_years: DataFrame, period_years: int = 5) ->
 def _mid_ranks(companies: DataFrame) -> DataFrame:
     """Each company's rank in its sector ``by_value`` and ``by_return``; ties share the mean of their places."""
     scores = companies.unpivot(["gvkey", "sector"], ["xval", "ler"], "measure", "score")
-    placed = number_rows(scores, by=["sector", "measure"], order=[F.desc("score"), "gvkey"])
-    placed = placed.withColumn("tie", F.struct("sector", "measure", "score"))
-    ties = placed.groupBy("tie").agg(F.expr("(min(place) + max(place)) / 2 AS rank"))
-    ranked = placed.join(broadcast_if_small(ties), "tie")
+    placed = place_ties(scores, by=["sector", "measure"], value="score", name="gvkey")
+    ranked = placed.withColumn("rank", F.expr("(first_place + last_place) / 2"))
     return ranked.groupBy("sector", "gvkey").agg(
         F.expr("max(rank) FILTER (WHERE measure = 'xval') AS by_value"),
         F.expr("max(rank) FILTER (WHERE measure = 'ler') AS by_return"),

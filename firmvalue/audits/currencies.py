@@ -27,7 +27,7 @@ def rate_gaps(quotes: DataFrame, fx: DataFrame) -> DataFrame:
         F.expr("CAST(count(*) AS INT) AS n_days"),
     )
     stranded = (
-        quoted.join(broadcast_if_small(uncovered, max_rows=uncovered.count()), RATE_KEY)
+        quoted.join(broadcast_if_small(uncovered), RATE_KEY)
         .groupBy("curcd", "run")
         .agg(F.expr("count(*) AS n_quotes"), F.expr("count(DISTINCT gvkey) AS n_companies"))
     )

@@ -15,11 +15,13 @@ from firmvalue.functions.aggregates import earliest, latest, precise_sum
 from firmvalue.functions.patterns import java_pattern, to_java_pattern
 from firmvalue.functions.text import display_name
 from firmvalue.operators.labels import year_bounds
-from firmvalue.operators.ranking import rank_from_both_ends
+from firmvalue.operators.ranking import number_rows, with_cut_offs
 from firmvalue.parallel import spread
 from firmvalue.sources.workspace import broadcast_if_small, checkpoint
 
 _COMPANY_DETAILS = ("conm", "first_year", "last_year", "country", "sector")
+_SELECTION = ["country_choice", "sector_choice", "year_from", "year_to"]
+_IS_FOUND = "search_text = '' OR name RLIKE pattern"
 _NAME_COLUMN = {COMPANIES: "company_name", COUNTRIES: "country", SECTORS: "sector"}
 HEADINGS = {
     "position": "#",
@@ -82,23 +84,22 @@ def search_names(named: DataFrame, search_text: str) -> DataFrame:
     return named.where(F.col("name").rlike(to_java_pattern(search_text))) if search_text else named
 
 
-def top_and_bottom(named: DataFrame, board_key: str, n_boards: int, greatest_max_rows: int) -> DataFrame:
+def top_and_bottom(named: DataFrame, board_key: str, greatest_max_rows: int) -> DataFrame:
     """Cut each board with more rows than its ``max_rows`` column to half as many from either end, marked in ``tb``.
 
     Ties at the cut all stay, and a row at both ends is 'Top'. A board that needs no cut keeps a null ``tb``.
     """
-    half = F.expr("max_rows DIV 2")
-    end = F.when(F.col("top_place") <= half, "Top").when(F.col("bottom_place") <= half, "Bottom")
-    crowded = F.expr("counted > max_rows")
-    ranked = rank_from_both_ends(named, [board_key], depth=greatest_max_rows + 1, max_groups=n_boards)
-    kept = ranked.where(~crowded | end.isNotNull())
+    measured = with_cut_offs(named.withColumn("depth", F.expr("max_rows DIV 2")), [board_key], greatest_max_rows // 2)
+    end = F.expr("CASE WHEN xval >= top_cut THEN 'Top' WHEN xval <= bottom_cut THEN 'Bottom' END")
+    crowded = F.expr("group_size > max_rows")
+    kept = measured.where(~crowded | end.isNotNull())
     return kept.select(*named.columns, F.when(crowded, end).alias("tb")).drop("max_rows")
 
 
 def _boards(labelled: DataFrame, query: BoardQuery, views: Sequence[str], details: Sequence[str]) -> DataFrame:
     totals = selected_totals(labelled, query).withColumn("board", F.explode(F.lit(list(views))))
     named = search_names(totals_by_name(totals, ["board"]), query.search).select("board", "name", "xval", *details)
-    return top_and_bottom(named.withColumn("max_rows", F.lit(query.max_rows)), "board", len(views), query.max_rows)
+    return top_and_bottom(named.withColumn("max_rows", F.lit(query.max_rows)), "board", query.max_rows)
 
 
 def leaderboard(labelled: DataFrame, query: BoardQuery) -> DataFrame:
@@ -112,40 +113,50 @@ def all_leaderboards(labelled: DataFrame, query: BoardQuery) -> DataFrame:
     return _boards(labelled, query, VIEWS, ["nco"])
 
 
+def _selection_totals(labelled: DataFrame, selections: DataFrame) -> DataFrame:
+    """The :func:`period_totals` of each ``selection`` of period, country and sector.
+
+    Each company-year is offered under its own labels and under 'All', which turns "equal or not asked" into an
+    equi-join. Shuffled by company first, the rows need no second shuffle after that join has multiplied them.
+    """
+    offered = spread(labelled, "gvkey")
+    for facet in ("country", "sector"):
+        offered = offered.withColumn(f"{facet}_choice", F.explode(F.array_distinct(F.array(facet, F.lit(ALL)))))
+    selected = offered.join(selections, ["country_choice", "sector_choice"]).where("year BETWEEN year_from AND year_to")
+    return period_totals(selected, ["selection", "views"])
+
+
 def answer_requests(labelled: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer a table of saved queries in one pass: ``request_id, name, xval, nco, tb``.
 
-    Each company-year is offered under its own labels and under 'All', which turns "equal or not asked" into an
-    equi-join. A request with an invalid search text or an unknown board gets no rows and disturbs no other.
+    Requests that differ only in their board, search or size share their totals. A request with an invalid search text
+    or an unknown board gets no rows and disturbs no other.
     """
     valid = checkpoint(
         requests.where(F.col("board").isin(*VIEWS))
         .withColumn("pattern", java_pattern("search_text"))
         .withColumnsRenamed({"country": "country_choice", "sector": "sector_choice"})
     ).where("pattern IS NOT NULL")
-    n_requests, greatest_max_rows = valid.selectExpr("count(*)", "greatest(max(max_rows), 0)").first()
-
-    # Shuffled by company first, the rows need no second shuffle after the join has multiplied them.
-    offered = spread(labelled, "gvkey")
-    for facet in ("country", "sector"):
-        offered = offered.withColumn(f"{facet}_choice", F.explode(F.array_distinct(F.array(facet, F.lit(ALL)))))
-    selected = offered.join(broadcast_if_small(valid, n_requests), ["country_choice", "sector_choice"])
-
-    settings = ["request_id", "board", "max_rows", "search_text", "pattern"]
-    totals = period_totals(selected.where("year BETWEEN year_from AND year_to"), settings)
-    named = totals_by_name(totals, settings).where("search_text = '' OR name RLIKE pattern")
-    answers = named.select("request_id", "max_rows", "name", "xval", "nco")
-    return top_and_bottom(answers, "request_id", n_requests, greatest_max_rows)
+    (greatest_max_rows,) = valid.selectExpr("greatest(max(max_rows), 0)").first()
+    # A selection goes by the id of its first request, and has a bit for each board that is asked of it.
+    view_bit = F.coalesce(*(F.when(F.col("board") == view, 2**bit) for bit, view in enumerate(VIEWS)))
+    selections = broadcast_if_small(
+        valid.groupBy(_SELECTION).agg(F.min("request_id").alias("selection"), F.bit_or(view_bit).alias("views"))
+    )
+    totals = _selection_totals(labelled, selections).withColumn("board", F.explode(F.lit(list(VIEWS))))
+    named = totals_by_name(totals.where(view_bit.bitwiseAND(F.col("views")) > 0), ["selection", "board"])
+    asked = broadcast_if_small(valid.join(selections, _SELECTION).drop(*_SELECTION))
+    found = named.join(asked, ["selection", "board"]).where(_IS_FOUND)
+    answers = found.select("request_id", "max_rows", "name", "xval", "nco")
+    return top_and_bottom(answers, "request_id", greatest_max_rows)
 
 
 def report_table(board: DataFrame, view: str) -> DataFrame:
-    """A leaderboard ready to show, best first. Values are rounded only after they have been ordered.
-
-    The window sees just the rows of the board.
-    """
+    """A leaderboard ready to show, best first. Values are rounded only after they have been ordered."""
     details = ["country", "sector", "first_year AS from_year", "last_year AS to_year"]
-    return board.selectExpr(
-        "row_number() OVER (ORDER BY xval DESC NULLS LAST, name NULLS LAST) AS position",
+    numbered = number_rows(board, by=[], order=[F.desc_nulls_last("xval"), F.asc_nulls_last("name")])
+    return numbered.selectExpr(
+        "int(place) AS position",
         f"name AS {_NAME_COLUMN[view]}",
         "bround(xval, 1) AS value_billions",
         *(details if view == COMPANIES else ["nco AS n_companies"]),
@@ -154,5 +165,5 @@ def report_table(board: DataFrame, view: str) -> DataFrame:
 
 def chart_series(board: DataFrame) -> DataFrame:
     """A leaderboard as the bars of a chart: the 'Top' panel before 'Bottom', each with its ``bar`` 1 lowest."""
-    bar = "row_number() OVER (PARTITION BY tb ORDER BY xval NULLS LAST, name NULLS LAST) AS bar"
-    return board.selectExpr("tb AS panel", bar, "name", "xval").orderBy(F.desc("panel"), "bar")
+    numbered = number_rows(board, by=["tb"], order=[F.asc_nulls_last("xval"), F.asc_nulls_last("name")])
+    return numbered.selectExpr("tb AS panel", "int(place) AS bar", "name", "xval").orderBy(F.desc("panel"), "bar")

@@ -11,7 +11,6 @@ from firmvalue.functions.numbers import nan_to_null
 from firmvalue.functions.periods import is_within
 from firmvalue.functions.text import equals_exactly, tidy_text
 from firmvalue.schemas import Feed
-from firmvalue.sources.workspace import broadcast_if_small
 
 
 def tidy(rows: DataFrame) -> DataFrame:
@@ -51,9 +50,9 @@ def extract_fx(rates: DataFrame) -> DataFrame:
 def attach_company(quotes: DataFrame, companies: DataFrame, how: str = "inner") -> DataFrame:
     """Add the company's current details to each quote; by default quotes of unknown companies are dropped.
 
-    The master grows with the feed. Once it is too large to broadcast, Spark splits a dominant company in the shuffle.
+    The master grows with the feed, so Spark chooses the join by its size, and splits a dominant company if it shuffles.
     """
-    return quotes.join(broadcast_if_small(companies, max_rows=companies.count()), "gvkey", how)
+    return quotes.join(companies, "gvkey", how)
 
 
 def subset_company_years(

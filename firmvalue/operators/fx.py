@@ -65,7 +65,7 @@ def attach_cross_rates(quotes: DataFrame, fx: DataFrame) -> DataFrame:
 
 def attach_rate_range(quotes: DataFrame, fx: DataFrame, how: str = "inner") -> DataFrame:
     """Add the :func:`usd_rate_ranges` of each quote's currency and exact date."""
-    return quotes.join(broadcast_if_small(usd_rate_ranges(fx), max_rows=fx.count()), RATE_KEY, how)
+    return quotes.join(broadcast_if_small(usd_rate_ranges(fx)), RATE_KEY, how)
 
 
 def attach_daily_rate(quotes: DataFrame, fx: DataFrame) -> DataFrame:
@@ -87,8 +87,7 @@ def price_at_recent_rate(daily_quotes: DataFrame, fx: DataFrame, max_age_days: i
 
     The as-of logic runs on the rates alone, so the quotes meet a plain equi-join and are never sorted by currency.
     """
-    rates = carry_rates_forward(daily_usd_rates(fx), max_age_days)
-    rates = broadcast_if_small(rates, max_rows=fx.count() * (max_age_days + 1))
+    rates = broadcast_if_small(carry_rates_forward(daily_usd_rates(fx), max_age_days))
     priced = daily_quotes.join(rates, F.expr("curcdd = curcd AND datadate = day"), "left")
     price = (nan_to_null("prccd") / F.col("usdconv")).alias("prc")
     return priced.select("gvkey", "iid", "datadate", "curcdd", "rate_date", "usdconv", price)

@@ -21,7 +21,7 @@ RETIRED_GROUPS = {2540: "Media & Entertainment", 4040: "Real Estate"}
 
 def _one_label_per_code(lookup: DataFrame, code: str, label: str) -> DataFrame:
     """Each code's greatest label. Hand-kept lookups repeat codes, and joining those would count value twice."""
-    return broadcast_if_small(lookup.groupBy(code).agg(F.max(label).alias(label)), max_rows=lookup.count())
+    return broadcast_if_small(lookup.groupBy(code).agg(F.max(label).alias(label)))
 
 
 def label_company_years(

@@ -56,39 +56,61 @@ def quantile_class(classes: int) -> Column:
     return F.expr(f"CAST(1 + {classes:d} * (place - 1) DIV group_size AS INT)")
 
 
-def _most_extreme(sided: DataFrame, group: list[str], depth: int) -> DataFrame:
-    """Each group's ``depth`` outermost rows, thinned out before they meet."""
+def place_ties(rows: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add the ``first_place`` and ``last_place`` that rows of the same ``value`` take in their group, largest first.
+
+    The first is the usual rank. The column ``name`` must tell the rows of a group apart.
+    """
+    placed = number_rows(rows, by, order=[F.desc(value), name]).withColumn("tie", F.struct(*by, value))
+    ties = placed.groupBy("tie").agg(F.expr("min(place) AS first_place"), F.expr("max(place) AS last_place"))
+    return placed.join(broadcast_if_small(ties.where("first_place < last_place")), "tie", "left").selectExpr(
+        *rows.columns, "coalesce(first_place, place) AS first_place", "coalesce(last_place, place) AS last_place"
+    )
+
+
+def _outermost(totals: DataFrame, by: Sequence[str], greatest_depth: int) -> DataFrame:
+    """The values within each group's ``depth`` of its top (``side`` 1) or bottom (-1), and their ``place`` from there.
+
+    For a shallow group each task passes on only its few most extreme values; a deep one is numbered in slices. So
+    neither a vast tie nor a vast depth gathers in one task, and a deep group costs the others nothing.
+    """
+    sided = totals.where("xval IS NOT NULL").selectExpr(*by, "depth", "xval", "explode(array(1, -1)) AS side")
+    end, inwards, thinned = [*by, "side"], F.expr("side * xval").desc(), min(greatest_depth, _DEPTH_THINNED_BY_SPARK)
+    place = F.row_number().over(Window.partitionBy(end).orderBy(inwards))
+    placed = sided.where(F.col("depth") <= thinned).withColumn("place", place).where(F.col("place") <= thinned)
+    if greatest_depth > thinned:
+        # Equal values are interchangeable, so the task that they come from may order them.
+        deep = sided.where(F.col("depth") > thinned).withColumn("origin", F.spark_partition_id())
+        placed = placed.union(number_rows(deep, end, [inwards, "origin"]).select(placed.columns))
+    return placed.where("place <= depth")
 
-    def outermost(rows: DataFrame, *within: str) -> DataFrame:
-        inwards = Window.partitionBy(*within).orderBy(F.expr("side * xval").desc_nulls_last())
-        return rows.withColumn("distance", F.row_number().over(inwards)).where(F.col("distance") <= depth)
 
-    if depth > _DEPTH_THINNED_BY_SPARK:
-        sided = outermost(sided.withColumn("part", F.spark_partition_id()), *group, "part")
-    return outermost(sided, *group)
+def _at_either_end(top: str, bottom: str, suffix: str) -> list[Column]:
+    return [
+        F.expr(f"{top} FILTER (WHERE side = 1) AS top_{suffix}"),
+        F.expr(f"{bottom} FILTER (WHERE side = -1) AS bottom_{suffix}"),
+    ]
 
 
-def rank_from_both_ends(totals: DataFrame, by: Sequence[str], depth: int, max_groups: int) -> DataFrame:
-    """Add ``top_place`` and ``bottom_place``, the rank by ``xval`` from either end of the group, null past ``depth``.
+def with_cut_offs(totals: DataFrame, by: Sequence[str], greatest_depth: int) -> DataFrame:
+    """Add the ``group_size``, and the values of ``xval`` that lie ``depth`` rows from the group's top and bottom.
 
-    Ties share the best rank and a null has none. ``counted`` is the group's size, counted up to ``depth``. Each task
-    passes on only its ``depth`` most extreme values, and rows find their rank in those short lists, so not even a vast
-    tie gathers in one task. ``max_groups`` bounds the number of lists and so decides whether they are broadcast. The
-    totals are checkpointed because both passes must see the very same sums.
+    ``depth`` is a column, the same within a group and at most ``greatest_depth``. A row ranks within that depth, ties
+    included, if it reaches ``top_cut`` or ``bottom_cut``. The totals are stored, as all passes must see the same sums.
     """
     totals = checkpoint(totals)
-    ends = (
-        _most_extreme(totals.selectExpr(*by, "xval", "explode(array(1, -1)) AS side"), [*by, "side"], depth)
-        .groupBy(*by)
-        .agg(
-            F.expr("sort_array(collect_list(IF(side = 1, xval, NULL)), false) AS best"),
-            F.expr("sort_array(collect_list(IF(side = -1, xval, NULL))) AS worst"),
-            F.expr("count_if(side = 1) AS counted"),
-        )
-    )
-    return totals.join(broadcast_if_small(ends, max_groups, values_per_row=2 * depth), list(by)).selectExpr(
-        *totals.columns,
-        "IF(xval >= try_element_at(best, -1), array_position(best, xval), NULL) AS top_place",
-        "IF(xval <= try_element_at(worst, -1), array_position(worst, xval), NULL) AS bottom_place",
-        "counted",
-    )
+    sizes = totals.groupBy(*by).agg(F.expr("count(*) AS group_size"))
+    facts = _outermost(totals, by, greatest_depth).unionByName(sizes, allowMissingColumns=True).groupBy(*by)
+    cuts = facts.agg(F.expr("max(group_size) AS group_size"), *_at_either_end("min(xval)", "max(xval)", "cut"))
+    return totals.join(broadcast_if_small(cuts), list(by))
+
+
+def rank_from_both_ends(totals: DataFrame, by: Sequence[str], depth: int) -> DataFrame:
+    """The rows whose rank by ``xval`` from either end of their group is within ``depth``. Ties share the best rank.
+
+    The ranks are ``top_place`` and ``bottom_place``, each null past ``depth``.
+    """
+    totals = checkpoint(totals)
+    values = _outermost(totals.withColumn("depth", F.lit(depth)), by, depth).groupBy(*by, "xval")
+    places = values.agg(*_at_either_end("min(bigint(place))", "min(bigint(place))", "place"))
+    return totals.join(broadcast_if_small(places), [*by, "xval"]).select(*totals.columns, "top_place", "bottom_place")

@@ -20,7 +20,7 @@ def _join_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     # Spark will not split a skewed key if a later grouping could reuse the join's partitioning. Joining on a struct of
     # the key rules that out, so the grouping gets a shuffle of its own and combines its rows before it.
     key = F.struct(*keys.columns)
-    listed = broadcast_if_small(keys.select(key.alias("listed")).distinct(), values_per_row=len(keys.columns))
+    listed = broadcast_if_small(keys.select(key.alias("listed")).distinct())
     return rows.join(listed, key == F.col("listed"), how)
 
 

@@ -60,7 +60,7 @@ def _layouts(lines: DataFrame) -> DataFrame:
 
     headers = lines.where("line_no = 1").select("file_id", _column_names(F.col("line")).alias("names"))
     layouts = headers.selectExpr("file_id", "array_size(names) AS width", *map(positions, schemas.FEEDS))
-    return broadcast_if_small(layouts, values_per_row=2 * len(QUOTE_COLUMNS))
+    return broadcast_if_small(layouts)
 
 
 def parse_download_lines(lines: DataFrame) -> DataFrame:

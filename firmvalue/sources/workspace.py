@@ -5,16 +5,15 @@ from __future__ import annotations
 import re
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from firmvalue.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-# Enough for a quarter of a century of daily rates for every currency in the world.
-MAX_BROADCAST_BYTES = 300 * 2**20
-# What a row, and each number or short text in it, takes in a broadcast hash table.
-_BYTES_PER_ROW, _BYTES_PER_VALUE = 64, 20
+# What Spark's row format spends on each field, beside any content of variable length.
+_FIELD_BYTES = 8
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -54,14 +53,29 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def broadcast_if_small(side: DataFrame, max_rows: int | None = None, values_per_row: int | None = None) -> DataFrame:
-    """Mark a join side for broadcast if it is proven small, by the known bound ``max_rows`` or else by counting it.
-
-    It is stored to be counted. So if it turns out large, it is a plain input of the shuffle join, which lets Spark
-    split a skewed key of the other side. ``values_per_row`` is for rows with arrays; it defaults to the columns.
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """What a value takes in a row."""
+    if isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum(_bytes_of(value[field.name], field.dataType) for field in kind) + _FIELD_BYTES
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, F.lit(0).cast("long"), lambda size, item: size + _bytes_of(item, kind.elementType))
+    elif isinstance(kind, MapType):
+        keys, values = ArrayType(kind.keyType), ArrayType(kind.valueType)
+        content = _bytes_of(F.map_keys(value), keys) + _bytes_of(F.map_values(value), values)
+    else:
+        content = F.lit(0)
+    return F.zeroifnull(content).cast("long") + _FIELD_BYTES
+
+
+def broadcast_if_small(side: DataFrame) -> DataFrame:
+    """Store a computed join side, and mark it for broadcast if its real bytes are within the session's threshold.
+
+    That is ``spark.sql.autoBroadcastJoinThreshold``. Spark can only guess the size of a computed table, so it is
+    measured while it is stored. If it turns out large, it is a plain input of a shuffle join, which lets Spark split a
+    skewed key of the other side.
     """
-    row_limit = MAX_BROADCAST_BYTES / (_BYTES_PER_ROW + _BYTES_PER_VALUE * (values_per_row or len(side.columns)))
-    if max_rows is not None and max_rows <= row_limit:
-        return F.broadcast(side)
-    stored = checkpoint(side)
-    return F.broadcast(stored) if stored.count() <= row_limit else stored
+    size, threshold = Observation(), side.sparkSession._jconf.autoBroadcastJoinThreshold()
+    stored = checkpoint(side.observe(size, F.zeroifnull(F.sum(_bytes_of(F.struct("*"), side.schema))).alias("bytes")))
+    return F.broadcast(stored) if size.get["bytes"] <= threshold else stored.hint("merge")

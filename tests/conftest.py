@@ -34,6 +34,8 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the samples sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -76,7 +78,13 @@ def configure(spark):
 
 
 @pytest.fixture
-def at_scale(configure, monkeypatch):
+def at_scale(configure):
     """Plan as for huge inputs: nothing is small enough to broadcast, and partitions are not merged."""
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    monkeypatch.setattr("firmvalue.sources.workspace.MAX_BROADCAST_BYTES", -1)
+
+
+@pytest.fixture
+def small_skew_counts(at_scale, configure):
+    """Let Spark take a few kilobytes for a skewed partition."""
+    sizes = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
+    configure({f"spark.sql.adaptive.{size}": "10k" for size in sizes})

@@ -6,6 +6,7 @@ import pytest
 
 from firmvalue import BoardQuery, labelled_years, leaderboard, schemas
 from firmvalue.operators import boards, labels
+from tests.plans import physical_plan, recorded_plans
 from tests.tables import Tables, frame, tuples
 
 TABLES = {
@@ -138,6 +139,23 @@ def test_bad_requests_get_no_rows_and_disturb_no_other(spark, labelled):
     ]
 
 
+def test_equal_selections_are_totalled_once_and_no_board_is_gathered_in_a_list(spark, labelled, monkeypatch):
+    requests = [(n, 2017, 2019, "All", "All", "Companies", size, "") for n, size in enumerate([2, 4, 2**31 - 1])]
+    totalled, sound = [], boards.period_totals
+    monkeypatch.setattr(boards, "period_totals", lambda *given: totalled.append(sound(*given)) or totalled[-1])
+    with recorded_plans() as plans:
+        answers = boards.answer_requests(labelled, frame(spark, schemas.BOARD_REQUESTS, requests))
+    assert tuples(answers.groupBy("request_id").count()) == [(0, 3), (1, 4), (2, 6)]
+    assert [totals.count() for totals in totalled] == [7] and not any("collect_" in plan for plan in plans)
+
+
+def test_a_vast_tie_is_numbered_by_many_tasks(spark, at_scale):
+    board = leaderboard(named_values(spark, [(f"{n:04}", 1.0) for n in range(600)]), BoardQuery())
+    for shown in (boards.report_table(board, "Companies"), boards.chart_series(board).drop("panel")):
+        assert [row[:2] for row in shown.collect()] == [(n + 1, f"{n:04}") for n in range(600)]
+        assert "Window" not in physical_plan(shown)
+
+
 def test_a_report_is_ordered_before_it_is_rounded(spark):
     board = leaderboard(named_values(spark, [("A", 1.01), ("B", 1.04)]), BoardQuery())
     report = boards.report_table(board, "Companies")

@@ -17,6 +17,7 @@ from firmvalue.functions.numbers import industry_group, to_significant_digits
 from firmvalue.functions.patterns import to_java_pattern
 from firmvalue.functions.periods import month_after
 from firmvalue.functions.text import parse_date, parse_finite_number, tidy_text
+from firmvalue.operators import ranking
 from firmvalue.operators.ranking import number_rows, rank_from_both_ends
 from tests.compare import assert_same_rows
 from tests.tables import frame
@@ -143,6 +144,24 @@ def test_ranks_from_both_ends_equal_windows(lopsided, at_scale, depth):
         "*",
         f"IF({places[0]} <= {depth}, {places[0]}, NULL) AS top_place",
         f"IF({places[1]} <= {depth}, {places[1]}, NULL) AS bottom_place",
-        f"least(count(*) OVER (PARTITION BY kind), {depth}) AS counted",
     )
-    assert_same_rows(rank_from_both_ends(rows, ["kind"], depth, max_groups=2), windowed)
+    leaders = windowed.dropna(how="all", subset=["top_place", "bottom_place"])
+    assert_same_rows(rank_from_both_ends(rows, ["kind"], depth), leaders)
+
+
+@pytest.mark.parametrize("giant_depth", [30, 450, 2**30])
+def test_each_group_is_cut_at_its_own_depth(lopsided, at_scale, monkeypatch, giant_depth):
+    monkeypatch.setattr(ranking, "_DEPTH_THINNED_BY_SPARK", 100)
+    rows = lopsided.dropna().withColumn("depth", F.expr(f"IF(kind = 'giant', {giant_depth}, 3)"))
+    wanted = set()
+    for kind, group in rows.toPandas().groupby("kind"):
+        values, depth = sorted(group["xval"]), min(group["depth"].max(), len(group))
+        wanted.add((kind, len(values), values[-depth], values[depth - 1]))
+    cut = ranking.with_cut_offs(rows, ["kind"], giant_depth)
+    assert set(cut.select("kind", "group_size", "top_cut", "bottom_cut").collect()) == wanted
+
+
+def test_the_places_of_ties_equal_windows(lopsided, at_scale):
+    over = "OVER (PARTITION BY kind ORDER BY xval DESC)"
+    windowed = lopsided.selectExpr("*", f"bigint(rank() {over}) AS first_place", f"count(*) {over} AS last_place")
+    assert_same_rows(ranking.place_ties(lopsided, ["kind"], "xval", "id"), windowed)
