@@ -17,7 +17,8 @@ from firmvalue.parallel import ship_with_tasks
 ship_with_tasks(__name__)
 
 _IGNORE_CASE_IN_ANY_SCRIPT = "(?isU)"
-_MAX_REPEAT = 255
+# The greatest count that Java compiles.
+_MAX_REPEAT = 2**31 - 1
 _CLASSES = {
     "alnum": r"\p{Alnum}", "alpha": r"\p{Alpha}", "blank": r"\p{Blank}", "cntrl": r"\p{Cntrl}",
     "digit": "0-9", "graph": r"\p{Graph}", "lower": r"\p{Lower}", "print": r"\p{Print}",
@@ -27,48 +28,76 @@ _SYMBOLS = {
     ".": ".", "^": "^", "$": r"\z", r"\<": r"\b(?=\w)", r"\>": r"\b(?<=\w)",
     **{"\\" + letter: "\\" + letter for letter in "bBdDsSwW"},
 }
-_BRACKETS = r"\[(?P<negated>\^?+)(?P<members>\]?+(?:\[:\w*:\]|[^\]])*+)\]"
+_CLASS = r"\[:\w*:\]"
+# A collating symbol [.x.] or an equivalence class [=x=]. With no locale in force, either stands for the one character.
+_ELEMENT = r"\[\..+?\.\]|\[=.+?=\]"
+_BRACKETS = rf"\[(?P<negated>\^?+)(?P<members>\]?+(?:{_CLASS}|{_ELEMENT}|[^\]])*+)\]"
 _REPEAT = r"(?P<repeat>[*+?]|\{[0-9]+(?:,[0-9]*)?\})\??"
-_TOKEN = re.compile(rf"{_BRACKETS}|{_REPEAT}|\\.|.", re.DOTALL)
-_MEMBER = re.compile(r"\[:(?P<name>\w*):\]|(?P<low>.)(?:-(?P<high>.))?", re.DOTALL)
+_TOKEN = re.compile(rf"{_BRACKETS}|{_REPEAT}|\\(?P<group>[1-9])|\\.|.", re.DOTALL)
+_MEMBER = re.compile(rf"{_CLASS}|(?P<low>{_ELEMENT}|\[[.=:]|.)(?:-(?P<high>{_ELEMENT}|.))?", re.DOTALL)
 
 
 def _literal(character: str) -> str:
     return character if character.isalnum() else rf"\x{{{ord(character):x}}}"
 
 
+def _character(element: str) -> str:
+    character = element if len(element) == 1 else element[2:-2]
+    if len(character) != 1:
+        raise ValueError(f"{element} does not name a single character")
+    return character
+
+
 def _member(member: re.Match) -> str:
     if member["low"] is None:
-        if member["name"] not in _CLASSES:
+        if member[0][2:-2] not in _CLASSES:
             raise ValueError(f"unknown character class {member[0]}")
-        return _CLASSES[member["name"]]
-    if member["high"] and member["high"] < member["low"]:
+        return _CLASSES[member[0][2:-2]]
+    ends = [_character(end) for end in member.group("low", "high") if end]
+    if ends != sorted(ends):
         raise ValueError(f"the range {member[0]} runs backwards")
-    return "-".join(_literal(end) for end in member.group("low", "high") if end)
+    return "-".join(map(_literal, ends))
 
 
-def _repeated(atoms: list[str], repeat: str) -> str:
+def _repeated(atoms: list[str], repeat: str, refers_back: bool) -> str:
     bounds = [int(bound) for bound in re.findall(r"\d+", repeat)]
     if not atoms or atoms[-1] == "|":
         raise ValueError(f"{repeat} has nothing to repeat")
     if bounds != sorted(bounds) or any(bound > _MAX_REPEAT for bound in bounds):
         raise ValueError(f"{repeat} is not a valid count")
-    return f"(?:{atoms[-1]}){repeat}"
+    # Java's fast loop forgets to reset inner groups as it backtracks. An alternative that never matches rules it out.
+    return f"(?:{atoms[-1]}{'|(?!)' if refers_back and '(' in atoms[-1] else ''}){repeat}"
+
+
+def _back_reference(number: int, is_closed: list[bool]) -> str:
+    if number > len(is_closed) or not is_closed[number - 1]:
+        raise ValueError(rf"\{number} refers to no finished group")
+    # The exact text is tried first, because Java 17 misreads characters beyond U+FFFF when it ignores their case.
+    return rf"(?>(?-i:\{number})|\{number})"
 
 
 def to_java_pattern(search_text: str) -> str:
-    """The case-insensitive Java pattern that means the same as a POSIX one. Raises ValueError if that is invalid."""
+    r"""The case-insensitive Java pattern that means the same as a POSIX one. Raises ValueError if that is invalid.
+
+    ``\1`` to ``\9`` match what a group that has been closed matched.
+    """
     groups: list[list[str]] = [[]]
+    is_closed: list[bool] = []
+    refers_back = any(token["group"] for token in _TOKEN.finditer(search_text))
     for token in _TOKEN.finditer(search_text):
         text = token[0]
         if token["members"]:
             groups[-1].append(f"[{token['negated']}{''.join(map(_member, _MEMBER.finditer(token['members'])))}]")
         elif token["repeat"]:
-            groups[-1][-1] = _repeated(groups[-1], token["repeat"])
+            groups[-1][-1] = _repeated(groups[-1], token["repeat"], refers_back)
+        elif token["group"]:
+            groups[-1].append(_back_reference(int(token["group"]), is_closed))
         elif text == "(":
             groups.append([])
+            is_closed.append(False)
         elif text == ")" and len(groups) > 1:
-            groups[-2].append(f"(?:{''.join(groups.pop())})")
+            groups[-2].append(f"({''.join(groups.pop())})")
+            is_closed[max(number for number, closed in enumerate(is_closed) if not closed)] = True
         elif text in ("[", "\\"):
             raise ValueError(f"{search_text!r} has an unfinished {text}")
         else:

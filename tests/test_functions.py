@@ -86,20 +86,32 @@ def test_least_row_puts_nulls_last(spark):
         (r"s\.a", "s.a", "sea"),
         ("inc$", "x inc", "inc\n"),
         ("a)", "(a)", "a"),
+        ("[[=a=]]", "A", "=]"),
+        ("[[.-.]]", "a-b", ".]"),
+        ("[[.].][.a.]-[.c.]]", "b]", "d"),
+        ("^.{1,256}$", "x" * 256, "x" * 257),
+        ("^a{2,2147483647}$", "aaa", "a"),
+        (r"(l)\1", "Lloyds", "l1"),
+        (r"^((.).)* \2", "Bora rum", "Bora brewing"),
+        (r"(a)\10", "aa0", "aa"),
+        (r"^(.).* \1", "😀 😀", "😀 a"),
     ],
 )
 def test_posix_patterns_keep_their_meaning(spark, search_text, matches, misses):
     assert_maps(spark, "string", F.col("value").rlike(to_java_pattern(search_text)), {matches: True, misses: False})
 
 
-@pytest.mark.parametrize("search_text", ["(a", "[a", "[]", "*a", "a|+", "(?i)a", "[z-a]", "[[:no:]]", "a{3,1}", "a\\"])
+@pytest.mark.parametrize(
+    "search_text",
+    [*r"(a [a [] *a a|+ (?i)a [z-a] [[:no:]] a{3,1} a{2147483648} [[.ab.]] [[=a] \1 (a\1) (a)\2".split(), "a\\"],
+)
 def test_invalid_patterns_are_refused(search_text):
     with pytest.raises(ValueError):
         to_java_pattern(search_text)
 
 
 @settings(max_examples=15, deadline=None, database=None)
-@given(st.lists(st.text("ab1é²[]^$-\\(){},|*+?.:&<Q ", max_size=8), min_size=100, max_size=100))
+@given(st.lists(st.text("ab1é²[]^$-\\(){},|*+?.:=&<Q ", max_size=8), min_size=100, max_size=100))
 def test_whatever_is_accepted_compiles_in_spark(spark, search_texts):
     patterns = []
     for search_text in search_texts:
