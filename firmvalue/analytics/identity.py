@@ -62,7 +62,7 @@ def company_identity_groups(company_years: DataFrame, masters: Iterable[DataFram
 
     namesakes = _with_group_minimum(names.where("name != ''"), "name", "gvkey").where("gvkey > least")
     roots = connected_components(namesakes.selectExpr("gvkey AS high", "least AS low"))
-    members = (
+    members = checkpoint(
         names.selectExpr("gvkey", "gvkey AS group_id", "xval")
         .unionByName(roots.selectExpr("high AS gvkey", "low AS group_id", "0D AS xval"))
         .groupBy("gvkey")

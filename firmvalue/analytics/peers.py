@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from firmvalue.functions.aggregates import latest
 from firmvalue.functions.numbers import industry_group
-from firmvalue.parallel import ship_with_tasks
+from firmvalue.parallel import ship_with_tasks, spread
 from firmvalue.sources.workspace import broadcast_if_small, checkpoint
 
 ship_with_tasks(__name__)
@@ -41,10 +41,12 @@ def _series_matrix(companies: pa.Table) -> np.ndarray:
     return matrix
 
 
-def _direct_correlation(one: np.ndarray, other: np.ndarray) -> float:
-    shared = ~np.isnan(one + other)
-    one, other = one[shared], other[shared]
-    return np.corrcoef(one, other)[0, 1] if np.ptp(one) > 0 and np.ptp(other) > 0 else np.nan
+def _direct_correlations(one: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """A series against each of several, centred on just the months that the two share; NaN if either is flat there."""
+    pairs = np.where(np.isnan(one + others), np.nan, np.broadcast_arrays(one, others))
+    varying = (np.nanmin(pairs, axis=2) < np.nanmax(pairs, axis=2)).all(axis=0)
+    x, y = np.nan_to_num(pairs - np.nanmean(pairs, axis=2, keepdims=True))
+    return (x * y).sum(axis=1) / np.where(varying, np.sqrt((x**2).sum(axis=1) * (y**2).sum(axis=1)), np.nan)
 
 
 def _correlations(left: np.ndarray, right: np.ndarray, min_months: int) -> tuple[np.ndarray, np.ndarray]:
@@ -57,9 +59,9 @@ def _correlations(left: np.ndarray, right: np.ndarray, min_months: int) -> tuple
         spread_x, spread_y = squares_x - sum_x**2 / shared, squares_y - sum_y**2 / shared
         correlation = (x @ y.T - sum_x * sum_y / shared) / np.sqrt(spread_x * spread_y)
     enough = shared >= min_months
-    doubtful = (spread_x <= _CANCELLATION * squares_x) | (spread_y <= _CANCELLATION * squares_y)
-    for row, column in np.argwhere(enough & doubtful):
-        correlation[row, column] = _direct_correlation(left[row], right[column])
+    doubtful = enough & ((spread_x <= _CANCELLATION * squares_x) | (spread_y <= _CANCELLATION * squares_y))
+    for row in np.flatnonzero(doubtful.any(axis=1)):
+        correlation[row, doubtful[row]] = _direct_correlations(left[row], right[doubtful[row]])
     return shared, np.where(enough, np.clip(correlation, -1, 1), np.nan)
 
 
@@ -108,12 +110,12 @@ def return_peers(panel: DataFrame, count: int = 3, min_months: int = 24, block_s
         .where((F.size("months") >= min_months) & (F.array_min("returns") < F.array_max("returns")))
     )
     groups = series.groupBy(_GROUP).count().where("count > 1").withColumn("blocks", F.ceil(F.col("count") / block_size))
-    tiles = (
+    tiled = (
         series.join(broadcast_if_small(groups), _GROUP)
         .selectExpr("*", "pmod(xxhash64(gvkey), blocks) AS block", "explode(sequence(0L, blocks - 1)) AS partner")
         .selectExpr("*", "least(block, partner) * blocks + greatest(block, partner) AS tile")
-        .groupBy(*_GROUP, "tile")
     )
+    tiles = spread(tiled, *_GROUP, "tile").groupBy(*_GROUP, "tile")
     candidates = tiles.applyInArrow(lambda tile: _score_tile(tile, count, min_months), from_arrow_schema(_CANDIDATES))
     place = "row_number() OVER (PARTITION BY gvkey ORDER BY score DESC, peer_gvkey) AS place"
     return candidates.selectExpr("gvkey", place, "peer_gvkey", "n_months", "correlation").where(F.col("place") <= count)

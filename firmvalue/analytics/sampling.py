@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from firmvalue.functions.aggregates import latest, precise_sum
 from firmvalue.operators.ranking import number_rows
+from firmvalue.operators.tables import with_keys_in
 from firmvalue.parallel import spread
+from firmvalue.sources.workspace import checkpoint
 
 # P(X <= k) for a Poisson variable of mean 1; greater counts have a chance under 1e-10.
 _POISSON_CDF = tuple(accumulate(math.exp(-1) / math.factorial(count) for count in range(13)))
@@ -32,13 +34,13 @@ def stratified_company_sample(company_years: DataFrame, fraction: float = 0.1, s
     return chosen.select(*companies.columns, (F.col("group_size") / quota).alias("weight"))
 
 
-def _resampled_means(companies: DataFrame, resamples: int, seed: int) -> DataFrame:
+def _resampled_means(companies: DataFrame, resamples: range, seed: int) -> DataFrame:
     """The ``mean`` of each sector and non-empty ``resample``. Resample 0 is the sector itself, every company once."""
     uniform = F.shiftrightunsigned(F.xxhash64("draw", "resample"), 11) / 2.0**53
     poisson = sum((F.col("uniform") >= level).cast("int") for level in _POISSON_CDF)
     totals = (
         spread(companies.withColumn("draw", F.xxhash64(F.lit(seed), "gvkey")), "draw")
-        .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
+        .withColumn("resample", F.explode(F.sequence(F.lit(resamples[0]), F.lit(resamples[-1]))))
         .withColumn("uniform", uniform)
         .withColumn("times", F.when(F.col("resample") == 0, 1).otherwise(poisson))
         .groupBy("sector", "resample")
@@ -53,6 +55,20 @@ def _resampled_means(companies: DataFrame, resamples: int, seed: int) -> DataFra
     return totals.where("nco > 0").withColumn("mean", F.expr("greatest(lowest, least(highest, total / nco))"))
 
 
+def bootstrap_means(companies: DataFrame, resamples: int, seed: int) -> DataFrame:
+    """Each sector's own mean as ``resample`` 0, and those of exactly ``resamples`` draws.
+
+    A small sector's draw can come out empty, so such a sector goes on drawing until it has enough.
+    """
+    draws = range(resamples + 1)
+    means = checkpoint(_resampled_means(companies, draws, seed))
+    while not (short := means.groupBy("sector").count().where(F.col("count") <= resamples).drop("count")).isEmpty():
+        draws = range(draws.stop, draws.stop + resamples)
+        means = checkpoint(means.union(_resampled_means(with_keys_in(companies, short), draws, seed)))
+    earlier = F.expr("row_number() OVER (PARTITION BY sector ORDER BY resample) - 1")
+    return means.withColumn("resample", earlier).where(F.col("resample") <= resamples)
+
+
 def bootstrap_sector_errors(
     labelled: DataFrame, resamples: int = 500, confidence: float = 0.95, seed: int = 0
 ) -> DataFrame:
@@ -62,7 +78,7 @@ def bootstrap_sector_errors(
     summed where the companies lie and only a total per sector and resample is shuffled.
     """
     companies = labelled.groupBy("gvkey").agg(*latest("year", "sector"), precise_sum("xval").alias("xval"))
-    by_sector = _resampled_means(companies, resamples, seed).groupBy("sector")
+    by_sector = bootstrap_means(companies, resamples, seed).groupBy("sector")
     sectors = by_sector.agg(
         F.expr("max(nco) FILTER (WHERE resample = 0) AS nco"),
         F.expr("max(mean) FILTER (WHERE resample = 0) AS mean_xval"),

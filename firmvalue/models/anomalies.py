@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from firmvalue import schemas
 from firmvalue.functions.numbers import nan_to_null
-from firmvalue.operators.cleaning import conform_feed, stack
+from firmvalue.operators.cleaning import conform_feed
+from firmvalue.operators.tables import repeat_rows, stack
 from firmvalue.sources.workspace import materialize
 
 _NUMBERS = ("prcc", "ajex", "trf", "csho")
@@ -34,25 +35,31 @@ _PRIOR_STEPS = 10
 
 
 def _signals(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """The distinct quotes, from one reading of the feeds, with their number of ``copies`` and their two series."""
     columns = [*_HISTORY, "datadate", *(nan_to_null(name).alias(name) for name in _NUMBERS)]
     quotes = stack(conform_feed(feeds[feed.name], feed).select(columns) for feed in schemas.FEEDS)
+    distinct = materialize(quotes.groupBy(quotes.columns).agg(F.expr("count(*) AS copies")))
     finite = "IF(abs({0}) < double('inf'), {0}, NULL) AS {1}"
-    return quotes.selectExpr("*", *(finite.format(formula, name) for name, formula in _SIGNALS.items()))
+    return distinct.selectExpr("*", *(finite.format(formula, name) for name, formula in _SIGNALS.items()))
 
 
 def _neighbourhoods(signals: DataFrame) -> DataFrame:
-    """Per issue and date the values around it and the issue's record of steps. The windows see one row per date."""
+    """Per issue and date the values around it and the issue's record of steps. The windows see one row per date.
+
+    The first quote of a history has no previous one, so it is held against the next two.
+    """
     days = signals.dropna(subset="curcd").dropna(how="all", subset=list(_SIGNALS)).groupBy(*_HISTORY, "datadate")
     days = days.agg(*(F.avg(name).alias(name) for name in _SIGNALS))
     issue = Window.partitionBy(*_HISTORY)
     in_order = issue.orderBy("datadate")
-    around = {"log_days": F.zeroifnull(F.log(F.datediff("datadate", F.lag("datadate").over(in_order))))}
+    neighbour = F.coalesce(F.lag("datadate").over(in_order), F.lead("datadate").over(in_order))
+    around = {"log_days": F.zeroifnull(F.log(F.abs(F.datediff("datadate", neighbour))))}
     record = {}
     for name in _SIGNALS:
         step = F.abs(F.col(name) - F.lag(name).over(in_order))
         around |= {
             f"{name}_earlier": F.lag(name, 2).over(in_order),
-            f"{name}_previous": F.lag(name).over(in_order),
+            f"{name}_previous": F.coalesce(F.lag(name).over(in_order), F.lead(name, 2).over(in_order)),
             f"{name}_next": F.lead(name).over(in_order),
             f"{name}_log_step": F.when(step > _LEAST_STEP, F.log(step)),
         }
@@ -104,7 +111,9 @@ def score_quotes(feeds: Mapping[str, DataFrame], max_steps: float = 15.0) -> Dat
         for shape, other in (("spike", "next"), ("jump", "earlier"))
         for name in _SIGNALS
     }
-    measured = signals.join(context, [*_HISTORY, "datadate"], "left").withColumns(departures)
+    day = [*_HISTORY, "datadate"]
+    needed = (f"{name}_{part}" for name in _SIGNALS for part in ("earlier", "previous", "next", "step"))
+    measured = signals.join(context.select(*day, *needed), day, "left").withColumns(departures)
 
     missing = F.expr(" OR ".join(f"{name} IS NULL" for name in ("curcd", *_NUMBERS)))
     impossible = F.expr(" OR ".join(f"{name} IS NULL" for name in _SIGNALS))
@@ -113,4 +122,5 @@ def score_quotes(feeds: Mapping[str, DataFrame], max_steps: float = 15.0) -> Dat
     for name in departures:
         fault = fault.when(F.col(name) > max_steps, name)
     score = F.when(missing | impossible, 1.0).otherwise(worst / (worst + max_steps))
-    return measured.select("feed", *schemas.QUOTE_KEY, "prcc", "csho", score.alias("score"), fault.alias("fault"))
+    verdict = score.alias("score"), fault.alias("fault")
+    return repeat_rows(measured.select("feed", *schemas.QUOTE_KEY, "prcc", "csho", *verdict, "copies"), "copies")

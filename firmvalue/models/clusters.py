@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmvalue.functions.aggregates import precise_sum
 from firmvalue.sources.workspace import checkpoint
 
 FEATURES = ("mean_ler", "sd_ler", "log_cap")
 
-_MIN_TASKS = 8
-_COMPANIES_PER_TASK = 500_000
 # Later digits depend on the order of summation and must not steer the fit.
 _DECIMALS = 8
+# The fit has converged when no centre moves by more than this many standard deviations.
+_TOLERANCE = 0.01
 
 
 def company_profiles(company_years: DataFrame, min_years: int = 3) -> DataFrame:
@@ -32,21 +32,59 @@ def _standardised(name: str, mean: float, deviation: float) -> Column:
     return F.rint((F.col(name) - mean) / deviation * 10**_DECIMALS) / 10**_DECIMALS
 
 
-def company_clusters(company_years: DataFrame, clusters: int = 6, seed: int = 0) -> DataFrame:
-    """The profiles with their ``cluster``, from k-means on the standardised features.
+def _starting_centres(sample: np.ndarray, clusters: int, seed: int) -> np.ndarray:
+    """Up to ``clusters`` centres for a sample: drawn far apart as in k-means++, then moved until they settle."""
+    chance, centres = np.random.default_rng(seed), sample[:1]
 
-    The starting centres are drawn by position, so the companies are first laid out in a way that depends only on their
-    ids. A rerun then gives the same groups on any cluster.
+    def distances() -> np.ndarray:
+        return np.square(sample[:, None] - centres).sum(axis=2)
+
+    while len(centres) < clusters and (gaps := distances().min(axis=1)).any():
+        centres = np.vstack([centres, chance.choice(sample, p=gaps / gaps.sum())])
+    while True:
+        before, nearest = centres.copy(), distances().argmin(axis=1)
+        for cluster in np.unique(nearest):
+            centres[cluster] = sample[nearest == cluster].mean(axis=0)
+        if np.allclose(centres, before):
+            return centres
+
+
+def _nearest(centres: np.ndarray) -> Column:
+    """The number of the centre that is nearest to a row's ``point``."""
+    # As one array literal the centres can change without Spark compiling the expression again.
+    flat, axes = F.lit(centres.ravel()), range(centres.shape[1])
+    options = (
+        F.struct(sum((F.col("point")[axis] - flat[cluster * len(axes) + axis]) ** 2 for axis in axes), F.lit(cluster))
+        for cluster in range(len(centres))
+    )
+    return F.array_min(F.array(*options))["col2"]
+
+
+def _settled(points: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Move each centre to the mean of all its companies until none moves. Each pass lowers the variance, so it ends."""
+    means = [precise_sum(f"point[{axis}]") / F.count("*") for axis in range(centres.shape[1])]
+    while True:
+        moved = centres.copy()
+        for cluster, *mean in points.groupBy(_nearest(centres)).agg(*means).collect():
+            moved[cluster] = np.round(mean, _DECIMALS)
+        if np.linalg.norm(moved - centres, axis=1).max() <= _TOLERANCE:
+            return moved
+        centres = moved
+
+
+def company_clusters(company_years: DataFrame, clusters: int = 6, seed: int = 0, start_rows: int = 2000) -> DataFrame:
+    """The profiles with their ``cluster``, from k-means on the standardised features, run until it converges.
+
+    The starting centres come from the ``start_rows`` companies whose ids have the least hashes, so the groups do not
+    depend on the order or the partitioning of the rows.
     """
     profiles = checkpoint(company_profiles(company_years))
     spreads = (F.array(*(F.round(moment(name), _DECIMALS) for moment in (F.avg, F.stddev_pop))) for name in FEATURES)
-    size, *moments = profiles.agg(F.count("*"), *spreads).first()
+    moments = profiles.agg(*spreads).first()
     varying = [(name, mean, deviation) for name, (mean, deviation) in zip(FEATURES, moments) if deviation]
     if not varying:
         return profiles.withColumn("cluster", F.lit(0))
-    standardised = F.array(*(_standardised(*feature) for feature in varying))
-    points = profiles.withColumn("features", array_to_vector(standardised))
-    tasks = max(_MIN_TASKS, size // _COMPANIES_PER_TASK)
-    k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster")
-    model = k_means.fit(points.repartition(tasks, "gvkey").sortWithinPartitions("gvkey"))
-    return model.transform(points).drop("features")
+    points = profiles.withColumn("point", F.array(*(_standardised(*feature) for feature in varying)))
+    sample = points.orderBy(F.xxhash64(F.lit(seed), "gvkey"), "gvkey").take(start_rows)
+    centres = _settled(points, _starting_centres(np.array([row.point for row in sample]), clusters, seed))
+    return points.withColumn("cluster", _nearest(centres)).drop("point")

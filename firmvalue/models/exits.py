@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
@@ -9,6 +11,8 @@ from pyspark.sql import functions as F
 
 from firmvalue.sources.workspace import checkpoint
 
+_log = logging.getLogger(__name__)
+
 HORIZON_YEARS = 2
 
 # Small companies and recent losers leave most often. Losses weigh more than gains, so they get slopes of their own.
@@ -35,6 +39,7 @@ def exit_cases(company_years: DataFrame) -> DataFrame:
 def fit_exit_risk(training: DataFrame) -> Column:
     """Fit a logistic regression and return it as an expression on ``features``. Without cases the odds are even."""
     if training.isEmpty():
+        _log.warning("there are no cases to learn from, so every exit risk is 0.5")
         return F.lit(0.5)
     examples = training.withColumns({"label": F.expr("double(exited)"), "features": array_to_vector(F.col("features"))})
     model = LogisticRegression(regParam=1e-3, family="binomial").fit(examples)

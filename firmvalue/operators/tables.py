@@ -8,8 +8,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmvalue.parallel import spread
 from firmvalue.sources.workspace import broadcast_if_small
 
+# The most copies of one row that a task makes at a stretch.
+_COPIES_AT_ONCE = 100_000
+
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, matched by column name."""
@@ -32,3 +36,12 @@ def with_keys_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def without_keys_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that :func:`with_keys_in` leaves out."""
     return _join_keys(rows, keys, "left_anti")
+
+
+def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
+    """Undo a count: each row as often as its column ``copies`` says. Many tasks share the copies of a dominant row."""
+    few = F.col(copies) <= _COPIES_AT_ONCE
+    parts = rows.where(~few).withColumn("made", F.expr(f"explode(sequence(0, {copies} - 1, {_COPIES_AT_ONCE}))"))
+    shared = spread(parts, "made").withColumn(copies, F.expr(f"least({copies} - made, {_COPIES_AT_ONCE})"))
+    bounded = rows.where(few).unionByName(shared.drop("made"))
+    return bounded.withColumn(copies, F.expr(f"explode(sequence(1, {copies}))")).drop(copies)

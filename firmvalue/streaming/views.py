@@ -18,6 +18,7 @@ from firmvalue.operators import cleaning, extract, fx
 from firmvalue.operators.checks import check_unique_key
 from firmvalue.operators.revisions import latest_change
 from firmvalue.operators.selection import ISSUE
+from firmvalue.streaming.copies import drop_copies
 
 
 def distinct_month_ends(daily_quotes: DataFrame, companies: DataFrame, dates: DateRange = DateRange()) -> DataFrame:
@@ -25,14 +26,14 @@ def distinct_month_ends(daily_quotes: DataFrame, companies: DataFrame, dates: Da
     check_unique_key(companies, ["gvkey"], "the company master")
     quotes = extract.extract_quotes(daily_quotes, schemas.GLOBAL, dates)
     quotes = quotes.withColumns({name: nan_to_null(name) for name, kind in quotes.dtypes if kind == "double"})
-    return extract.attach_company(quotes.dropDuplicates(), companies.select(*schemas.COMPANY_MASTER))
+    return extract.attach_company(drop_copies(quotes, quotes.columns), companies.select(*schemas.COMPANY_MASTER))
 
 
 def current_revisions(changes: DataFrame) -> DataFrame:
     """Each revised quote's latest change and its number of distinct changes. A withdrawn quote stays, with op 'D'."""
     values = ("op", "curcdm", "prccm", "ajexm", "trfm", "cshom")
     return (
-        changes.dropDuplicates(["rev_id"])
+        drop_copies(changes.select("rev_id", "revised_at", *schemas.QUOTE_KEY, *values), ["rev_id"])
         .groupBy(*schemas.QUOTE_KEY)
         .agg(latest_change(*values).alias("change"), F.expr("count(*) AS n_changes"))
         .select(*schemas.QUOTE_KEY, *(f"change.{name}" for name in ("rev_id", *values)), "n_changes")

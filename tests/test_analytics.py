@@ -189,6 +189,12 @@ def test_bootstrap_of_sectors_without_spread(spark):
     assert tuples(result) == [(None, 1, 0.1, no_error, 0.1, 0.1), ("Same", 3, 0.1, no_error, 0.1, 0.1)]
 
 
+def test_even_a_sector_of_one_company_gets_all_its_resamples(spark):
+    rows = [("000001", None, 1.0), ("000002", "Pair", 1.0), ("000003", "Pair", 2.0)]
+    means = sampling.bootstrap_means(frame(spark, "gvkey string, sector string, xval double", rows), 500, seed=0)
+    assert tuples(means.where("nco > 0"), "sector", "resample") == [(s, n) for s in (None, "Pair") for n in range(501)]
+
+
 def test_a_sample_has_each_stratum_in_proportion_and_repeats(sample, at_scale):
     years = sample.table("published_years")
     strata = dict(years.groupBy("gvkey").agg(F.expr("max_by(loc, year) AS loc")).groupBy("loc").count().collect())
