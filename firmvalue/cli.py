@@ -22,6 +22,7 @@ from firmvalue.errors import DataError
 from firmvalue.operators import boards
 from firmvalue.operators.checks import check_zero_sum
 from firmvalue.operators.extract import subset_company_years
+from firmvalue.operators.labels import RETIRED_GROUPS
 from firmvalue.plans import publishing, refresh, reports, staging, variants
 from firmvalue.plans.build import Build, build_from_downloads, build_from_staged_files
 from firmvalue.session import create_session
@@ -30,13 +31,12 @@ from firmvalue.sources.catalog import Folder, Source
 from firmvalue.sources.database import Database
 from firmvalue.sources.downloads import read_download_folder
 from firmvalue.sources.stored import store
+from firmvalue.sources.workspace import checkpoint
 from firmvalue.streaming.arrivals import read_arrivals
 from firmvalue.streaming.jobs import STREAM_JOBS
 
 Settings = TypeVar("Settings")
 
-_MAX_PRINTED_ROWS = 1000
-
 
 def _pair(text: str) -> tuple[str, str]:
     name, _, value = text.partition("=")
@@ -66,8 +66,14 @@ def _output_option(parser: ArgumentParser) -> None:
     parser.add_argument("--output", required=True, help="the folder in which the job keeps its tables")
 
 
+def _staged_options(parser: ArgumentParser) -> None:
+    add = parser.add_mutually_exclusive_group(required=True).add_argument
+    add("--staged", help="the output of 'stage', or a folder with na.csv, global.csv and fx.csv")
+    add("--files", nargs=3, metavar=("NA", "GLOBAL", "FX"), help="the paths of the two staged feeds and of the rates")
+
+
 def _format_option(parser: ArgumentParser) -> None:
-    parser.add_argument("--format", choices=files.FORMATS, default=files.CSV, help="of staged and published tables")
+    parser.add_argument("--format", choices=files.FORMATS, default=files.CSV, help="of the tables that are written")
 
 
 def _date_options(parser: ArgumentParser) -> None:
@@ -94,6 +100,7 @@ def _board_options(parser: ArgumentParser) -> None:
     add("--search", help="a POSIX regular expression that names must match, in any case")
     add("--active-in-first-year", action="store_true", help="only companies present in the period's first year")
     add("--active-in-last-year", action="store_true", help="only companies present in its last year")
+    add("--relabel", type=_pair, nargs="*", metavar="GROUP=SECTOR", help="replaces the built-in retired groups")
 
 
 def _settings(kind: type[Settings], given: dict) -> Settings:
@@ -114,6 +121,14 @@ def _board_query(args: Namespace) -> BoardQuery:
     return _settings(BoardQuery, vars(args) | {"years": args.period})
 
 
+def _retired(args: Namespace) -> dict[int, str]:
+    return RETIRED_GROUPS if args.relabel is None else {int(group): sector for group, sector in args.relabel}
+
+
+def _staged(args: Namespace) -> str | dict[str, str]:
+    return args.staged or dict(zip(staging.DATASETS, args.files))
+
+
 def _scenarios(path: str) -> dict[str, BuildConfig]:
     scenarios, known = _json_file(path), {field.name for field in fields(BuildConfig)}
     if unknown := {name for settings in scenarios.values() for name in settings} - known:
@@ -128,7 +143,9 @@ def _source(spark: SparkSession, args: Namespace) -> Source:
 
 
 def _print(rows: DataFrame) -> None:
-    rows.withColumnsRenamed(boards.HEADINGS).show(_MAX_PRINTED_ROWS, truncate=False)
+    """Print every row."""
+    rows = checkpoint(rows)
+    rows.withColumnsRenamed(boards.HEADINGS).show(rows.count(), truncate=False)
 
 
 def stage(spark: SparkSession, args: Namespace) -> None:
@@ -142,7 +159,7 @@ def stage(spark: SparkSession, args: Namespace) -> None:
 
 def build(spark: SparkSession, args: Namespace) -> None:
     """Build, check and publish the company-year table from staged files."""
-    build_from_staged_files(spark, args.staged, args.output, _config(args), args.format)
+    build_from_staged_files(spark, _staged(args), args.output, _config(args), args.format)
 
 
 def build_downloads(spark: SparkSession, args: Namespace) -> None:
@@ -158,16 +175,23 @@ def export(spark: SparkSession, args: Namespace) -> None:
 
 
 def board(spark: SparkSession, args: Namespace) -> None:
-    """Print a leaderboard."""
+    """Print or store a leaderboard."""
     asked = _board_query(args)
-    labelled = reports.labelled_years(_source(spark, args))
-    _print(boards.report_table(boards.leaderboard(labelled, asked), asked.view))
+    labelled = reports.labelled_years(_source(spark, args), retired=_retired(args))
+    table = boards.report_table(boards.leaderboard(labelled, asked), asked.view)
+    if args.output:
+        store(table, f"{args.output}/board", args.format)
+    else:
+        _print(table)
 
 
 def run(spark: SparkSession, args: Namespace) -> None:
-    """Stage, build, publish and print all three leaderboards; after a stop, run it again to continue."""
-    answers = reports.run_from_feeds(_source(spark, args), args.output, _config(args), _board_query(args), args.format)
-    _print(answers.orderBy(["board", "xval"], ascending=[True, False]))
+    """Stage, build, publish, and store and print all three leaderboards; after a stop, run it again to continue."""
+    settings = _config(args), _board_query(args), args.format, _retired(args)
+    answers = reports.run_from_feeds(_source(spark, args), args.output, *settings)
+    stored = store(answers, f"{args.output}/boards", args.format)
+    if not args.no_print:
+        _print(stored.orderBy(["board", "xval"], ascending=[True, False]))
 
 
 def sweep(spark: SparkSession, args: Namespace) -> None:
@@ -241,8 +265,7 @@ def create_parser() -> ArgumentParser:
     add("--datasets", nargs="+", choices=staging.DATASETS, default=staging.DATASETS)
     add("--no-write", action="store_true", help="only print what would be staged")
 
-    add = add_command(build, _output_option, _format_option, _build_options)
-    add("--staged", required=True, help="the output of 'stage', or a folder with na.csv, global.csv and fx.csv")
+    add_command(build, _staged_options, _output_option, _format_option, _build_options)
 
     add = add_command(build_downloads, _output_option, _format_option, _build_options)
     add("--downloads", required=True, help="a folder of quote files in either feed's layout")
@@ -253,10 +276,12 @@ def create_parser() -> ArgumentParser:
     add("--loc", help="a country code")
     add("--industries", type=int, nargs=2, metavar=("FROM", "BELOW"), help="a range of eight-digit industry codes")
 
-    add = add_command(board, _source_options, _board_options)
+    add = add_command(board, _source_options, _format_option, _board_options)
     add("--view", choices=VIEWS)
+    add("--output", help="store the board in this folder instead of printing it")
 
-    add_command(run, _source_options, _output_option, _format_option, _build_options, _board_options)
+    add = add_command(run, _source_options, _output_option, _format_option, _build_options, _board_options)
+    add("--no-print", action="store_true", help="only store the boards")
 
     add = add_command(sweep, _source_options, _output_option)
     add("--scenarios", type=_scenarios, default=variants.STANDARD_SCENARIOS, help="JSON file: name -> build settings")

@@ -13,7 +13,7 @@ from firmvalue.operators.ranking import number_rows
 
 def _period_summary(rows: DataFrame, order: str) -> list[Column]:
     """A period's closing labels, as far as the rows carry them, its summed performance and its outer caps."""
-    labels = [name for name in schemas.COMPANY_LABELS if name in rows.columns]
+    labels = [name for name in (*schemas.COMPANY_LABELS, schemas.LABEL_ID) if name in rows.columns]
     return [
         *latest(order, *labels),
         precise_sum("xval").alias("xval"),

@@ -28,7 +28,7 @@ def one_quote_per_month(
     of equal value go by currency and then by ``labels``; if neither is asked for, they are interchangeable.
     """
     order = [name for name in _PRECEDENCE if name not in unit]
-    if with_currency or labels:
+    if with_currency or set(labels) & set(schemas.COMPANY_LABELS):
         order += _CURRENCY_COLUMNS
     chosen = (
         valued.withColumn("is_global", F.col("feed") != schemas.NORTH_AMERICA.name)

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from firmvalue.config import BuildConfig
 from firmvalue.functions.periods import is_within
 from firmvalue.operators import cleaning, fx, market, returns, rollups, selection
 from firmvalue.operators.checks import check_zero_sum
+from firmvalue.operators.tables import stack
 from firmvalue.plans import publishing
-from firmvalue.plans.staging import Staged, read_staged, staged_datasets
-from firmvalue.schemas import COMPANY_LABELS, FX_DATASET
+from firmvalue.plans.staging import Staged, company_masters, read_staged, staged_datasets
+from firmvalue.schemas import COMPANY_LABELS, FX_DATASET, LABEL_ID
 from firmvalue.sources import downloads, files
 from firmvalue.sources.catalog import Source
 from firmvalue.sources.workspace import checkpoint, materialize
@@ -40,51 +43,78 @@ class Build:
     before any company can be scored. The calendar and the market have a row per month and are broadcast.
 
     Start one with :meth:`from_source`, :meth:`from_staged` or :meth:`from_quotes`, which supply the ``candidates``.
-    ``labels`` are the company details to carry along; a job that needs fewer moves less data.
+    ``labels`` are the company details wanted in the results. With a ``directory`` of them by ``gvkey`` and
+    ``label_id``, the months carry only that number through their shuffles, and the details are joined at the end.
     """
 
-    def __init__(self, candidates: DataFrame, config: BuildConfig = BuildConfig(), labels: Labels = COMPANY_LABELS):
+    def __init__(
+        self,
+        candidates: DataFrame,
+        config: BuildConfig = BuildConfig(),
+        labels: Labels = COMPANY_LABELS,
+        directory: DataFrame | None = None,
+    ):
         self.candidates, self.config, self.labels = candidates, config, labels
+        self.directory = directory.select("gvkey", LABEL_ID, *labels) if labels and directory is not None else None
+        self.carried = labels if self.directory is None else (LABEL_ID,)
 
     @classmethod
     def from_quotes(
-        cls, quotes: DataFrame, rates: DataFrame, config: BuildConfig = BuildConfig(), labels: Labels = COMPANY_LABELS
+        cls,
+        quotes: DataFrame,
+        rates: DataFrame,
+        config: BuildConfig = BuildConfig(),
+        labels: Labels = COMPANY_LABELS,
+        directory: DataFrame | None = None,
     ) -> Self:
-        """Build from conformed quotes and the vendor's rates."""
+        """Build from conformed quotes and the vendor's rates. Labels that ride along break ties between quotes."""
         needed_rates = rates.where(is_within(config.dates))
-        return cls(value_candidates(quotes.where(cleaning.is_usable(config)), needed_rates), config, labels)
+        return cls(value_candidates(quotes.where(cleaning.is_usable(config)), needed_rates), config, labels, directory)
 
     @classmethod
     def from_staged(cls, staged: Staged, config: BuildConfig = BuildConfig(), labels: Labels = COMPANY_LABELS) -> Self:
-        """Build from the staged feeds and rates."""
-        return cls.from_quotes(cleaning.union_feeds(staged), staged[FX_DATASET], config, labels)
+        """Build from the staged feeds and rates. Their labels may differ from row to row, so they go by a hash."""
+        quotes, label_id = cleaning.union_feeds(staged), F.xxhash64("gvkey", *labels, *map(F.isnull, labels))
+        directory = quotes.select("gvkey", *labels).distinct().withColumn(LABEL_ID, label_id)
+        return cls.from_quotes(quotes.withColumn(LABEL_ID, label_id), staged[FX_DATASET], config, labels, directory)
 
     @classmethod
     def from_source(cls, source: Source, config: BuildConfig = BuildConfig(), labels: Labels = COMPANY_LABELS) -> Self:
-        """Build straight from the vendor's tables, without staging files."""
-        return cls.from_staged(staged_datasets(source, config.dates), config, labels)
+        """Build straight from the vendor's tables, without staging files. A company has one set of labels per feed."""
+        masters, label_id = company_masters(source), F.hash("feed")
+        staged = staged_datasets(source, config.dates, masters=masters)
+        directory = stack(master.withColumn("feed", F.lit(feed)) for feed, master in masters.items())
+        quotes, directory = (rows.withColumn(LABEL_ID, label_id) for rows in (cleaning.union_feeds(staged), directory))
+        return cls.from_quotes(quotes, staged[FX_DATASET], config, labels, directory)
+
+    def _labelled(self, rows: DataFrame) -> DataFrame:
+        """Put the labels in the place of ``label_id``."""
+        if LABEL_ID not in rows.columns:
+            return rows
+        columns = (label for name in rows.columns for label in (self.labels if name == LABEL_ID else [name]))
+        return rows.join(self.directory, ["gvkey", LABEL_ID], "left").select(*columns)
 
     @cached_property
     def chosen_quotes(self) -> DataFrame:
         """One quote per company and month, before the size screen."""
-        return selection.one_quote_per_month(self.candidates, labels=self.labels)
+        return selection.one_quote_per_month(self.candidates, labels=self.carried)
 
     @cached_property
     def company_months(self) -> DataFrame:
         """The chosen quotes, with their currency and rate, of the companies that pass the size screen."""
-        chosen = selection.one_quote_per_month(self.candidates, labels=self.labels, with_currency=True)
-        return selection.size_screen(chosen, self.config.size_floor)
+        chosen = selection.one_quote_per_month(self.candidates, labels=self.carried, with_currency=True)
+        return self._labelled(selection.size_screen(chosen, self.config.size_floor))
 
     @cached_property
     def linked_months(self) -> DataFrame:
         """Those company-months, each with its return since the preceding one; stored."""
         linked = selection.size_screen(returns.link_months(self.chosen_quotes), self.config.size_floor)
-        return materialize(linked.selectExpr(*returns.LINKED_COLUMNS, *self.labels))
+        return materialize(linked.selectExpr(*returns.LINKED_COLUMNS, *self.carried))
 
     @cached_property
     def returns(self) -> DataFrame:
         """Each company's monthly total shareholder return ``tsr``, also in billions of dollars as ``usdtsr``."""
-        consecutive = returns.keep_consecutive(self.linked_months, self._index)
+        consecutive = self._labelled(returns.keep_consecutive(self.linked_months, self._index))
         return consecutive.selectExpr(
             "gvkey", "month", "monthno", "iid", *self.labels, "mcbeg", "mcend", "tsr", "tsr * mcbeg AS usdtsr"
         )
@@ -100,15 +130,20 @@ class Build:
         return self._index
 
     @cached_property
-    def panel(self) -> DataFrame:
+    def scored_months(self) -> DataFrame:
         """Every monthly return scored against the market."""
         benchmarked = market.attach_market(self.linked_months, self.market).selectExpr(
-            "gvkey", "month", "monthno", *self.labels, "mcbeg", "mcend", "tsr", "mkttsr", "delta"
+            "gvkey", "month", "monthno", *self.carried, "mcbeg", "mcend", "tsr", "mkttsr", "delta"
         )
         return market.add_value_measures(benchmarked)
 
+    @cached_property
+    def panel(self) -> DataFrame:
+        """Those months with their labels."""
+        return self._labelled(self.scored_months)
+
     def _yearly_totals(self) -> DataFrame:
-        return rollups.company_years(self.panel)
+        return self._labelled(rollups.company_years(self.scored_months))
 
     @cached_property
     def company_years(self) -> DataFrame:
@@ -124,11 +159,17 @@ class Build:
 
 
 def build_from_staged_files(
-    spark: SparkSession, staged_folder: str, output: str, config: BuildConfig = BuildConfig(), fmt: str = files.CSV
+    spark: SparkSession,
+    staged: str | Mapping[str, str],
+    output: str,
+    config: BuildConfig = BuildConfig(),
+    fmt: str = files.CSV,
 ) -> DataFrame:
-    """Build, check and publish the company-year table in ``output``; returns it as read back."""
-    build = Build.from_staged(read_staged(spark, staged_folder), config)
-    return publishing.publish(build.company_years, output, fmt)
+    """Build, check and publish the company-year table in ``output``; returns it as read back.
+
+    ``staged`` is a folder with the three datasets, or gives a path for each of 'na', 'global' and 'fx'.
+    """
+    return publishing.publish(Build.from_staged(read_staged(spark, staged), config).company_years, output, fmt)
 
 
 def build_from_downloads(

@@ -15,11 +15,11 @@ def published_table(spark: SparkSession, output: str) -> WholeTable:
     return WholeTable(spark, f"{output}/company_years", schemas.COMPANY_YEARS)
 
 
-def publish(company_years: DataFrame, output: str, fmt: str = files.CSV) -> DataFrame:
+def publish(company_years: DataFrame, output: str, fmt: str = files.CSV, origin: str | None = None) -> DataFrame:
     """Replace the output folder's table with the ten columns, in order, and return them as read back.
 
-    Parquet is partitioned by year, so that reports read only their period.
+    Parquet is partitioned by year, so that reports read only their period. ``origin`` names the input's state.
     """
     table = published_table(company_years.sparkSession, output)
-    table.replace(tidy(company_years), fmt, partition_by=("year",))
+    table.replace(tidy(company_years), fmt, partition_by=("year",), origin=origin)
     return table.read()

@@ -23,7 +23,7 @@ _REVISED_TABLE = schemas.NORTH_AMERICA.quote_table
 
 
 @dataclass(frozen=True)
-class Revised:
+class Revised(Source):
     """A view of a source in which the vendor's revisions have been applied to the monthly feed.
 
     With ``until``, only those made by then count, which replicates what a build would have seen at that time.

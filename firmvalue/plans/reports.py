@@ -4,23 +4,30 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from firmvalue.config import BoardQuery, BuildConfig
 from firmvalue.operators.boards import all_leaderboards
-from firmvalue.operators.labels import label_company_years
-from firmvalue.plans import build, publishing, staging
+from firmvalue.operators.labels import RETIRED_GROUPS, label_company_years
+from firmvalue.plans import publishing, staging
+from firmvalue.plans.build import Build
 from firmvalue.sources import files, filesystem
 from firmvalue.sources.catalog import Source
 
 _log = logging.getLogger(__name__)
 
 
-def labelled_years(source: Source, company_years: DataFrame | None = None) -> DataFrame:
-    """The table behind all reports: the published company-years, or the given ones, with the source's labels."""
+def labelled_years(
+    source: Source, company_years: DataFrame | None = None, retired: Mapping[int, str] = RETIRED_GROUPS
+) -> DataFrame:
+    """The table behind all reports: the published company-years, or the given ones, with the source's labels.
+
+    ``retired`` gives industry groups another sector than the lookup does.
+    """
     years = source.table("published_years") if company_years is None else company_years
-    return label_company_years(years, source.table("sectors"), source.table("countries"))
+    return label_company_years(years, source.table("sectors"), source.table("countries"), retired)
 
 
 def run_from_feeds(
@@ -29,22 +36,25 @@ def run_from_feeds(
     config: BuildConfig = BuildConfig(),
     query: BoardQuery = BoardQuery(),
     fmt: str = files.PARQUET,
+    retired: Mapping[int, str] = RETIRED_GROUPS,
 ) -> DataFrame:
     """Stage, build and publish in ``run_folder``, and answer ``query`` in all three views from what was published.
 
-    Each step reads the files of the step before. Started again on the same folder, the run keeps the steps that had
-    finished and redoes one that was cut short, so newer vendor data needs a new folder.
+    Each step reads the files of the step before. Started again on the same folder, the run keeps only the steps that
+    had finished on the very same input files, so it neither reports stale results nor mixes two deliveries. A database
+    cannot tell whether it has changed, so it is always extracted again.
     """
     spark, staged_folder = source.spark, f"{run_folder}/staged"
     _claim(spark, run_folder, settings=(source, config, fmt))
-    published = publishing.published_table(spark, run_folder)
-    if published.exists():
+    published, origin = publishing.published_table(spark, run_folder), source.fingerprint(staging.SOURCE_TABLES)
+    if published.is_from(origin):
         _log.info("reporting on the table that an earlier start published in %s", run_folder)
     else:
-        unfinished = staging.unfinished_datasets(spark, staged_folder)
-        staging.stage_sources(source, staged_folder, config.dates, unfinished, fmt)
-        build.build_from_staged_files(spark, staged_folder, run_folder, config, fmt)
-    return all_leaderboards(labelled_years(source, published.read()), query)
+        outdated = staging.outdated_datasets(spark, staged_folder, origin)
+        staging.stage_sources(source, staged_folder, config.dates, outdated, fmt, origin=origin)
+        built = Build.from_staged(staging.read_staged(spark, staged_folder), config)
+        publishing.publish(built.company_years, run_folder, fmt, origin)
+    return all_leaderboards(labelled_years(source, published.read(), retired), query)
 
 
 def _claim(spark: SparkSession, run_folder: str, settings: tuple) -> None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from firmvalue.operators.checks import check_unique_key
 from firmvalue.operators.tables import stack
 from firmvalue.parallel import run_together
 from firmvalue.sources import files, filesystem
-from firmvalue.sources.catalog import Source
+from firmvalue.sources.catalog import Source, read_location
 from firmvalue.sources.stored import WholeTable
 
 Staged = dict[str, DataFrame]
@@ -23,24 +23,47 @@ SOURCE_TABLES = ("daily_quotes", "monthly_quotes", "global_companies", "na_compa
 _FEEDS = {feed.name: feed for feed in schemas.FEEDS}
 
 
-def staged_dataset(source: Source, dataset: str, dates: DateRange = DateRange()) -> DataFrame:
-    """The rows that the extract would stage for 'na', 'global' or 'fx'; nothing is checked or written."""
-    if dataset == schemas.FX_DATASET:
-        return extract.extract_fx(source.table("fx_rates"))
-    feed = _FEEDS[dataset]
+def _staged_feed(source: Source, feed: schemas.Feed, master: DataFrame, dates: DateRange) -> DataFrame:
     quotes = extract.tidy(extract.extract_quotes(source.table(feed.quote_table), feed, dates))
-    return extract.attach_company(quotes, extract.extract_companies(source.table(feed.master_table)))
+    return extract.attach_company(quotes, master)
+
+
+def company_masters(source: Source, datasets: Iterable[str] = DATASETS) -> dict[str, DataFrame]:
+    """The tidied company master of each feed among ``datasets``. A database is asked for each only once."""
+    feeds = (_FEEDS[dataset] for dataset in datasets if dataset in _FEEDS)
+    return {feed.name: extract.extract_companies(source.reusable(feed.master_table)) for feed in feeds}
+
+
+def staged_datasets(
+    source: Source,
+    dates: DateRange = DateRange(),
+    datasets: Collection[str] = DATASETS,
+    masters: Mapping[str, DataFrame] | None = None,
+) -> Staged:
+    """The rows that the extract would stage for 'na', 'global' or 'fx', by name; nothing is checked or written."""
+    masters = masters or company_masters(source, datasets)
+    return {
+        dataset: _staged_feed(source, _FEEDS[dataset], masters[dataset], dates)
+        if dataset != schemas.FX_DATASET
+        else extract.extract_fx(source.table("fx_rates"))
+        for dataset in datasets
+    }
+
+
+def staged_dataset(source: Source, dataset: str, dates: DateRange = DateRange()) -> DataFrame:
+    """One of the :func:`staged_datasets`."""
+    return staged_datasets(source, dates, [dataset])[dataset]
 
 
-def staged_datasets(source: Source, dates: DateRange = DateRange(), datasets: Iterable[str] = DATASETS) -> Staged:
-    """:func:`staged_dataset` for several datasets, by name."""
-    return dict(run_together(source.spark, lambda dataset: (dataset, staged_dataset(source, dataset, dates)), datasets))
+def check_masters(source: Source, datasets: Iterable[str] = DATASETS) -> dict[str, DataFrame]:
+    """The :func:`company_masters`. Stops if one repeats an id, which would multiply that company's quotes."""
+    masters = company_masters(source, datasets)
 
+    def check(feed: str) -> None:
+        check_unique_key(masters[feed], ["gvkey"], _FEEDS[feed].master_table)
 
-def check_masters(source: Source, datasets: Iterable[str] = DATASETS) -> None:
-    """Stop if a feed's company master repeats an id, which would multiply that company's quotes."""
-    masters = [_FEEDS[dataset].master_table for dataset in datasets if dataset in _FEEDS]
-    run_together(source.spark, lambda master: check_unique_key(source.table(master), ["gvkey"], master), masters)
+    run_together(source.spark, check, masters)
+    return masters
 
 
 def _staged_table(spark: SparkSession, folder: str, dataset: str) -> WholeTable:
@@ -51,43 +74,48 @@ def stage_sources(
     source: Source,
     output: str,
     dates: DateRange = DateRange(),
-    datasets: Iterable[str] = DATASETS,
+    datasets: Collection[str] = DATASETS,
     fmt: str = files.CSV,
     write: bool = True,
+    origin: str | None = None,
 ) -> Staged:
     """Check the masters, stage each dataset as the table ``<output>/<dataset>`` and return the files as read back.
 
     A rerun replaces the earlier content. With ``write`` off the same rows are returned and nothing is stored.
+    ``origin`` names the state of the source, for :func:`outdated_datasets`.
     """
-    staged = staged_datasets(source, dates, datasets)
-    check_masters(source, staged)
+    staged = staged_datasets(source, dates, datasets, check_masters(source, datasets))
 
     def written(dataset: str) -> tuple[str, DataFrame]:
         table = _staged_table(source.spark, output, dataset)
-        table.replace(staged[dataset], fmt)
+        table.replace(staged[dataset], fmt, origin=origin)
         return dataset, table.read()
 
     return dict(run_together(source.spark, written, staged)) if write else staged
 
 
-def unfinished_datasets(spark: SparkSession, folder: str) -> list[str]:
-    """The datasets that have not been staged in ``folder`` to their end."""
-    return [dataset for dataset in DATASETS if not _staged_table(spark, folder, dataset).exists()]
+def outdated_datasets(spark: SparkSession, folder: str, origin: str | None) -> list[str]:
+    """The datasets that have not been staged in ``folder`` to their end from this ``origin``; all if it is unknown."""
+    return [dataset for dataset in DATASETS if not _staged_table(spark, folder, dataset).is_from(origin)]
 
 
-def read_staged(spark: SparkSession, folder: str) -> Staged:
-    """Read the staged datasets with their declared types.
+def read_staged(spark: SparkSession, where: str | Mapping[str, str]) -> Staged:
+    """Read the staged datasets with their declared types, from a path for each or from one folder.
 
-    Each is the table that :func:`stage_sources` wrote or, if there is none, a single file ``<dataset>.csv``.
+    In a folder, each is the table that :func:`stage_sources` wrote or, if there is none, a file ``<dataset>.csv``.
     """
 
-    def read(dataset: str) -> tuple[str, DataFrame]:
-        table = _staged_table(spark, folder, dataset)
+    def read(dataset: str) -> DataFrame:
+        if not isinstance(where, str):
+            return read_location(spark, where[dataset], schemas.STAGED[dataset])
+        table = _staged_table(spark, where, dataset)
         if not table.exists() and filesystem.exists(spark, f"{table.path}.csv"):
-            return dataset, files.read_table(spark, f"{table.path}.csv", table.schema, files.CSV)
-        return dataset, table.read()
+            return files.read_table(spark, f"{table.path}.csv", table.schema, files.CSV)
+        return table.read()
 
-    return dict(run_together(spark, read, DATASETS))
+    if not isinstance(where, str) and where.keys() != set(DATASETS):
+        raise ValueError(f"give a path for each of {', '.join(DATASETS)}")
+    return dict(zip(DATASETS, run_together(spark, read, DATASETS)))
 
 
 def count_staged(staged: Staged) -> DataFrame:

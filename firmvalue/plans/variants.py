@@ -40,7 +40,7 @@ class _Rescreened(Build):
     """A build that takes its returns from one with the same quote rules and a size floor that is no higher."""
 
     def __init__(self, wider: Build, config: BuildConfig):
-        super().__init__(wider.candidates, config, wider.labels)
+        super().__init__(wider.candidates, config, wider.labels, wider.directory)
         self.linked_months = wider.linked_months.where(F.col("peak") >= config.size_floor)
 
 
@@ -92,13 +92,13 @@ class AllIssuesBuild(Build):
     @cached_property
     def chosen_quotes(self) -> DataFrame:
         """One quote per issue and month. An issue that both feeds quote is one issue."""
-        return selection.one_quote_per_month(self.candidates, selection.ISSUE, self.labels)
+        return selection.one_quote_per_month(self.candidates, selection.ISSUE, self.carried)
 
     @cached_property
     def linked_months(self) -> DataFrame:
         """A company may have any number of issues, so here the size screen is a join and not a window."""
         linked = returns.link_months(self.chosen_quotes, selection.ISSUE)
-        stored = materialize(linked.selectExpr(*returns.LINKED_COLUMNS, *self.labels, "has_gap"))
+        stored = materialize(linked.selectExpr(*returns.LINKED_COLUMNS, *self.carried, "has_gap"))
         large = selection.peak_market_cap(stored).where(F.col("peak") >= self.config.size_floor).select("gvkey")
         return with_keys_in(stored.drop("peak", "has_gap"), large)
 

@@ -12,6 +12,8 @@ Schema = Mapping[str, str]
 
 QUOTE_KEY = ("gvkey", "iid", "datadate")
 COMPANY_LABELS = ("conm", "loc", "gsubind")
+# A number that stands for one of a company's sets of labels.
+LABEL_ID = "label_id"
 
 
 def _schema(columns: str) -> dict[str, str]:

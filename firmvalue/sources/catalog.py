@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from firmvalue import schemas
-from firmvalue.sources import files
+from firmvalue.sources import files, filesystem
 from firmvalue.sources.stored import WholeTable, YearlyTable
 
 
@@ -21,14 +21,31 @@ class Source(Protocol):
     def table(self, name: str) -> DataFrame:
         """The whole table, unread, so that filters and projections still reach the storage."""
 
+    def reusable(self, name: str) -> DataFrame:
+        """The table in a form that is cheap to read several times."""
+        return self.table(name)
+
+    def fingerprint(self, names: Iterable[str]) -> str | None:
+        """A text that changes whenever one of the tables does; None if the source cannot tell."""
+        return None
+
 
 def stored_schema(table: str, columns: Mapping[str, str]) -> dict[str, str]:
     """A table's declared types under the names that ``columns`` says the storage uses."""
     return {columns.get(name, name): kind for name, kind in schemas.TABLES[table].items()}
 
 
+def read_location(spark: SparkSession, location: str, schema: schemas.Schema, fmt: str = files.CSV) -> DataFrame:
+    """The table at a path: the output of one of our jobs, or files in the format of their suffix or else ``fmt``."""
+    for kind in (WholeTable, YearlyTable):
+        if (table := kind(spark, location, schema)).was_begun():
+            return table.read()
+    suffix = location.rpartition(".")[2]
+    return files.read_table(spark, location, schema, suffix if suffix in files.FORMATS else fmt)
+
+
 @dataclass(frozen=True)
-class Folder:
+class Folder(Source):
     """Tables stored as ``<path>/<name>.parquet`` or ``<path>/<name>.csv``.
 
     ``locations`` gives the paths of tables that are kept elsewhere, as files or as the output of one of our jobs.
@@ -45,14 +62,14 @@ class Folder:
         """The named table."""
         schema = stored_schema(name, self.columns)
         if name in self.locations:
-            rows = self._read_elsewhere(self.locations[name], schema)
+            rows = read_location(self.spark, self.locations[name], schema, self.fmt)
         else:
-            rows = files.read_table(self.spark, f"{self.path}/{name}.{self.fmt}", schema, self.fmt)
+            rows = files.read_table(self.spark, self._usual_path(name), schema, self.fmt)
         return rows.toDF(*schemas.TABLES[name]) if self.columns else rows
 
-    def _read_elsewhere(self, location: str, schema: schemas.Schema) -> DataFrame:
-        for kind in (WholeTable, YearlyTable):
-            if (table := kind(self.spark, location, schema)).was_begun():
-                return table.read()
-        suffix = location.rpartition(".")[2]
-        return files.read_table(self.spark, location, schema, suffix if suffix in files.FORMATS else self.fmt)
+    def fingerprint(self, names: Iterable[str]) -> str:
+        """A digest of the names, sizes and times of the tables' files."""
+        return filesystem.fingerprint(self.spark, [self.locations.get(name, self._usual_path(name)) for name in names])
+
+    def _usual_path(self, name: str) -> str:
+        return f"{self.path}/{name}.{self.fmt}"

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from contextlib import closing
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -57,6 +58,31 @@ def make_folder(spark: SparkSession, path: str) -> None:
     storage.mkdirs(location)
 
 
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder a path that is not in use."""
+    (storage, location), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    storage.mkdirs(target.getParent())
+    if storage.exists(target) or not storage.rename(location, target):
+        raise OSError(f"cannot move {path} to {new_path}")
+
+
+@contextmanager
+def draft_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new path in ``parent`` that readers overlook. Whatever the block leaves there is removed."""
+    path = f"{parent}/_draft-{uuid4().hex}"
+    try:
+        yield path
+    finally:
+        storage, location = _locate(spark, path)
+        storage.delete(location, True)
+
+
+def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A text that changes when any data file at or below ``paths`` comes, goes, or changes its size or time."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    return listing.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0] or "0"
+
+
 def make_transient_folder(spark: SparkSession, parent: str) -> str:
     """Create a uniquely named folder in ``parent`` that is removed when the application ends."""
     path = f"{parent.rstrip('/')}/firmvalue-{uuid4().hex}"

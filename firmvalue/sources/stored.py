@@ -1,8 +1,8 @@
 """The tables that jobs write, changed safely without a table format.
 
-Every change goes to a new numbered folder and counts only once a marker file follows it. So readers see a change whole
-or not at all, a job that stops midway leaves the table as it was, and no file is ever overwritten or removed.
-Superseded folders are left to the storage's retention rules. A table has one writer at a time.
+Every change is written to a new folder and counts only once a marker file follows it. So readers see a change whole or
+not at all, and a job that stops midway leaves the table as it was. What a change supersedes is never overwritten or
+removed; it is set aside in ``_superseded``, which readers overlook. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -24,14 +24,79 @@ _log = logging.getLogger(__name__)
 _COMMITTED = "_COMMITTED"
 _SNAPSHOT = "_SNAPSHOT"
 _FORMAT = "_FORMAT_"
+_ORIGIN = "_ORIGIN_"
+_SUPERSEDED = "_superseded"
+_VERSION, _COMMIT = "version-", "commit="
 
 
 def _number(path: str, prefix: str) -> int:
     return int(re.findall(rf"/{prefix}(-?\d+)", path)[-1])
 
 
-class _StoredTable:
-    _prefix = "commit="
+def _incomplete(path: str) -> IncompleteOutputError:
+    return IncompleteOutputError(f"{path} is absent or half-written; run the job that writes it again")
+
+
+def _commit(spark: SparkSession, folder: str, *markers: str) -> None:
+    for marker in (*markers, _COMMITTED):
+        filesystem.touch(spark, f"{folder}/{marker}")
+    _log.info("wrote %s", folder)
+
+
+class WholeTable:
+    """A CSV or Parquet table that each write replaces entirely. Any tool finds its rows in ``<path>/current``."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: Schema):
+        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+        self.current = f"{self.path}/current"
+
+    def was_begun(self) -> bool:
+        """Whether any write has left a trace."""
+        return bool(filesystem.glob(self.spark, f"{self.path}/{{current,_draft-*,{_SUPERSEDED}/{_VERSION}*}}"))
+
+    def exists(self) -> bool:
+        """Whether any write has run to its end."""
+        return self._finished() is not None
+
+    def is_from(self, origin: str | None) -> bool:
+        """Whether the table is finished and was written with this ``origin``, which must be known."""
+        markers = (_COMMITTED, f"{_ORIGIN}{origin}")
+        return origin is not None and all(filesystem.exists(self.spark, f"{self.current}/{name}") for name in markers)
+
+    def replace(
+        self, rows: DataFrame, fmt: str = files.PARQUET, partition_by: tuple[str, ...] = (), origin: str | None = None
+    ) -> None:
+        """Make ``rows`` the table's content. Only Parquet is partitioned. ``origin`` names the state of the input."""
+        with filesystem.draft_folder(self.spark, self.path) as draft:
+            files.write_table(rows.selectExpr(*self.schema), draft, fmt, partition_by)
+            if filesystem.exists(self.spark, self.current):
+                filesystem.move(self.spark, self.current, self._version(max(self._versions(), default=0) + 1))
+            filesystem.move(self.spark, draft, self.current)
+        _commit(self.spark, self.current, f"{_FORMAT}{fmt}", *([f"{_ORIGIN}{origin}"] if origin else []))
+
+    def read(self) -> DataFrame:
+        """The current rows, in whichever format they were written."""
+        if not (folder := self._finished()):
+            raise _incomplete(self.path)
+        (marker,) = filesystem.glob(self.spark, f"{folder}/{_FORMAT}*")
+        return files.read_written(self.spark, folder, self.schema, fmt=marker.rpartition(_FORMAT)[2])
+
+    def _version(self, number: int | str) -> str:
+        return f"{self.path}/{_SUPERSEDED}/{_VERSION}{number}"
+
+    def _versions(self, inside: str = "") -> list[int]:
+        return [_number(found, _VERSION) for found in filesystem.glob(self.spark, self._version("[0-9]*") + inside)]
+
+    def _finished(self) -> str | None:
+        """The current folder; or, if a job stopped in the midst of exchanging it, the one that it had set aside."""
+        if filesystem.exists(self.spark, f"{self.current}/{_COMMITTED}"):
+            return self.current
+        earlier = self._versions(f"/{_COMMITTED}")
+        return self._version(max(earlier)) if earlier else None
+
+
+class _IncrementalTable:
+    """A table that is the sum of numbered commits."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
@@ -47,57 +112,30 @@ class _StoredTable:
     def commits(self) -> list[int]:
         """The numbers of the finished changes, oldest first. There must be one."""
         if not (finished := self._marked(_COMMITTED)):
-            raise IncompleteOutputError(f"{self.path} is absent or half-written; run the job that writes it again")
+            raise _incomplete(self.path)
         return finished
 
     def _find(self, inside: str = "") -> list[str]:
-        return filesystem.glob(self.spark, f"{self.path}/{self._prefix}[0-9]*{inside}")
+        return filesystem.glob(self.spark, f"{self.path}/{_COMMIT}[0-9]*{inside}")
 
     def _marked(self, marker: str) -> list[int]:
-        return sorted(_number(found, self._prefix) for found in self._find(f"/{marker}"))
-
-    def _commit(self, folder: str, *markers: str) -> None:
-        for marker in (*markers, _COMMITTED):
-            filesystem.touch(self.spark, f"{folder}/{marker}")
-        _log.info("wrote %s", folder)
+        return sorted(_number(found, _COMMIT) for found in self._find(f"/{marker}"))
 
     def _folder(self, commit: int) -> str:
-        return f"{self.path}/{self._prefix}{commit}"
+        return f"{self.path}/{_COMMIT}{commit}"
 
     def _new_folder(self) -> str:
-        return self._folder(max((_number(found, self._prefix) for found in self._find()), default=0) + 1)
-
-
-class WholeTable(_StoredTable):
-    """A CSV or Parquet table that each write replaces entirely. Its files are those of the last finished version."""
-
-    _prefix = "version-"
-
-    def __init__(self, spark: SparkSession, path: str, schema: Schema):
-        super().__init__(spark, path)
-        self.schema = schema
+        return self._folder(max((_number(found, _COMMIT) for found in self._find()), default=0) + 1)
 
-    def replace(self, rows: DataFrame, fmt: str = files.PARQUET, partition_by: tuple[str, ...] = ()) -> None:
-        """Make ``rows`` the table's content. Only Parquet is partitioned."""
-        folder = self._new_folder()
-        files.write_table(rows.selectExpr(*self.schema), folder, fmt, partition_by)
-        self._commit(folder, f"{_FORMAT}{fmt}")
 
-    def read(self) -> DataFrame:
-        """The current rows, in whichever format they were written."""
-        folder = self._folder(self.commits()[-1])
-        (marker,) = filesystem.glob(self.spark, f"{folder}/{_FORMAT}*")
-        return files.read_written(self.spark, folder, self.schema, fmt=marker.rpartition(_FORMAT)[2])
-
-
-def store(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at ``path`` with a result, and return it as read back."""
+def store(rows: DataFrame, path: str, fmt: str = files.PARQUET) -> DataFrame:
+    """Replace the table at ``path`` with a result, and return it as read back."""
     table = WholeTable(rows.sparkSession, path, dict(rows.dtypes))
-    table.replace(rows)
+    table.replace(rows, fmt)
     return table.read()
 
 
-class YearlyTable(_StoredTable):
+class YearlyTable(_IncrementalTable):
     """A Parquet table whose years are replaced whole, while the others are not rewritten.
 
     Rows are written with a ``year`` column, which need not be part of the ``schema`` that is read.
@@ -113,24 +151,24 @@ class YearlyTable(_StoredTable):
         files.write_table(rows.selectExpr(*columns), folder, files.PARQUET, partition_by=("year",))
         for year in emptied:
             filesystem.make_folder(self.spark, f"{folder}/year={year}")
-        self._commit(folder)
+        _commit(self.spark, folder)
 
     def create_from(self, rows: DataFrame) -> None:
         """Fill the table with ``rows``, unless an earlier run has done so."""
         if not self.exists():
             self.replace_years(rows)
 
-    def read(self, years: Collection[int] | None = None, as_of: int | None = None) -> DataFrame:
-        """The table, or only some ``years``, as it is now or as it was after the commit ``as_of``."""
-        visible = {commit for commit in self.commits() if as_of is None or commit <= as_of}
-        folders = sorted((_number(found, self._prefix), found) for found in self._find("/year=*"))
+    def read(self, years: Collection[int] | None = None) -> DataFrame:
+        """The table, or only some ``years``."""
+        visible = set(self.commits())
+        folders = sorted((_number(found, _COMMIT), found) for found in self._find("/year=*"))
         newest = {_number(folder, "year="): folder for commit, folder in folders if commit in visible}
         reader = self.spark.read.schema(schemas.ddl(self.schema)).option("basePath", self.path)
         wanted = [folder for year, folder in newest.items() if years is None or year in years]
         return reader.parquet(*wanted).selectExpr(*self.schema)
 
 
-class KeyedTable(_StoredTable):
+class KeyedTable(_IncrementalTable):
     """A Parquet table kept by upserts. Each writes only the changed rows, and readers take the newest row of a key."""
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], compact_after: int = 50):
@@ -140,8 +178,9 @@ class KeyedTable(_StoredTable):
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace rows, at most one per key. Doing it twice changes nothing, so a batch may be replayed."""
         self._write(rows)
-        if len(self._live_commits()) > self.compact_after:
+        if len(live := self._live_commits()) > self.compact_after:
             self._write(self.read(), _SNAPSHOT)
+            self._set_aside(before=live[0])
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -155,7 +194,13 @@ class KeyedTable(_StoredTable):
     def _write(self, rows: DataFrame, *markers: str) -> None:
         folder = self._new_folder()
         files.write_table(rows, folder, files.PARQUET)
-        self._commit(folder, *markers)
+        _commit(self.spark, folder, *markers)
+
+    def _set_aside(self, before: int) -> None:
+        """Keep the listing short. The commits just compacted stay until the next time, as a reader may be at them."""
+        for folder in self._find():
+            if (commit := _number(folder, _COMMIT)) < before:
+                filesystem.move(self.spark, folder, f"{self.path}/{_SUPERSEDED}/{_COMMIT}{commit}")
 
     def _live_commits(self) -> list[int]:
         """The latest full snapshot, which bounds what a reader has to merge, and the upserts after it."""

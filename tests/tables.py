@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmvalue import Folder, schemas
 from firmvalue.queries import sql
+from firmvalue.sources.catalog import Source
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -55,7 +56,7 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 
 
 @dataclass(frozen=True)
-class Tables:
+class Tables(Source):
     """A source that holds its tables in memory; those not given are empty."""
 
     spark: SparkSession = field(repr=False)

@@ -38,6 +38,20 @@ def test_stage_build_and_board(spark, tiny, tmp_path, run, capsys):
     assert "Number of companies" in heading and len(rows) == 4
 
 
+def test_a_large_board_is_printed_and_stored_whole(spark, large, tmp_path, run, capsys):
+    assert run(f"board --source {large.path} --max-rows 2000") == 0
+    printed = [line.split("|")[1].strip() for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
+    assert run(f"board --source {large.path} --max-rows 2000 --output OUT") == 0
+    stored = spark.read.csv(str(tmp_path / "board" / "current"), header=True)
+    assert printed[1:] == [str(position + 1) for position in range(stored.count())] and len(printed) > 2000
+
+
+@pytest.mark.parametrize(("option", "shown"), [("--relabel", False), ("--relabel 1010=Merged 2010=Merged", True)])
+def test_a_board_takes_another_relabelling(run, capsys, option, shown):
+    assert run(f"board --source DATA --view Sectors --max-rows 100 {option}") == 0
+    assert ("|Merged " in capsys.readouterr().out) == shown
+
+
 def test_stage_without_writing(tmp_path, run, capsys):
     assert run("stage --source DATA --output OUT --datasets na --no-write") == 0
     assert "1998-12-31" in capsys.readouterr().out and not any(tmp_path.iterdir())
@@ -70,7 +84,7 @@ def test_export_from_a_database(spark, tiny, tmp_path, run):
 def test_sweep_takes_named_settings(spark, tmp_path, run):
     (tmp_path / "scenarios.json").write_text(json.dumps({"plain": {}, "short": {"years": [2017, 2018]}}))
     assert run("sweep --source DATA --output OUT --scenarios OUT/scenarios.json") == 0
-    longest = spark.read.parquet(str(tmp_path / "sweep" / "version-1")).groupBy("scenario").max("nmo")
+    longest = spark.read.parquet(str(tmp_path / "sweep" / "current")).groupBy("scenario").max("nmo")
     assert dict(longest.collect())["short"] == 24 < dict(longest.collect())["plain"]
 
     (tmp_path / "scenarios.json").write_text(json.dumps({"typo": {"floor": 1}}))
@@ -94,6 +108,7 @@ def test_commands_leave_their_table(tmp_path, run, line, table):
 
 def test_a_run_extracts_the_years_that_it_builds(spark, tmp_path, run):
     assert run("run --source DATA --output OUT --years 2018 2025 --max-rows 4") == 0
+    assert spark.read.csv(str(tmp_path / "boards" / "current"), header=True).count() == 3 * 4
     assert published_table(spark, str(tmp_path)).read().selectExpr("min(year)", "max(year)").first() == (2018, 2025)
 
 

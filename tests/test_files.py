@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 from datetime import date
 
 import pytest
@@ -15,7 +16,7 @@ from firmvalue.errors import IncompleteOutputError, MissingColumnError, Repeated
 from firmvalue.operators import rollups
 from firmvalue.plans import publishing, reports, staging
 from firmvalue.plans.build import build_from_staged_files
-from firmvalue.sources import files, workspace
+from firmvalue.sources import files, filesystem, workspace
 from tests.compare import assert_same_rows
 from tests.tables import Tables, expected, frame, tuples
 
@@ -74,7 +75,7 @@ def test_reports_accept_csv_files_with_other_names(spark, tmp_path):
 def test_staged_csv_has_a_header_and_na_for_nulls(spark, tmp_path):
     source = Tables(spark, {"fx_rates": [(date(2019, 1, 31), " EUR", float("nan"), "01")]})
     staging.stage_sources(source, str(tmp_path), datasets=["fx"])
-    written = {line for part in tmp_path.glob("fx/version-1/*.csv") for line in part.read_text().splitlines()}
+    written = {line for part in tmp_path.glob("fx/current/*.csv") for line in part.read_text().splitlines()}
     assert written == {"datadate,tocurd,exratd,exrattpd", "2019-01-31,EUR,NA,01"}
 
 
@@ -149,6 +150,42 @@ def test_a_failed_write_leaves_the_earlier_table_and_other_files_alone(spark, ti
     assert (tmp_path / "company_years" / "notes.txt").exists()
 
 
+@pytest.mark.parametrize("moves_made", [0, 1, 2])
+def test_after_a_run_a_crash_and_a_rerun_any_reader_finds_each_row_once(spark, tiny, tmp_path, monkeypatch, moves_made):
+    years, table, moves, move = tiny.table("published_years"), tmp_path / "company_years", [], filesystem.move
+    first = publishing.publish(years.where("year < 2010"), str(tmp_path)).toArrow()
+
+    def crash(*paths):
+        if len(moves) < moves_made:
+            moves.append(move(*paths))
+        if len(moves) == moves_made:
+            raise ConnectionError("the storage went away")
+
+    with monkeypatch.context() as broken, pytest.raises(ConnectionError):
+        broken.setattr(filesystem, "move", crash)
+        publishing.publish(years.where("year = 2015"), str(tmp_path))
+    assert_same_rows(publishing.published_table(spark, str(tmp_path)).read(), first)
+
+    publishing.publish(years, str(tmp_path))
+    lines = [row for part in table.glob("current/*.csv") for row in csv.DictReader(part.read_text().splitlines())]
+    assert sorted((row["gvkey"], int(row["year"])) for row in lines) == tuples(years, "gvkey", "year")
+    assert spark.read.csv(str(table), header=True, recursiveFileLookup=True).count() == len(lines)
+
+
+def test_a_run_starts_afresh_when_its_input_has_changed(spark, tiny, tmp_path):
+    def boards(folder):
+        source = Folder(spark, tiny.path, locations={"monthly_quotes": str(tmp_path / "quotes")})
+        return reports.run_from_feeds(source, str(tmp_path / folder)).toArrow()
+
+    quotes = tiny.table("monthly_quotes")
+    quotes.where("year(datadate) < 2020").write.parquet(str(tmp_path / "quotes"))
+    before = boards("run")
+    quotes.where("year(datadate) >= 2020").write.parquet(str(tmp_path / "quotes"), mode="append")
+    after = boards("run")
+    assert_same_rows(after, boards("fresh"))
+    assert sorted(before["xval"].to_pylist()) != pytest.approx(sorted(after["xval"].to_pylist()))
+
+
 def test_the_whole_run_reports_on_what_it_built_and_survives_stops(spark, sample, tmp_path):
     first = reports.run_from_feeds(sample, str(tmp_path)).toArrow()
     built = expected("build_company_years", sample)

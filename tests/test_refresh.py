@@ -84,14 +84,14 @@ def test_versions_follow_each_other(feed):
     ]
 
 
-def test_an_earlier_state_of_a_yearly_table_can_be_read(spark, tmp_path):
+def test_a_yearly_table_replaces_only_the_years_given(spark, tmp_path):
     old = frame(spark, "year int, xval double", [(2018, 1.0), (2019, 2.0)])
     table = YearlyTable(spark, str(tmp_path), dict(old.dtypes))
     with pytest.raises(IncompleteOutputError):
         table.read()
     table.create_from(old)
     table.replace_years(frame(spark, "year int, xval double", [(2019, 5.0)]))
-    assert (tuples(table.read()), tuples(table.read(as_of=1))) == ([(2018, 1), (2019, 5)], tuples(old))
+    assert tuples(table.read()) == [(2018, 1), (2019, 5)]
 
 
 def test_a_half_written_table_is_refused_as_an_input(spark, tiny, tmp_path):
@@ -108,6 +108,7 @@ def test_upserts_keep_the_newest_row_through_compaction(spark, tmp_path):
         state |= batch
         assert dict(tuples(table.read())) == state
     assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) <= 2
+    assert min(table.commits()) > 1
 
 
 def test_a_release_replaces_whole_years_and_only_balanced_ones(spark, tmp_path):
