@@ -28,6 +28,52 @@ MIXTURE = Mixture(weights=(5, 2, 1), share=1.0, max_copies=3)
 SIMHASH = SimHash(shingle_words=4, max_distance=4)
 MIN_QUALITY = 0.3
 
+# What three of the queries must return, as far as plain DuckDB SQL can state it.
+COMMON_LICENSE_NAMES_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), words AS (
+    SELECT doc_id, regexp_extract_all(text, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words FROM texts
+), numbered AS (
+    SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS start FROM words
+), places AS (
+    SELECT doc_id, start, CASE
+        WHEN word IN ('mit', 'apache') AND lead(word) OVER onward = 'license' THEN word
+        WHEN word = 'general' AND lead(word) OVER onward = 'public' AND lead(word, 2) OVER onward = 'license' THEN 'gpl'
+    END AS label
+    FROM numbered WINDOW onward AS (PARTITION BY doc_id ORDER BY start) QUALIFY label IS NOT NULL
+)
+SELECT doc_id, len(words) AS n_words, count(label) AS n_base, min(start) AS first_word, max(start) AS last_word,
+    coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM words LEFT JOIN places USING (doc_id) GROUP BY ALL
+"""
+MIXTURE_TARGETS_SQL = r"""
+WITH sized AS (
+    SELECT doc_id, source, len(regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')) AS size FROM documents
+), sources AS (
+    SELECT source, sum(size)::BIGINT AS source_size,
+        [5, 2, 1][1 + (row_number() OVER (ORDER BY source NULLS LAST) - 1) % 3] AS weight
+    FROM sized GROUP BY source
+), shares AS (
+    SELECT (sum(source_size) OVER () - 3 * (sum(source_size) OVER () - sum(source_size) OVER rest))
+        / sum(weight) OVER rest AS per_weight
+    FROM sources WINDOW rest AS (ORDER BY source_size / weight DESC ROWS UNBOUNDED PRECEDING)
+)
+SELECT doc_id, size, source_size, least(3 * source_size, weight * (SELECT max(per_weight) FROM shares)) AS target
+FROM sized JOIN sources ON sized.source IS NOT DISTINCT FROM sources.source
+"""
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest,
+        IF(payload_bytes >= 100, nullif(min(page_id) OVER (PARTITION BY html), page_id), NULL) AS refers_to
+    FROM pages
+)
+SELECT page_id, payload_bytes, payload_digest, IF(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to,
+    'ok' AS status
+FROM payloads
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the input tables."""
