@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmvalue.functions.aggregates import summable_parts
 from firmvalue.functions.numbers import to_significant_digits
 from firmvalue.operators.ranking import number_rows, quantile_class
 from firmvalue.operators.tables import stack
@@ -87,3 +88,28 @@ def clipped_market_returns(returns: DataFrame, max_deviations: float = 4.0) -> D
         F.expr("max(n_kept) - min(n_kept) AS n_removed"),
         F.expr("min_by(clipped_return, n_kept) AS clipped_return"),
     )
+
+
+def exclusion_impact(panel: DataFrame) -> DataFrame:
+    """What excluding each company would do to the market, for all companies at once and without a rebuild.
+
+    ``max_shift`` is the greatest change of a monthly market return, ``index_ratio`` that of the final index, and
+    ``xval_moved`` the absolute excess value that all other companies would gain or lose.
+    """
+    # The rest of the market is the total less the company. Part by part, that is exact even beside a giant.
+    names = ("cap", "cap_remainder", "gain", "gain_remainder")
+    parts = dict(zip(names, (*summable_parts("mcbeg"), *summable_parts("tsr * mcbeg"))))
+    totals = panel.groupBy("month").agg(*(F.expr(f"sum({part}) AS {name}") for name, part in parts.items()))
+    cap, cap_remainder, gain, gain_remainder = (F.expr(f"{name} - ({part})") for name, part in parts.items())
+    return (
+        panel.join(F.broadcast(totals), "month")
+        .withColumn("rest", cap + cap_remainder)
+        .withColumn("shift", F.zeroifnull(F.try_divide(gain + gain_remainder, "rest") - F.col("mkttsr")))
+        .groupBy("gvkey")
+        .agg(
+            F.expr("count(*) AS n_months"),
+            F.expr("max(abs(shift)) AS max_shift"),
+            F.product(F.expr("1 + shift / (1 + mkttsr)")).alias("index_ratio"),
+            F.expr("sum(abs(shift * rest * delta)) AS xval_moved"),
+        )
+    )

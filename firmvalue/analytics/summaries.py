@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmvalue.functions.aggregates import precise_sum
+from firmvalue.operators.labels import RETIRED_GROUPS, relabelled_sector, report_period
+
 _DIMENSIONS = ("year", "country", "sector")
 
 
@@ -39,3 +42,24 @@ def estimate_value_quantiles(
     )
     points = groups.select("*", F.explode(F.map_from_arrays(F.lit(list(percents)), "values")).alias("pct", "xval_at"))
     return points.select("year", "all_sectors", "sector", "pct", "n_rows", "xval_at")
+
+
+def sector_value_bridge(
+    as_listed: DataFrame, years: tuple[int, int] | None = None, retired: Mapping[int, str] = RETIRED_GROUPS
+) -> DataFrame:
+    """How a period's value moves from the sectors of the lookup to those under which the leaderboard shows it.
+
+    ``as_listed`` must be labelled without any relabelling. The ``cause`` is 'moved' if the company ended the period in
+    another sector, else 'relabelled' if its industry group is among the ``retired``, else 'unchanged'.
+    """
+    cause = (
+        "CASE WHEN own IS DISTINCT FROM to_sector THEN 'moved'"
+        " WHEN sector IS DISTINCT FROM to_sector THEN 'relabelled' ELSE 'unchanged' END AS cause"
+    )
+    return (
+        as_listed.where(F.col("year").between(*report_period(as_listed, years)))
+        .withColumn("own", relabelled_sector(retired))
+        .withColumn("to_sector", F.expr("first(own) OVER (PARTITION BY gvkey ORDER BY year DESC)"))
+        .groupBy(F.col("sector").alias("from_sector"), "to_sector", F.expr(cause))
+        .agg(F.expr("count(*) AS n_rows"), F.expr("count(DISTINCT gvkey) AS nco"), precise_sum("xval").alias("xval"))
+    )

@@ -23,7 +23,7 @@ from firmvalue.operators import boards
 from firmvalue.operators.checks import check_zero_sum
 from firmvalue.operators.extract import subset_company_years
 from firmvalue.operators.labels import RETIRED_GROUPS
-from firmvalue.plans import publishing, refresh, reports, staging, variants
+from firmvalue.plans import publishing, refresh, releases, reports, staging, variants
 from firmvalue.plans.build import Build, build_from_downloads, build_from_staged_files
 from firmvalue.session import create_session
 from firmvalue.sources import files
@@ -162,6 +162,12 @@ def build(spark: SparkSession, args: Namespace) -> None:
     build_from_staged_files(spark, _staged(args), args.output, _config(args), args.format)
 
 
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Build from staged files, write a complete release with lookups and column descriptions, and summarise it."""
+    written = releases.publish_release(spark, _staged(args), args.sectors, args.countries, args.output, _config(args))
+    _print(releases.summarise_release(reports.labelled_years(written)).orderBy("year"))
+
+
 def build_downloads(spark: SparkSession, args: Namespace) -> None:
     """Build, check and publish the company-year table from CSV files fetched by hand."""
     rates = files.read_table(spark, args.rates, schemas.FX_RATES, files.CSV)
@@ -267,6 +273,10 @@ def create_parser() -> ArgumentParser:
 
     add_command(build, _staged_options, _output_option, _format_option, _build_options)
 
+    add = add_command(publish, _staged_options, _output_option, _build_options)
+    add("--sectors", required=True, help="the path of the sector lookup")
+    add("--countries", required=True, help="the path of the country lookup")
+
     add = add_command(build_downloads, _output_option, _format_option, _build_options)
     add("--downloads", required=True, help="a folder of quote files in either feed's layout")
     add("--rates", required=True, help="a CSV file of exchange rates")

@@ -8,15 +8,20 @@ from pyspark.sql import functions as F
 _GRID = 2**20
 
 
+def summable_parts(term: str) -> tuple[str, str]:
+    """A SQL expression as two that add up to it: a multiple of 2^-20, of which sums are exact, and a tiny remainder."""
+    coarse = f"rint(({term}) * {_GRID}) / {_GRID}"
+    return coarse, f"({term}) - {coarse}"
+
+
 def precise_sum(term: str) -> Column:
     """The sum of a column or SQL expression, accurate to about its last bit; null if any value is missing.
 
     A plain floating-point sum changes with the partitioning, which would break ties between equal companies at
-    random and let the error of the zero-sum check grow with the data. Here each value is split into a multiple of
-    2^-20, and those add up exactly, and a remainder too small for its error to matter.
+    random and let the error of the zero-sum check grow with the data.
     """
-    coarse = f"rint(({term}) * {_GRID}) / {_GRID}"
-    return F.expr(f"IF(count({term}) = count(*), sum({coarse}) + sum(({term}) - {coarse}), NULL)")
+    coarse, remainder = summable_parts(term)
+    return F.expr(f"IF(count({term}) = count(*), sum({coarse}) + sum({remainder}), NULL)")
 
 
 def latest(order: str, *names: str) -> list[Column]:

@@ -14,8 +14,8 @@ from firmvalue.config import ALL, COMPANIES, COUNTRIES, SECTORS, VIEWS, BoardQue
 from firmvalue.functions.aggregates import earliest, latest, precise_sum
 from firmvalue.functions.patterns import java_pattern, to_java_pattern
 from firmvalue.functions.text import display_name
-from firmvalue.operators.labels import year_bounds
-from firmvalue.operators.ranking import number_rows, with_cut_offs
+from firmvalue.operators.labels import report_period
+from firmvalue.operators.ranking import number_rows, place_ties, with_cut_offs
 from firmvalue.parallel import spread
 from firmvalue.sources.workspace import broadcast_if_small, checkpoint
 
@@ -47,7 +47,7 @@ def period_totals(labelled: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def selected_totals(labelled: DataFrame, query: BoardQuery) -> DataFrame:
     """The :func:`period_totals` of the rows that a query selects. Each year is tested by its own labels."""
-    first, last = query.years or year_bounds(labelled).select("default_from", "last_year").first()
+    first, last = report_period(labelled, query.years)
     rows = labelled.where(F.col("year").between(first, last))
     for facet, choice in (("country", query.country), ("sector", query.sector)):
         if choice != ALL:
@@ -151,6 +151,28 @@ def answer_requests(labelled: DataFrame, requests: DataFrame) -> DataFrame:
     return top_and_bottom(answers, "request_id", greatest_max_rows)
 
 
+def standings(labelled: DataFrame, years: tuple[int, int] | None = None) -> DataFrame:
+    """Every name of the company board with its rank overall, in its country and in its sector. Ties share one."""
+    totals = selected_totals(labelled, BoardQuery(years=years)).withColumn("board", F.lit(COMPANIES))
+    named = totals_by_name(totals, []).select("name", "xval", "country", "sector")
+    fields = "stack(3, 'overall', NULL, 'country', country, 'sector', sector) AS (scope, field)"
+    placed = place_ties(named.selectExpr("*", fields), by=["scope", "field"], value="xval", name="name")
+    ranks = (f"max(IF(scope = '{name}', first_place, 0)) AS {name}_rank" for name in ("overall", "country", "sector"))
+    return placed.groupBy(named.columns).agg(*map(F.expr, ranks))
+
+
+def search_all(named: DataFrame, searches: DataFrame) -> DataFrame:
+    """Each distinct, valid ``search_text`` with every row whose name it matches. The empty text matches all.
+
+    The names are dealt into blocks and the searches sent to each block, so neither table has to be small.
+    """
+    blocks = int(named.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    patterns = searches.select("search_text").distinct().withColumn("pattern", java_pattern("search_text")).dropna()
+    sent = broadcast_if_small(patterns.withColumn("block", F.expr(f"explode(sequence(0, {blocks - 1}))")))
+    found = named.withColumn("block", F.pmod(F.hash("name"), blocks)).join(sent, "block").where(_IS_FOUND)
+    return found.select("search_text", *named.columns)
+
+
 def report_table(board: DataFrame, view: str) -> DataFrame:
     """A leaderboard ready to show, best first. Values are rounded only after they have been ordered."""
     details = ["country", "sector", "first_year AS from_year", "last_year AS to_year"]

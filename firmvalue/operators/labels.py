@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmvalue.config import ALL, DEFAULT_PERIOD_YEARS
@@ -24,6 +24,14 @@ def _one_label_per_code(lookup: DataFrame, code: str, label: str) -> DataFrame:
     return broadcast_if_small(lookup.groupBy(code).agg(F.max(label).alias(label)))
 
 
+def relabelled_sector(retired: Mapping[int, str]) -> Column:
+    """A row's ``sector``, unless it has no industry code or ``retired`` names a successor for its ``gics4d``."""
+    sector = F.when(F.isnull("gsubind"), NOT_RECORDED)
+    for group, successor in retired.items():
+        sector = sector.when(F.col("gics4d") == group, successor)
+    return sector.otherwise(F.col("sector"))
+
+
 def label_company_years(
     company_years: DataFrame, sectors: DataFrame, countries: DataFrame, retired: Mapping[int, str] = RETIRED_GROUPS
 ) -> DataFrame:
@@ -32,9 +40,6 @@ def label_company_years(
     A company without an industry code is 'Not recorded', whereas a code that the lookup lacks gives a null sector, so
     that gaps in the lookup stay visible. Any country without a label is 'Not recorded'.
     """
-    sector = F.when(F.isnull("gics4d"), NOT_RECORDED)
-    for group, successor in retired.items():
-        sector = sector.when(F.col("gics4d") == group, successor)
     return (
         company_years.withColumn("gics4d", industry_group())
         .join(_one_label_per_code(sectors, "gics4d", "sector"), "gics4d", "left")
@@ -42,7 +47,7 @@ def label_company_years(
         .select(
             *company_years.columns,
             F.coalesce("gics4d", F.lit(UNRECORDED_GROUP)).alias("gics4d"),
-            sector.otherwise(F.col("sector")).alias("sector"),
+            relabelled_sector(retired).alias("sector"),
             F.coalesce("country", F.lit(NOT_RECORDED)).alias("country"),
         )
     )
@@ -57,6 +62,11 @@ def year_bounds(company_years: DataFrame, span: int = DEFAULT_PERIOD_YEARS) -> D
     )
 
 
+def report_period(company_years: DataFrame, years: tuple[int, int] | None) -> tuple[int, int]:
+    """The given first and last year, or else those of the table's latest twenty."""
+    return years or tuple(year_bounds(company_years).select("default_from", "last_year").first())
+
+
 def _choices(options: DataFrame, facet: str, order: str) -> DataFrame:
     """'All' at position 0, then the options. The window sees one row per label of a lookup."""
     position = f"row_number() OVER (ORDER BY {order} NULLS LAST, {facet} NULLS LAST)"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from firmvalue.operators.selection import COMPANY
 
-LINKED_COLUMNS = ("gvkey", "month", "since", "iid", "prev_iid", "mcbeg", "mcend", "tsr", "peak")
+LINKED_COLUMNS = ("gvkey", "month", "prev_month", "since", "iid", "prev_iid", "mcbeg", "mcend", "tsr", "peak")
 
 
 def with_previous(rows: DataFrame, unit: Sequence[str], order: str, names: Sequence[str]) -> DataFrame:
@@ -25,6 +25,7 @@ def link_months(months: DataFrame, unit: Sequence[str] = COMPANY) -> DataFrame:
     """
     return with_previous(months, unit, "month", ("month", "iid", "mcend", "adj")).selectExpr(
         *months.columns,
+        "prev_month",
         "prev_iid",
         "IF(iid = prev_iid, prev_month, NULL) AS since",
         "prev_mcend AS mcbeg",

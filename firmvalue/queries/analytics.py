@@ -205,3 +205,19 @@ def company_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     source = Folder(spark, data_dir)
     masters = [source.table(feed.master_table) for feed in schemas.FEEDS]
     return identity.company_identity_groups(source.table("published_years"), masters)
+
+
+def exclusion_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far excluding each company would move the market and everybody else's excess value.
+
+    It shows which entries of an exclusion list matter, without a rebuild for each.
+    """
+    return benchmarks.exclusion_impact(_build(spark, data_dir).panel)
+
+
+def sector_value_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The value of the latest twenty years that moves between sectors by relabelling or by changes of industry.
+
+    It explains why the sector leaderboard differs from totals by each year's own code.
+    """
+    return summaries.sector_value_bridge(labelled_years(Folder(spark, data_dir), retired={}))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from firmvalue import schemas
-from firmvalue.audits import attrition, currencies, drift, quotes, tables
+from firmvalue.audits import attrition, blind_spots, currencies, drift, quotes, release, tables
 from firmvalue.operators import checks, cleaning
 from firmvalue.plans.build import Build
 from firmvalue.plans.staging import staged_dataset, staged_datasets
@@ -130,3 +130,27 @@ def release_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     source = Folder(spark, data_dir)
     rebuilt = Build.from_source(source, labels=("loc", "gsubind")).company_years
     return drift.release_drift(source.table("published_years"), rebuilt)
+
+
+def validate_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published company-years that break a column's format, the link to the year before, or repeat another id's.
+
+    It finds faults that a balanced year can hide.
+    """
+    return release.broken_rules(Folder(spark, data_dir).table("published_years"))
+
+
+def unmeasured_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every break in a company's returns, from a gap or a change of issue, and the excess value missed there.
+
+    It shows whose totals leave out a large move.
+    """
+    return blind_spots.unmeasured_value(Build.from_source(Folder(spark, data_dir), labels=()))
+
+
+def reconcile_quote_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both feeds' dollar caps and returns wherever both quote a company.
+
+    The build keeps only one of them, so a disagreement would otherwise go unseen.
+    """
+    return blind_spots.reconcile_feeds(Build.from_source(Folder(spark, data_dir), labels=()).candidates)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from firmvalue.operators import fx, market
-from firmvalue.plans import build, staging, variants
+from firmvalue.parallel import run_together
+from firmvalue.plans import build, releases, reports, staging, variants
 from firmvalue.plans.build import Build
 from firmvalue.schemas import COMPANY_LABELS, FX_DATASET
 from firmvalue.sources.catalog import Folder
@@ -76,6 +77,23 @@ def build_company_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.build_from_staged_files(spark, folder, folder)
 
 
+def publish_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A summary by year of a complete release, built from CSV files in three places and read back from its own.
+
+    With its lookups and column descriptions, the release can be handed to somebody who has nothing else.
+    """
+    source, folder = Folder(spark, data_dir), scratch_folder(spark)
+
+    def saved(dataset: str) -> tuple[str, str]:
+        staging.stage_sources(source, f"{folder}/{dataset}-delivery", datasets=[dataset])
+        return dataset, f"{folder}/{dataset}-delivery/{dataset}"
+
+    inputs = dict(run_together(spark, saved, staging.DATASETS))
+    lookups = (f"{data_dir}/{name}.{PARQUET}" for name in ("sectors", "countries"))
+    release = releases.publish_release(spark, inputs, *lookups, f"{folder}/release")
+    return releases.summarise_release(reports.labelled_years(release))
+
+
 def build_from_manual_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company-year table of the market that the hand-fetched files form.
 

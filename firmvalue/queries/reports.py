@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from firmvalue.config import COMPANIES, COUNTRIES, SECTORS, BoardQuery
 from firmvalue.operators import boards, labels
@@ -11,6 +12,8 @@ from firmvalue.sources.catalog import Folder
 from firmvalue.sources.workspace import scratch_folder
 
 _REPORT_ROWS = 100
+# Every name, those with a double l, and those in which a later word has the initial of the first.
+_STANDING_SEARCHES = ("", r"(l)\1", r"^(.).* \1")
 
 
 def label_company_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +81,16 @@ def answer_board_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return boards.answer_requests(labelled_years(source), source.table("board_requests"))
 
 
+def company_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The companies that each saved search finds, with their ranks overall, in their country and in their sector.
+
+    It shows where a company stands that no leaderboard is long enough to show.
+    """
+    source, standing = Folder(spark, data_dir), spark.tvf.explode(F.lit(list(_STANDING_SEARCHES)))
+    searches = source.table("board_requests").select("search_text").union(standing)
+    return boards.search_all(boards.standings(labelled_years(source)), searches)
+
+
 def company_report_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifty best and fifty worst companies, ordered and rounded for display.
 

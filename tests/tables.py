@@ -15,6 +15,8 @@ from firmvalue import Folder, schemas
 from firmvalue.queries import sql
 from firmvalue.sources.catalog import Source
 
+Prices = Mapping[tuple[str, str], list[float | None]]
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "double": pa.float64(),
@@ -67,6 +69,23 @@ class Tables(Source):
         return rows if isinstance(rows, DataFrame) else frame(self.spark, schemas.TABLES[name], rows)
 
 
+def dollar_market(spark: SparkSession, na: Prices, world: Prices | None = None) -> Tables:
+    """Feeds of a billion shares per issue, at dollar prices for the months from November 2018 on; None is no quote."""
+    days = [date(2018 + month // 12, month % 12 + 1, 28) for month in range(10, 20)]
+    given = {"fx_rates": [(day, "USD", 1.0, None) for day in days]}
+    for feed, issues in zip(schemas.FEEDS, (na, world or {})):
+        own = feed.column_for
+        fixed = {own["ajex"]: 1, own["trf"]: 1, own["curcd"]: "USD", own["csho"]: 1e9, **feed.required_flags}
+        given[feed.master_table] = [{"gvkey": gvkey} for gvkey in {gvkey for gvkey, _ in issues}]
+        given[feed.quote_table] = [
+            {"gvkey": gvkey, "iid": iid, "datadate": day, own["prcc"]: price, **fixed}
+            for (gvkey, iid), prices in issues.items()
+            for day, price in zip(days, prices)
+            if price is not None
+        ]
+    return Tables(spark, given)
+
+
 def duckdb_views(folder: Folder, **replaced: pa.Table) -> duckdb.DuckDBPyConnection:
     """The folder's tables as DuckDB views, except those ``replaced``."""
     connection = duckdb.connect(config={"threads": 1})

@@ -162,6 +162,29 @@ def test_a_report_is_ordered_before_it_is_rounded(spark):
     assert [row[:3] for row in report.collect()] == [(1, "B", 1.0), (2, "A", 1.0)]
 
 
+@pytest.mark.parametrize(
+    ("view", "wanted"),
+    [
+        ("Countries", [(1, "Korea", 5, 2), (2, "Germany", -2, 1)]),
+        ("Sectors", [(1, "Industry", 5, 2), (2, "Media & Entertainment", 5, 1), (3, None, -6, 1)]),
+    ],
+)
+def test_reports_on_groups_count_their_companies_and_order_ties_by_name(labelled, view, wanted):
+    assert boards.report_table(leaderboard(labelled, BoardQuery(view, max_rows=2)), view).collect() == wanted
+
+
+def test_companies_are_ranked_before_they_are_searched(spark, labelled):
+    searches = frame(spark, "search_text string", [("^[nt]",), ("^[nt]",), ("(",), (r"^(.).*\1 ",)])
+    found = boards.search_all(boards.standings(labelled), searches)
+    assert tuples(found, "name", "overall_rank", "country_rank", "sector_rank") == [
+        ("New media", 1, 1, 1),
+        ("Newcode co", 6, 2, 1),
+        ("Nocode co", 4, 1, 1),
+        ("River co", 3, 1, 1),
+        ("Twin holdings", 1, 1, 1),
+    ]
+
+
 def test_a_chart_shows_the_top_panel_first(labelled):
     series = boards.chart_series(leaderboard(labelled, BoardQuery(max_rows=4)))
     assert [row[:3] for row in series.collect()] == [

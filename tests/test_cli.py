@@ -9,6 +9,7 @@ import pytest
 from firmvalue import Build, BuildConfig
 from firmvalue.cli import main
 from firmvalue.plans.publishing import published_table
+from firmvalue.plans.staging import staged_datasets
 from firmvalue.queries.build import build_from_manual_downloads
 from firmvalue.sources.embedded import embedded_copy
 from tests.compare import assert_same_rows
@@ -46,7 +47,7 @@ def test_a_large_board_is_printed_and_stored_whole(spark, large, tmp_path, run,
     assert printed[1:] == [str(position + 1) for position in range(stored.count())] and len(printed) > 2000
 
 
-@pytest.mark.parametrize(("option", "shown"), [("--relabel", False), ("--relabel 1010=Merged 2010=Merged", True)])
+@pytest.mark.parametrize(("option", "shown"), [("--relabel", False), ("--relabel 2540=Merged 4040=Merged", True)])
 def test_a_board_takes_another_relabelling(run, capsys, option, shown):
     assert run(f"board --source DATA --view Sectors --max-rows 100 {option}") == 0
     assert ("|Merged " in capsys.readouterr().out) == shown
@@ -67,6 +68,17 @@ def test_build_from_a_folder_of_downloads(spark, tiny, tmp_path, run):
     assert_same_rows(published_table(spark, str(tmp_path)).read(), build_from_manual_downloads(spark, tiny.path))
 
 
+def test_a_release_from_files_of_any_name_and_column_order(spark, tiny, tmp_path, run, capsys):
+    tables = [*staged_datasets(tiny).values(), tiny.table("sectors"), tiny.table("countries")]
+    for name, rows in zip("abcde", tables):
+        rows.select(rows.columns[::-1]).toArrow().to_pandas().to_csv(tmp_path / f"{name}.txt", index=False)
+    inputs = "--files OUT/a.txt OUT/b.txt OUT/c.txt --sectors OUT/d.txt --countries OUT/e.txt"
+    assert run(f"publish {inputs} --output OUT") == 0 and "n_entered" in capsys.readouterr().out
+    assert_same_rows(published_table(spark, str(tmp_path)).read(), expected("build_company_years", tiny))
+    for table, count in {"sectors": tables[3].count(), "countries": tables[4].count(), "columns": 10}.items():
+        assert spark.read.csv(str(tmp_path / table / "current"), header=True).count() == count
+
+
 def test_export_a_slice(spark, tmp_path, run):
     assert run("export --source DATA --output OUT --years 2005 2006 --loc USA --format parquet") == 0
     exported = published_table(spark, str(tmp_path)).read()

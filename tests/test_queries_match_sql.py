@@ -38,3 +38,12 @@ def test_query_matches_its_sql(spark, sample, name):
 @pytest.mark.parametrize("name", STATED)
 def test_plan_for_huge_inputs_matches_the_sql_on_unruly_data(spark, unruly, at_scale, name):
     assert_same_rows(catalogue()[name](spark, unruly.path), expected(name, unruly))
+
+
+def test_standings_match_their_sql_under_searches_that_only_python_can_check(spark, sample):
+    ranked = expected("ranked_names", sample)
+    found = catalogue()["company_standings"](spark, sample.path).toArrow()
+    for search_text in ("", r"(l)\1", r"^(.).* \1"):
+        matches = [bool(re.search(search_text, name or "", re.IGNORECASE)) for name in ranked["name"].to_pylist()]
+        own = found.filter([text == search_text for text in found["search_text"].to_pylist()])
+        assert_same_rows(own.drop("search_text"), ranked.filter(matches))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from firmvalue import schemas
 from firmvalue.sources.stored import KeyedTable
-from firmvalue.streaming import jobs
+from firmvalue.streaming import jobs, views
 from firmvalue.streaming.arrivals import read_arrivals, replay
 from tests.compare import assert_same_rows
 from tests.tables import Tables, expected, frame, tuples
@@ -77,6 +77,57 @@ def test_a_late_quote_updates_its_own_month_and_the_next(spark, deliver_and_run)
     assert returns_after({1: 2.0}) == [(201812, 4, -0.5), (201901, 2, 7)]
 
 
+def test_a_month_end_is_stored_once_however_its_missing_price_is_spelled(spark, deliver_and_run):
+    source = Tables(spark, {"global_companies": [{"gvkey": "A"}]})
+    header = "gvkey,iid,datadate,prccd,monthend,tpci,qunit\n"
+    first = "A,01,2025-01-01,nan,1,0,1\nA,01,2025-01-02,1,1,0,1\nB,01,2025-01-01,1,1,0,1\nA,02,2025-01-01,1,NA,0,1"
+    for delivery in (first, "A,01,2025-01-01,NA,1,0,1\nA,01,2025-01-01,2,1,0,1\nA,01,2025-01-01,2,1,0,1"):
+        staged = deliver_and_run("month_ends", source, frame(spark, schemas.DAILY_QUOTES, header + delivery))
+    assert tuples(staged, "gvkey", "iid", "prccd") == [("A", "01", None), ("A", "01", 2)]
+
+
+def test_the_latest_change_wins_by_time_and_then_by_number(spark):
+    changes = """
+        rev_id,revised_at,op,gvkey,prccm
+        9,2025-04-01 10:00:00,U,A,20
+        2,2025-04-02 10:00:00,D,A,NA
+        2,2025-04-02 10:00:00,D,A,NA
+        1,2025-04-02 10:00:00,U,A,21
+    """
+    current = views.current_revisions(frame(spark, schemas.QUOTE_REVISIONS, changes))
+    assert tuples(current, "rev_id", "op", "prccm", "n_changes") == [(2, "D", None, 3)]
+
+
+def test_a_bar_is_split_adjusted_and_opens_and_closes_at_a_days_least_price(spark):
+    quotes = """
+        datadate,curcdd,prccd,ajexdi
+        2019-01-01,EUR,0.009,1
+        2019-01-02,EUR,8,2
+        2019-01-02,EUR,18,2
+        2019-01-15,EUR,3,1
+        2019-01-31,EUR,6,1
+        2019-01-31,EUR,5,1
+        2019-02-01,NA,5,1
+    """
+    bars = views.monthly_bars(frame(spark, schemas.DAILY_QUOTES, quotes))
+    assert tuples(bars.drop("gvkey", "iid")) == [("EUR", 201901, date(2019, 1, 31), 4, 9, 3, 5, 3)]
+
+
+def test_a_single_issue_must_reach_the_size_floor(spark):
+    quotes = """
+        gvkey,iid,datadate,curcdd,prccd,cshoc,tpci,qunit
+        A,01,2019-01-01,EUR,2,6e7,0,1
+        A,02,2019-01-01,EUR,2,6e7,0,1
+        A,10W,2019-01-02,EUR,2,5e8,0,1
+        A,100W,2019-01-02,EUR,2,1e8,0,1
+        A,01,2019-01-03,EUR,2,9e9,0,1
+        B,01,2019-01-02,EUR,2,9e9,0,100
+    """
+    rates = [(date(2019, 1, day), *rate, None) for day in (1, 2) for rate in [("USD", 1.0), ("EUR", 2.0)]]
+    found = views.size_floor_entries(frame(spark, schemas.DAILY_QUOTES, quotes), frame(spark, schemas.FX_RATES, rates))
+    assert tuples(found) == [("A", date(2019, 1, 2), "100W", 0.5)]
+
+
 def test_a_file_with_an_old_timestamp_still_counts(tiny, tmp_path, deliver_and_run):
     changes = tiny.table("quote_revisions")
     deliver_and_run("revisions", tiny, changes.where("rev_id % 2 = 0"))
