@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers.pre_tokenizers import ByteLevel
 
-from firmvalue.llm.arrays import Words, bounds_of, code_points, flat_bytes, lists, owners
+from firmvalue.llm.arrays import Words, bounds_of, code_points, flat_bytes, lists
 
 # Longer words are rare. They are merged one by one, and no lexicon holds them.
 LONG_WORD_BYTES = 48

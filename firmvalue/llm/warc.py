@@ -208,7 +208,7 @@ def resolve_revisits(records: DataFrame, payload_columns: Sequence[str] = ("payl
     wanted = records.where(revisit).select(F.col("refers_to_record").alias("key")).distinct()
     sound = records.where(~revisit & (F.col("status") == "ok"))
     originals = sound.select(F.col("record_id").alias("key"), F.struct("page_id", *payload_columns).alias("original"))
-    originals = store(originals.join(wanted, "key", "left_semi").dropDuplicates(["key"]))
+    originals = store(originals.dropDuplicates(["key"]).join(wanted, "key", "left_semi"))
     resolved = unpacked(
         packed(records.where(revisit), F.col("refers_to_record")).join(originals, "key", "left"),
         **{name: F.col("original")[name] for name in payload_columns},
