@@ -46,7 +46,7 @@ def _signals(feeds: Mapping[str, DataFrame]) -> DataFrame:
 def _neighbourhoods(signals: DataFrame) -> DataFrame:
     """Per issue and date the values around it and the issue's record of steps. The windows see one row per date.
 
-    The first quote of a history has no previous one, so it is held against the next two.
+    The first quote of a history has no previous one, so it is held against the next two, or the only other.
     """
     days = signals.dropna(subset="curcd").dropna(how="all", subset=list(_SIGNALS)).groupBy(*_HISTORY, "datadate")
     days = days.agg(*(F.avg(name).alias(name) for name in _SIGNALS))
@@ -59,7 +59,7 @@ def _neighbourhoods(signals: DataFrame) -> DataFrame:
         step = F.abs(F.col(name) - F.lag(name).over(in_order))
         around |= {
             f"{name}_earlier": F.lag(name, 2).over(in_order),
-            f"{name}_previous": F.coalesce(F.lag(name).over(in_order), F.lead(name, 2).over(in_order)),
+            f"{name}_previous": F.coalesce(*(F.lag(name, back).over(in_order) for back in (1, -2, -1))),
             f"{name}_next": F.lead(name).over(in_order),
             f"{name}_log_step": F.when(step > _LEAST_STEP, F.log(step)),
         }
