@@ -157,7 +157,8 @@ def scan_licenses(
     ``min_score``. Matches are in the order of their starts, and ties in that of the templates.
 
     Whole texts are scanned, however long. A null or empty one has no words and no matches. Repeated rows each count
-    towards the word frequencies, and get the same result.
+    towards the word frequencies, and get the same result. An empty table stays empty, and other columns pass through
+    unless they bear a result's name.
     """
     if not templates or not 0 < min_score <= 1 or slack < 0:
         raise ValueError("a scan needs templates, a min_score above 0 and up to 1, and a slack of at least 0")

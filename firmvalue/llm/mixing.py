@@ -131,7 +131,8 @@ def plan_mixture(
     seed always give the same plan.
 
     A null or empty text has no words and gets no copy. Null is a source like any other, and ids may be null or shared.
-    Rows that are equal in id, text and source all count, and are rounded together as one longer document.
+    Rows that are equal in id, text and source all count, and are rounded together as one longer document. An empty
+    table gives an empty plan, and other columns are ignored.
     """
     plan = _plan(docs, row_key(id_col, text_col, source_col), mixture, text_col, source_col)
     named = docs.select(row_key(id_col, text_col, source_col).alias("key"), F.struct(id_col, source_col).alias("row"))
@@ -142,7 +143,7 @@ def plan_mixture(
 def mix_sources(
     docs: DataFrame, mixture: Mixture, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source"
 ) -> DataFrame:
-    """The mix itself: each whole row of ``docs`` as many times as :func:`plan_mixture` says."""
+    """The mix itself: each row of ``docs``, whatever its columns, as many times as :func:`plan_mixture` says."""
     key = row_key(id_col, text_col, source_col)
     chosen = store(_plan(docs, key, mixture, text_col, source_col).where("copies > 0").select("key", "copies"))
     rows = packed(docs, key).join(chosen.hint("shuffle_hash"), "key")

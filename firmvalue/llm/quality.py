@@ -120,7 +120,7 @@ class QualityModel:
         return np.exp(-np.logaddexp(0, self.bad.log_density(statistics) - self.good.log_density(statistics)))
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a text is good, from the whole text and nothing else. Null scores like empty."""
+        """The probability that a text is good, from all of it, however long, and nothing else. Null scores like empty."""
 
         def scores(texts: pa.Array) -> pa.Array:
             return pa.array(self.probabilities(_statistics(texts)))
@@ -184,5 +184,9 @@ def fit_quality_model(
 
 
 def keep_good(docs: DataFrame, model: QualityModel, min_score: float, text_col: str = "text") -> DataFrame:
-    """The whole rows, repeated ones included, whose text scores at least ``min_score``. Nothing is shuffled."""
+    """The rows whose text scores at least ``min_score``. Nothing is shuffled.
+
+    Each row is judged alone, so repeated rows share their fate, ids and other columns pass through whatever they hold
+    or are called, and an empty table stays empty.
+    """
     return docs.where(model.score(text_col) >= min_score)

@@ -49,7 +49,8 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0, id_col: str = "do
 
     The result depends on the rows and the seed, not on their order or partitioning. Null ids are numbered first, and
     rows that share an id in the order of a hash of their values. Every copy of a repeated row gets a slot of its own.
-    Texts, null or long, are only carried along.
+    Texts, null or long, and all other columns are carried along, but an old ``shard`` or ``slot`` is replaced. An empty
+    table stays empty.
     """
     if shards < 1:
         raise ValueError("shards must be positive")

@@ -98,7 +98,8 @@ def write_archives(
 
     Of the pages with the same large enough payload, that with the least id is a response and the others revisit it; a
     null id comes last, and between equal ids a hash of the URL decides. A null or empty page has an empty payload, a
-    long one is segmented, and a null or empty URL is written as ``about:blank``. Repeated rows give repeated records.
+    long one is segmented, and a null or empty URL is written as ``about:blank``. Repeated rows give repeated records,
+    an empty table gives an empty archive, and other columns are ignored.
 
     The files go through Spark's text writer, for its safe handling of failed tasks on any storage, with the zero byte
     that ends a gzip member as the line separator. So they are named ``part-*.txt``, but hold what a ``.warc.gz`` does.
