@@ -79,6 +79,16 @@ def _encoder(vocabulary: Vocabulary, lexicon_name: str) -> Callable[[pa.Array],
     return encode
 
 
+def _round_tripper(vocabulary: Vocabulary, lexicon_name: str) -> Callable[[pa.Array], pa.Array]:
+    encode = _encoder(vocabulary, lexicon_name)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encode(texts)
+        return pa.StructArray.from_arrays([ids, vocabulary.decode(ids)], ["ids", "decoded"])
+
+    return there_and_back
+
+
 @dataclass(frozen=True)
 class BpeCodec:
     """Column functions for one vocabulary. They shuffle nothing, so repeated rows simply give repeated results."""
@@ -110,3 +120,8 @@ class BpeCodec:
         """The text of an array of ids, special tokens included; empty for a null array. Unknown ids are skipped."""
         vocabulary = self.vocabulary
         return run_udf(lambda: vocabulary.decode, "string")(ids)
+
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's ``ids`` and the text ``decoded`` from them, in one Python process instead of two."""
+        work = partial(_round_tripper, self.vocabulary, self.lexicon_name)
+        return run_udf(work, "ids array<int>, decoded string")(whole_text(text))

@@ -150,11 +150,11 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of the text that they decode to."""
     documents = read_table(spark, data_dir, "documents")
     codec = BpeCodec.for_corpus(documents, tokenizer_file())
-    return documents.select("doc_id", codec.encode("text").alias("ids")).select(
+    return documents.select("doc_id", codec.round_trip("text").alias("tokens")).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.size("tokens.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.btrim(F.to_json("tokens.ids"), F.lit("[]")), 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
 
