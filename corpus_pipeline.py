@@ -50,14 +50,14 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``token_ids``, none for a null text, and whether decoding them gives the text back."""
     codec = BpeCodec.for_corpus(docs, queries.tokenizer_file())
-    encoded = docs.select(*DOCUMENT_COLUMNS, codec.encode("text").alias("token_ids"))
+    encoded = docs.select(*DOCUMENT_COLUMNS, codec.round_trip("text").alias("tokens"))
     return encoded.select(
         "doc_id",
         "lang",
         "source",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (codec.decode("token_ids") == whole_text("text")).alias("round_trip"),
+        F.col("tokens.ids").alias("token_ids"),
+        F.size("tokens.ids").cast("long").alias("n_tokens"),
+        (F.col("tokens.decoded") == whole_text("text")).alias("round_trip"),
     )
 
 
