@@ -1,4 +1,8 @@
-"""Finding links among the rows that share a bucket, in tasks of bounded size however large a bucket is."""
+"""Finding links among the rows that share a bucket, in tiles of bounded size however large a bucket is.
+
+Most buckets are one tile. A crowded one is usually a group of near copies, which a first look at random tiles is enough
+to connect. Only the rows that this leaves outside the bucket's main component still have to meet all the others.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmvalue.llm.components import LINKS, Forest
+from firmvalue.llm.components import LINKS, Forest, connected_components
 from firmvalue.llm.frames import store
 from firmvalue.parallel import spread
 
@@ -17,19 +21,39 @@ from firmvalue.parallel import spread
 Linker = Callable[[pa.RecordBatch, np.ndarray, Forest], None]
 
 
-def tiled(members: DataFrame, tile_rows: int) -> DataFrame:
-    """Replace ``bucket`` by a ``tile`` of at most about ``tile_rows`` rows, such that bucket mates share some tile.
+def random_tiles(members: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Put each row of a ``crowded`` bucket in two of its ``tiles``, and the bucket's ``hub`` node in all of them."""
+    two_draws = "array_distinct(array(pmod(xxhash64(node, 0), tiles), pmod(xxhash64(node, 1), tiles)))"
+    draws = f"CASE WHEN node = hub THEN sequence(0, tiles - 1) WHEN node != hub THEN {two_draws} END"
+    dealt = members.join(crowded, "bucket", "left").withColumn("draw", F.explode_outer(F.expr(draws)))
+    return dealt.selectExpr(*members.columns, "node AS component", "xxhash64(bucket, draw) AS tile")
+
 
-    Most buckets are one tile. A larger one is dealt into blocks by ``node``, and every two blocks make a tile.
+def remaining_tiles(members: DataFrame, tile_rows: int) -> DataFrame:
+    """Tiles in which any two rows of a bucket meet if their ``component`` differs.
+
+    The rows of a bucket's main component and its other rows are dealt into separate blocks. Every two blocks make a
+    tile, unless both are of the main component.
     """
-    sizes = members.groupBy("bucket").count().where(F.col("count") > tile_rows)
-    crowded = store(sizes.select("bucket", F.ceil(2 * F.col("count") / tile_rows).alias("blocks")))
+    block_rows = max(tile_rows // 2, 1)
+    sizes = members.groupBy("bucket", "component").count().groupBy("bucket")
+    layout = store(
+        sizes.agg(F.expr("max(struct(count, component)) AS main"), F.expr("sum(count) - max(count) AS outsiders"))
+        .where("outsiders > 0")
+        .selectExpr(
+            "bucket",
+            "main.component AS main",
+            f"ceil(main.count / {block_rows}) AS main_blocks",
+            f"ceil(outsiders / {block_rows}) AS open_blocks",
+        )
+    )
+    own = "IF(component = main, -1 - pmod(xxhash64(node), main_blocks), pmod(xxhash64(node), open_blocks))"
     return (
-        members.join(crowded, "bucket", "left")
-        .withColumn("own", F.expr("pmod(xxhash64(node), blocks)"))
-        .withColumn("other", F.expr("explode_outer(array_remove(sequence(0, blocks - 1), own))"))
-        .withColumn("tile", F.expr("xxhash64(bucket, least(own, other), greatest(own, other))"))
-        .drop("bucket", "blocks", "own", "other")
+        members.join(layout, "bucket")
+        .withColumn("own", F.expr(own))
+        .withColumn("other", F.expr("explode(sequence(IF(own < 0, 0, -main_blocks), open_blocks - 1))"))
+        .where("other != own")
+        .selectExpr(*members.columns, "xxhash64(bucket, least(own, other), greatest(own, other)) AS tile")
     )
 
 
@@ -47,16 +71,29 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield unfinished
 
 
-def link_within_buckets(members: DataFrame, link: Linker, tile_rows: int) -> DataFrame:
-    """Links that connect whatever ``link`` finds similar within a ``bucket``; fewer than one per row, never all pairs.
-
-    ``members`` holds each ``node`` once per bucket, with the columns that ``link`` compares. It is read twice.
-    """
-
+def _link_tiles(tiled: DataFrame, link: Linker) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_tiles(batches):
-            tiles, forest = rows["tile"].to_numpy(), Forest(rows["node"].to_numpy())
+            tiles, forest = rows["tile"].to_numpy(), Forest(rows["component"].to_numpy())
             link(rows, np.searchsorted(tiles, tiles, side="right"), forest)
             yield forest.links()
 
-    return spread(tiled(members, tile_rows), "tile").sortWithinPartitions("tile").mapInArrow(search, LINKS)
+    return spread(tiled.drop("bucket", "copies"), "tile").sortWithinPartitions("tile").mapInArrow(search, LINKS)
+
+
+def link_within_buckets(members: DataFrame, link: Linker, tile_rows: int) -> DataFrame:
+    """Links that connect whatever ``link`` finds similar within a ``bucket``; fewer than one per row of a tile.
+
+    ``members`` holds each ``node`` once per bucket, with its number of ``copies`` and the columns that ``link``
+    compares. The node with most copies is the likeliest original of the others, so it is the bucket's hub.
+    """
+    tiles = F.ceil(2 * F.count("*") / tile_rows).alias("tiles")
+    buckets = members.groupBy("bucket").agg(tiles, F.max_by("node", "copies").alias("hub"))
+    crowded = store(buckets.where("tiles > 2"))
+    links = _link_tiles(random_tiles(members, crowded), link)
+    if crowded.isEmpty():
+        return links
+    known = connected_components(links)
+    in_crowds = members.join(crowded, "bucket", "left_semi").join(known, "node", "left")
+    placed = store(in_crowds.withColumn("component", F.coalesce("component", "node")))
+    return _link_tiles(remaining_tiles(placed, tile_rows), link).union(known.where("node > component"))

@@ -109,14 +109,14 @@ def _probe(lines: DataFrame, matching: LineMatching) -> DataFrame:
     )
     hits = entries.join(shared.hint("shuffle_hash"), "bucket").groupBy("node")
     met = hits.agg(F.expr("collect_list(IF(crowded, NULL, bucket)) AS buckets"), F.expr("bool_or(crowded) AS crowded"))
-    return store(lines.select("node", "first.*").join(met.hint("shuffle_hash"), "node"))
+    return store(lines.select("node", "copies", "first.*").join(met.hint("shuffle_hash"), "node"))
 
 
 def _with_text(suspects: DataFrame, split_docs: DataFrame) -> DataFrame:
     """Fetch each suspect's ``line`` from the document where it first stands."""
     found = split_docs.join(suspects.hint("shuffle_hash"), "key")
     line = _compared(F.col("lines")[F.col("line_no")])
-    return found.select("node", "buckets", "crowded", line.alias("line")).dropDuplicates(["node"])
+    return found.select("node", "copies", "buckets", "crowded", line.alias("line")).dropDuplicates(["node"])
 
 
 def _alphabet_keys(lines: pa.Array, max_edits: int) -> pa.Array:
@@ -158,8 +158,8 @@ def _link_near_lines(rows: pa.RecordBatch, tile_ends: np.ndarray, forest: Forest
 def _near_links(lines: DataFrame, split_docs: DataFrame, matching: LineMatching) -> DataFrame:
     finer_keys = run_udf(lambda: partial(_alphabet_keys, max_edits=matching.max_edits), "array<long>")
     buckets = F.concat("buckets", finer_keys(F.when(F.col("crowded"), F.col("line"))))
-    suspects = store(_with_text(_probe(lines, matching), split_docs).select("node", "line", buckets.alias("buckets")))
-    members = suspects.select("node", "line", F.explode("buckets").alias("bucket"))
+    suspects = store(_with_text(_probe(lines, matching), split_docs).withColumn("buckets", buckets))
+    members = suspects.select("node", "copies", "line", F.explode("buckets").alias("bucket"))
     return link_within_buckets(members, partial(_link_near_lines, max_edits=matching.max_edits), matching.tile_rows)
 
 

@@ -120,7 +120,7 @@ class QualityModel:
         return np.exp(-np.logaddexp(0, self.bad.log_density(statistics) - self.good.log_density(statistics)))
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a text is good, from all of it, however long, and nothing else. Null scores like empty."""
+        """The probability that a text of any length is good, from all of it and nothing else. Null counts as empty."""
 
         def scores(texts: pa.Array) -> pa.Array:
             return pa.array(self.probabilities(_statistics(texts)))

@@ -147,10 +147,10 @@ def _group(docs: DataFrame, settings: SimHash, id_col: str, text_col: str) -> tu
     """Each row's ``key`` with its fingerprint as ``node``; and each distinct node with its group's ``leader`` key."""
     node = fingerprint(text_col, settings.shingle_words)
     prints = store(docs.select(row_key(id_col, text_col).alias("key"), node.alias("node")))
-    distinct = store(prints.groupBy("node").agg(F.min("key").alias("key")))
+    distinct = store(prints.groupBy("node").agg(F.min("key").alias("key"), F.count("*").alias("copies")))
     masks = [F.lit(mask).cast("long") for mask in table_masks(distinct.count(), settings.max_distance)]
     buckets = F.array(*(F.xxhash64(mask, mask.bitwiseAND(F.col("node"))) for mask in masks))
-    members = distinct.select("node", F.explode(buckets).alias("bucket"))
+    members = distinct.select("node", "copies", F.explode(buckets).alias("bucket"))
     link = partial(_link_near_fingerprints, radius=settings.max_distance)
     linked = least_connected(distinct, link_within_buckets(members, link, settings.tile_rows), "key")
     return prints, store(distinct.join(linked, "node", "left").selectExpr("node", "coalesce(least, key) AS leader"))

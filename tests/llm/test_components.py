@@ -6,7 +6,9 @@ import random
 from collections import defaultdict
 from itertools import combinations, pairwise
 
-from firmvalue.llm.buckets import tiled
+import numpy as np
+
+from firmvalue.llm import buckets
 from firmvalue.llm.components import LINKS, connected_components
 from tests.llm.corpus import components, table
 
@@ -25,12 +27,25 @@ def test_no_links_give_no_components(spark):
     assert connected_components(table(spark, LINKS, [])).collect() == []
 
 
-def test_a_bucket_with_a_third_of_the_rows_is_cut_into_small_tiles_that_lose_no_pair(spark):
-    members = spark.range(900).selectExpr("id AS node", "IF(id < 300, 0, id) AS bucket")
+def test_the_remaining_tiles_are_small_and_lose_no_pair_of_different_components(spark):
+    members = spark.range(300).selectExpr("id AS node", "0L AS bucket", "IF(id < 200, 0, id) AS component")
     tiles = defaultdict(list)
-    for node, tile in tiled(members, tile_rows=60).collect():
-        tiles[tile].append(node)
-    assert max(map(len, tiles.values())) < 90
-    assert {pair for nodes in tiles.values() for pair in combinations(sorted(nodes), 2)} == set(
-        combinations(range(300), 2)
-    )
+    for row in buckets.remaining_tiles(members, tile_rows=60).collect():
+        tiles[row.tile].append(row.node)
+    met = {pair for nodes in tiles.values() for pair in combinations(sorted(nodes), 2)}
+    assert met >= {pair for pair in combinations(range(300), 2) if pair[1] >= 200}
+    assert all(len(nodes) < 90 and max(nodes) >= 200 for nodes in tiles.values())
+
+
+def test_copies_of_one_original_that_fill_a_third_are_connected_in_linear_work(spark, monkeypatch):
+    def link_to_original(rows, tile_ends, forest):
+        for original in np.flatnonzero(rows["node"].to_numpy() == 7):
+            mates = np.flatnonzero(tile_ends == tile_ends[original])
+            forest.unite(mates, np.full(len(mates), original))
+
+    shuffled, sound = [], buckets.spread
+    monkeypatch.setattr(buckets, "spread", lambda rows, key: shuffled.append(rows.count()) or sound(rows, key))
+    members = spark.range(9000).selectExpr("id AS node", "IF(id < 3000, 0, id) AS bucket", "int(id = 7) AS copies")
+    found = connected_components(buckets.link_within_buckets(members, link_to_original, tile_rows=20))
+    assert sorted(found.collect()) == [(node, 0) for node in range(3000)]
+    assert sum(shuffled) < 6000 + 3 * 3000
