@@ -20,16 +20,14 @@ from firmvalue.llm.vectors import (
     best_matches,
     dealt,
     finite_vectors,
-    grid_side,
+    grid_shape,
     matrix,
     one_per_id,
     search_cells,
 )
 
 # A shard is searched in segments that grow by this factor, so the score to beat rises early and cheaply.
-_FIRST_SEGMENT_ROWS, _SEGMENT_GROWTH = 256, 16
-# By the Cauchy-Schwarz inequality, vectors shorter than this have scores that fit a long.
-_MAX_NORM = 3e9
+_FIRST_SEGMENT_ROWS, _SEGMENT_GROWTH = 512, 32
 
 
 class Segment:
@@ -71,24 +69,26 @@ class Segment:
         return self.ids[rows[scores > threshold]], scores[scores > threshold]
 
 
-def _quantised(table: pa.Table, scale: float, width: int | None = None) -> np.ndarray:
-    components = np.floor(scale * matrix(table["vector"], width))
-    if (np.linalg.norm(components, axis=1) > _MAX_NORM).any():
+def _quantised(queries: pa.Table, rows: pa.Table, scale: float) -> list[np.ndarray]:
+    stored = matrix(rows["vector"])
+    sides = [np.floor(scale * side) for side in (matrix(queries["vector"], stored.shape[1]), stored)]
+    # No score, and no part of one, exceeds the product of the two vectors' lengths.
+    if np.prod([np.linalg.norm(side, axis=1).max(initial=1) for side in sides]) >= 2**63:
         raise OverflowError(f"some vectors are too long for 64-bit scores at the scale {scale}; choose a smaller one")
-    return components.astype(np.int64)
+    return [side.astype(np.int64) for side in sides]
 
 
 def _search_shard(queries: pa.Table, rows: pa.Table, k: int, scale: float) -> pa.Table:
     # In the order of ids, a later row must score strictly higher to displace an earlier one.
     rows = rows.sort_by("id")
-    ids, components = rows["id"].to_numpy(), _quantised(rows, scale)
+    ids, (asked, components) = rows["id"].to_numpy(), _quantised(queries, rows, scale)
     segments, start, stop = [], 0, _FIRST_SEGMENT_ROWS
     while start < len(ids):
         segments.append(Segment(ids[start:stop], components[start:stop]))
         start, stop = stop, stop * _SEGMENT_GROWTH
 
     found = []
-    for query_id, query in zip(queries["id"].to_pylist(), _quantised(queries, scale, components.shape[1])):
+    for query_id, query in zip(queries["id"].to_pylist(), asked):
         best = np.empty((2, 0), np.int64)
         for segment in segments:
             threshold = int(best[1, -1]) if best.shape[1] == k else -np.inf
@@ -115,12 +115,12 @@ def top_inner_products(
 
     A row takes no part if its id or vector is null or a component is null or not finite. An id that repeats counts
     once, with its greatest vector. Shorter vectors are padded with zeros. ``cell_rows`` bounds a task's memory and
-    does not affect the result.
+    does not affect the result. If scores could overflow a long, the search fails rather than rank wrongly.
     """
     if k < 1:
         raise ValueError("k must be positive")
     asked, offered = (one_per_id(finite_vectors(side, id_col, vector_col)) for side in (queries, rows))
-    blocks, shards = (grid_side(side.sparkSession, side.count(), cell_rows) for side in (asked, offered))
+    blocks, shards = grid_shape(rows.sparkSession, asked.count(), offered.count(), cell_rows)
     matches = search_cells(
         asked.selectExpr("*", f"explode(sequence(0L, {shards - 1:d})) AS shard"),
         offered.withColumn("shard", dealt(shards)),

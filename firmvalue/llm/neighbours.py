@@ -25,7 +25,7 @@ from firmvalue.llm.vectors import (
     best_matches,
     dealt,
     finite_vectors,
-    grid_side,
+    grid_shape,
     matrix,
     one_per_id,
     search_cells,
@@ -154,8 +154,9 @@ class PartitionIndex:
         """Partitions lie end to end and are cut into equal shards: small ones share a task, large ones are split."""
         if k < 1:
             raise ValueError("k must be positive")
-        spark, total = routed.sparkSession, int(self.sizes.sum())
-        shard_rows = max(ceil(total / grid_side(spark, total, self.cell_rows)), 1)
+        total = int(self.sizes.sum())
+        blocks, shards = grid_shape(routed.sparkSession, query_count, total, self.cell_rows)
+        shard_rows = max(ceil(total / shards), 1)
         starts, sizes = F.lit(bounds_of(self.sizes)), F.lit(np.maximum(self.sizes, 1))
 
         def shard(part: Column, offset: Column) -> Column:
@@ -165,7 +166,7 @@ class PartitionIndex:
         matches = search_cells(
             routed.withColumn("shard", F.explode(F.array_distinct(F.flatten(spans)))),
             self.rows.withColumn("shard", shard(F.col("part"), dealt(sizes[F.col("part")]))),
-            grid_side(spark, query_count, self.cell_rows),
+            blocks,
             partial(_rerank, k=k),
             "query_id long, vec_id long, score double, part long",
         )

@@ -20,11 +20,15 @@ from firmvalue.parallel import spread
 
 # About the most rows in a shard, and queries in a block.
 CELL_ROWS = 2**16
+# In a smaller shard a query's fixed costs outweigh its arithmetic.
+_SMALL_SHARD_ROWS = 2**14
 
 
 def finite_vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """``id`` and ``vector``, in doubles, of the rows in which the id, the vector and all components are present."""
-    named = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
+    """``id`` and ``vector`` of the rows in which the id, the vector and all components are present and finite."""
+    # Single-precision vectors travel as they are, at half the bytes, and are widened in the tasks.
+    kind = "array<float>" if rows.select(vector_col).dtypes[0][1] == "array<float>" else "array<double>"
+    named = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast(kind).alias("vector"))
     return named.where("id IS NOT NULL AND forall(vector, x -> abs(x) < double('inf'))")
 
 
@@ -34,17 +38,22 @@ def one_per_id(vectors: DataFrame) -> DataFrame:
 
 
 def matrix(vectors: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:
-    """Vectors as the rows of a matrix, padded with zeros to the longest, or padded or cut to ``width``."""
+    """Vectors as the rows of a matrix of doubles, padded with zeros to the longest, or padded or cut to ``width``."""
     lengths = pc.list_value_length(vectors).to_numpy()
     values = pc.list_flatten(vectors).to_numpy()
-    rows = np.zeros((len(lengths), max(lengths.max(initial=0), width or 0)), values.dtype)
+    rows = np.zeros((len(lengths), max(lengths.max(initial=0), width or 0)))
     rows[np.arange(rows.shape[1]) < lengths[:, None]] = values
     return rows[:, :width]
 
 
-def grid_side(spark: SparkSession, count: int, cell_rows: int) -> int:
-    """Into how many parts to cut ``count`` rows or queries: enough to bound a cell and to give every task one."""
-    return max(ceil(count / cell_rows), ceil(sqrt(int(spark.conf.get("spark.sql.shuffle.partitions")))))
+def grid_shape(spark: SparkSession, queries: int, rows: int, cell_rows: int) -> tuple[int, int]:
+    """The numbers of blocks and of shards that bound a cell and give every task one.
+
+    Each block costs a copy of all rows, so beyond that bound there are only as many as the shards leave tasks idle.
+    """
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shards = max(ceil(rows / cell_rows), min(tasks, ceil(rows / _SMALL_SHARD_ROWS)), ceil(sqrt(tasks)))
+    return max(ceil(queries / cell_rows), tasks // shards, 1), shards
 
 
 def dealt(parts: Column | int) -> Column:
