@@ -78,7 +78,9 @@ def _link_tiles(tiled: DataFrame, link: Linker) -> DataFrame:
             link(rows, np.searchsorted(tiles, tiles, side="right"), forest)
             yield forest.links()
 
-    return spread(tiled.drop("bucket", "copies"), "tile").sortWithinPartitions("tile").mapInArrow(search, LINKS)
+    # In a total order, a task that is run again finds the very same links, not just equivalent ones.
+    ordered = spread(tiled.drop("bucket", "copies"), "tile").sortWithinPartitions("tile", "node")
+    return ordered.mapInArrow(search, LINKS)
 
 
 def link_within_buckets(members: DataFrame, link: Linker, tile_rows: int) -> DataFrame:
