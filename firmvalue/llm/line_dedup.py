@@ -21,7 +21,7 @@ from firmvalue.llm.arrays import RUN_BYTES, bounds_of, code_points, owners, run_
 from firmvalue.llm.buckets import link_within_buckets
 from firmvalue.llm.components import Forest, least_connected
 from firmvalue.llm.edit_distance import MAX_LIMIT, EditComparer
-from firmvalue.llm.frames import packed, row_key, store, unpacked
+from firmvalue.llm.frames import packed, row_key, store, unpacked, whole_text
 
 _PAIRS_AT_ONCE = 2**14
 
@@ -44,7 +44,10 @@ class LineMatching:
 
 
 def _compared(line: Column) -> Column:
-    return F.btrim(F.make_valid_utf8(line), F.lit(" \t\r"))
+    """A line without its padding. Trimming spaces alone is cheap, whereas the general trim reads the whole line."""
+    bare = F.trim(line)
+    padded = bare.startswith("\t") | bare.startswith("\r") | bare.endswith("\t") | bare.endswith("\r")
+    return F.when(padded, F.btrim(line, F.lit(" \t\r"))).otherwise(bare)
 
 
 def _occurrences(split_docs: DataFrame) -> DataFrame:
@@ -182,6 +185,15 @@ def _removals(split_docs: DataFrame, matching: LineMatching) -> DataFrame:
     )
 
 
+def _without_lines(text: Column, line_numbers: Column) -> Column:
+    def remaining(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), line_numbers)
+        return F.array_join(F.transform(kept, lambda line_no: lines[line_no]), "\n")
+
+    # Bound to a variable, the text is split once. As a column, a later filter would have it split again for each line.
+    return F.transform(F.array(F.split(text, "\n")), remaining)[0]
+
+
 def remove_repeated_lines(
     docs: DataFrame, matching: LineMatching = LineMatching(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -196,12 +208,10 @@ def remove_repeated_lines(
     gets the same result.
     """
     key = row_key(id_col, text_col)
-    removals = _removals(docs.select(key.alias("key"), F.split(text_col, "\n").alias("lines")), matching)
-    text = F.col("row")[text_col]
-    kept = "transform(array_except(sequence(0, size(lines) - 1), removed_lines.line_no), line_no -> lines[line_no])"
-    joined = packed(docs, key).join(removals.hint("shuffle_hash"), "key", "left")
+    removals = _removals(docs.select(key.alias("key"), F.split(whole_text(text_col), "\n").alias("lines")), matching)
+    text, removed = F.col("row")[text_col], F.col("removed_lines")
     return unpacked(
-        joined.withColumn("lines", F.when(F.isnotnull("removed_lines"), F.split(text, "\n"))),
-        **{text_col: F.coalesce(F.array_join(F.expr(kept), "\n"), text)},
-        removed_lines=F.coalesce("removed_lines", F.array()),
+        packed(docs, key).join(removals.hint("shuffle_hash"), "key", "left"),
+        **{text_col: F.when(removed.isNull(), text).otherwise(_without_lines(text, removed["line_no"]))},
+        removed_lines=F.coalesce(removed, F.array()),
     )
