@@ -179,5 +179,7 @@ def drop_near_duplicates(
     """
     _, leaders = _group(docs, settings, id_col, text_col)
     copy = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string"))))
-    single = packed(docs, row_key(id_col, text_col)).withColumn("copy", copy).where("copy = 1")
-    return unpacked(single.join(leaders.selectExpr("leader AS key").distinct(), "key", "left_semi"))
+    # With the very type of the stored keys, and as an inner join, the join below shares the window's shuffle.
+    key = row_key(id_col, text_col).cast(leaders.schema["leader"].dataType)
+    single = packed(docs, key).withColumn("copy", copy).where("copy = 1")
+    return unpacked(single.join(leaders.selectExpr("leader AS key").distinct(), "key"))

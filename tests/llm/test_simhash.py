@@ -13,6 +13,7 @@ import xxhash
 from firmvalue.llm import queries, simhash
 from firmvalue.llm.simhash import SimHash, drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import components, documents, kept_clashing_columns, mistyped, prose, with_clashing_columns
+from tests.plans import physical_plan
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -83,5 +84,10 @@ def test_one_row_of_each_group_stays_whatever_the_ids_and_columns(spark):
     assert kept_clashing_columns(kept)
 
 
+def test_dropping_shuffles_the_texts_once(spark, tiny, at_scale):
+    plan = physical_plan(drop_near_duplicates(queries.read_table(spark, tiny.path, "documents")))
+    assert len(re.findall(r"\) Exchange\nInput .*\b(?:row|text)#", plan)) == 1
+
+
 def test_an_empty_table_stays_empty(spark):
     assert groups(documents(spark, [])) == []
