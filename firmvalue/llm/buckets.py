@@ -15,17 +15,18 @@ from pyspark.sql import functions as F
 
 from firmvalue.llm.components import LINKS, Forest, connected_components
 from firmvalue.llm.frames import store
+from firmvalue.llm.lookup import Lookup
 from firmvalue.parallel import spread
 
 # Given rows, and for each the position where its tile ends, unite the similar rows of each tile in the forest.
 Linker = Callable[[pa.RecordBatch, np.ndarray, Forest], None]
 
 
-def random_tiles(members: DataFrame, crowded: DataFrame) -> DataFrame:
+def random_tiles(members: DataFrame, crowded: Lookup) -> DataFrame:
     """Put each row of a ``crowded`` bucket in two of its ``tiles``, and the bucket's ``hub`` node in all of them."""
     two_draws = "array_distinct(array(pmod(xxhash64(node, 0), tiles), pmod(xxhash64(node, 1), tiles)))"
     draws = f"CASE WHEN node = hub THEN sequence(0, tiles - 1) WHEN node != hub THEN {two_draws} END"
-    dealt = members.join(crowded, "bucket", "left").withColumn("draw", F.explode_outer(F.expr(draws)))
+    dealt = crowded.attach(members, "left").withColumn("draw", F.explode_outer(F.expr(draws)))
     return dealt.selectExpr(*members.columns, "node AS component", "xxhash64(bucket, draw) AS tile")
 
 
@@ -37,7 +38,7 @@ def remaining_tiles(members: DataFrame, tile_rows: int) -> DataFrame:
     """
     block_rows = max(tile_rows // 2, 1)
     sizes = members.groupBy("bucket", "component").count().groupBy("bucket")
-    layout = store(
+    layout = (
         sizes.agg(F.expr("max(struct(count, component)) AS main"), F.expr("sum(count) - max(count) AS outsiders"))
         .where("outsiders > 0")
         .selectExpr(
@@ -45,11 +46,13 @@ def remaining_tiles(members: DataFrame, tile_rows: int) -> DataFrame:
             "main.component AS main",
             f"ceil(main.count / {block_rows}) AS main_blocks",
             f"ceil(outsiders / {block_rows}) AS open_blocks",
+            "main.count + outsiders AS uses",
         )
     )
     own = "IF(component = main, -1 - pmod(xxhash64(node), main_blocks), pmod(xxhash64(node), open_blocks))"
     return (
-        members.join(layout, "bucket")
+        Lookup(layout, "bucket")
+        .attach(members)
         .withColumn("own", F.expr(own))
         .withColumn("other", F.expr("explode(sequence(IF(own < 0, 0, -main_blocks), open_blocks - 1))"))
         .where("other != own")
@@ -89,13 +92,12 @@ def link_within_buckets(members: DataFrame, link: Linker, tile_rows: int) -> Dat
     ``members`` holds each ``node`` once per bucket, with its number of ``copies`` and the columns that ``link``
     compares. The node with most copies is the likeliest original of the others, so it is the bucket's hub.
     """
-    tiles = F.ceil(2 * F.count("*") / tile_rows).alias("tiles")
-    buckets = members.groupBy("bucket").agg(tiles, F.max_by("node", "copies").alias("hub"))
-    crowded = store(buckets.where("tiles > 2"))
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("uses"), F.max_by("node", "copies").alias("hub"))
+    crowded = Lookup(buckets.withColumn("tiles", F.ceil(2 * F.col("uses") / tile_rows)).where("tiles > 2"), "bucket")
     links = _link_tiles(random_tiles(members, crowded), link)
-    if crowded.isEmpty():
+    if crowded.is_empty:
         return links
     known = connected_components(links)
-    in_crowds = members.join(crowded, "bucket", "left_semi").join(known, "node", "left")
+    in_crowds = crowded.attach(members, "left_semi").join(known, "node", "left")
     placed = store(in_crowds.withColumn("component", F.coalesce("component", "node")))
     return _link_tiles(remaining_tiles(placed, tile_rows), link).union(known.where("node > component"))

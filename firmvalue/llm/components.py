@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmvalue.llm.frames import store
+from firmvalue.llm.lookup import Lookup
 
 LINKS = "node long, lesser long"
 
@@ -65,16 +66,18 @@ def connected_components(links: DataFrame) -> DataFrame:
             .agg(
                 F.expr("coalesce(min(lesser), node) AS component"),
                 F.expr("count(lesser) = 0 OR count(lesser) = count(*) AND min(lesser) = max(lesser) AS settled"),
+                F.expr("count_if(lesser IS NULL) AS arriving"),
             )
         )
-        onward = nodes.where("NOT settled").selectExpr("node AS lesser", "component")
-        if onward.isEmpty():
-            return nodes.drop("settled")
-        links = links.join(onward, "lesser", "left").selectExpr("node", "coalesce(component, lesser) AS lesser")
+        unsettled = nodes.where("NOT settled")
+        onward = Lookup(unsettled.selectExpr("node AS lesser", "component", "greatest(arriving, 1) AS uses"), "lesser")
+        if onward.is_empty:
+            return nodes.select("node", "component")
+        links = onward.attach(links, "left").selectExpr("node", "coalesce(component, lesser) AS lesser")
 
 
 def least_connected(nodes: DataFrame, links: DataFrame, value: str) -> DataFrame:
     """For each linked ``node``, the ``least`` of the column ``value`` of ``nodes`` over its component."""
     members = store(nodes.select("node", value).join(connected_components(links), "node"))
-    minima = store(members.groupBy("component").agg(F.min(value).alias("least")))
-    return members.join(minima, "component").select("node", "least")
+    minima = members.groupBy("component").agg(F.min(value).alias("least"), F.count("*").alias("uses"))
+    return Lookup(minima, "component").attach(members).select("node", "least")

@@ -22,6 +22,7 @@ from firmvalue.llm.buckets import link_within_buckets
 from firmvalue.llm.components import Forest, least_connected
 from firmvalue.llm.edit_distance import MAX_LIMIT, EditComparer
 from firmvalue.llm.frames import packed, row_key, store, unpacked, whole_text
+from firmvalue.llm.lookup import Lookup
 
 _PAIRS_AT_ONCE = 2**14
 
@@ -104,13 +105,13 @@ def _distinct_lines(occurrences: DataFrame, matching: LineMatching) -> DataFrame
 def _probe(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """The lines that meet another in the index: in which ``buckets``, and whether in any ``crowded`` one besides."""
     entries = lines.select("node", F.posexplode("buckets").alias("position", "bucket"))
-    shared = store(
+    shared = (
         entries.groupBy("bucket")
-        .agg(F.count("*").alias("size"), F.bool_or(F.col("position") <= matching.max_edits).alias("indexed"))
-        .where("size > 1 AND indexed")
-        .select("bucket", (F.col("size") > matching.tile_rows).alias("crowded"))
+        .agg(F.count("*").alias("uses"), F.bool_or(F.col("position") <= matching.max_edits).alias("indexed"))
+        .where("uses > 1 AND indexed")
+        .select("bucket", "uses", (F.col("uses") > matching.tile_rows).alias("crowded"))
     )
-    hits = entries.join(shared.hint("shuffle_hash"), "bucket").groupBy("node")
+    hits = Lookup(shared, "bucket").attach(entries, hashed=True).groupBy("node")
     met = hits.agg(F.expr("collect_list(IF(crowded, NULL, bucket)) AS buckets"), F.expr("bool_or(crowded) AS crowded"))
     return store(lines.select("node", "copies", "first.*").join(met.hint("shuffle_hash"), "node"))
 
@@ -166,23 +167,25 @@ def _near_links(lines: DataFrame, split_docs: DataFrame, matching: LineMatching)
     return link_within_buckets(members, partial(_link_near_lines, max_edits=matching.max_edits), matching.tile_rows)
 
 
-def _removals(split_docs: DataFrame, matching: LineMatching) -> DataFrame:
+def _removals(split_docs: DataFrame, matching: LineMatching) -> Lookup:
     """By document ``key``, the ``removed_lines``: those that are not the first of their class."""
     occurrences = _occurrences(split_docs)
     lines = _distinct_lines(occurrences, matching)
     near = least_connected(lines, _near_links(lines, split_docs, matching), "first")
-    repeated = store(
+    repeated = (
         lines.join(near, "node", "left")
         .where("copies > 1 OR least < first")
-        .selectExpr("digest", "coalesce(least, first) AS kept", "coalesce(least, first) = first AS exact")
+        .selectExpr("digest", "coalesce(least, first) AS kept", "coalesce(least, first) = first AS exact", "copies AS uses")
     )
     removal = F.expr("struct(place.line_no, exact, kept.key.id AS kept_id, kept.line_no AS kept_line_no)")
-    return store(
-        occurrences.join(repeated.hint("shuffle_hash"), "digest")
+    removals = (
+        Lookup(repeated, "digest")
+        .attach(occurrences, hashed=True)
         .where("place != kept")
         .groupBy(F.col("place.key").alias("key"))
-        .agg(F.sort_array(F.collect_set(removal)).alias("removed_lines"))
+        .agg(F.sort_array(F.collect_set(removal)).alias("removed_lines"), F.count("*").alias("found"))
     )
+    return Lookup(removals.selectExpr("key", "removed_lines", "found DIV size(removed_lines) AS uses"), "key")
 
 
 def _without_lines(text: Column, line_numbers: Column) -> Column:
@@ -211,7 +214,7 @@ def remove_repeated_lines(
     removals = _removals(docs.select(key.alias("key"), F.split(whole_text(text_col), "\n").alias("lines")), matching)
     text, removed = F.col("row")[text_col], F.col("removed_lines")
     return unpacked(
-        packed(docs, key).join(removals.hint("shuffle_hash"), "key", "left"),
+        removals.attach(packed(docs, key), "left", hashed=True),
         **{text_col: F.when(removed.isNull(), text).otherwise(_without_lines(text, removed["line_no"]))},
         removed_lines=F.coalesce(removed, F.array()),
     )

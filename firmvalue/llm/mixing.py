@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmvalue.llm.frames import packed, row_key, store, unpacked
+from firmvalue.llm.lookup import Lookup
 from firmvalue.operators.ranking import number_rows
 from firmvalue.operators.tables import stack
 
@@ -113,11 +114,11 @@ def _plan(docs: DataFrame, key: Column, mixture: Mixture, text_col: str, source_
     sized = docs.select(key.alias("key"), source.alias("source"), size.alias("size"))
     units = store(sized.groupBy("key", "source", "size").agg(F.count("*").alias("rows")))
     totals = units.groupBy("source").agg(F.expr("sum(size * rows) AS source_size"), F.count("*").alias("units"))
-    sources = _with_targets(store(_weighted(totals, mixture.weights)), mixture)
-    (most_units,) = sources.agg(F.zeroifnull(F.max("units"))).first()
+    targets = _with_targets(store(_weighted(totals, mixture.weights)), mixture)
+    sources = Lookup(targets.withColumn("uses", F.col("units")), "source")
 
-    rated = units.join(sources, "source").withColumn("rate", F.expr("IF(size > 0, target / source_size, 0)"))
-    extra = _rounded_up(rated, most_units, mixture).withColumn("extra", F.lit(1))
+    rated = sources.attach(units).withColumn("rate", F.expr("IF(size > 0, target / source_size, 0)"))
+    extra = _rounded_up(rated, sources.most_uses, mixture).withColumn("extra", F.lit(1))
     return rated.join(extra, "key", "left").withColumn("copies", F.expr("int(floor(rate)) + zeroifnull(extra)"))
 
 
@@ -137,7 +138,7 @@ def plan_mixture(
     plan = _plan(docs, row_key(id_col, text_col, source_col), mixture, text_col, source_col)
     named = docs.select(row_key(id_col, text_col, source_col).alias("key"), F.struct(id_col, source_col).alias("row"))
     results = {name: F.col(name) for name in ("size", "source_size", "target", "copies")}
-    return unpacked(named.join(store(plan.select("key", *results)), "key"), **results)
+    return unpacked(Lookup(plan.selectExpr("key", *results, "rows AS uses"), "key").attach(named), **results)
 
 
 def mix_sources(
@@ -145,6 +146,6 @@ def mix_sources(
 ) -> DataFrame:
     """The mix itself: each row of ``docs``, whatever its columns, as many times as :func:`plan_mixture` says."""
     key = row_key(id_col, text_col, source_col)
-    chosen = store(_plan(docs, key, mixture, text_col, source_col).where("copies > 0").select("key", "copies"))
-    rows = packed(docs, key).join(chosen.hint("shuffle_hash"), "key")
+    chosen = _plan(docs, key, mixture, text_col, source_col).where("copies > 0")
+    rows = Lookup(chosen.selectExpr("key", "copies", "rows AS uses"), "key").attach(packed(docs, key), hashed=True)
     return unpacked(rows.withColumn("copy", F.expr("explode(sequence(1, copies))")))

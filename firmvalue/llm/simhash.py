@@ -21,6 +21,7 @@ from firmvalue.llm.arrays import bounds_of, owners, run_udf, runs
 from firmvalue.llm.buckets import link_within_buckets
 from firmvalue.llm.components import Forest, least_connected
 from firmvalue.llm.frames import packed, row_key, store, unpacked, whole_text
+from firmvalue.llm.lookup import Lookup
 
 _BITS = 64
 _HASH_SEED = 42
@@ -143,7 +144,7 @@ def _link_near_fingerprints(rows: pa.RecordBatch, tile_ends: np.ndarray, forest:
         forest.unite(row[match], blocks[match] * _BITS + lane)
 
 
-def _group(docs: DataFrame, settings: SimHash, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
+def _group(docs: DataFrame, settings: SimHash, id_col: str, text_col: str) -> tuple[DataFrame, Lookup]:
     """Each row's ``key`` with its fingerprint as ``node``; and each distinct node with its group's ``leader`` key."""
     node = fingerprint(text_col, settings.shingle_words)
     prints = store(docs.select(row_key(id_col, text_col).alias("key"), node.alias("node")))
@@ -153,7 +154,8 @@ def _group(docs: DataFrame, settings: SimHash, id_col: str, text_col: str) -> tu
     members = distinct.select("node", "copies", F.explode(buckets).alias("bucket"))
     link = partial(_link_near_fingerprints, radius=settings.max_distance)
     linked = least_connected(distinct, link_within_buckets(members, link, settings.tile_rows), "key")
-    return prints, store(distinct.join(linked, "node", "left").selectExpr("node", "coalesce(least, key) AS leader"))
+    leaders = distinct.join(linked, "node", "left").withColumn("leader", F.coalesce("least", "key"))
+    return prints, Lookup(leaders.selectExpr("node", "leader", "copies AS uses"), "node")
 
 
 def near_duplicate_groups(
@@ -165,7 +167,7 @@ def near_duplicate_groups(
     Repeated rows are repeated in the result. A row without an id takes part, but names a group only if no other can.
     """
     prints, leaders = _group(docs, settings, id_col, text_col)
-    return prints.join(leaders, "node").select(
+    return leaders.attach(prints).select(
         F.col("key.id").alias(id_col), F.col("node").alias("fingerprint"), F.col("leader.id").alias("component_id")
     )
 
@@ -180,6 +182,6 @@ def drop_near_duplicates(
     _, leaders = _group(docs, settings, id_col, text_col)
     copy = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string"))))
     # With the very type of the stored keys, and as an inner join, the join below shares the window's shuffle.
-    key = row_key(id_col, text_col).cast(leaders.schema["leader"].dataType)
+    key = row_key(id_col, text_col).cast(leaders.table.schema["leader"].dataType)
     single = packed(docs, key).withColumn("copy", copy).where("copy = 1")
-    return unpacked(single.join(leaders.selectExpr("leader AS key").distinct(), "key"))
+    return unpacked(single.join(leaders.table.selectExpr("leader AS key").distinct(), "key"))

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from firmvalue.llm import warc_format
 from firmvalue.llm.frames import freeing_shuffles, packed, row_key, store, unpacked
+from firmvalue.llm.lookup import Lookup
 from firmvalue.llm.warc_format import DamagedRecord, record_id, whole_number
 
 _RECORDS = (
@@ -109,8 +110,8 @@ def write_archives(
     rows = pages.select(identity.alias("page"), F.col(url_col).alias("url"), payload.alias("payload"))
     rows = rows.withColumn("digest", F.sha2("payload", 256))
     copies = rows.where(F.length("payload") >= layout.min_revisit_bytes).groupBy("digest")
-    holders = store(copies.agg(F.min("page").alias("holder"), F.count("*").alias("pages")).where("pages > 1"))
-    marked = rows.join(holders, "digest", "left").selectExpr(
+    holders = Lookup(copies.agg(F.min("page").alias("holder"), F.count("*").alias("uses")).where("uses > 1"), "digest")
+    marked = holders.attach(rows, "left").selectExpr(
         "page", "url", "digest", "holder", "IF(page > holder, NULL, payload) AS payload"
     )
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -206,12 +207,12 @@ def resolve_revisits(records: DataFrame, payload_columns: Sequence[str] = ("payl
     an absent or damaged record keeps nulls there and gets the status ``unresolved_revisit``.
     """
     records, revisit = store(records), F.col("record_type").eqNullSafe("revisit")
-    wanted = records.where(revisit).select(F.col("refers_to_record").alias("key")).distinct()
+    wanted = records.where(revisit).groupBy(F.col("refers_to_record").alias("key")).agg(F.count("*").alias("uses"))
     sound = records.where(~revisit & (F.col("status") == "ok"))
     originals = sound.select(F.col("record_id").alias("key"), F.struct("page_id", *payload_columns).alias("original"))
-    originals = store(originals.dropDuplicates(["key"]).join(wanted, "key", "left_semi"))
+    originals = Lookup(wanted.join(originals.dropDuplicates(["key"]), "key", "left"), "key")
     resolved = unpacked(
-        packed(records.where(revisit), F.col("refers_to_record")).join(originals, "key", "left"),
+        originals.attach(packed(records.where(revisit), F.col("refers_to_record")), "left"),
         **{name: F.col("original")[name] for name in payload_columns},
         status=F.expr("IF(original IS NULL, 'unresolved_revisit', row.status)"),
         refers_to=F.col("original.page_id"),
