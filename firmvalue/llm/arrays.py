@@ -31,6 +31,22 @@ def short_runs(values: pa.Array) -> Iterator[pa.Array]:
     return (values[run] for run in runs(measure(values).fill_null(0).to_numpy(), RUN_BYTES))
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], column: str, min_rows: int = 1) -> Iterator[pa.RecordBatch]:
+    """Recut batches that are sorted by ``column`` so that no value spans two, gathering ``min_rows`` before a cut."""
+    held, size = [], 0
+    for batch in batches:
+        held, size = [*held, batch], size + len(batch)
+        if size >= min_rows:
+            rows = pa.concat_batches(held)
+            values = rows[column].to_numpy()
+            last = int(np.searchsorted(values, values[-1]))
+            if last:
+                yield rows[:last]
+            held, size = [rows[last:]], size - last
+    if size:
+        yield pa.concat_batches(held)
+
+
 def run_udf(prepare: Callable[[], Callable[[pa.Array], pa.Array]], result_type: str) -> Callable[[Column], Column]:
     """A column function that calls ``prepare`` once per task, and the function it returns on each short run."""
 

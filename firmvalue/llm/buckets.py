@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmvalue.llm.arrays import whole_groups
 from firmvalue.llm.components import LINKS, Forest, connected_components
 from firmvalue.llm.frames import store
 from firmvalue.llm.lookup import Lookup
@@ -60,23 +61,9 @@ def remaining_tiles(members: DataFrame, tile_rows: int) -> DataFrame:
     )
 
 
-def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Recut batches that are sorted by tile so that no tile spans two of them."""
-    unfinished = None
-    for batch in batches:
-        rows = batch if unfinished is None else pa.concat_batches([unfinished, batch])
-        tiles = rows["tile"].to_numpy()
-        last = int(np.searchsorted(tiles, tiles[-1]))
-        if last:
-            yield rows[:last]
-        unfinished = rows[last:]
-    if unfinished is not None:
-        yield unfinished
-
-
 def _link_tiles(tiled: DataFrame, link: Linker) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _whole_tiles(batches):
+        for rows in whole_groups(batches, "tile"):
             tiles, forest = rows["tile"].to_numpy(), Forest(rows["component"].to_numpy())
             link(rows, np.searchsorted(tiles, tiles, side="right"), forest)
             yield forest.links()

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmvalue.llm.arrays import whole_groups
 from firmvalue.llm.frames import store
 from firmvalue.llm.lookup import Lookup
 
@@ -42,24 +44,25 @@ class Forest:
         return pa.record_batch({"node": self._nodes[linked], "lesser": least[linked]})
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ends = [np.column_stack([batch["node"], batch["lesser"]]).ravel() for batch in batches]
-    if ends:
-        nodes = np.concatenate(ends)
+def _contract(batches: Iterator[pa.RecordBatch], run_links: int) -> Iterator[pa.RecordBatch]:
+    for run in whole_groups(batches, "node", run_links):
+        nodes = np.column_stack([run["node"], run["lesser"]]).ravel()
         forest = Forest(nodes)
         forest.unite(np.arange(0, len(nodes), 2), np.arange(1, len(nodes), 2))
         yield forest.links()
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, run_links: int = 2**20) -> DataFrame:
     """Each linked ``node`` with its ``component``, named after the least node, given links to ``lesser`` nodes.
 
     In each pass the tasks contract their own links with a :class:`Forest`, and then every link that ends at a node with
     a lesser neighbour moves on to it. Links never multiply and chains shrink geometrically. Tasks are dealt the links
     that leave a node, of which each earlier task has left at most one, so the centre of a vast group gathers nothing.
+    A task holds about ``run_links`` links at a time, however large its partition; that does not affect the result.
     """
+    contract = partial(_contract, run_links=run_links)
     while True:
-        links = store(links.repartition("node").mapInArrow(_contract, LINKS))
+        links = store(links.repartition("node").sortWithinPartitions("node").mapInArrow(contract, LINKS))
         nodes = store(
             links.selectExpr("stack(2, node, lesser, lesser, NULL) AS (node, lesser)")
             .groupBy("node")

@@ -7,8 +7,10 @@ from collections import defaultdict
 from itertools import combinations, pairwise
 
 import numpy as np
+import pyarrow as pa
 
 from firmvalue.llm import buckets
+from firmvalue.llm.arrays import whole_groups
 from firmvalue.llm.components import LINKS, connected_components
 from tests.llm.corpus import components, table
 
@@ -23,6 +25,23 @@ def test_chains_stars_and_random_links_are_joined_across_partitions(spark, at_sc
     assert sorted(found.collect()) == sorted((node, min(group)) for node, group in groups.items() if len(group) > 1)
 
 
+def test_a_partition_may_hold_more_links_than_a_task_does_at_once(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    chance, nodes = random.Random(2), range(60)
+    links = [tuple(sorted(chance.sample(nodes, 2), reverse=True)) for _ in range(50)]
+    found, groups = connected_components(table(spark, LINKS, links), run_links=20), components(nodes, links)
+    assert sorted(found.collect()) == sorted((node, min(group)) for node, group in groups.items() if len(group) > 1)
+
+
+def test_batches_are_cut_only_between_groups():
+    batches = [pa.record_batch({"key": keys}) for keys in ([1, 1], [1, 2], [2, 2], [3, 4], [5])]
+    assert [rows["key"].to_pylist() for rows in whole_groups(iter(batches), "key", 3)] == [
+        [1, 1, 1],
+        [2, 2, 2, 3],
+        [4, 5],
+    ]
+
+
 def test_no_links_give_no_components(spark):
     assert connected_components(table(spark, LINKS, [])).collect() == []
 
