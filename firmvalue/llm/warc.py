@@ -9,7 +9,8 @@ from contextlib import suppress
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
-from itertools import repeat
+from itertools import groupby, repeat
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -29,6 +30,7 @@ _RECORDS = (
 )
 _SEGMENTS = "origin string, number long, total_length long, head binary, block binary"
 _BATCH_BYTES, _BATCH_ROWS = 2**22, 256
+_BLANK_LINE = "\r\n\r\n"
 
 
 @dataclass(frozen=True)
@@ -45,14 +47,14 @@ class ArchiveLayout:
     records_per_file: int = 2**13
 
 
-def _flat_map(rows: DataFrame, convert: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
-    """Turn each row, passed by column names, into any number of rows, in Arrow batches of bounded size."""
+def _map_rows(rows: DataFrame, convert: Callable[[Iterator[dict]], Iterable[tuple]], schema: str) -> DataFrame:
+    """Turn the rows of each task into any number of others, in Arrow batches of bounded size."""
     layout = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         some = (batch[start : start + _BATCH_ROWS] for batch in batches for start in range(0, len(batch), _BATCH_ROWS))
         results, size = [], 0
-        for result in (result for batch in some for row in batch.to_pylist() for result in convert(**row)):
+        for result in convert(row for batch in some for row in batch.to_pylist()):
             results.append(result)
             size += sum(len(value) for value in result if isinstance(value, bytes | str))
             if size >= _BATCH_BYTES:
@@ -63,6 +65,21 @@ def _flat_map(rows: DataFrame, convert: Callable[..., Iterable[tuple]], schema:
     return rows.mapInArrow(apply, schema)
 
 
+def _flat_map(rows: DataFrame, convert: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+    """Turn each row, passed by column names, into any number of rows."""
+    return _map_rows(rows, lambda some: (result for row in some for result in convert(**row)), schema)
+
+
+def _map_files(pieces: DataFrame, convert: Callable[[str, Iterable[bytes]], Iterable[tuple]], schema: str) -> DataFrame:
+    """Turn each file, passed as its ``path`` and its consecutive pieces of ``content``, into any number of rows."""
+
+    def by_file(rows: Iterator[dict]) -> Iterator[tuple]:
+        for path, own in groupby(rows, itemgetter("path")):
+            yield from convert(path, map(itemgetter("content"), own))
+
+    return _map_rows(pieces, by_file, schema)
+
+
 def _page_records(
     date: str, layout: ArchiveLayout, page: dict, holder: dict | None, url: str, digest: str, payload: bytes | None
 ) -> Iterator[tuple[bytes]]:
@@ -140,27 +157,44 @@ def _opened(fields: dict[str, str], block: bytes) -> tuple:
     return _described(fields, payload, "ok")
 
 
-def _unsegmented_records(path: str, content: bytes) -> Iterator[tuple]:
+def _file_pieces(spark: SparkSession, path: str, stream_gzip: bool) -> DataFrame:
+    """The ``content`` of each ``path``, as one piece or as several that follow each other in one task."""
+    files = spark.read.format("binaryFile").load(path)
+    if not stream_gzip:
+        return files.select("path", "content")
+    # Spark unpacks such a file as it goes and never splits it, so its lines come in order.
+    zipped, lines = F.col("_metadata.file_name").endswith(".gz"), spark.read.text(path, lineSep=_BLANK_LINE)
+    piece = F.concat(F.lit(_BLANK_LINE.encode()), F.col("value").cast("binary"))
+    streamed = lines.where(zipped).select("_metadata.file_path", piece)
+    return files.where(~zipped).select("path", "content").union(streamed)
+
+
+def _origin(fields: dict[str, str]) -> str | None:
+    return fields.get("warc-segment-origin-id") or fields.get("warc-record-id")
+
+
+def _unsegmented_records(path: str, content: Iterable[bytes]) -> Iterator[tuple]:
     try:
         for _, fields, block in warc_format.split_archive(content):
             if "warc-segment-number" not in fields:
                 yield _opened(fields, block)
+            elif not _origin(fields):
+                yield _described(fields, None, "missing_segment")
     except DamagedRecord as damage:
         yield _described({"warc-target-uri": path}, None, str(damage))
 
 
-def _segments(content: bytes) -> Iterator[tuple]:
+def _segments(_path: str, content: Iterable[bytes]) -> Iterator[tuple]:
     # The pass over the unsegmented records reports a damaged archive.
     with suppress(DamagedRecord):
         for head, fields, block in warc_format.split_archive(content):
-            if "warc-segment-number" in fields:
-                origin = fields.get("warc-segment-origin-id") or fields.get("warc-record-id")
+            if "warc-segment-number" in fields and (origin := _origin(fields)):
                 number = whole_number(fields["warc-segment-number"])
                 total = whole_number(fields.get("warc-segment-total-length"))
                 yield origin, number, total, head if number == 1 else None, block
 
 
-def _reassembled(origin: str | None, segments: list[dict], copies: int) -> Iterator[tuple]:
+def _reassembled(origin: str, segments: list[dict], copies: int) -> Iterator[tuple]:
     """The record that sorted, distinct segments make up, once for each time that its first segment was found."""
     head = next((segment["head"] for segment in segments if segment["head"]), b"")
     fields = {"warc-record-id": origin} | warc_format.header_fields(head)
@@ -176,8 +210,8 @@ def _reassembled(origin: str | None, segments: list[dict], copies: int) -> Itera
     return repeat(record, max(copies, 1))
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """A row per record of the plain or gzip WARC files at ``path``, each of which must fit a task's memory.
+def read_archives(spark: SparkSession, path: str, stream_gzip: bool = False) -> DataFrame:
+    """A row per record of the plain or gzip WARC files at ``path``.
 
     The columns are ``record_id``, ``record_type``, ``page_id``, ``url``, ``date``, ``refers_to_record``, ``payload``
     and ``status``. The segments of a record may lie in any files, in any order and more than once. Only they are
@@ -186,17 +220,21 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     Damage never stops the job. Such a record has no payload, and a status other than ``ok``: ``missing_segment``,
     ``conflicting_segments``, ``length_mismatch``, ``bad_http``, ``bad_chunking`` or ``digest_mismatch``. The unreadable
     rest of a file is one row with the status ``bad_archive`` and the file's path as its URL.
+
+    A task holds a whole file, which suits those of :func:`write_archives`. For the gigabyte files of a crawl set
+    ``stream_gzip``: of a file named ``*.gz`` it then holds a few records at a time. The rows are the same, except that
+    a broken gzip stream fails the job, because Spark's reader cannot report it as a row.
     """
-    files = spark.read.format("binaryFile").load(path)
+    files = _file_pieces(spark, path, stream_gzip)
     grouped = (
-        _flat_map(files.select("content"), _segments, _SEGMENTS)
+        _map_files(files, _segments, _SEGMENTS)
         .groupBy("origin")
         .agg(
             F.expr("sort_array(collect_set(struct(number, total_length, head, block))) AS segments"),
             F.expr("count_if(number = 1) AS copies"),
         )
     )
-    whole = _flat_map(files.select("path", "content"), _unsegmented_records, _RECORDS)
+    whole = _map_files(files, _unsegmented_records, _RECORDS)
     return whole.unionByName(_flat_map(grouped, _reassembled, _RECORDS))
 
 

@@ -8,7 +8,7 @@ import hashlib
 import io
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from uuid import NAMESPACE_URL, uuid5
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -69,9 +69,26 @@ def whole_number(text: str | None) -> int | None:
     return int(text) if text and re.fullmatch(r"-?[0-9]{1,19}", text) and -(2**63) <= int(text) < 2**63 else None
 
 
-def split_archive(content: bytes) -> Iterator[tuple[bytes, dict[str, str], bytes]]:
-    """The header, its fields and the block of each record in a plain or gzip archive, up to any damage."""
-    stream = gzip.open(io.BytesIO(content)) if content.startswith(_GZIP_MAGIC) else io.BytesIO(content)
+class _Concatenation(io.RawIOBase):
+    """Pieces of bytes read as one stream, holding one at a time."""
+
+    def __init__(self, pieces: Iterable[bytes]):
+        self._pieces, self._rest = filter(None, pieces), memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        piece = self._rest or memoryview(next(self._pieces, b""))
+        size = min(len(buffer), len(piece))
+        buffer[:size], self._rest = piece[:size], piece[size:]
+        return size
+
+
+def split_archive(pieces: Iterable[bytes]) -> Iterator[tuple[bytes, dict[str, str], bytes]]:
+    """The header, its fields and the block of each record of a plain or gzip archive, up to any damage."""
+    content = io.BufferedReader(_Concatenation(pieces))
+    stream = gzip.open(content) if content.peek().startswith(_GZIP_MAGIC) else content
     try:
         for version in filter(bytes.strip, stream):
             lines = []

@@ -10,7 +10,7 @@ from datetime import UTC, datetime
 
 import duckdb
 
-from firmvalue.llm import queries
+from firmvalue.llm import queries, warc
 from firmvalue.llm.warc import ArchiveLayout, read_archives, resolve_revisits, write_archives
 from tests.compare import assert_same_rows
 from tests.llm.corpus import table, with_clashing_columns
@@ -105,3 +105,21 @@ def test_foreign_archives_are_reassembled_and_damage_is_reported(spark, tmp_path
         "lost": "unresolved_revisit",
         None: "bad_archive",
     }
+
+
+def test_streamed_files_give_the_same_rows_and_are_never_held_whole(spark, tmp_path):
+    payloads = [b"", b"\r\n", b"\r\n\r\n\r\n", b"\r\r\n\r\n\n", b"\r\n\r\nWARC/1.1\r\n", bytes(range(256))] * 50
+    records = [record(str(n), b"HTTP/1.1 200 OK\r\n\r\n" + payload) for n, payload in enumerate(payloads)]
+    first, second, third = three_segments("spread")
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, [*records[1:], first])))
+    (tmp_path / "b.warc.gz").write_bytes(gzip.compress(third + records[0]))
+    (tmp_path / "c.warc").write_bytes(second)
+    streamed = read_archives(spark, str(tmp_path), stream_gzip=True).toArrow()
+    assert_same_rows(streamed, read_archives(spark, str(tmp_path)))
+    assert sorted(streamed["payload"].to_pylist()) == sorted([*payloads, b"hello, archive!"])
+    assert max(len(row.content) for row in warc._file_pieces(spark, str(tmp_path), stream_gzip=True).collect()) < 300
+
+
+def test_segments_without_any_identifier_are_not_gathered_into_one_record(spark, tmp_path):
+    (tmp_path / "a.warc").write_bytes(b"".join(record("", b"%d" % n, "WARC-Segment-Number: 2") for n in range(3)))
+    assert [row.status for row in read_archives(spark, str(tmp_path)).collect()] == ["missing_segment"] * 3
