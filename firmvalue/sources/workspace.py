@@ -69,6 +69,20 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
     return F.zeroifnull(content).cast("long") + _FIELD_BYTES
 
 
+def _total_bytes(rows: DataFrame) -> Column:
+    return F.zeroifnull(F.sum(_bytes_of(F.struct("*"), rows.schema))).alias("bytes")
+
+
+def _broadcast_threshold(spark: SparkSession) -> int:
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
+def fits_broadcast(side: DataFrame) -> bool:
+    """Whether the real bytes of a table that is cheap to read twice are within the session's broadcast threshold."""
+    threshold = _broadcast_threshold(side.sparkSession)
+    return threshold >= 0 and side.agg(_total_bytes(side)).first()["bytes"] <= threshold
+
+
 def broadcast_if_small(side: DataFrame) -> DataFrame:
     """Store a computed join side, and mark it for broadcast if its real bytes are within the session's threshold.
 
@@ -76,6 +90,6 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
     measured while it is stored. If it turns out large, it is a plain input of a shuffle join, which lets Spark split a
     skewed key of the other side.
     """
-    size, threshold = Observation(), side.sparkSession._jconf.autoBroadcastJoinThreshold()
-    stored = checkpoint(side.observe(size, F.zeroifnull(F.sum(_bytes_of(F.struct("*"), side.schema))).alias("bytes")))
+    size, threshold = Observation(), _broadcast_threshold(side.sparkSession)
+    stored = checkpoint(side.observe(size, _total_bytes(side)))
     return F.broadcast(stored) if size.get["bytes"] <= threshold else stored.hint("merge")
