@@ -6,19 +6,21 @@ Good prose is alike, whereas junk is odd in many different ways, so each class g
 
 from __future__ import annotations
 
+import json
 import logging
 import string
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmvalue.llm.arrays import Words, bounds_of, byte_set, flat_bytes, lists, owners, run_udf
 from firmvalue.llm.frames import whole_text
+from firmvalue.sources import filesystem
 
 _log = logging.getLogger(__name__)
 
@@ -113,6 +115,21 @@ class QualityModel:
     bad: ClassDensity | None = None
     good: ClassDensity | None = None
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new JSON file, to score later deliveries exactly as this one."""
+        filesystem.write_bytes(spark, path, json.dumps(asdict(self), default=np.ndarray.tolist).encode())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityModel:
+        """The model that :meth:`save` wrote. Its factors are stored, so nothing is computed again."""
+        saved = json.loads(filesystem.read_bytes(spark, path))
+        densities = [
+            ClassDensity(np.array(density["mean"]), np.array(density["whitener"]), density["log_scale"])
+            for density in (saved["bad"], saved["good"])
+            if density
+        ]
+        return cls(*densities)
+
     def probabilities(self, statistics: np.ndarray) -> np.ndarray:
         """For each row of statistics, the probability that its text is good."""
         if self.bad is None or self.good is None:

@@ -84,3 +84,11 @@ def test_without_a_difference_between_the_classes_the_odds_are_even(spark, label
     score = fit_quality_model(docs, table(spark, LABELS, labels)).score("text")
     assert [row[0] for row in docs.select(score).collect()] == pytest.approx([0.5, 0.5])
     assert ("every text scores 0.5" in caplog.text) == (len(labels) < 2)
+
+
+def test_a_saved_model_gives_the_very_same_scores(spark, model, tmp_path):
+    statistics = model.good.mean + np.random.default_rng(1).normal(scale=0.01, size=(50, 6))
+    for name, original in {"fitted": model, "untrained": QualityModel()}.items():
+        original.save(spark, f"{tmp_path}/{name}.json")
+        loaded = QualityModel.load(spark, f"{tmp_path}/{name}.json")
+        assert loaded.probabilities(statistics).tolist() == original.probabilities(statistics).tolist()
