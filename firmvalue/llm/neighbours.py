@@ -6,6 +6,7 @@ where the rows are ranked exactly. How many it takes depends on how clustered th
 
 from __future__ import annotations
 
+import json
 import logging
 from dataclasses import dataclass
 from functools import partial
@@ -14,7 +15,7 @@ from math import ceil, isqrt
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmvalue.llm.arrays import bounds_of, lists, run_udf
@@ -30,6 +31,7 @@ from firmvalue.llm.vectors import (
     one_per_id,
     search_cells,
 )
+from firmvalue.sources import filesystem
 
 _log = logging.getLogger(__name__)
 
@@ -118,6 +120,19 @@ class PartitionIndex:
         sizes = np.array([counts.get(part, 0) for part in range(parts)])
         return cls(indexed, sizes, router, id_col, vector_col, cell_rows)
 
+    def save(self, path: str) -> None:
+        """Write the index to a new folder, so that it outlives the application. Its description is written last."""
+        self.rows.write.parquet(f"{path}/rows")
+        settings = {"id_col": self.id_col, "vector_col": self.vector_col, "cell_rows": self.cell_rows}
+        description = {"sizes": self.sizes.tolist(), "weights": self.router.weights.tolist(), "settings": settings}
+        filesystem.write_bytes(self.rows.sparkSession, f"{path}/index.json", json.dumps(description).encode())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> PartitionIndex:
+        """The index that :meth:`save` wrote."""
+        rows, saved = spark.read.parquet(f"{path}/rows"), json.loads(filesystem.read_bytes(spark, f"{path}/index.json"))
+        return cls(rows, np.array(saved["sizes"]), Router(np.array(saved["weights"], np.float32)), **saved["settings"])
+
     def recall_curve(self, queries: DataFrame, k: int, sample_queries: int = 256) -> np.ndarray:
         """The share of the true ``k`` nearest that probing 1, 2, 3 ... partitions finds.
 

@@ -28,7 +28,7 @@ MIXTURE = Mixture(weights=(5, 2, 1), share=1.0, max_copies=3)
 SIMHASH = SimHash(shingle_words=4, max_distance=4)
 MIN_QUALITY = 0.3
 
-# What three of the queries must return, as far as plain DuckDB SQL can state it.
+# What four of the queries must return, as far as plain DuckDB SQL can state it.
 COMMON_LICENSE_NAMES_SQL = r"""
 WITH texts AS (
     SELECT doc_id, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
@@ -63,6 +63,18 @@ WITH sized AS (
 SELECT doc_id, size, source_size, least(3 * source_size, weight * (SELECT max(per_weight) FROM shares)) AS target
 FROM sized JOIN sources ON sized.source IS NOT DISTINCT FROM sources.source
 """
+QUANTISED_TOP_MATCHES_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE)::BIGINT FOR x IN embedding IF isfinite(x)] AS steps
+    FROM embeddings WHERE len(steps) = len(embedding)
+), scores AS (
+    SELECT asked.vec_id AS query_id, offered.vec_id,
+        coalesce(list_sum([pair[1] * pair[2] FOR pair IN list_zip(asked.steps, offered.steps)]), 0)::BIGINT AS score
+    FROM vectors AS asked JOIN vectors AS offered ON asked.vec_id != offered.vec_id WHERE asked.vec_id % 50 = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM scores QUALIFY rank <= 5
+"""
 ARCHIVED_PAGES_SQL = """
 WITH payloads AS (
     SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest,
@@ -82,6 +94,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def tokenizer_file(folder: str | None = None) -> str:
     """The production vocabulary, in ``folder`` or else in the local folder that ``TOKENIZER_DIR`` names."""
+    if not folder and not os.environ.get("TOKENIZER_DIR"):
+        raise ValueError("set TOKENIZER_DIR to the folder that holds byte_bpe_50k.json")
     return f"{folder or 'file:' + os.path.abspath(os.environ['TOKENIZER_DIR'])}/byte_bpe_50k.json"
 
 

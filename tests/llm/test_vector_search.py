@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import duckdb
 import numpy as np
 import pytest
 
 from firmvalue.llm import queries, router
 from firmvalue.llm.maxscore import Segment, top_inner_products
 from firmvalue.llm.neighbours import PartitionIndex, nearest_neighbours
+from tests.compare import assert_same_rows
 from tests.llm.corpus import table, with_clashing_columns
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -52,6 +54,20 @@ def test_the_exact_search_of_the_sample(spark, large):
     assert sorted(queries.quantised_top_matches(spark, large.path).collect()) == wanted
 
 
+def test_the_exact_search_matches_its_sql(spark, sample):
+    connection = duckdb.connect()
+    connection.read_parquet(f"{sample.path}/embeddings.parquet").create_view("embeddings")
+    wanted = connection.sql(queries.QUANTISED_TOP_MATCHES_SQL).to_arrow_table()
+    assert_same_rows(queries.quantised_top_matches(spark, sample.path), wanted)
+
+
+def test_a_saved_index_finds_the_same_neighbours(spark, tmp_path):
+    rows = embeddings(spark, np.random.default_rng(5).normal(size=(400, 6))).toDF("name", "point")
+    index = PartitionIndex.build(rows, id_col="name", vector_col="point")
+    index.save(str(tmp_path))
+    assert_same_rows(*(one.search(rows, 3, probes=2) for one in (PartitionIndex.load(spark, str(tmp_path)), index)))
+
+
 def test_both_searches_break_ties_by_id_when_one_vector_fills_a_third(spark, at_scale):
     vectors = np.random.default_rng(2).choice([-2, -1, 1, 2], (1500, 5))
     vectors[::3] = 2
