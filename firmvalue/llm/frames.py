@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmvalue.sources.stored import WholeTable
 from firmvalue.sources.workspace import materialize
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -38,6 +39,16 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def store_at(spark: SparkSession, path: str, origin: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The lasting table in ``<path>/current``, computed unless a finished one of the same ``origin`` is there."""
+    table = WholeTable(spark, path, schema={})
+    if not table.is_from(origin):
+        rows = compute()
+        with freeing_shuffles(spark):
+            WholeTable(spark, path, dict(rows.dtypes)).replace(rows, origin=origin)
+    return spark.read.parquet(table.current)
+
+
 def whole_text(text: Column | str) -> Column:
     """A text as valid UTF-8, empty where it is null."""
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
