@@ -7,16 +7,23 @@ empty table stays empty.
 
 from __future__ import annotations
 
+import hashlib
+import logging
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmvalue.llm import queries
 from firmvalue.llm.bpe import BpeCodec
-from firmvalue.llm.frames import store, whole_text
-from firmvalue.llm.line_dedup import remove_repeated_lines
+from firmvalue.llm.frames import store, store_at, whole_text
+from firmvalue.llm.line_dedup import LineMatching, remove_repeated_lines
 from firmvalue.llm.mixing import mix_sources
 from firmvalue.llm.quality import keep_good
 from firmvalue.llm.simhash import drop_near_duplicates
+from firmvalue.sources import filesystem
+
+_log = logging.getLogger(__name__)
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -76,3 +83,23 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def _origin(spark: SparkSession, sf_dir: str) -> str:
+    """A name that changes with any input file and any setting."""
+    inputs = [f"{sf_dir}/documents.parquet", f"{sf_dir}/labels.parquet", queries.tokenizer_file()]
+    settings = queries.MIN_QUALITY, LineMatching(), queries.SIMHASH, queries.MIXTURE
+    return hashlib.sha256(repr((filesystem.fingerprint(spark, inputs), settings)).encode()).hexdigest()[:16]
+
+
+def run_into(spark: SparkSession, sf_dir: str, run_folder: str) -> DataFrame:
+    """:func:`run`, keeping each stage's rows in ``<run_folder>/<stage>/current`` and logging how many they are.
+
+    Started again on the same folder, it skips the stages that had finished on the very same input files and settings.
+    So a failed application loses one stage at most, and a new delivery is never mixed with an old one.
+    """
+    docs, origin = queries.read_table(spark, sf_dir, "documents"), _origin(spark, sf_dir)
+    for name, stage in STAGES:
+        docs = store_at(spark, f"{run_folder}/{name}", origin, partial(stage, spark, docs, sf_dir))
+        _log.info("%s leaves %d rows", name, docs.count())
+    return docs
