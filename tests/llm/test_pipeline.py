@@ -59,3 +59,28 @@ def test_a_stage_takes_odd_rows_clashing_columns_and_an_empty_table(spark, tiny,
     assert copies == {"simhash_near_dedup": 1, "mix_sources": 6}.get(name, 2)
     assert result.columns == DOCUMENT_COLUMNS or stage is STAGES[-1][1]
     assert stage(spark, table(spark, SCHEMA, []), tiny.path).collect() == []
+
+
+def test_a_restart_skips_the_finished_stages_unless_the_input_has_changed(spark, tmp_path, monkeypatch):
+    started = []
+
+    def dropping(divisor):
+        def stage(spark, docs, sf_dir):
+            started.append(divisor)
+            if started == [2, 3]:
+                return docs.where("raise_error('the application was stopped') IS NULL")
+            return docs.where(f"doc_id % {divisor} != 0")
+
+        return f"drop_{divisor}", stage
+
+    def run():
+        return sorted(row.doc_id for row in corpus_pipeline.run_into(spark, str(tmp_path), f"{tmp_path}/run").collect())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(2), dropping(3)])
+    for name in ("documents", "labels"):
+        spark.range(6).toDF("doc_id").write.parquet(f"{tmp_path}/{name}.parquet")
+    with pytest.raises(Exception, match="was stopped"):
+        run()
+    assert run() == run() == [1, 5] and started == [2, 3, 3]
+    spark.range(6, 9).toDF("doc_id").write.mode("append").parquet(f"{tmp_path}/documents.parquet")
+    assert run() == [1, 5, 7] and started == [2, 3, 3, 2, 3]
