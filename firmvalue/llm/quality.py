@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from firmvalue.llm.arrays import Words, bounds_of, byte_set, flat_bytes, lists, owners, run_udf
 from firmvalue.llm.frames import whole_text
 from firmvalue.sources import filesystem
+from firmvalue.sources.workspace import fits_broadcast
 
 _log = logging.getLogger(__name__)
 
@@ -165,6 +166,18 @@ def _class_moments(examples: DataFrame) -> np.ndarray:
     return np.reshape(cells, (2, side, side))
 
 
+def _examples(texts: DataFrame, marks: DataFrame) -> DataFrame:
+    """The ``statistics`` and ``label`` of each marked text. Either way of getting them leaves the texts where they lie.
+
+    Labels that are small enough go to the texts, so that only the labelled ones are measured. Otherwise all are, and
+    their statistics go to the labels.
+    """
+    statistics = text_statistics("text").alias("statistics")
+    if fits_broadcast(marks):
+        return texts.join(F.broadcast(marks), "id").select(statistics, "label")
+    return texts.select("id", statistics).join(marks, "id").drop("id")
+
+
 def fit_quality_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -182,9 +195,7 @@ def fit_quality_model(
     rows count as often as they come. If either class has no example, the model scores 0.5 and a warning is logged.
     """
     marks = labels.where(F.col(label_col).isin(0, 1)).select(id_col, F.col(label_col).cast("long")).toDF("id", "label")
-    # Measuring the texts where they lie is cheaper than shuffling them to their labels.
-    measured = docs.select(F.col(id_col).alias("id"), text_statistics(text_col).alias("statistics"))
-    moments = _class_moments(measured.join(marks, "id").drop("id"))
+    moments = _class_moments(_examples(docs.select(id_col, text_col).toDF("id", "text"), marks))
     if not moments.size or not (counts := moments[:, 0, 0]).all():
         _log.warning("the labels lack good or bad examples, so every text scores 0.5")
         return QualityModel()

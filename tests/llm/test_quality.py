@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from firmvalue.llm import queries
+from firmvalue.llm import quality, queries
 from firmvalue.llm.quality import ClassDensity, QualityModel, fit_quality_model, keep_good, text_statistics
 from tests.llm.corpus import documents, kept_clashing_columns, prose, table, with_clashing_columns
 
@@ -92,3 +92,21 @@ def test_a_saved_model_gives_the_very_same_scores(spark, model, tmp_path):
         original.save(spark, f"{tmp_path}/{name}.json")
         loaded = QualityModel.load(spark, f"{tmp_path}/{name}.json")
         assert loaded.probabilities(statistics).tolist() == original.probabilities(statistics).tolist()
+
+
+def test_few_labels_spare_the_other_texts_and_many_give_the_same_model(spark, configure, monkeypatch):
+    chance = random.Random(11)
+    docs = documents(spark, [(number, prose(chance, 30)) for number in range(100)])
+    labels = table(spark, LABELS, [(number, number % 2) for number in range(20)])
+    measured, sound = spark.sparkContext.accumulator(0), quality._statistics
+
+    def counted(texts):
+        measured.add(len(texts))
+        return sound(texts)
+
+    monkeypatch.setattr(quality, "_statistics", counted)
+    with_few = fit_quality_model(docs, labels)
+    assert measured.value == 20
+    configure({"spark.sql.autoBroadcastJoinThreshold": "100"})
+    with_many = fit_quality_model(docs, labels)
+    assert measured.value == 120 and np.allclose(with_few.good.whitener, with_many.good.whitener)
