@@ -20,56 +20,119 @@ from firmvalue import schemas
 from firmvalue.functions.numbers import nan_to_null
 from firmvalue.operators.cleaning import conform_feed
 from firmvalue.operators.tables import repeat_rows, stack
-from firmvalue.sources.workspace import materialize
+from firmvalue.sources.workspace import checkpoint, materialize
 
 _NUMBERS = ("prcc", "ajex", "trf", "csho")
 _SIGNALS = {"price": "ln(prcc) + ln(trf) - ln(ajex)", "shares": "ln(csho) + ln(ajex)"}
 # A change of currency starts a new history.
-_HISTORY = ("feed", "gvkey", "iid", "curcd")
+_HISTORY = ("gvkey", "iid", "feed", "curcd")
+_DAY = [*_HISTORY, "datadate"]
+_SHAPES = {"spike": "next", "jump": "earlier"}
 # Smaller log steps are rounding, or no move at all, and say nothing about the size of real moves.
 _LEAST_STEP = 1e-4
 # The step assumed for a feed in which nothing ever moves.
 _DEFAULT_STEP = 0.05
 # An issue needs this many steps for its own record to weigh as much as its feed's.
 _PRIOR_STEPS = 10
+# Only repeated dates can make a history longer than this. It is then reduced to its days before any window sees it.
+_CROWDED_ROWS = 100_000
+# About as many quotes as a task can sort in memory.
+_ROWS_PER_TASK = 1_000_000
 
+_RECORD = [f"{name}_{part}" for name in _SIGNALS for part in ("steps", "sum_log_step", "sum_log_days")]
+_STEPS = ["log_days", *(f"{name}_log_step" for name in _SIGNALS)]
+_REPORTED = ["feed", *schemas.QUOTE_KEY, "prcc", "csho"]
+_HAS_SIGNAL = f"curcd IS NOT NULL AND coalesce({', '.join(_SIGNALS)}) IS NOT NULL"
 
-def _signals(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """The distinct quotes, from one reading of the feeds, with their number of ``copies`` and their two series."""
-    columns = [*_HISTORY, "datadate", *(nan_to_null(name).alias(name) for name in _NUMBERS)]
-    quotes = stack(conform_feed(feeds[feed.name], feed).select(columns) for feed in schemas.FEEDS)
-    distinct = materialize(quotes.groupBy(quotes.columns).agg(F.expr("count(*) AS copies")))
+
+def _with_signals(quotes: DataFrame) -> DataFrame:
+    """Add the two series, each null where it is not a finite number."""
     finite = "IF(abs({0}) < double('inf'), {0}, NULL) AS {1}"
-    return distinct.selectExpr("*", *(finite.format(formula, name) for name, formula in _SIGNALS.items()))
+    return quotes.selectExpr("*", *(finite.format(formula, name) for name, formula in _SIGNALS.items()))
 
 
-def _neighbourhoods(signals: DataFrame) -> DataFrame:
-    """Per issue and date the values around it and the issue's record of steps. The windows see one row per date.
+def _neighbourhoods(days: DataFrame) -> DataFrame:
+    """Add the values around each row's date and the issue's record of steps.
 
-    The first quote of a history has no previous one, so it is held against the next two, or the only other.
+    A date may have several rows. Its first holds the date's mean values as the struct ``opening``, and its last as
+    ``closing``. The first date of a history has no previous one, so it is held against the next two, or the only other.
     """
-    days = signals.dropna(subset="curcd").dropna(how="all", subset=list(_SIGNALS)).groupBy(*_HISTORY, "datadate")
-    days = days.agg(*(F.avg(name).alias(name) for name in _SIGNALS))
     issue = Window.partitionBy(*_HISTORY)
-    in_order = issue.orderBy("datadate")
-    neighbour = F.coalesce(F.lag("datadate").over(in_order), F.lead("datadate").over(in_order))
+    nearby = {"back1": "lag(closing)", "back2": "lag(closing, 2)", "on1": "lead(opening)", "on2": "lead(opening, 2)"}
+    in_order = f"IGNORE NULLS OVER (PARTITION BY {', '.join(_HISTORY)} ORDER BY datadate)"
+    days = days.selectExpr("*", *(f"{offset} {in_order} AS {name}" for name, offset in nearby.items()))
+    neighbour = F.coalesce("back1.datadate", "on1.datadate")
     around = {"log_days": F.zeroifnull(F.log(F.abs(F.datediff("datadate", neighbour))))}
     record = {}
     for name in _SIGNALS:
-        step = F.abs(F.col(name) - F.lag(name).over(in_order))
+        step = F.expr(f"abs(opening.{name} - back1.{name})")
         around |= {
-            f"{name}_earlier": F.lag(name, 2).over(in_order),
-            f"{name}_previous": F.coalesce(*(F.lag(name, back).over(in_order) for back in (1, -2, -1))),
-            f"{name}_next": F.lead(name).over(in_order),
+            f"{name}_earlier": F.col(f"back2.{name}"),
+            f"{name}_previous": F.coalesce(*(f"{day}.{name}" for day in ("back1", "on2", "on1"))),
+            f"{name}_next": F.col(f"on1.{name}"),
             f"{name}_log_step": F.when(step > _LEAST_STEP, F.log(step)),
         }
         moved = F.col(f"{name}_log_step").isNotNull()
         record |= {
             f"{name}_steps": F.count_if(moved).over(issue),
-            f"{name}_sum_log_step": F.zeroifnull(F.sum(f"{name}_log_step").over(issue)),
-            f"{name}_sum_log_days": F.zeroifnull(F.sum(F.when(moved, F.col("log_days"))).over(issue)),
+            f"{name}_sum_log_step": F.sum(F.zeroifnull(f"{name}_log_step")).over(issue),
+            f"{name}_sum_log_days": F.sum(F.when(moved, F.col("log_days")).otherwise(0.0)).over(issue),
+        }
+    return days.withColumns(around).withColumns(record).drop("opening", "closing", *nearby)
+
+
+def _outside(name: str, other: str) -> str:
+    """How far a value lies outside the span of its previous and another neighbour. One faulty one cannot raise this."""
+    one, other = f"{name}_previous", f"{name}_{other}"
+    return f"greatest(abs({name} - ({one} + {other}) / 2) - abs({one} - {other}) / 2, 0)"
+
+
+def _measured(placed: DataFrame, *kept: str) -> DataFrame:
+    """Of quotes in their neighbourhoods, only what their score needs once the feeds have been fitted."""
+    missing = " OR ".join(f"{name} IS NULL" for name in ("curcd", *_NUMBERS))
+    impossible = " OR ".join(f"{name} IS NULL" for name in _SIGNALS)
+    return placed.selectExpr(
+        *_REPORTED,
+        f"CASE WHEN {missing} THEN 'missing_value' WHEN {impossible} THEN 'impossible_value' END AS defect",
+        *(f"{_outside(name, other)} AS {name}_{shape}" for shape, other in _SHAPES.items() for name in _SIGNALS),
+        *_RECORD,
+        *kept,
+    )
+
+
+def _measure_ordinary(quotes: DataFrame, n_rows: int) -> DataFrame:
+    """The measured quotes, each date's steps on one of them, from a single shuffle and a single sort; stored."""
+    tasks = max(int(quotes.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_rows // _ROWS_PER_TASK)
+    in_order = Window.partitionBy(*_HISTORY).orderBy("datadate", *_NUMBERS)
+
+    def differs(name: str, back: int = 1) -> Column:
+        return ~F.lag(name, back).over(in_order).eqNullSafe(F.col(name))
+
+    marked = quotes.repartition(tasks, *_HISTORY).withColumns(
+        {
+            "opens": differs("datadate") | differs("feed"),
+            "closes": differs("datadate", -1) | differs("feed", -1),
+            "is_new": F.greatest(*map(differs, ("datadate", *_NUMBERS))),
         }
-    return days.withColumns(around).withColumns(record).drop(*_SIGNALS)
+    )
+    day = Window.partitionBy(_DAY)
+    means = {f"mean_{name}": F.avg(F.when(F.col("is_new"), F.col(name))).over(day) for name in _SIGNALS}
+    values = F.struct("datadate", *(F.col(f"mean_{name}").alias(name) for name in _SIGNALS))
+    counts = F.isnotnull("curcd") & F.isnotnull(F.coalesce(*means))
+    ends = {"opening": F.when(counts & F.col("opens"), values), "closing": F.when(counts & F.col("closes"), values)}
+    return materialize(_measured(_neighbourhoods(_with_signals(marked).withColumns(means).withColumns(ends)), *_STEPS))
+
+
+def _measure_crowded(quotes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The measured distinct quotes with their number of ``copies``, and the dates with their steps.
+
+    A date may hold any share of the rows: the windows see one row per date, and Spark can split the join back.
+    """
+    signals = _with_signals(materialize(quotes.groupBy(quotes.columns).agg(F.expr("count(*) AS copies"))))
+    means = F.struct("datadate", *(F.avg(name).alias(name) for name in _SIGNALS))
+    days = signals.where(_HAS_SIGNAL).groupBy(_DAY).agg(means.alias("opening"), means.alias("closing"))
+    days = materialize(_neighbourhoods(days))
+    return _measured(signals.join(days, _DAY, "left"), "log_days", "copies"), days
 
 
 def _fit_feeds(neighbourhoods: DataFrame) -> DataFrame:
@@ -87,11 +150,23 @@ def _normal_step(name: str) -> Column:
     return F.expr(f"exp({name}_level + {name}_slope * log_days + ({residuals}) / ({name}_steps + {_PRIOR_STEPS}))")
 
 
-def _steps_outside(name: str, one: str, other: str) -> Column:
-    """How many normal steps a value lies outside the span of two neighbours. One faulty neighbour cannot raise this."""
-    one, other = f"{name}_{one}", f"{name}_{other}"
-    outside = f"greatest(abs({name} - ({one} + {other}) / 2) - abs({one} - {other}) / 2, 0)"
-    return F.expr(f"coalesce({outside} / {name}_step, 0)")
+def _scored(measured: DataFrame, fits: DataFrame, max_steps: float, *kept: str) -> DataFrame:
+    # One fit per feed, so they are safe to broadcast.
+    fitted = measured.join(F.broadcast(fits), "feed", "left")
+    fitted = fitted.withColumns({f"{name}_step": _normal_step(name) for name in _SIGNALS})
+    # A quote without its whole key has no known place in any history.
+    unplaced = " OR ".join(f"{name} IS NULL" for name in schemas.QUOTE_KEY)
+    departures = {
+        f"{name}_{shape}": F.expr(f"IF({unplaced}, 0, coalesce({name}_{shape} / {name}_step, 0))")
+        for shape in _SHAPES
+        for name in _SIGNALS
+    }
+    worst, defective = F.greatest(*departures), F.isnotnull("defect")
+    fault = F.when(defective, F.col("defect"))
+    for name in departures:
+        fault = fault.when(F.col(name) > max_steps, name)
+    score = F.when(defective, 1.0).otherwise(worst / (worst + max_steps))
+    return fitted.withColumns(departures).select(*_REPORTED, score.alias("score"), fault.alias("fault"), *kept)
 
 
 def score_quotes(feeds: Mapping[str, DataFrame], max_steps: float = 15.0) -> DataFrame:
@@ -100,27 +175,19 @@ def score_quotes(feeds: Mapping[str, DataFrame], max_steps: float = 15.0) -> Dat
     A '_spike' lies over ``max_steps`` from the quotes on both sides, and a '_jump' that far from the two before it.
     A 'missing_value' or an 'impossible_value', such as a zero price, scores 1.
     """
-    signals = _signals(feeds)
-    neighbourhoods = materialize(_neighbourhoods(signals))
-    # One fit per feed, so they are safe to broadcast.
-    context = neighbourhoods.join(F.broadcast(_fit_feeds(neighbourhoods)), "feed").withColumns(
-        {f"{name}_step": _normal_step(name) for name in _SIGNALS}
-    )
-    departures = {
-        f"{name}_{shape}": _steps_outside(name, "previous", other)
-        for shape, other in (("spike", "next"), ("jump", "earlier"))
-        for name in _SIGNALS
-    }
-    day = [*_HISTORY, "datadate"]
-    needed = (f"{name}_{part}" for name in _SIGNALS for part in ("earlier", "previous", "next", "step"))
-    measured = signals.join(context.select(*day, *needed), day, "left").withColumns(departures)
-
-    missing = F.expr(" OR ".join(f"{name} IS NULL" for name in ("curcd", *_NUMBERS)))
-    impossible = F.expr(" OR ".join(f"{name} IS NULL" for name in _SIGNALS))
-    worst = F.greatest(*departures)
-    fault = F.when(missing, "missing_value").when(impossible, "impossible_value")
-    for name in departures:
-        fault = fault.when(F.col(name) > max_steps, name)
-    score = F.when(missing | impossible, 1.0).otherwise(worst / (worst + max_steps))
-    verdict = score.alias("score"), fault.alias("fault")
-    return repeat_rows(measured.select("feed", *schemas.QUOTE_KEY, "prcc", "csho", *verdict, "copies"), "copies")
+    columns = [*_DAY, *(nan_to_null(name).alias(name) for name in _NUMBERS)]
+    quotes = stack(conform_feed(feeds[feed.name], feed).select(columns) for feed in schemas.FEEDS)
+    # Both ways of measuring give the same result, so it does no harm if two histories share a hash.
+    history = F.xxhash64(*_HISTORY)
+    sizes = materialize(quotes.groupBy(history.alias("history")).count())
+    n_rows, longest = sizes.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
+    if longest <= _CROWDED_ROWS:
+        ordinary = _measure_ordinary(quotes, n_rows)
+        return _scored(ordinary, _fit_feeds(ordinary), max_steps)
+
+    # One number for more than 100,000 quotes, so they are safe to broadcast.
+    listed = F.broadcast(sizes.where(F.col("count") > _CROWDED_ROWS)), history == F.col("history")
+    ordinary = _measure_ordinary(quotes.join(*listed, "left_anti"), n_rows)
+    crowded, days = _measure_crowded(quotes.join(*listed, "left_semi"))
+    fits = checkpoint(_fit_feeds(stack(rows.select("feed", *_STEPS) for rows in (ordinary, days))))
+    return _scored(ordinary, fits, max_steps).union(repeat_rows(_scored(crowded, fits, max_steps, "copies"), "copies"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from firmvalue import schemas
 from firmvalue.functions.aggregates import least_row
+from firmvalue.operators.gathering import gather_firsts
 
 COMPANY = ("gvkey",)
 ISSUE = ("gvkey", "iid")
@@ -17,31 +18,39 @@ ISSUE = ("gvkey", "iid")
 # date. The values come last, only to keep the choice independent of row order.
 _PRECEDENCE = ("iid", "is_global", "datadate", "mcend", "adj")
 _CURRENCY_COLUMNS = ("usdconv", "curcd")
+_MAXIMA = ("peak", "has_gap")
 
 
 def one_quote_per_month(
-    valued: DataFrame, unit: Sequence[str] = COMPANY, labels: tuple[str, ...] = (), with_currency: bool = False
+    valued: DataFrame,
+    unit: Sequence[str] = COMPANY,
+    labels: tuple[str, ...] = (),
+    with_currency: bool = False,
+    gather_by: Sequence[str] = (),
 ) -> DataFrame:
     """One whole quote per ``unit`` and month, with the ``peak`` and ``has_gap`` of all the quotes it stands for.
 
-    This is an aggregate, so a fund with a vast number of issues shrinks to a row per month before any shuffle. Quotes
-    of equal value go by currency and then by ``labels``; if neither is asked for, they are interchangeable.
+    A fund with a vast number of issues shrinks to a row per month before any shuffle. Quotes of equal value go by
+    currency and then by ``labels``; if neither is asked for, they are interchangeable.
+
+    With ``gather_by``, a part of the unit, whole histories are brought together by those columns, so that windows over
+    them need no second shuffle. ``peak`` and ``has_gap`` are then those of the unit's whole history.
     """
     order = [name for name in _PRECEDENCE if name not in unit]
     if with_currency or set(labels) & set(schemas.COMPANY_LABELS):
         order += _CURRENCY_COLUMNS
-    chosen = (
-        valued.withColumn("is_global", F.col("feed") != schemas.NORTH_AMERICA.name)
-        .groupBy(*unit, "month")
-        .agg(
-            least_row(*order, nullable=labels).alias("quote"),
-            F.expr("max(peak) AS peak"),
-            F.expr("bool_or(has_gap) AS has_gap"),
-        )
-    )
-    feed = f"IF(quote.is_global, '{schemas.GLOBAL.name}', '{schemas.NORTH_AMERICA.name}') AS feed"
-    fields = [f"quote.{name}" for name in (*order, *labels) if name != "is_global"]
-    return chosen.selectExpr(*unit, "month", feed, *fields, "peak", "has_gap")
+    quotes = valued.withColumn("is_global", F.col("feed") != schemas.NORTH_AMERICA.name)
+    if gather_by:
+        missing = {f"{name}_missing": F.isnull(name) for name in labels if quotes.schema[name].nullable}
+        ties = [part for name in labels for part in (f"{name}_missing", name) if part in (name, *missing)]
+        narrow = quotes.withColumns(missing).select(*unit, "month", *order, *ties, *_MAXIMA)
+        chosen = gather_firsts(narrow, gather_by, unit, "month", [*order, *ties], _MAXIMA)
+    else:
+        choice = least_row(*order, nullable=labels).alias("quote"), *(F.max(name).alias(name) for name in _MAXIMA)
+        chosen = quotes.groupBy(*unit, "month").agg(*choice).select(*unit, "month", "quote.*", *_MAXIMA)
+    feed = f"IF(is_global, '{schemas.GLOBAL.name}', '{schemas.NORTH_AMERICA.name}') AS feed"
+    fields = [name for name in (*order, *labels) if name != "is_global"]
+    return chosen.selectExpr(*unit, "month", feed, *fields, *_MAXIMA)
 
 
 def company_peak(period: str = "month") -> Column:

@@ -38,9 +38,9 @@ def value_candidates(usable: DataFrame, rates: DataFrame) -> DataFrame:
 class Build:
     """The tables of one build, each computed when it is first asked for.
 
-    The quotes are read once and shuffled twice: by company and month to choose a quote, and then, at no more than a row
-    per month, by company for the size screen and the returns. That result is stored, since the market has to be known
-    before any company can be scored. The calendar and the market have a row per month and are broadcast.
+    The quotes are read once, thinned to the contenders for each month and shuffled once, by company, for the choice of
+    a quote, the size screen and the returns. That result is stored, since the market has to be known before any
+    company can be scored. The calendar and the market have a row per month and are broadcast.
 
     Start one with :meth:`from_source`, :meth:`from_staged` or :meth:`from_quotes`, which supply the ``candidates``.
     ``labels`` are the company details wanted in the results. With a ``directory`` of them by ``gvkey`` and
@@ -97,7 +97,7 @@ class Build:
     @cached_property
     def chosen_quotes(self) -> DataFrame:
         """One quote per company and month, before the size screen."""
-        return selection.one_quote_per_month(self.candidates, labels=self.carried)
+        return selection.one_quote_per_month(self.candidates, labels=self.carried, gather_by=selection.COMPANY)
 
     @cached_property
     def company_months(self) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 import pytest
@@ -31,3 +32,10 @@ def recorded_plans() -> Iterator[list[str]]:
         patch.setattr(ClassicDataFrame, "checkpoint", recording(ClassicDataFrame.checkpoint))
         patch.setattr(ClassicDataFrame, "write", property(recording(ClassicDataFrame.write.fget)))
         yield plans
+
+
+def shuffles_with(plans: Iterable[str], *columns: str) -> list[str]:
+    """The shuffles in plans that have not run yet whose rows hold all the named columns."""
+    steps = (step.strip() for plan in plans for step in plan.split("\n\n"))
+    shuffles = (step for step in steps if re.match(r"\(\d+\) Exchange", step))
+    return [step for step in shuffles if all(re.search(rf"\b{name}#", step) for name in columns)]
