@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from firmvalue.functions.periods import year_of
 from firmvalue.operators import market
+from firmvalue.operators.gathering import gather
+from firmvalue.operators.selection import COMPANY
 from firmvalue.operators.tables import stack
 from firmvalue.parallel import run_together
 from firmvalue.plans.build import Build
@@ -14,7 +16,8 @@ from firmvalue.plans.build import Build
 CAUSES = ("own_prices", "chosen_issue", "size_screen", "market_return", "discounting")
 
 _SIDES = ("old", "new")
-_FIGURES = ("iid", "prev_iid", "since", "tsr", "mcbeg", "mkttsr", "delta", "xval")
+_OWN_FIGURES = ("iid", "prev_iid", "since", "tsr", "mcbeg")
+_FIGURES = (*_OWN_FIGURES, "mkttsr", "delta", "xval")
 
 
 def release_drift(old: DataFrame, new: DataFrame, tolerance: float = 1e-6) -> DataFrame:
@@ -52,17 +55,32 @@ def release_drift(old: DataFrame, new: DataFrame, tolerance: float = 1e-6) -> Da
 def _paired_months(before: Build, after: Build) -> DataFrame:
     """Each company-month of either build, with the figures ``old_<name>`` and ``new_<name>`` that it has in each.
 
-    The rows are shuffled once, by company, and a company has at most two rows for each month of the calendar.
+    Only the companies' own figures are shuffled, once, and a company has at most two rows for each month of the
+    calendar. Each build's market is attached after that. ``in_one_build`` says that the other lacks the company.
     """
-
-    def scored(side: str) -> DataFrame:
-        build = {"old": before, "new": after}[side]
-        months = market.add_value_measures(market.attach_market(build.linked_months, build.market, how="left"))
-        return months.select(F.lit(side).alias("side"), "gvkey", "month", *_FIGURES)
-
-    both = stack(run_together(before.candidates.sparkSession, scored, _SIDES)).repartition("gvkey")
-    figures = (f"max(IF(side = '{side}', {name}, NULL)) AS {side}_{name}" for side in _SIDES for name in _FIGURES)
-    return both.groupBy("gvkey", "month").agg(*map(F.expr, figures))
+    builds = dict(zip(_SIDES, (before, after)))
+    run_together(before.candidates.sparkSession, lambda build: build.market, builds.values())
+    both = stack(
+        build.linked_months.select("gvkey", "month", F.lit(side == "new").alias("is_new"), *_OWN_FIGURES)
+        for side, build in builds.items()
+    )
+    own, history = f"struct({', '.join(_OWN_FIGURES)})", "PARTITION BY gvkey ORDER BY month, is_new"
+    in_order, life = f"OVER ({history})", f"OVER ({history} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    paired = gather(both, COMPANY).selectExpr(
+        "gvkey",
+        "month",
+        f"CASE WHEN NOT is_new THEN {own} WHEN lag(month) {in_order} = month THEN lag({own}) {in_order} END AS old",
+        f"IF(is_new, {own}, NULL) AS new",
+        f"lead(month) {in_order} IS DISTINCT FROM month AS is_last",
+        f"min(is_new) {life} = max(is_new) {life} AS in_one_build",
+    )
+    paired = paired.where("is_last").drop("is_last")
+    for side, build in builds.items():
+        # The closing cap has no part in excess value.
+        months = paired.selectExpr("*", f"{side}.*", "double(NULL) AS mcend")
+        scored = market.add_value_measures(market.attach_market(months, build.market, how="left"))
+        paired = scored.selectExpr(*paired.columns, *(f"{name} AS {side}_{name}" for name in _FIGURES))
+    return paired.drop(*_SIDES)
 
 
 def attribute_drift(before: Build, after: Build) -> DataFrame:
@@ -85,8 +103,7 @@ def attribute_drift(before: Build, after: Build) -> DataFrame:
         f"coalesce({at_old_market}, 0) - coalesce(old_xval, 0) AS own_step",
         f"IF({in_both}, (old_mkttsr - new_mkttsr) * new_mcbeg * old_delta, 0) AS market_step",
         f"IF({in_both}, (new_tsr - new_mkttsr) * new_mcbeg * (new_delta - old_delta), 0) AS discount_step",
-        """CASE WHEN least(count(old_iid) OVER (PARTITION BY gvkey), count(new_iid) OVER (PARTITION BY gvkey)) = 0
-                     THEN 'size_screen'
+        """CASE WHEN in_one_build THEN 'size_screen'
                 WHEN old_iid != new_iid OR old_prev_iid != new_prev_iid THEN 'chosen_issue'
                 WHEN (old_xval IS NULL OR new_xval IS NULL) AND old_since = new_since THEN 'market_return'
                 ELSE 'own_prices' END AS own_cause""",
