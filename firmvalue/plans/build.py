@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import cached_property
 from typing import Self
 
@@ -105,16 +105,32 @@ class Build:
         chosen = selection.one_quote_per_month(self.candidates, labels=self.carried, with_currency=True)
         return self._labelled(selection.size_screen(chosen, self.config.size_floor))
 
+    def _store_months(self, finish: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Compute the :attr:`linked_months`. ``finish`` may add columns to them while they still lie by company."""
+        linked = selection.size_screen(returns.link_months(self.chosen_quotes), self.config.size_floor)
+        return materialize(finish(linked.selectExpr(*returns.LINKED_COLUMNS, *self.carried)))
+
     @cached_property
     def linked_months(self) -> DataFrame:
         """Those company-months, each with its return since the preceding one; stored."""
-        linked = selection.size_screen(returns.link_months(self.chosen_quotes), self.config.size_floor)
-        return materialize(linked.selectExpr(*returns.LINKED_COLUMNS, *self.carried))
+        return self._store_months(lambda months: months)
+
+    @cached_property
+    def _labelled_months(self) -> DataFrame:
+        """The same with their labels. If the months are yet to be stored, the labels join them without a shuffle."""
+        if self.directory is None or "linked_months" in vars(self):
+            return self._labelled(self.linked_months)
+        entries = self.directory.withColumnsRenamed({"gvkey": "company", LABEL_ID: "entry"})
+        # Spark would shuffle the months again by whatever else is tested for equality.
+        matches = F.expr(f"gvkey = company AND {LABEL_ID} BETWEEN entry AND entry")
+        stored = self._store_months(lambda months: months.join(entries, matches, "left").drop("company", "entry"))
+        self.linked_months = stored.drop(*self.labels)
+        return stored.drop(LABEL_ID)
 
     @cached_property
     def returns(self) -> DataFrame:
         """Each company's monthly total shareholder return ``tsr``, also in billions of dollars as ``usdtsr``."""
-        consecutive = self._labelled(returns.keep_consecutive(self.linked_months, self._index))
+        consecutive = returns.keep_consecutive(self._labelled_months, self._index)
         return consecutive.selectExpr(
             "gvkey", "month", "monthno", "iid", *self.labels, "mcbeg", "mcend", "tsr", "tsr * mcbeg AS usdtsr"
         )
@@ -129,18 +145,21 @@ class Build:
         market.check_market(self._index, self.config.base_month)
         return self._index
 
+    def _scored(self, months: DataFrame, details: Labels) -> DataFrame:
+        benchmarked = market.attach_market(months, self.market).selectExpr(
+            "gvkey", "month", "monthno", *details, "mcbeg", "mcend", "tsr", "mkttsr", "delta"
+        )
+        return market.add_value_measures(benchmarked)
+
     @cached_property
     def scored_months(self) -> DataFrame:
         """Every monthly return scored against the market."""
-        benchmarked = market.attach_market(self.linked_months, self.market).selectExpr(
-            "gvkey", "month", "monthno", *self.carried, "mcbeg", "mcend", "tsr", "mkttsr", "delta"
-        )
-        return market.add_value_measures(benchmarked)
+        return self._scored(self.linked_months, self.carried)
 
     @cached_property
     def panel(self) -> DataFrame:
         """Those months with their labels."""
-        return self._labelled(self.scored_months)
+        return self._scored(self._labelled_months, self.labels)
 
     def _yearly_totals(self) -> DataFrame:
         return self._labelled(rollups.company_years(self.scored_months))

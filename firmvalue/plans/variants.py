@@ -102,6 +102,11 @@ class AllIssuesBuild(Build):
         large = selection.peak_market_cap(stored).where(F.col("peak") >= self.config.size_floor).select("gvkey")
         return with_keys_in(stored.drop("peak", "has_gap"), large)
 
+    @cached_property
+    def _labelled_months(self) -> DataFrame:
+        """These months lie by issue, so nothing is gained by labelling them before they are stored."""
+        return self._labelled(self.linked_months)
+
     def _yearly_totals(self) -> DataFrame:
         """Per company and year the ``xval`` of all its issues, their number and the number of their returns."""
         panel = market.add_value_measures(market.attach_market(self.linked_months, self.market))
