@@ -53,19 +53,24 @@ def one_quote_per_month(
     return chosen.selectExpr(*unit, "month", feed, *fields, *_MAXIMA)
 
 
-def company_peak(period: str = "month") -> Column:
+def company_peak(period: str = "month", unit: Sequence[str] = COMPANY) -> Column:
     """The greatest cap that the row's company ever has; null if even one of its quotes is of unknown value.
 
     This is a window over each company, for tables in which the calendar bounds a company's rows. Ordering it by
     ``period`` changes no result, but lets it share one pass with the window that computes returns.
     """
-    life = f"(PARTITION BY gvkey ORDER BY {period} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    history = f"PARTITION BY {', '.join(unit)} ORDER BY {period}"
+    life = f"({history} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     return F.expr(f"IF(max(has_gap) OVER {life}, NULL, max(peak) OVER {life})")
 
 
-def size_screen(company_months: DataFrame, size_floor: float) -> DataFrame:
-    """All months of the companies that ever reach the floor, with the company's ``peak``."""
-    return company_months.withColumn("peak", company_peak()).where(F.col("peak") >= size_floor).drop("has_gap")
+def size_screen(company_months: DataFrame, size_floor: float, unit: Sequence[str] = COMPANY) -> DataFrame:
+    """All months of the companies that ever reach the floor, with the company's ``peak``.
+
+    A table that holds several versions of each company names the columns that tell them apart as its ``unit``.
+    """
+    with_peak = company_months.withColumn("peak", company_peak(unit=unit))
+    return with_peak.where(F.col("peak") >= size_floor).drop("has_gap")
 
 
 def peak_market_cap(valued: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Collection, Mapping
 from dataclasses import replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmvalue import schemas
@@ -37,33 +37,39 @@ def _quote_rules(config: BuildConfig) -> BuildConfig:
 
 
 class _Rescreened(Build):
-    """A build that takes its returns from one with the same quote rules and a size floor that is no higher."""
+    """A build that is given its returns, made under the same quote rules and a size floor that is no higher."""
 
-    def __init__(self, wider: Build, config: BuildConfig):
-        super().__init__(wider.candidates, config, wider.labels, wider.directory)
-        self.linked_months = wider.linked_months.where(F.col("peak") >= config.size_floor)
+    def __init__(self, candidates: DataFrame, wider: DataFrame, config: BuildConfig):
+        super().__init__(candidates, config, labels=())
+        self.linked_months = wider.where(F.col("peak") >= config.size_floor)
 
 
 def _shared_builds(staged: Staged, configs: Collection[BuildConfig]) -> dict[BuildConfig, Build]:
-    """A build for each configuration, all from one reading of the feeds.
+    """A build for each configuration, all from one reading and one shuffle of the feeds.
 
-    The feeds are reduced to the best quote per company, month and set of quote rules that accept it. The calendar
-    bounds a company's rows in that shortlist, so each set of rules needs only one more shuffle to get its returns.
+    The feeds are reduced to the best quote per company, month and set of quote rules that accept it. That shortlist
+    lies by company, so each set of rules chooses its quotes and computes its returns in place.
     """
     rules = list(dict.fromkeys(map(_quote_rules, configs)))
-    accepted = F.array(*map(cleaning.is_usable, rules))
-    quotes = cleaning.union_feeds(staged).withColumn("accepted", accepted).where(F.array_contains("accepted", True))
+    # One letter for each set of rules.
+    accepted = F.concat(*(F.when(cleaning.is_usable(config), "y").otherwise("n") for config in rules))
+    quotes = cleaning.union_feeds(staged).withColumn("accepted", accepted).where(F.col("accepted").contains("y"))
     candidates = value_candidates(quotes, staged[schemas.FX_DATASET])
-    shortlist = materialize(selection.one_quote_per_month(candidates, unit=("gvkey", "accepted")))
+    shortlist = selection.one_quote_per_month(candidates, ("gvkey", "accepted"), gather_by=selection.COMPANY)
 
-    def builds_under(position: int) -> list[Build]:
-        family = [config for config in configs if _quote_rules(config) == rules[position]]
-        own_quotes = shortlist.where(F.col("accepted")[position]).repartition("gvkey")
-        widest = Build(own_quotes, min(family, key=lambda config: config.size_floor), labels=())
-        return [_Rescreened(widest, config) for config in family]
+    def is_accepted(position: Column) -> Column:
+        return F.substring("accepted", position + 1, 1) == "y"
 
-    families = run_together(shortlist.sparkSession, builds_under, range(len(rules)))
-    return {build.config: build for family in families for build in family}
+    offered = shortlist.withColumn("rules", F.explode(F.lit([*range(len(rules))]))).where(is_accepted(F.col("rules")))
+    unit, lowest_floor = ("gvkey", "rules"), min(config.size_floor for config in configs)
+    linked = returns.link_months(selection.one_quote_per_month(offered, unit), unit)
+    stored = materialize(selection.size_screen(linked, lowest_floor, unit).select("rules", *returns.LINKED_COLUMNS))
+
+    def build(config: BuildConfig) -> Build:
+        position = F.lit(rules.index(_quote_rules(config)))
+        return _Rescreened(candidates.where(is_accepted(position)), stored.where(F.col("rules") == position), config)
+
+    return {config: build(config) for config in configs}
 
 
 def parameter_sweep(staged: Staged, scenarios: Mapping[str, BuildConfig] = STANDARD_SCENARIOS) -> DataFrame:
