@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmvalue.parallel import spread
-from firmvalue.sources.workspace import broadcast_if_small
+from firmvalue.sources.workspace import store_join_side
 
 # The most copies of one row that a task makes at a stretch.
 _COPIES_AT_ONCE = 100_000
+# A sieve has at most this many words of 64 bits, however many keys it holds, so it is safe to broadcast.
+_SIEVE_WORDS = 2**20
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -20,21 +22,50 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
+def _sieve_place(key: Sequence[str]) -> tuple[Column, Column]:
+    """A key's word in a Bloom filter, and its three bits in that word."""
+    code = f"xxhash64({', '.join(key)})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({code}, {shift}) & 63))" for shift in (40, 46, 52))
+    return F.expr(f"{code} & {_SIEVE_WORDS - 1}"), F.expr(bits)
+
+
+def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Without shuffling them, the rows that may match a row of ``keys`` in all its columns, and those that cannot.
+
+    Only the first need to meet ``keys`` in a join. The more keys there are, the more rows pass in vain.
+    """
+    if rows.select(keys.columns).dtypes != keys.dtypes:
+        # Equal numbers of different types have different hashes.
+        return rows, rows.limit(0)
+    word, bits = _sieve_place(keys.columns)
+    sieve = keys.groupBy(word.alias("sieve_word")).agg(F.bit_or(bits).alias("sieve_bits"))
+    tested = rows.join(F.broadcast(sieve), word == F.col("sieve_word"), "left")
+    may_match = bits.bitwiseAND(F.bitwise_not(F.zeroifnull("sieve_bits"))) == 0
+    return tested.where(may_match).select(rows.columns), tested.where(~may_match).select(rows.columns)
+
+
 def _join_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     # Spark will not split a skewed key if a later grouping could reuse the join's partitioning. Joining on a struct of
     # the key rules that out, so the grouping gets a shuffle of its own and combines its rows before it.
     key = F.struct(*keys.columns)
-    listed = broadcast_if_small(keys.select(key.alias("listed")).distinct())
-    return rows.join(listed, key == F.col("listed"), how)
+    listed, is_small = store_join_side(keys.select(key.alias("listed")).distinct())
+    if is_small:
+        return rows.join(listed, key == F.col("listed"), how)
+    suspects, others = sift(rows, listed.select("listed.*"))
+    joined = suspects.join(listed, key == F.col("listed"), how)
+    return joined.union(others) if how == "left_anti" else joined
 
 
 def with_keys_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match a row of ``keys`` in all of its columns. One key may hold any share of the rows."""
+    """The rows that match a row of ``keys`` in all of its columns. One key may hold any share of the rows.
+
+    If the keys are too many to broadcast, only the rows that pass :func:`sift` are shuffled.
+    """
     return _join_keys(rows, keys, "left_semi")
 
 
 def without_keys_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that :func:`with_keys_in` leaves out."""
+    """The rows that :func:`with_keys_in` leaves out. They may be read twice."""
     return _join_keys(rows, keys, "left_anti")
 
 
