@@ -14,7 +14,7 @@ from firmvalue.config import BuildConfig
 from firmvalue.errors import DataError
 from firmvalue.functions.periods import year_of
 from firmvalue.operators import cleaning, market, returns, selection
-from firmvalue.operators.tables import stack, with_keys_in
+from firmvalue.operators.tables import stack, without_keys_in
 from firmvalue.parallel import run_together
 from firmvalue.plans.build import Build, value_candidates
 from firmvalue.plans.staging import Staged
@@ -98,15 +98,19 @@ class AllIssuesBuild(Build):
     @cached_property
     def chosen_quotes(self) -> DataFrame:
         """One quote per issue and month. An issue that both feeds quote is one issue."""
-        return selection.one_quote_per_month(self.candidates, selection.ISSUE, self.carried)
+        return selection.one_quote_per_month(self.candidates, selection.ISSUE, self.carried, gather_by=selection.ISSUE)
 
     @cached_property
     def linked_months(self) -> DataFrame:
-        """A company may have any number of issues, so here the size screen is a join and not a window."""
+        """A company may have any number of issues, so here the size screen is a join and not a window.
+
+        It lists the companies that fail, so that the months of all others stay out of any further shuffle.
+        """
         linked = returns.link_months(self.chosen_quotes, selection.ISSUE)
         stored = materialize(linked.selectExpr(*returns.LINKED_COLUMNS, *self.carried, "has_gap"))
-        large = selection.peak_market_cap(stored).where(F.col("peak") >= self.config.size_floor).select("gvkey")
-        return with_keys_in(stored.drop("peak", "has_gap"), large)
+        is_large = F.coalesce(F.col("peak") >= self.config.size_floor, F.lit(False))
+        screened_out = selection.peak_market_cap(stored).where(~is_large).select("gvkey")
+        return without_keys_in(stored.drop("peak", "has_gap"), screened_out)
 
     @cached_property
     def _labelled_months(self) -> DataFrame:
