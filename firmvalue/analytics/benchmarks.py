@@ -6,7 +6,7 @@ month.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmvalue.functions.aggregates import summable_parts
@@ -15,6 +15,9 @@ from firmvalue.operators.ranking import number_rows, quantile_class
 from firmvalue.operators.tables import stack
 from firmvalue.sources.workspace import checkpoint
 
+# Caps are totalled in this many size classes for each doubling.
+_CLASSES_PER_DOUBLING = 2
+
 
 def size_decile_returns(panel: DataFrame) -> DataFrame:
     """Per month and size decile, 1 the smallest: the companies, their cap, mean returns and excess value."""
@@ -34,6 +37,35 @@ def size_decile_returns(panel: DataFrame) -> DataFrame:
     )
 
 
+def _weight_limits(held: DataFrame, max_multiple: float) -> DataFrame:
+    """Per month the ``cap`` on weights and the ``factor`` that scales the uncapped companies.
+
+    The totals of size classes give the factor at each border between two classes, and show in which class capping
+    begins. Only the companies of that class are put in order. The windows see one row per month and class.
+    """
+    sized = held.selectExpr("month", "mcbeg", "gvkey", f"floor(log2(mcbeg) * {_CLASSES_PER_DOUBLING}) AS size_class")
+    month = Window.partitionBy("month")
+    upwards = month.orderBy("size_class")
+    totals = sized.groupBy("month", "size_class").agg(
+        F.expr("count(*) AS nco"), F.expr("sum(mcbeg) AS capital"), F.expr("max(mcbeg) AS largest")
+    )
+    borders = {
+        "cap": max_multiple / F.sum("nco").over(month),
+        "n_above": F.sum("nco").over(month) - F.sum("nco").over(upwards),
+        "below": F.zeroifnull(F.sum("capital").over(upwards.rowsBetween(Window.unboundedPreceding, -1))),
+    }
+    classes = checkpoint(totals.withColumns(borders))
+    factor = "(1 - cap * n_above) / (below + capital)"
+    capped = classes.where(f"largest * {factor} >= cap").groupBy("month")
+    lowest = capped.agg(F.expr("min(struct(size_class, cap, n_above, below)) AS class")).select("month", "class.*")
+    members = checkpoint(sized.join(F.broadcast(lowest), ["month", "size_class"]))
+    ranked = number_rows(members, by=["month"], order=["mcbeg", "gvkey"], amount="mcbeg").withColumns(
+        {"n_above": F.expr("n_above + group_size - place"), "capital": F.col("running_total")}
+    )
+    cuts = stack(rows.selectExpr("month", "cap", f"{factor} AS factor") for rows in (classes, ranked))
+    return cuts.groupBy("month").agg(F.expr("max(cap) AS cap"), F.expr("max(factor) AS factor"))
+
+
 def capped_market_weights(returns: DataFrame, max_multiple: float = 10.0) -> DataFrame:
     """Cap weights of which none exceeds ``max_multiple`` times an equal share, and the month's ``capped_return``.
 
@@ -44,10 +76,7 @@ def capped_market_weights(returns: DataFrame, max_multiple: float = 10.0) -> Dat
     if max_multiple < 1:
         raise ValueError("weights below an equal share cannot sum to 1")
     held = returns.where("mcbeg > 0")
-    sizes = number_rows(held.select("month", "mcbeg", "gvkey"), by=["month"], order=["mcbeg", "gvkey"], amount="mcbeg")
-    cap = max_multiple / F.col("group_size")
-    factor = (1 - cap * F.expr("group_size - place")) / F.col("running_total")
-    limits = checkpoint(sizes.groupBy("month").agg(F.max(cap).alias("cap"), F.max(factor).alias("factor")))
+    limits = checkpoint(_weight_limits(held, max_multiple))
     weighted = held.join(F.broadcast(limits), "month").withColumn("weight", F.expr("least(cap, mcbeg * factor)"))
     index = weighted.groupBy("month").agg(F.expr("sum(weight * tsr) AS capped_return"))
     return weighted.join(F.broadcast(index), "month").select("gvkey", "month", "weight", "capped_return")
