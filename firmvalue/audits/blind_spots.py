@@ -9,8 +9,9 @@ from firmvalue import schemas
 from firmvalue.functions.periods import month_after
 from firmvalue.operators.returns import keep_consecutive, link_months
 from firmvalue.operators.selection import ISSUE, one_quote_per_month
+from firmvalue.operators.tables import sift
 from firmvalue.plans.build import Build
-from firmvalue.sources.workspace import broadcast_if_small, checkpoint
+from firmvalue.sources.workspace import checkpoint, store_join_side
 
 _BREAK = ["gvkey", "to_month"]
 
@@ -40,9 +41,11 @@ def reconcile_feeds(candidates: DataFrame) -> DataFrame:
 def _returns_across(breaks: DataFrame, candidates: DataFrame) -> DataFrame:
     """The ``tsr`` over each break of the company's least issue that is quoted at both of its ends."""
     months = breaks.withColumn("month", F.explode(F.array("from_month", "to_month")))
-    ends = months.select("to_month", F.struct("gvkey", "month").alias("end"))
+    ends, is_small = store_join_side(months.select("to_month", F.struct("gvkey", "month").alias("end")))
+    if not is_small:
+        candidates, _ = sift(candidates, ends.select("end.*"))
     # The calendar bounds a company's breaks, but not its quotes. A join on a struct lets Spark split those.
-    quotes = candidates.join(broadcast_if_small(ends), F.struct("gvkey", "month") == F.col("end"))
+    quotes = candidates.join(ends, F.struct("gvkey", "month") == F.col("end"))
     issues = (
         one_quote_per_month(quotes, (*ISSUE, "to_month"))
         .groupBy(*_BREAK, "iid")
