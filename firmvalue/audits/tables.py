@@ -25,11 +25,15 @@ _DIFFERENCES = {"conm": "name_differs", "gsubind": "industry_differs", "loc": "l
 
 
 def repeated_keys(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    """The keys with several rows: ``key_text``, ``n_rows`` and ``n_versions``, which is 1 for harmless exact copies."""
-    repeated = rows.groupBy(*key).count().where("count > 1").select(*key)
-    versions = with_keys_in(rows, repeated).groupBy(*rows.columns).count()
+    """The keys with several rows: ``key_text``, ``n_rows`` and ``n_versions``, which is 1 for harmless exact copies.
+
+    Only a hash of each key is counted. The rows whose hash repeats are then compared by their true keys and values.
+    """
+    hashed = rows.withColumn("key_hash", F.xxhash64(*key))
+    repeated = hashed.groupBy("key_hash").count().where("count > 1").select("key_hash")
+    versions = with_keys_in(hashed, repeated).groupBy(*rows.columns).count()
     keys = versions.groupBy(*key).agg(F.expr("sum(count) AS n_rows"), F.expr("count(*) AS n_versions"))
-    return keys.select(F.concat_ws("|", *key).alias("key_text"), "n_rows", "n_versions")
+    return keys.where("n_rows > 1").select(F.concat_ws("|", *key).alias("key_text"), "n_rows", "n_versions")
 
 
 def repeated_key_audit(source: Source, strict: bool = False) -> DataFrame:
