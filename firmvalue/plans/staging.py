@@ -78,17 +78,19 @@ def stage_sources(
     fmt: str = files.CSV,
     write: bool = True,
     origin: str | None = None,
+    csv_codec: str | None = None,
 ) -> Staged:
     """Check the masters, stage each dataset as the table ``<output>/<dataset>`` and return the files as read back.
 
     A rerun replaces the earlier content. With ``write`` off the same rows are returned and nothing is stored.
-    ``origin`` names the state of the source, for :func:`outdated_datasets`.
+    ``origin`` names the state of the source, for :func:`outdated_datasets`. ``csv_codec`` compresses CSV files,
+    which repeat a company's details on every line.
     """
     staged = staged_datasets(source, dates, datasets, check_masters(source, datasets))
 
     def written(dataset: str) -> tuple[str, DataFrame]:
         table = _staged_table(source.spark, output, dataset)
-        table.replace(staged[dataset], fmt, origin=origin)
+        table.replace(staged[dataset], fmt, origin=origin, csv_codec=csv_codec)
         return dataset, table.read()
 
     return dict(run_together(source.spark, written, staged)) if write else staged

@@ -85,7 +85,7 @@ def publish_release(spark: SparkSession, data_dir: str) -> DataFrame:
     source, folder = Folder(spark, data_dir), scratch_folder(spark)
 
     def saved(dataset: str) -> tuple[str, str]:
-        staging.stage_sources(source, f"{folder}/{dataset}-delivery", datasets=[dataset])
+        staging.stage_sources(source, f"{folder}/{dataset}-delivery", datasets=[dataset], csv_codec="lz4")
         return dataset, f"{folder}/{dataset}-delivery/{dataset}"
 
     inputs = dict(run_together(spark, saved, staging.DATASETS))
