@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -16,7 +16,8 @@ from firmvalue.functions.periods import is_within, month_of
 from firmvalue.operators.tables import stack
 from firmvalue.schemas import Feed
 
-CONFORMED_COLUMNS = (*schemas.QUOTE_KEY, "feed", "ajex", "curcd", "prcc", "trf", "csho", *schemas.COMPANY_LABELS)
+QUOTED_COLUMNS = (*schemas.QUOTE_KEY, "feed", "ajex", "curcd", "prcc", "trf", "csho")
+CONFORMED_COLUMNS = (*QUOTED_COLUMNS, *schemas.COMPANY_LABELS)
 
 
 def conform_feed(quotes: DataFrame, feed: Feed) -> DataFrame:
@@ -25,9 +26,9 @@ def conform_feed(quotes: DataFrame, feed: Feed) -> DataFrame:
     return renamed.withColumn("feed", F.lit(feed.name))
 
 
-def union_feeds(staged: Mapping[str, DataFrame]) -> DataFrame:
-    """Both staged feeds as one table of :data:`CONFORMED_COLUMNS`, repeats included."""
-    return stack(conform_feed(staged[feed.name], feed).selectExpr(*CONFORMED_COLUMNS) for feed in schemas.FEEDS)
+def union_feeds(staged: Mapping[str, DataFrame], columns: Sequence[str] = CONFORMED_COLUMNS) -> DataFrame:
+    """Both staged feeds as one table of conformed ``columns``, repeats included."""
+    return stack(conform_feed(staged[feed.name], feed).selectExpr(*columns) for feed in schemas.FEEDS)
 
 
 def is_listed(name: str, values: Iterable[str]) -> Column:
@@ -52,6 +53,13 @@ def is_usable(config: BuildConfig) -> Column:
     return reduce(and_, cleaning_rules(config).values())
 
 
+def split_rules(config: BuildConfig) -> tuple[Column, Column]:
+    """:func:`is_usable` as two tests: one of a quote without company details, one of the company's master row."""
+    rules = cleaning_rules(config)
+    of_company = rules.pop("excluded_company") & rules.pop("excluded_country")
+    return reduce(and_, rules.values()), of_company
+
+
 def market_cap(rate: str) -> Column:
     """The issue's value in billions of dollars at the rate in the named column."""
     return F.expr(f"prcc / {rate} * csho / 1e9")

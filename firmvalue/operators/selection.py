@@ -27,6 +27,7 @@ def one_quote_per_month(
     labels: tuple[str, ...] = (),
     with_currency: bool = False,
     gather_by: Sequence[str] = (),
+    admitted: DataFrame | None = None,
 ) -> DataFrame:
     """One whole quote per ``unit`` and month, with the ``peak`` and ``has_gap`` of all the quotes it stands for.
 
@@ -35,17 +36,24 @@ def one_quote_per_month(
 
     With ``gather_by``, a part of the unit, whole histories are brought together by those columns, so that windows over
     them need no second shuffle. ``peak`` and ``has_gap`` are then those of the unit's whole history.
+
+    With ``admitted``, a table of ``gvkey`` and ``feed``, a company's quotes count only in the feeds listed for it.
     """
     order = [name for name in _PRECEDENCE if name not in unit]
     if with_currency or set(labels) & set(schemas.COMPANY_LABELS):
         order += _CURRENCY_COLUMNS
-    quotes = valued.withColumn("is_global", F.col("feed") != schemas.NORTH_AMERICA.name)
+    is_global = F.col("feed") != schemas.NORTH_AMERICA.name
+    quotes = valued.withColumn("is_global", is_global)
+    if admitted is not None:
+        admitted = admitted.select("gvkey", is_global.alias("is_global"))
     if gather_by:
         missing = {f"{name}_missing": F.isnull(name) for name in labels if quotes.schema[name].nullable}
         ties = [part for name in labels for part in (f"{name}_missing", name) if part in (name, *missing)]
         narrow = quotes.withColumns(missing).select(*unit, "month", *order, *ties, *_MAXIMA)
-        chosen = gather_firsts(narrow, gather_by, unit, "month", [*order, *ties], _MAXIMA)
+        chosen = gather_firsts(narrow, gather_by, unit, "month", [*order, *ties], _MAXIMA, admitted)
     else:
+        if admitted is not None:
+            quotes = quotes.join(admitted, admitted.columns, "left_semi")
         choice = least_row(*order, nullable=labels).alias("quote"), *(F.max(name).alias(name) for name in _MAXIMA)
         chosen = quotes.groupBy(*unit, "month").agg(*choice).select(*unit, "month", "quote.*", *_MAXIMA)
     feed = f"IF(is_global, '{schemas.GLOBAL.name}', '{schemas.NORTH_AMERICA.name}') AS feed"

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -14,6 +15,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _MAX_CONCURRENT_JOBS = 8
+_SCAN_TASKS_PER_CORE = 4
 
 
 def run_together(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
@@ -34,6 +36,32 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
 
 
+@contextmanager
+def fallback_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, inside the block, those ``settings`` that the session has not chosen itself.
+
+    Other threads of the session see them meanwhile, so they must bear on speed alone.
+    """
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in missing:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)
+
+
+def even_scans(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, files are read by several tasks per core, as far as they are large enough for that.
+
+    Spark aims at one task per core. Quotes compress to a few bytes a row, so such a task is long, and one that is left
+    over runs on while all other cores wait.
+    """
+    tasks = _SCAN_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    return fallback_settings(spark, {"spark.sql.files.minPartitionNum": str(tasks)})
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that call them, so executors need not install this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

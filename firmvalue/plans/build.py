@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from functools import cached_property
-from typing import Self
+from functools import cached_property, partial
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +13,14 @@ from firmvalue.config import BuildConfig
 from firmvalue.functions.periods import is_within
 from firmvalue.operators import cleaning, fx, market, returns, rollups, selection
 from firmvalue.operators.checks import check_zero_sum
+from firmvalue.operators.gathering import store_gathered
 from firmvalue.operators.tables import stack
 from firmvalue.plans import publishing
-from firmvalue.plans.staging import Staged, company_masters, read_staged, staged_datasets
-from firmvalue.schemas import COMPANY_LABELS, FX_DATASET, LABEL_ID
+from firmvalue.plans.staging import Staged, company_masters, extracted_feed, read_staged, staged_datasets
+from firmvalue.schemas import COMPANY_LABELS, FEEDS, FX_DATASET, LABEL_ID
 from firmvalue.sources import downloads, files
 from firmvalue.sources.catalog import Source
-from firmvalue.sources.workspace import checkpoint, materialize
+from firmvalue.sources.workspace import checkpoint
 
 Labels = tuple[str, ...]
 
@@ -35,6 +36,14 @@ def value_candidates(usable: DataFrame, rates: DataFrame) -> DataFrame:
     return cleaning.value_within_rate_range(fx.attach_rate_range(usable, rates))
 
 
+class _Unjoined(NamedTuple):
+    """What the candidates are joined from: quotes without company details, rates, and each feed's usable companies."""
+
+    quotes: DataFrame
+    rates: DataFrame
+    companies: DataFrame
+
+
 class Build:
     """The tables of one build, each computed when it is first asked for.
 
@@ -47,14 +56,17 @@ class Build:
     ``label_id``, the months carry only that number through their shuffles, and the details are joined at the end.
     """
 
+    _stored_columns = returns.LINKED_COLUMNS
+
     def __init__(
         self,
-        candidates: DataFrame,
+        candidates: DataFrame | Callable[[], DataFrame],
         config: BuildConfig = BuildConfig(),
         labels: Labels = COMPANY_LABELS,
         directory: DataFrame | None = None,
     ):
-        self.candidates, self.config, self.labels = candidates, config, labels
+        self._candidates, self.config, self.labels = candidates, config, labels
+        self._unjoined: _Unjoined | None = None
         self.directory = directory.select("gvkey", LABEL_ID, *labels) if labels and directory is not None else None
         self.carried = labels if self.directory is None else (LABEL_ID,)
 
@@ -68,8 +80,8 @@ class Build:
         directory: DataFrame | None = None,
     ) -> Self:
         """Build from conformed quotes and the vendor's rates. Labels that ride along break ties between quotes."""
-        needed_rates = rates.where(is_within(config.dates))
-        return cls(value_candidates(quotes.where(cleaning.is_usable(config)), needed_rates), config, labels, directory)
+        usable, needed_rates = quotes.where(cleaning.is_usable(config)), rates.where(is_within(config.dates))
+        return cls(partial(value_candidates, usable, needed_rates), config, labels, directory)
 
     @classmethod
     def from_staged(cls, staged: Staged, config: BuildConfig = BuildConfig(), labels: Labels = COMPANY_LABELS) -> Self:
@@ -85,7 +97,20 @@ class Build:
         staged = staged_datasets(source, config.dates, masters=masters)
         directory = stack(master.withColumn("feed", F.lit(feed)) for feed, master in masters.items())
         quotes, directory = (rows.withColumn(LABEL_ID, label_id) for rows in (cleaning.union_feeds(staged), directory))
-        return cls.from_quotes(quotes, staged[FX_DATASET], config, labels, directory)
+        build = cls.from_quotes(quotes, staged[FX_DATASET], config, labels, directory)
+        extracted = {feed.name: extracted_feed(source, feed, config.dates) for feed in FEEDS}
+        of_quote, of_company = cleaning.split_rules(config)
+        build._unjoined = _Unjoined(
+            cleaning.union_feeds(extracted, cleaning.QUOTED_COLUMNS).withColumn(LABEL_ID, label_id).where(of_quote),
+            staged[FX_DATASET].where(is_within(config.dates)),
+            directory.where(of_company),
+        )
+        return build
+
+    @cached_property
+    def candidates(self) -> DataFrame:
+        """Every usable quote, valued in dollars. The build is given this table or a function that makes it."""
+        return self._candidates() if callable(self._candidates) else self._candidates
 
     def _labelled(self, rows: DataFrame) -> DataFrame:
         """Put the labels in the place of ``label_id``."""
@@ -96,8 +121,15 @@ class Build:
 
     @cached_property
     def chosen_quotes(self) -> DataFrame:
-        """One quote per company and month, before the size screen."""
-        return selection.one_quote_per_month(self.candidates, labels=self.carried, gather_by=selection.COMPANY)
+        """One quote per company and month, before the size screen.
+
+        Quotes that have yet to meet their master do so once they lie by company, which saves joining each of them.
+        """
+        choose = partial(selection.one_quote_per_month, labels=self.carried, gather_by=selection.COMPANY)
+        if self._unjoined is None:
+            return choose(self.candidates)
+        quotes, rates, companies = self._unjoined
+        return choose(value_candidates(quotes, rates), admitted=companies)
 
     @cached_property
     def company_months(self) -> DataFrame:
@@ -108,7 +140,7 @@ class Build:
     def _store_months(self, finish: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Compute the :attr:`linked_months`. ``finish`` may add columns to them while they still lie by company."""
         linked = selection.size_screen(returns.link_months(self.chosen_quotes), self.config.size_floor)
-        return materialize(finish(linked.selectExpr(*returns.LINKED_COLUMNS, *self.carried)))
+        return store_gathered(finish(linked.selectExpr(*self._stored_columns, *self.carried)))
 
     @cached_property
     def linked_months(self) -> DataFrame:
@@ -173,8 +205,14 @@ class Build:
 
     @cached_property
     def lifetimes(self) -> DataFrame:
-        """Each company's totals over all its years, ranked."""
-        return rollups.rank_companies(rollups.company_lifetimes(self.company_years))
+        """Each company's totals over all its years, ranked. They are stored first, as ranking reads them twice."""
+        return rollups.rank_companies(checkpoint(rollups.company_lifetimes(self.company_years)))
+
+
+class TotalsBuild(Build):
+    """A build for the yearly and lifetime totals. It stores less of each month, and so has no table of ``returns``."""
+
+    _stored_columns = ("gvkey", "month", "since", "mcbeg", "mcend", "tsr")
 
 
 def build_from_staged_files(

@@ -23,9 +23,13 @@ SOURCE_TABLES = ("daily_quotes", "monthly_quotes", "global_companies", "na_compa
 _FEEDS = {feed.name: feed for feed in schemas.FEEDS}
 
 
+def extracted_feed(source: Source, feed: schemas.Feed, dates: DateRange) -> DataFrame:
+    """A feed's tidied quotes before they meet the company master."""
+    return extract.tidy(extract.extract_quotes(source.table(feed.quote_table), feed, dates))
+
+
 def _staged_feed(source: Source, feed: schemas.Feed, master: DataFrame, dates: DateRange) -> DataFrame:
-    quotes = extract.tidy(extract.extract_quotes(source.table(feed.quote_table), feed, dates))
-    return extract.attach_company(quotes, master)
+    return extract.attach_company(extracted_feed(source, feed, dates), master)
 
 
 def company_masters(source: Source, datasets: Iterable[str] = DATASETS) -> dict[str, DataFrame]:

@@ -14,11 +14,11 @@ from firmvalue.config import BuildConfig
 from firmvalue.errors import DataError
 from firmvalue.functions.periods import year_of
 from firmvalue.operators import cleaning, market, returns, selection
+from firmvalue.operators.gathering import store_gathered
 from firmvalue.operators.tables import stack, without_keys_in
 from firmvalue.parallel import run_together
 from firmvalue.plans.build import Build, value_candidates
 from firmvalue.plans.staging import Staged
-from firmvalue.sources.workspace import materialize
 
 # Each changes one setting, to show how much the results owe to it.
 STANDARD_SCENARIOS = {
@@ -63,7 +63,7 @@ def _shared_builds(staged: Staged, configs: Collection[BuildConfig]) -> dict[Bui
     offered = shortlist.withColumn("rules", F.explode(F.lit([*range(len(rules))]))).where(is_accepted(F.col("rules")))
     unit, lowest_floor = ("gvkey", "rules"), min(config.size_floor for config in configs)
     linked = returns.link_months(selection.one_quote_per_month(offered, unit), unit)
-    stored = materialize(selection.size_screen(linked, lowest_floor, unit).select("rules", *returns.LINKED_COLUMNS))
+    stored = store_gathered(selection.size_screen(linked, lowest_floor, unit).select("rules", *returns.LINKED_COLUMNS))
 
     def build(config: BuildConfig) -> Build:
         position = F.lit(rules.index(_quote_rules(config)))
@@ -107,7 +107,7 @@ class AllIssuesBuild(Build):
         It lists the companies that fail, so that the months of all others stay out of any further shuffle.
         """
         linked = returns.link_months(self.chosen_quotes, selection.ISSUE)
-        stored = materialize(linked.selectExpr(*returns.LINKED_COLUMNS, *self.carried, "has_gap"))
+        stored = store_gathered(linked.selectExpr(*returns.LINKED_COLUMNS, *self.carried, "has_gap"))
         is_large = F.coalesce(F.col("peak") >= self.config.size_floor, F.lit(False))
         screened_out = selection.peak_market_cap(stored).where(~is_large).select("gvkey")
         return without_keys_in(stored.drop("peak", "has_gap"), screened_out)

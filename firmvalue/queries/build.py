@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from firmvalue.operators import fx, market
 from firmvalue.parallel import run_together
 from firmvalue.plans import build, releases, reports, staging, variants
-from firmvalue.plans.build import Build
+from firmvalue.plans.build import Build, TotalsBuild
 from firmvalue.schemas import COMPANY_LABELS, FX_DATASET
 from firmvalue.sources.catalog import Folder
 from firmvalue.sources.files import PARQUET
@@ -109,7 +109,7 @@ def build_company_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The running total shows how much of all value a few companies account for.
     """
-    return Build.from_source(Folder(spark, data_dir)).lifetimes
+    return TotalsBuild.from_source(Folder(spark, data_dir)).lifetimes
 
 
 def build_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
