@@ -226,7 +226,7 @@ def build_from_staged_files(
 
     ``staged`` is a folder with the three datasets, or gives a path for each of 'na', 'global' and 'fx'.
     """
-    return publishing.publish(Build.from_staged(read_staged(spark, staged), config).company_years, output, fmt)
+    return publishing.publish(TotalsBuild.from_staged(read_staged(spark, staged), config).company_years, output, fmt)
 
 
 def build_from_downloads(

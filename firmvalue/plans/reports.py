@@ -12,7 +12,7 @@ from firmvalue.config import BoardQuery, BuildConfig
 from firmvalue.operators.boards import all_leaderboards
 from firmvalue.operators.labels import RETIRED_GROUPS, label_company_years
 from firmvalue.plans import publishing, staging
-from firmvalue.plans.build import Build
+from firmvalue.plans.build import TotalsBuild
 from firmvalue.sources import files, filesystem
 from firmvalue.sources.catalog import Source
 
@@ -52,7 +52,7 @@ def run_from_feeds(
     else:
         outdated = staging.outdated_datasets(spark, staged_folder, origin)
         staging.stage_sources(source, staged_folder, config.dates, outdated, fmt, origin=origin)
-        built = Build.from_staged(staging.read_staged(spark, staged_folder), config)
+        built = TotalsBuild.from_staged(staging.read_staged(spark, staged_folder), config)
         publishing.publish(built.company_years, run_folder, fmt, origin)
     return all_leaderboards(labelled_years(source, published.read(), retired), query)
 

@@ -12,7 +12,7 @@ from firmvalue.config import DateRange
 from firmvalue.operators import extract
 from firmvalue.operators.checks import check_unique_key
 from firmvalue.operators.tables import stack
-from firmvalue.parallel import run_together
+from firmvalue.parallel import even_scans, run_together
 from firmvalue.sources import files, filesystem
 from firmvalue.sources.catalog import Source, read_location
 from firmvalue.sources.stored import WholeTable
@@ -97,7 +97,8 @@ def stage_sources(
         table.replace(staged[dataset], fmt, origin=origin, csv_codec=csv_codec)
         return dataset, table.read()
 
-    return dict(run_together(source.spark, written, staged)) if write else staged
+    with even_scans(source.spark):
+        return dict(run_together(source.spark, written, staged)) if write else staged
 
 
 def outdated_datasets(spark: SparkSession, folder: str, origin: str | None) -> list[str]:
